@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillmart.operators.graph import connected_components
+from tillmart.operators.lookups import lookup_join
 from tillmart.plans import staging
 from tillmart.plans.identity import CRM_IDENTIFIERS, CUSTOMER_ID, EMAIL
 from tillmart.plans.models import Models
@@ -35,7 +36,7 @@ def identity_clusters(customer_changes: DataFrame, web_events: DataFrame) -> Dat
         F.count("*").alias("cluster_size"),
         F.count_if(kind == CUSTOMER_ID).alias("crm_customers"),
     )
-    return members.join(clusters, "component").select(
+    return lookup_join(members, clusters, ["component"]).select(
         kind.alias("identifier_type"),
         F.substr("node", F.length(kind) + 2).alias("identifier_value"),
         "cluster_id",

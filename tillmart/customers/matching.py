@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillmart.functions.rules import register_rules
+from tillmart.operators.lookups import lookup_join
 from tillmart.plans import staging
 from tillmart.plans.models import Models
 from tillmart.storage.scratch import materialize
@@ -28,7 +29,7 @@ def likely_duplicates(current_customers: DataFrame) -> DataFrame:
         ).where(F.col("name").isNotNull() & (F.length("phone") >= MIN_PHONE_DIGITS))
     )
     telling = accounts.groupBy("phone").count().where(F.col("count").between(2, MAX_ACCOUNTS_PER_PHONE))
-    sharing = accounts.join(telling, "phone", "left_semi")
+    sharing = lookup_join(accounts, telling, ["phone"], "left_semi")
 
     def side(suffix: str) -> DataFrame:
         return sharing.withColumnsRenamed({column: f"{column}_{suffix}" for column in ("customer_id", "name", "city")})

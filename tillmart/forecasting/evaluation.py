@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillmart.frames import small_frame
+from tillmart.operators.lookups import lookup_join
 from tillmart.operators.ranking import with_position
 from tillmart.warehouse import Warehouse
 
@@ -18,7 +19,7 @@ MODEL_QUALITY = "model_quality"
 def with_mean_rank(rows: DataFrame, value: str, key: str, name: str) -> DataFrame:
     """Add the ascending rank of a non-null value, with ties sharing their mean rank. ``key`` is unique."""
     placed = with_position(rows.select(value, key), [value, key], "position")
-    return rows.join(placed.groupBy(value).agg(F.avg("position").alias(name)), value)
+    return lookup_join(rows, placed.groupBy(value).agg(F.avg("position").alias(name)), [value])
 
 
 def area_under_roc(rows: DataFrame, score: str, outcome: str, key: str) -> float | None:

@@ -11,7 +11,7 @@ _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _STRING = r'"(?:[^"\\]++|\\.)*+"'
 _NUMBER = r"-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?"
 _NEXT_NUMBER_MEMBER = rf'\G((?:{_STRING}|[^":]++|:(?!\s*{_NUMBER}))*+:\s*)({_NUMBER})'
-_FRACTION_MEMBER = r":\s*+-?[0-9]++[.eE]"
+_FRACTION_OR_CONTAINER = r":\s*+(?:[\[{]|-?[0-9]++[.eE])"
 
 
 def _parse_with_end_mark(text: Column, kind: str) -> Column:
@@ -23,16 +23,22 @@ def _parse_with_end_mark(text: Column, kind: str) -> Column:
     return F.from_json(F.concat(F.lit("["), text, F.lit(",null]")), f"array<{kind}>", _STRICT)
 
 
-def _quote_fractions(text: Column) -> Column:
-    """Put numbers in quotes where there are fractions, which Spark would pass through a double."""
-    quoted = F.regexp_replace(text, _NEXT_NUMBER_MEMBER, '$1"$2"')
-    return F.when(text.rlike(_FRACTION_MEMBER), quoted).otherwise(text)
+def _is_container(value: Column) -> Column:
+    return F.schema_of_variant(value).rlike("^(OBJECT|ARRAY)")
+
 
+def _prepared(text: Column, fields: Columns) -> Column:
+    """The document rewritten, in the few cases that need it, so that reading fields as strings is exact.
 
-def _unless_container(text: Column, value: Column) -> Column:
-    """A JSON value's text if it is a scalar. The value is inspected only where the text leaves doubt."""
-    doubtful = text.substr(1, 1).isin("{", "[")
-    return F.when(~doubtful, text).when(F.schema_of_variant(value) == "STRING", text)
+    Spark would pass a fraction through a double, so numbers are quoted. It would also give a string field
+    the text of an object or array, so such a field is dropped.
+    """
+    quoted = F.regexp_replace(text, _NEXT_NUMBER_MEMBER, '$1"$2"')
+    strings = [name for name, kind in fields.items() if kind == "string"]
+    has_misplaced = text.rlike(rf'"(?:{"|".join(strings)})"\s*:\s*[\[{{]') & is_json(text)
+    members = F.from_json(quoted, "map<string,variant>")
+    cleared = F.to_json(F.map_filter(members, lambda name, value: ~(name.isin(strings) & _is_container(value))))
+    return F.when(~text.rlike(_FRACTION_OR_CONTAINER), text).when(has_misplaced, cleared).otherwise(quoted)
 
 
 def is_json(text: Column) -> Column:
@@ -47,21 +53,15 @@ def with_json_fields(rows: DataFrame, source: str, fields: Columns) -> DataFrame
     null if it is absent or malformed, or if the document is no JSON object. Declare a field as ``variant``
     to keep its nested content for :func:`member` and :func:`elements`. Each document is parsed once.
     """
-    text = F.col(source)
-    as_read = ddl({name: "variant" if kind == "variant" else "string" for name, kind in fields.items()})
-    parsed = _parse_with_end_mark(_quote_fractions(text), f"struct<{as_read}>")
-    document = F.when(F.array_size("_parsed") == 2, F.col("_parsed")[0])
-
-    def typed(name: str, kind: str) -> Column:
-        value = document[name]
-        if kind == "variant":
-            return value
-        if kind == "string":
-            return _unless_container(value, F.try_variant_get(F.try_parse_json(text), f"$.{name}", "variant"))
-        return parse_value(value, kind)
-
-    columns = {name: typed(name, kind) for name, kind in fields.items()} | {"is_object": document.isNotNull()}
-    return rows.withColumn("_parsed", computed_once(parsed)).withColumns(columns).drop("_parsed")
+    as_read = {name: "variant" if kind == "variant" else "string" for name, kind in fields.items()}
+    parsed = _parse_with_end_mark(_prepared(F.col(source), fields), f"struct<{ddl(as_read)}>")
+    typed = {name: parse_value(F.col(name), kind) for name, kind in fields.items() if kind != as_read[name]}
+    document = "if(array_size(_parsed) = 2, _parsed[0], NULL)"
+    return (
+        rows.withColumn("_parsed", computed_once(parsed))
+        .selectExpr("* EXCEPT (_parsed)", f"inline(array({document}))", f"{document} IS NOT NULL AS is_object")
+        .withColumns(typed)
+    )
 
 
 def member(value: Column | str, name: str, kind: str = "string") -> Column:
@@ -69,7 +69,7 @@ def member(value: Column | str, name: str, kind: str = "string") -> Column:
     path = f"$.{name}"
     text = F.try_variant_get(value, path, "string")
     if kind == "string":
-        return _unless_container(text, F.try_variant_get(value, path, "variant"))
+        return F.when(~_is_container(F.try_variant_get(value, path, "variant")), text)
     return parse_value(text, kind)
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tillmart.concurrency import run_together
 from tillmart.functions.money import or_zero, rounded_ratio, total
 from tillmart.functions.times import in_last_days
+from tillmart.operators.lookups import lookup_join
 from tillmart.plans.models import Models
 from tillmart.sources.feeds import BRAND_EXPOSURE
 from tillmart.sources.landing import open_landing
@@ -71,7 +72,7 @@ def overlap(customers: DataFrame, exposures: DataFrame, group_by: Sequence[str],
     sizes = matches.groupBy("group").agg((people < min_size).alias("is_other"))
     shown = F.when(~F.col("is_other"), F.col("group"))
     return (
-        matches.join(sizes, "group")
+        lookup_join(matches, sizes, ["group"])
         .select("is_other", shown.alias("group"), *customers.columns)
         .distinct()
         .groupBy("is_other", "group")

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tillmart.functions.times import day_of
 from tillmart.functions.values import file_date
+from tillmart.operators.lookups import lookup_join
 from tillmart.sources.feeds import LOAD_ORDER
 from tillmart.sources.raw import RawTables
 from tillmart.warehouse import TableSpec, Warehouse
@@ -49,7 +50,7 @@ def refresh_fulfilment_fact(raw_lines: DataFrame, warehouse: Warehouse) -> DataF
     newest = table.read().agg(F.max(F.unix_micros("_loaded_at"))).first()[0] if table.exists else None
     if newest is not None:
         exported_again = raw_lines.where(F.col("_loaded_at") > F.timestamp_micros(F.lit(newest)) - F.lit(LOOKBACK))
-        raw_lines = raw_lines.join(exported_again.select("order_id").distinct(), "order_id", "left_semi")
+        raw_lines = lookup_join(raw_lines, exported_again.select("order_id").distinct(), ["order_id"], "left_semi")
     return warehouse.merge(FULFILMENT_FACT, order_milestones(raw_lines))
 
 

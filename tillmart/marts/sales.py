@@ -2,13 +2,14 @@
 
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillmart.concurrency import run_together
 from tillmart.defaults import PREVIOUS_RUN_TIME, RUN_TIME
 from tillmart.frames import union_all
 from tillmart.functions.keys import UNKNOWN_KEY
+from tillmart.operators.history import always_valid
 from tillmart.plans import dimensions, identity, sales, staging
 from tillmart.plans.models import Models
 from tillmart.quality.checks import WARN, CheckFailed, Frames, primary_key, references
@@ -46,15 +47,23 @@ def _dimensions(models: Models) -> Frames:
 
 def refuse_multiplying_dimensions(models: Models) -> None:
     """Raise if a sale could match two rows of a dimension, which would count its revenue twice."""
-    products, customers = run_together(models.spark, lambda: models.product_dimension, lambda: models.customer_versions)
-    ambiguous = {
-        "store": models.store_dimension.groupBy("store_id").count().where(F.col("count") > 1).select("store_id"),
-        "product": overlapping_versions(products.where(F.col("product_sk") != UNKNOWN_KEY), "sku").select("sku"),
-        "customer": overlapping_versions(customers, "customer_id").select("customer_id"),
-    }
-    example = union_all(keys.toDF("key").withColumn("dimension", F.lit(name)) for name, keys in ambiguous.items()).first()
-    if example:
-        raise CheckFailed(f"the {example.dimension} dimension has several rows at once for {example.key}")
+    products, timeline = run_together(
+        models.spark, lambda: models.product_dimension, lambda: models.identifier_timeline
+    )
+
+    def spans(rows: DataFrame, *key: Column | str) -> DataFrame:
+        return rows.select(F.concat_ws(" ", *key).alias("key"), "valid_from", "valid_to")
+
+    lookups = union_all(
+        [
+            spans(models.store_dimension.withColumns(always_valid()), F.lit("store"), "store_id"),
+            spans(products.where(F.col("product_sk") != UNKNOWN_KEY), F.lit("product"), "sku"),
+            spans(timeline, *identity.IDENTIFIER),
+        ]
+    )
+    kinds = overlapping_versions(lookups, "key").agg(F.collect_set(F.substring_index("key", " ", 1))).first()[0]
+    if kinds:
+        raise CheckFailed(f"several dimension rows are valid at once for some {', '.join(sorted(kinds))}")
 
 
 def _stamped_fact(models: Models, lines: DataFrame, run_time: datetime) -> DataFrame:

@@ -9,6 +9,7 @@ hubs do no harm. See Bögeholz, Brand and Todor, "In-database connected componen
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillmart.operators.lookups import lookup_join
 from tillmart.storage.scratch import materialize
 
 
@@ -26,7 +27,8 @@ def _nearby_labels(edges: DataFrame, seed: int) -> DataFrame:
     both_ways = edges.union(edges.select("b", "a")).toDF("node", "neighbour")
     hops = both_ways.groupBy("node").agg(F.min(F.struct(luck("neighbour"), "neighbour"))["neighbour"].alias("hop"))
     label = F.when(luck("hop") <= luck("second_hop"), F.col("hop")).otherwise(F.col("second_hop"))
-    return materialize(hops.join(hops.toDF("hop", "second_hop"), "hop").select("node", label.alias("component")))
+    two_hops = lookup_join(hops, hops.toDF("hop", "second_hop"), ["hop"], "inner")
+    return materialize(two_hops.select("node", label.alias("component")))
 
 
 def _relabel(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tillmart.functions.times import clock_seconds, time_slot
 from tillmart.operators.dedupe import latest_per_key
+from tillmart.operators.lookups import lookup_join
 from tillmart.operators.neighbours import with_neighbours
 from tillmart.storage.scratch import materialize
 
@@ -65,7 +66,7 @@ def as_of_join(
 
     Among events at the same time, the one with the greatest ``ties`` wins. ``rows`` is read twice.
     """
-    relevant = events.where(F.col(event_time).isNotNull()).join(rows.select(*keys).distinct(), list(keys), "left_semi")
+    relevant = lookup_join(events.dropna(subset=event_time), rows.select(*keys).distinct(), keys, "left_semi")
     winners = latest_per_key(relevant, [*keys, event_time], ties)
     reigns = with_neighbours(winners, keys, event_time, F.col(event_time)).select(
         *events.columns, F.col(event_time).alias("valid_from"), F.col("next").alias("valid_to")

@@ -10,8 +10,9 @@ from tillmart.frames import union_all
 from tillmart.functions.keys import UNKNOWN_KEY, hash_key, version_key
 from tillmart.functions.times import beginning_of_time, date_key, end_of_time, week_start
 from tillmart.operators.history import always_valid, versions_from_changes
+from tillmart.operators.lookups import lookup_join
 from tillmart.operators.time_joins import point_in_time_join
-from tillmart.plans.identity import CRM, GUEST
+from tillmart.plans.identity import CRM, CUSTOMER_ID, GUEST, IDENTIFIER, customer_or_guest
 from tillmart.sources import seeds
 
 UNKNOWN = "UNKNOWN"
@@ -165,7 +166,7 @@ def calendar(spark: SparkSession, first: date = CALENDAR_START, last: date = CAL
 
 def with_store(rows: DataFrame, stores: DataFrame) -> DataFrame:
     """Add ``store_sk`` and ``store_region``, null for a store that the dimension lacks."""
-    return rows.join(stores.select("store_id", "store_sk", F.col("region").alias("store_region")), "store_id", "left")
+    return lookup_join(rows, stores.select("store_id", "store_sk", F.col("region").alias("store_region")), ["store_id"])
 
 
 def with_product_version(rows: DataFrame, products: DataFrame, time: Column) -> DataFrame:
@@ -175,9 +176,23 @@ def with_product_version(rows: DataFrame, products: DataFrame, time: Column) ->
     return found.fillna({"product_sk": UNKNOWN_KEY})
 
 
-def with_customer_version(rows: DataFrame, versions: DataFrame, time: Column) -> DataFrame:
-    """Add the ``customer_sk`` valid at a time to rows whose customer is resolved, else the unknown member's."""
-    keys = versions.select("customer_id", "customer_sk", "valid_from", "valid_to")
-    as_guest = F.when(F.col("is_guest") & (beginning_of_time() <= time) & (time < end_of_time()), _guest_key())
-    found = point_in_time_join(rows, keys, ["customer_id"], time)
-    return found.withColumn("customer_sk", F.coalesce("customer_sk", as_guest, F.lit(UNKNOWN_KEY)))
+def identifier_timeline(versions: DataFrame, identities: DataFrame) -> DataFrame:
+    """The customer versions under each card and e-mail, which lets a fact find both in a single join."""
+    cards_and_emails = identities.where(F.col("identifier_type") != CUSTOMER_ID)
+    timeline = versions.join(cards_and_emails, "customer_id")
+    return timeline.select(*IDENTIFIER, "customer_id", "customer_sk", "valid_from", "valid_to")
+
+
+def with_customer_version(rows: DataFrame, timeline: DataFrame, time: Column) -> DataFrame:
+    """Replace the rows' identifier by its ``customer_id`` and the ``customer_sk`` valid at a time.
+
+    A row without a usable time still finds its customer, but gets the unknown member's key.
+    """
+    is_dated = (beginning_of_time() <= time) & (time < end_of_time())
+    found = point_in_time_join(rows, timeline, IDENTIFIER, F.when(is_dated, time).otherwise(beginning_of_time()))
+    return (
+        found.withColumn("customer_id", customer_or_guest())
+        .withColumn("customer_sk", F.when(is_dated, F.coalesce("customer_sk", _guest_key())))
+        .fillna({"customer_sk": UNKNOWN_KEY})
+        .drop(*IDENTIFIER)
+    )

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillmart.frames import union_all
+from tillmart.operators.lookups import lookup_join
 
 CRM, GUEST = "CRM", "GUEST"
 CUSTOMER_ID, LOYALTY_ID, EMAIL = "CUSTOMER_ID", "LOYALTY_ID", "EMAIL"
@@ -53,16 +54,12 @@ def identity_map(known: DataFrame, *email_sources: DataFrame) -> DataFrame:
     )
 
 
+def customer_or_guest() -> Column:
+    """The ``customer_id`` that was found for an identifier, or else an e-mail's guest id. Null for an unknown card."""
+    return F.coalesce("customer_id", F.when(F.col("identifier_type") == EMAIL, guest_id("identifier_value")))
+
+
 def resolve_customers(rows: DataFrame, known: DataFrame) -> DataFrame:
-    """Replace the rows' identifier by ``customer_id``, null for an unknown card, and ``is_guest``."""
-    as_guest = F.when(F.col("identifier_type") == EMAIL, guest_id("identifier_value"))
-    return (
-        rows.join(known.select(*IDENTIFIER, "customer_id"), IDENTIFIER, "left")
-        .withColumns(
-            {
-                "is_guest": F.col("customer_id").isNull() & as_guest.isNotNull(),
-                "customer_id": F.coalesce("customer_id", as_guest),
-            }
-        )
-        .drop(*IDENTIFIER)
-    )
+    """Replace the rows' identifier by its ``customer_id``."""
+    found = lookup_join(rows, known.select(*IDENTIFIER, "customer_id"), IDENTIFIER)
+    return found.withColumn("customer_id", customer_or_guest()).drop(*IDENTIFIER)

@@ -90,7 +90,12 @@ class Models:
         """The versioned part of the customer dimension."""
         if published := self.published("customer_dimension"):
             return published.where(F.col("customer_source") == identity.CRM)
-        return materialize(dimensions.customer_versions(self.customer_changes))
+        return dimensions.customer_versions(self.customer_changes)
+
+    @cached_property
+    def identifier_timeline(self) -> DataFrame:
+        """The customer version behind each card and e-mail at any time."""
+        return materialize(dimensions.identifier_timeline(self.customer_versions, self.crm_identities))
 
     @_mart
     def customer_identity_map(self) -> DataFrame:
@@ -151,14 +156,19 @@ class Models:
             return not set(names).isdisjoint(columns)
 
         needs_product = wanted("product_sk", "cost_amount", "margin_amount")
-        if needs_product and wanted("customer_sk"):
-            run_together(self.spark, lambda: self.product_dimension, lambda: self.customer_versions)
-
-        fact = sales.with_measures(lines)
-        if wanted("customer_id", "customer_sk"):
+        if needs_product and wanted("customer_id", "customer_sk"):
+            run_together(
+                self.spark,
+                lambda: self.product_dimension,
+                lambda: self.identifier_timeline if wanted("customer_sk") else self.crm_identities,
+            )
+
+        fact = lines
+        if wanted("customer_sk"):
+            fact = dimensions.with_customer_version(fact, self.identifier_timeline, F.col("sold_at"))
+        elif wanted("customer_id"):
             fact = identity.resolve_customers(fact, self.crm_identities)
-            if wanted("customer_sk"):
-                fact = dimensions.with_customer_version(fact, self.customer_versions, F.col("sold_at"))
+        if wanted("customer_id"):
             fact = fact.fillna({"customer_id": UNKNOWN_KEY})
         if needs_product:
             fact = sales.with_margin(fact, self.product_dimension)
@@ -166,7 +176,7 @@ class Models:
             fact = sales.with_region(fact, self.store_dimension)
         if wanted("promotion_sk"):
             fact = sales.with_promotion(fact)
-        return fact.select(*columns)
+        return sales.with_measures(fact).select(*columns)
 
     @cached_property
     def last_sale_date(self) -> date | None:
@@ -200,12 +210,14 @@ class Models:
         """The rows of the touchpoint fact, without the need for its dimension keys."""
         if published := self.published("touchpoint_fact"):
             return published
-        return touches.identified_touches(self.staged(staging.WEB_EVENTS), self.crm_identities)
+        identified = touches.identified_touches(self.staged(staging.WEB_EVENTS))
+        return identity.resolve_customers(identified, self.crm_identities)
 
     @_mart
     def touchpoint_fact(self) -> DataFrame:
         """Marketing touches by identified people."""
-        return touches.touchpoint_fact(self.touches, self.customer_versions, self.campaign_dimension)
+        identified = touches.identified_touches(self.staged(staging.WEB_EVENTS))
+        return touches.touchpoint_fact(identified, self.identifier_timeline, self.campaign_dimension)
 
     @cached_property
     def paying_orders(self) -> DataFrame:

@@ -46,7 +46,11 @@ FACT_COLUMNS = {
 
 
 def store_lines(pos_lines: DataFrame) -> DataFrame:
-    """Staged till lines in the shape that both channels share. Shoppers are known by their card."""
+    """Staged till lines in the shape that both channels share. Shoppers are known by their card.
+
+    About half show none. They go by their receipt instead, which matches no customer either, but spreads their
+    lines over all tasks of the customer lookup where a null would send them to one.
+    """
     return pos_lines.select(
         F.lit(STORE).alias("sales_channel"),
         "transaction_id",
@@ -59,7 +63,8 @@ def store_lines(pos_lines: DataFrame) -> DataFrame:
         "promo_code",
         "sold_at",
         F.lit(None).cast("string").alias("region_override"),
-        *identifier(LOYALTY_ID, "loyalty_id"),
+        F.when(F.col("loyalty_id").isNull(), "RECEIPT").otherwise(LOYALTY_ID).alias("identifier_type"),
+        F.coalesce("loyalty_id", "transaction_id").alias("identifier_value"),
         "_loaded_at",
     )
 

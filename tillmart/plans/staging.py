@@ -13,6 +13,7 @@ from tillmart.functions.json_fields import with_json_fields
 from tillmart.functions.money import or_zero
 from tillmart.functions.values import null_if_empty, tidy_email
 from tillmart.operators.dedupe import latest_per_key
+from tillmart.operators.lookups import lookup_join
 from tillmart.operators.neighbours import with_neighbours
 from tillmart.sources.feeds import LINEAGE, LOAD_ORDER
 from tillmart.storage.scratch import materialize
@@ -98,7 +99,7 @@ class Staging:
         with any such copy are found first, and only their copies are compared.
         """
         keys = materialize(self.tidy(raw).where(condition).select(*self.key).distinct())
-        return self._latest(self.tidy(raw).join(keys, list(self.key), "left_semi")).where(condition)
+        return self._latest(lookup_join(self.tidy(raw), keys, self.key, "left_semi")).where(condition)
 
     def row_counts(self, raw: DataFrame) -> DataFrame:
         """One row that accounts for every raw row: unreadable, without a key, superseded or staged."""
@@ -126,7 +127,13 @@ class Staging:
 
 
 def typed_documents(raw: DataFrame, fields: Columns) -> DataFrame:
-    """The given fields of a raw JSON table, with ``is_object`` and lineage."""
+    """The given fields of a raw JSON table, with ``is_object`` and lineage.
+
+    Parsing costs far more than reading, so documents held in too few files are first dealt out to all cores.
+    """
+    cores = raw.sparkSession.sparkContext.defaultParallelism
+    if 2 * raw.rdd.getNumPartitions() <= cores:
+        raw = raw.repartition(cores, "_file_name", "_file_row_number")
     return with_json_fields(raw, "v", fields).select(*fields, "is_object", *LINEAGE)
 
 

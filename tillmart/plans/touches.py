@@ -9,6 +9,7 @@ from tillmart.frames import union_all
 from tillmart.functions.keys import UNKNOWN_KEY, hash_key
 from tillmart.functions.money import line_amount, line_net, rounded_ratio
 from tillmart.functions.times import date_key, day_of, minutes_between
+from tillmart.operators.lookups import lookup_join
 from tillmart.operators.time_joins import lookback_join
 from tillmart.plans.dimensions import channel_dimension, paid_channel, with_customer_version
 from tillmart.plans.identity import EMAIL, identifier, resolve_customers
@@ -24,7 +25,7 @@ ATTRIBUTION_WINDOW = timedelta(days=7)
 def _with_campaign_and_channel(rows: DataFrame, campaigns: DataFrame) -> DataFrame:
     real = campaigns.where(F.col("campaign_sk") != UNKNOWN_KEY).select("campaign_id", "campaign_sk")
     channels = F.broadcast(channel_dimension(rows.sparkSession).select("channel_code", "channel_sk"))
-    keyed = rows.join(real, "campaign_id", "left").join(channels, "channel_code", "left")
+    keyed = lookup_join(rows, real, ["campaign_id"]).join(channels, "channel_code", "left")
     return keyed.fillna({"campaign_sk": UNKNOWN_KEY})
 
 
@@ -49,10 +50,10 @@ def ad_performance_fact(ad_days: DataFrame, campaigns: DataFrame) -> DataFrame:
     )
 
 
-def identified_touches(web_events: DataFrame, identities: DataFrame) -> DataFrame:
-    """The touches that came through a channel and whose person is known, as a customer or a guest."""
+def identified_touches(web_events: DataFrame) -> DataFrame:
+    """The touches that came through a channel and whose person is known by an e-mail identifier."""
     touches = web_events.where(F.col("event_type").isin(*TOUCH_TYPES)).dropna(subset=["customer_email", "channel"])
-    named = touches.select(
+    return touches.select(
         F.col("event_id").alias("touchpoint_id"),
         F.col("event_ts").alias("touched_at"),
         *identifier(EMAIL, "customer_email"),
@@ -62,12 +63,11 @@ def identified_touches(web_events: DataFrame, identities: DataFrame) -> DataFram
         "utm_source",
         "utm_medium",
     )
-    return resolve_customers(named, identities)
 
 
-def touchpoint_fact(touches: DataFrame, customer_versions: DataFrame, campaigns: DataFrame) -> DataFrame:
+def touchpoint_fact(touches: DataFrame, timeline: DataFrame, campaigns: DataFrame) -> DataFrame:
     """The touches, keyed to their campaign, their channel and the customer's version at the time."""
-    keyed = _with_campaign_and_channel(with_customer_version(touches, customer_versions, F.col("touched_at")), campaigns)
+    keyed = _with_campaign_and_channel(with_customer_version(touches, timeline, F.col("touched_at")), campaigns)
     return keyed.select(
         "touchpoint_id",
         date_key(day_of("touched_at")).alias("date_key"),

@@ -1,8 +1,9 @@
 """Declarative data tests. A test counts offenders; nulls offend only a test that asks about them."""
 
 import logging
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -44,11 +45,6 @@ class GroupCheck(Check):
     holds: str
     where: str = "true"
 
-    def offenders(self, rows: DataFrame, related: Frames) -> DataFrame:
-        """One row per failing group."""
-        groups = rows.where(self.where).dropna(subset=list(self.keys)).groupBy(*self.keys)
-        return groups.agg(F.expr(self.holds).alias("_holds")).where(~F.col("_holds")).select(F.lit(1).alias("count"))
-
 
 @dataclass(frozen=True)
 class ParentCheck(Check):
@@ -57,11 +53,22 @@ class ParentCheck(Check):
     parent: str
     parent_where: str = "true"
 
-    def offenders(self, rows: DataFrame, related: Frames) -> DataFrame:
-        """The row count of each orphaned value. Values are counted first, so a hot one is looked up once."""
-        known = related[self.parent].where(self.parent_where).select(self.column)
-        values = rows.dropna(subset=self.column).groupBy(self.column).count()
-        return values.join(known, self.column, "left_anti")
+
+class Result(NamedTuple):
+    """The outcome of one test. ``status`` is ``pass`` without failures, and otherwise the severity."""
+
+    model: str
+    column_name: str
+    test: str
+    failures: int
+    severity: str
+    status: str
+
+    def __str__(self) -> str:
+        return f"{self.model}.{self.column_name} fails {self.test} {self.failures} times"
+
+
+RESULT_SCHEMA = "model string, column_name string, test string, failures bigint, severity string, status string"
 
 
 def not_null(column: str, severity: str = ERROR) -> Check:
@@ -100,39 +107,63 @@ def references(column: str, parent: str, where: str = "true", severity: str = ER
     return ParentCheck(column, "references", parent, where, severity=severity)
 
 
-def _results(model: str, rows: DataFrame, checks: Sequence[Check], related: Frames) -> list[DataFrame]:
-    def result(check: Check, failures: Column) -> Column:
-        labels = {"model": model, "column_name": check.column, "test": check.test}
-        named = [F.lit(value).alias(name) for name, value in labels.items()]
-        return F.struct(*named, failures.alias("failures"), F.lit(check.severity).alias("severity"))
+def _orphans(rows: DataFrame, checks: Mapping[int, ParentCheck], models: Frames) -> DataFrame:
+    """The orphans of several columns from one scan. Values are counted first, so a hot one is looked up once."""
+
+    def entry(number: int) -> list[Column]:
+        return [F.lit(number).alias("number"), F.col(checks[number].column).cast("string").alias("value")]
+
+    values = rows.select(F.inline(F.array(*[F.struct(*entry(number)) for number in checks])))
+    known = union_all(
+        models[check.parent].where(check.parent_where).select(*entry(number)) for number, check in checks.items()
+    )
+    counted = values.dropna().groupBy("number", "value").count()
+    return counted.join(known, ["number", "value"], "left_anti").select("number", "count")
+
+
+def _offenders(rows: DataFrame, checks: Sequence[Check], models: Frames) -> Iterator[DataFrame]:
+    """Frames of a test's ``number`` and a ``count`` of offenders. All row tests share one scan."""
+
+    def of_kind(kind: type) -> dict:
+        return {number: check for number, check in enumerate(checks) if isinstance(check, kind)}
 
-    in_one_pass = [result(check, F.count_if(~F.expr(check.holds))) for check in checks if isinstance(check, RowCheck)]
-    counted = [rows.agg(F.array(*in_one_pass).alias("results"))] if in_one_pass else []
-    for check in checks:
-        if not isinstance(check, RowCheck):
-            failures = F.coalesce(F.sum("count"), F.lit(0))
-            counted.append(check.offenders(rows, related).agg(F.array(result(check, failures)).alias("results")))
-    return [frame.select(F.inline("results")) for frame in counted]
+    one = F.lit(1).cast("bigint").alias("count")
+    if failed := [F.when(~F.expr(check.holds), number) for number, check in of_kind(RowCheck).items()]:
+        yield rows.where(F.coalesce(*failed).isNotNull()).select(F.explode(F.array(*failed)).alias("number"), one)
+    for number, check in of_kind(GroupCheck).items():
+        groups = rows.where(check.where).dropna(subset=list(check.keys)).groupBy(*check.keys)
+        broken = groups.agg(F.expr(check.holds).alias("_holds")).where("NOT _holds")
+        yield broken.select(F.lit(number).alias("number"), one)
+    if parent_checks := of_kind(ParentCheck):
+        yield _orphans(rows, parent_checks, models)
 
 
-def run_checks(suite: Mapping[str, Sequence[Check]], models: Frames) -> DataFrame:
-    """One row per test of each named model, passed or not. All row tests of a model share one scan."""
-    results = union_all(part for name, checks in suite.items() for part in _results(name, models[name], checks, models))
-    return results.withColumn("status", F.when(F.col("failures") == 0, PASS).otherwise(F.col("severity")))
+def run_checks(suite: Mapping[str, Sequence[Check]], models: Frames) -> list[Result]:
+    """Run the tests of each named model in one Spark query, log those that fail, and return all results."""
+    offenders = union_all(
+        frame.withColumn("model", F.lit(name))
+        for name, checks in suite.items()
+        for frame in _offenders(models[name], checks, models)
+    )
+    totals = offenders.groupBy("model", "number").sum("count").collect()
+    failures = {(name, number): count for name, number, count in totals}
+    results = []
+    for name, checks in suite.items():
+        for number, check in enumerate(checks):
+            count = failures.get((name, number), 0)
+            status = check.severity if count else PASS
+            results.append(Result(name, check.column, check.test, count, check.severity, status))
+            if count:
+                log.warning("%s: %s", status, results[-1])
+    return results
 
 
-def blocking_failures(results: DataFrame) -> list[str]:
-    """Log every failed test and describe those that block publication."""
-    blocking = []
-    for failed in results.where(F.col("status") != PASS).collect():
-        description = f"{failed.model}.{failed.column_name} fails {failed.test} {failed.failures} times"
-        log.warning("%s: %s", failed.status, description)
-        if failed.status == ERROR:
-            blocking.append(description)
-    return blocking
+def blocking_failures(results: Iterable[Result]) -> list[str]:
+    """A description of each failure that blocks publication. Warnings do not."""
+    return [str(result) for result in results if result.status == ERROR]
 
 
 def enforce(name: str, rows: DataFrame, checks: Sequence[Check], related: Frames | None = None) -> None:
     """Raise if the rows fail a test of severity error."""
-    if checks and (blocking := blocking_failures(run_checks({name: checks}, {**(related or {}), name: rows}))):
+    if blocking := blocking_failures(run_checks({name: checks}, {**(related or {}), name: rows})):
         raise CheckFailed("; ".join(blocking))

@@ -75,11 +75,13 @@ def _labels(column: str, rule: str) -> list[Column]:
 
 
 def _orphans(rows: DataFrame, column: str, parent: DataFrame) -> DataFrame:
-    return rows.dropna(subset=column).join(parent.select(column).distinct(), column, "left_anti")
+    """The rows whose value the parent lacks. Only the unknown values are joined back, and they are usually few."""
+    unknown = rows.select(column).distinct().join(parent.select(column).distinct(), column, "left_anti")
+    return rows.join(materialize(unknown), column, "left_semi")
 
 
 def _later_copies(rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The rows whose key an earlier row has. Only repeated keys are joined back, and they are few."""
+    """The rows whose key an earlier row has. Only repeated keys are joined back, and they are usually few."""
     place = F.struct(*LOAD_ORDER)
     firsts = rows.dropna(subset=list(key)).groupBy(*key).agg(F.min(place).alias("_first"), F.count("*").alias("_copies"))
     return rows.join(materialize(firsts.where(F.col("_copies") > 1)), list(key)).where(place > F.col("_first"))

@@ -7,6 +7,7 @@ from tillmart.concurrency import run_together
 from tillmart.functions.money import EXACT_AMOUNT, or_zero, raw_line_net, total
 from tillmart.functions.times import day_of, in_last_days
 from tillmart.operators.dedupe import top_per_key
+from tillmart.operators.lookups import lookup_join
 from tillmart.operators.ranking import with_rank
 from tillmart.plans.dimensions import PHYSICAL, current_products
 from tillmart.plans.models import Models
@@ -26,7 +27,8 @@ def _recent_store_sales(models: Models, days: int, *columns: str) -> DataFrame:
         models.spark, lambda: models.sales("store_id", "sale_date", *columns), lambda: models.last_sale_date
     )
     physical = models.store_dimension.where(F.col("store_type") == PHYSICAL)
-    return sales.where(in_last_days(F.col("sale_date"), days, last_day)).join(physical, "store_id", "left_semi")
+    recent = sales.where(in_last_days(F.col("sale_date"), days, last_day))
+    return lookup_join(recent, physical, ["store_id"], "left_semi")
 
 
 def store_sales_trend(spark: SparkSession, data_dir: str, days: int = RECENT_DAYS) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tillmart.defaults import HOLDOUT_START
 from tillmart.functions.times import day_of
+from tillmart.operators.lookups import lookup_join
 from tillmart.plans.models import Models
 from tillmart.reviews import classifier
 from tillmart.storage.scratch import materialize
@@ -77,8 +78,7 @@ def suggest_actions(complaints: DataFrame) -> DataFrame:
     counted = F.replace(wording, F.lit("{count}"), F.col("similar_complaints").cast("string"))
     action = F.replace(counted, F.lit("{sku}"), F.coalesce("sku", F.lit("the product")))
     return (
-        complaints.where(F.col("rating") == 1)
-        .join(similar, ["sku", "topic"], "left")
+        lookup_join(complaints.where(F.col("rating") == 1), similar, ["sku", "topic"])
         .fillna({"similar_complaints": 1})
         .select("review_id", "sku", "topic", "similar_complaints", action.alias("suggested_action"))
     )

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tillmart.concurrency import run_together
 from tillmart.functions.money import rounded_ratio
 from tillmart.operators.lists import ordered_lists
+from tillmart.operators.lookups import lookup_join
 from tillmart.plans.models import Models
 from tillmart.reviews.complaints import train_topics, with_topic
 from tillmart.reviews.sentiment import train_sentiment, with_sentiment
@@ -30,9 +31,8 @@ def _much_reviewed(reviews: DataFrame, min_reviews: int) -> DataFrame:
 
 def digest(reviews: DataFrame, min_reviews: int = MIN_REVIEWS) -> DataFrame:
     """Each much-reviewed product's whole review texts in one string, newest first."""
-    chosen = reviews.select("sku", "created_at", "review_id", "review_text").join(
-        _much_reviewed(reviews, min_reviews), "sku", "left_semi"
-    )
+    texts = reviews.select("sku", "created_at", "review_id", "review_text")
+    chosen = lookup_join(texts, _much_reviewed(reviews, min_reviews), ["sku"], "left_semi")
     listed = ordered_lists(chosen, "sku", [F.desc_nulls_last("created_at"), "review_id"], {"texts": F.col("review_text")})
     return listed.select("sku", F.col("rows").alias("reviews"), F.array_join("texts", " ").alias("all_text"))
 
@@ -63,7 +63,7 @@ def summarise(
     with the sentence written most often about it, so the summary says nothing that shoppers did not.
     """
     products = _much_reviewed(reviews, min_reviews)
-    remarks = _remarks(reviews.join(products, "sku", "left_semi"))
+    remarks = _remarks(lookup_join(reviews, products, ["sku"], "left_semi"))
     toned = with_sentiment(remarks, sentiment_model, remarks.columns).where(F.abs("sentiment") >= CLEAR_TONE)
     quotable = F.when(F.length("quote") <= QUOTE_LENGTH, F.struct("mentions", F.abs("sentiment"), "quote"))
     theme = F.struct("mentions", "topic", "quote")

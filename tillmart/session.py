@@ -11,6 +11,11 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Unlike the default encoding, this one has statistics, so load-time filters skip data.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Dimensions are stored before they are joined, so this is compared with their true size.
+    "spark.sql.autoBroadcastJoinThreshold": "64m",
+    # The jobs run many similar stages, whose generated code would not fit the default cache.
+    "spark.sql.codegen.cache.maxEntries": "4000",
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
@@ -24,6 +29,7 @@ def local_session(cores: int = 8, memory: str = "8g", settings: dict[str, str] |
     """A single-machine session for development and tests."""
     local = {
         "spark.driver.memory": memory,
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
         "spark.sql.shuffle.partitions": str(cores),
         "spark.ui.showConsoleProgress": "false",
         # On a local disk, listing a year of day folders is faster than starting a job for it.

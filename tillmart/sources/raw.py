@@ -43,16 +43,6 @@ class RawTables:
     def _read(self, name: str) -> DataFrame:
         feed, loaded, plain = FEED_OF_TABLE.get(name), self._loaded(name), f"{self.folder}/{name}.parquet"
         if loaded.exists:
-            rows = loaded.read()
-        elif feed:
-            rows = self.spark.read.schema(ddl({**feed.columns, **LINEAGE})).parquet(plain)
-        else:
-            rows = self.spark.read.parquet(plain)
-        return self._spread(rows) if feed and feed.format == "json" else rows
-
-    def _spread(self, documents: DataFrame) -> DataFrame:
-        """Parsing costs far more than reading, so documents held in too few files are dealt out to all cores."""
-        cores = self.spark.sparkContext.defaultParallelism
-        if 2 * documents.rdd.getNumPartitions() > cores:
-            return documents
-        return documents.repartition(cores, "_file_name", "_file_row_number")
+            return loaded.read()
+        reader = self.spark.read.schema(ddl({**feed.columns, **LINEAGE})) if feed else self.spark.read
+        return reader.parquet(plain)
