@@ -70,3 +70,9 @@ def assert_same(result: DataFrame | pa.Table, expected: pa.Table) -> None:
     for row, other in zip(rows_of(actual), rows_of(expected), strict=False):
         assert all(map(_agree, row, other)), f"{row} instead of {other}"
     assert actual.num_rows == expected.num_rows, f"{actual.num_rows} rows instead of {expected.num_rows}"
+
+
+def area_under_curve(scores, outcomes) -> float:
+    """The share of all pairs of a true and a false outcome that the scores put in the right order."""
+    differences = scores[outcomes].to_numpy()[:, None] - scores[~outcomes].to_numpy()
+    return (differences > 0).mean() + (differences == 0).mean() / 2

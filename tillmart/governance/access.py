@@ -14,6 +14,7 @@ from tillmart.warehouse import Warehouse
 
 REGION_GRANTS = "region_grants"
 REGION_COLUMN = "store_region"
+_GRANT_SCHEMA = f"role_name string, {REGION_COLUMN} string"
 
 # These roles see every row, also those whose region is missing or misspelt.
 UNRESTRICTED_ROLES = ("RETAIL_ENGINEER",)
@@ -31,7 +32,7 @@ STANDARD_GRANTS = (
 def grant_regions(warehouse: Warehouse, grants: Iterable[tuple[str, str]] = STANDARD_GRANTS) -> DataFrame:
     """Add the pairs of role and region that the mapping table lacks, and return the table."""
     table = warehouse.table(REGION_GRANTS)
-    pairs = small_frame(warehouse.spark, sorted(set(grants)), f"role_name string, {REGION_COLUMN} string")
+    pairs = small_frame(warehouse.spark, sorted(set(grants)), _GRANT_SCHEMA)
     insert_missing(table, pairs, pairs.columns)
     return table.read()
 
@@ -55,7 +56,8 @@ def read_as(warehouse: Warehouse, table_name: str, role: str) -> DataFrame:
     """Any stored table as a role may read it: masked by tag, and cut to its regions if the table has any."""
     rows = warehouse.table(table_name).read()
     if REGION_COLUMN in rows.columns:
-        rows = visible_to(rows, warehouse.table(REGION_GRANTS).read(), role)
+        table = warehouse.table(REGION_GRANTS)
+        rows = visible_to(rows, table.read() if table.exists else small_frame(warehouse.spark, [], _GRANT_SCHEMA), role)
     return masked_for(rows, role)
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tillmart.concurrency import run_together
 from tillmart.frames import computed_once, union_all
 from tillmart.functions.json_fields import elements, is_json, member, with_json_fields
+from tillmart.plans.staging import typed_documents
 from tillmart.sources.feeds import JSON_FEEDS, ORDER_DOCS
 from tillmart.sources.landing import Landing, open_landing
 from tillmart.sources.raw import RawTables
@@ -19,6 +20,12 @@ UNREADABLE_ORDERS = "unreadable_order_docs"
 
 _ORDER_FIELDS = {"order_id": "bigint", "channel": "string", "coupon": "string", "customer": "variant", "items": "variant"}
 _ITEM_FIELDS = {"sku": "string", "qty": "int", "price": "decimal(10,2)"}
+_CODED_FIELDS = {
+    "crm_customer_docs": ["segment", "loyalty_tier"],
+    "ad_performance_docs": ["platform"],
+    "web_event_docs": ["event_type", "channel"],
+    "review_docs": ["rating"],
+}
 
 # What the first character of a JSON value says about its type. Anything else starts a number.
 _TYPE_BY_OPENING = {"{": "OBJECT", "[": "ARRAY", '"': "STRING", "t": "BOOLEAN", "f": "BOOLEAN", "n": "NULL"}
@@ -106,3 +113,15 @@ def json_path_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every key path and value type present in the raw JSON feeds."""
     raw = RawTables(spark, data_dir)
     return discover_paths({feed.table: raw[feed.table] for feed in JSON_FEEDS})
+
+
+def json_code_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each code occurs, as written, in the coded fields of the raw JSON feeds."""
+    raw = RawTables(spark, data_dir)
+
+    def codes(table: str, fields: list[str]) -> DataFrame:
+        documents = typed_documents(raw[table], dict.fromkeys(fields, "string"))
+        return documents.unpivot(F.lit(table).alias("table_name"), fields, "field", "code")
+
+    found = union_all(codes(table, fields) for table, fields in _CODED_FIELDS.items())
+    return found.groupBy(*found.columns).agg(F.count("*").alias("documents"))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillmart.functions.money import EXACT_AMOUNT, raw_line_net
 from tillmart.functions.values import file_date
-from tillmart.sources.feeds import POS_SALES, Feed
+from tillmart.sources.feeds import CSV_FEEDS, POS_SALES, Feed
 from tillmart.sources.landing import Landing, open_landing
 from tillmart.sources.records import typed_columns, with_fields
 
@@ -43,3 +43,9 @@ def external_sales_latest_day(spark: SparkSession, data_dir: str) -> DataFrame:
     return lines.groupBy(F.col("file_date").alias("business_date"), "store_id").agg(
         F.count("*").alias("records"), F.sum(raw_line_net()).cast(EXACT_AMOUNT).alias("net_sales")
     )
+
+
+def landed_csv_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The landed CSV records as untyped fields by position, for a look at files before they are loaded."""
+    records = with_fields(open_landing(spark, data_dir).of(CSV_FEEDS).records())
+    return records.select("file_path", file_date("file_path").alias("file_date"), "record_number", "fields")

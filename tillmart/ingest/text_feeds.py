@@ -91,6 +91,22 @@ def raw_bulk_backfill(
     )
 
 
+def failed_load_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The feeds and days for which the load history shows rejected files, with the rows that those hold back."""
+    failed = F.col("status") != LOADED
+    return (
+        load_files(data_dir, Warehouse.scratch(spark))
+        .groupBy("feed", file_date("file_path").alias("file_date"))
+        .agg(
+            F.count("*").alias("files"),
+            F.count_if(failed).alias("failed_files"),
+            F.sum("error_count").alias("bad_records"),
+            F.sum(F.col("rows_parsed") - F.col("rows_loaded")).alias("rows_held_back"),
+        )
+        .where(F.col("failed_files") > 0)
+    )
+
+
 def load_validation_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     """A dry run over the landed CSV feeds."""
     return validation_errors(open_landing(spark, data_dir))

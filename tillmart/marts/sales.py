@@ -24,6 +24,7 @@ SALES_FACT = TableSpec(
     key=("sales_line_key",),
     day_column="sale_date",
     cluster_by=("store_id", "transaction_id", "line_no"),
+    lookup_by=("customer_id",),
     columns={**sales.FACT_COLUMNS, "_updated_at": "timestamp"},
     checks=(
         *primary_key("sales_line_key"),

@@ -17,6 +17,10 @@ from tillmart.sources.raw import RawTables
 from tillmart.storage.table import Table
 from tillmart.warehouse import Warehouse
 
+CUSTOMER_SNAPSHOTS = "customer_snapshots"
+STORE_SNAPSHOTS = "store_snapshots"
+PROFILE_HISTORY = "customer_profile_history"
+
 MONTHLY_RUNS = (
     datetime(2025, 10, 1, 4, tzinfo=UTC),
     datetime(2025, 11, 1, 4, tzinfo=UTC),
@@ -83,7 +87,7 @@ def _current_customers(raw: RawTables) -> DataFrame:
 
 def customer_snapshot_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """A stored profile history after today's full customer snapshot has been applied to it."""
-    raw, table = RawTables(spark, data_dir), Warehouse.scratch(spark).table("customer_profile_history")
+    raw, table = RawTables(spark, data_dir), Warehouse.scratch(spark).table(PROFILE_HISTORY)
     earlier = Models(raw.as_of(SNAPSHOTS_BEGIN))
     versions = dimensions.customer_versions(earlier.customer_changes)
     start = versions.join(earlier.current_customers.select("customer_id", "email"), "customer_id")
@@ -94,7 +98,7 @@ def customer_snapshot_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def customer_snapshot_history(spark: SparkSession, data_dir: str, runs: Sequence[datetime] = MONTHLY_RUNS) -> DataFrame:
     """How customers looked at each snapshot run."""
-    raw, table = RawTables(spark, data_dir), Warehouse.scratch(spark).table("customer_snapshots")
+    raw, table = RawTables(spark, data_dir), Warehouse.scratch(spark).table(CUSTOMER_SNAPSHOTS)
     for run_time in runs:
         snapshot_customers(table, _current_customers(raw.as_of(run_time)))
     return table.read()
@@ -102,7 +106,7 @@ def customer_snapshot_history(spark: SparkSession, data_dir: str, runs: Sequence
 
 def store_snapshot_history(spark: SparkSession, data_dir: str, runs: Sequence[datetime] = MONTHLY_RUNS) -> DataFrame:
     """How stores looked at each snapshot run."""
-    raw, table = RawTables(spark, data_dir), Warehouse.scratch(spark).table("store_snapshots")
+    raw, table = RawTables(spark, data_dir), Warehouse.scratch(spark).table(STORE_SNAPSHOTS)
     for run_time in runs:
         snapshot_stores(table, Models(raw.as_of(run_time)).store_dimension, run_time)
     return table.read()

@@ -15,6 +15,7 @@ from tillmart.defaults import RUN_TIME
 from tillmart.functions.keys import hash_key
 from tillmart.operators.dedupe import latest_per_key
 from tillmart.operators.history import comparable
+from tillmart.operators.lookups import lookup_join
 from tillmart.plans import identity, staging
 from tillmart.plans.models import Models
 from tillmart.sources import feeds
@@ -44,7 +45,7 @@ def load_vault(models: Models, warehouse: Warehouse, loaded_at: datetime) -> Non
     profiles = changes.select(customer_key, F.col("updated_at").alias("load_dts"), hash_diff.alias("hash_diff"), *_PROFILE)
 
     carded = models.staged(staging.POS_LINES).select("*", *identity.identifier(identity.LOYALTY_ID, "loyalty_id"))
-    sales = carded.join(models.crm_identities, identity.IDENTIFIER).select(
+    sales = lookup_join(carded, models.crm_identities, identity.IDENTIFIER, "inner").select(
         _key("sale_line_hk", "transaction_id", "line_no"), customer_key, product_key, "transaction_id", "line_no"
     )
 
@@ -69,20 +70,15 @@ def sales_with_current_profiles(warehouse: Warehouse) -> DataFrame:
     def as_hex(column: str) -> Column:
         return F.lower(F.hex(column)).alias(column)
 
-    return (
-        warehouse.table(SALES_LINK)
-        .read()
-        .join(customers, "customer_hk")
-        .select(
-            *map(as_hex, ("sale_line_hk", "customer_hk", "product_hk")),
-            "transaction_id",
-            "line_no",
-            "customer_id",
-            "segment",
-            "loyalty_tier",
-            as_hex("hash_diff"),
-            "load_dts",
-        )
+    return lookup_join(warehouse.table(SALES_LINK).read(), customers, ["customer_hk"]).select(
+        *map(as_hex, ("sale_line_hk", "customer_hk", "product_hk")),
+        "transaction_id",
+        "line_no",
+        "customer_id",
+        "segment",
+        "loyalty_tier",
+        as_hex("hash_diff"),
+        "load_dts",
     )
 
 

@@ -54,8 +54,8 @@ def train_topics(reviews: DataFrame, before: date = HOLDOUT_START) -> DataFrame:
 
 def with_topic(texts: DataFrame, model: DataFrame, carried: Sequence[str]) -> DataFrame:
     """The carried columns with the likeliest ``topic`` of their ``text``, or null for a blank text."""
-    best = F.array_position("scores", F.array_max("scores")).cast("int")
-    topic = F.element_at(F.lit(list(TOPIC_CUES)), best)
+    best = F.array_max("scores")
+    topic = F.coalesce(*[F.when(F.col("scores")[index] == best, name) for index, name in enumerate(TOPIC_CUES)])
     return classifier.score(texts, model, len(TOPIC_CUES), carried).select(*carried, topic.alias("topic"))
 
 

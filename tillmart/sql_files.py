@@ -6,15 +6,15 @@ Each package keeps its statements in ``sql/<name>.sql``. A ``-- uses:`` line nam
 import re
 from pathlib import Path
 
-_FILES = {path.stem: path for path in Path(__file__).parent.glob("*/sql/*.sql")}
+STATEMENT_FILES = {path.stem: path for path in Path(__file__).parent.glob("*/sql/*.sql")}
 
 
 def _needs(name: str) -> list[str]:
-    direct = " ".join(re.findall(r"^-- uses: (.*)$", _FILES[name].read_text(), re.MULTILINE)).split()
+    direct = " ".join(re.findall(r"^-- uses: (.*)$", STATEMENT_FILES[name].read_text(), re.MULTILINE)).split()
     return list(dict.fromkeys(step for used in direct for step in (*_needs(used), used)))
 
 
 def statement(name: str) -> str:
     """One self-contained query over the source tables."""
-    steps = ",\n".join(f"{step} AS (\n{_FILES[step].read_text()})" for step in (*_needs(name), name))
+    steps = ",\n".join(f"{step} AS (\n{STATEMENT_FILES[step].read_text()})" for step in (*_needs(name), name))
     return f"WITH {steps}\nSELECT * FROM {name}"

@@ -59,12 +59,24 @@ def widen(schema: StructType, incoming: StructType) -> StructType:
 
 
 class Table:
-    """A stored table, optionally with one folder per date of ``day_column`` and sorted by ``cluster_by``."""
-
-    def __init__(self, spark: SparkSession, path: str, day_column: str | None = None, cluster_by: Sequence[str] = ()):
+    """A stored table.
+
+    It is written with one folder per date of ``day_column``, sorted by ``cluster_by``, and with Bloom filters
+    on the ``lookup_by`` columns, so that a search for one of their values skips the files without it.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        day_column: str | None = None,
+        cluster_by: Sequence[str] = (),
+        lookup_by: Sequence[str] = (),
+    ):
         self.spark = spark
         self.day_column = day_column
-        self.cluster_by = tuple(cluster_by)
+        self.cluster_by = cluster_by
+        self.lookup_by = lookup_by
         self._folder = Folder(spark, path)
         self.path = self._folder.path
         self.versions_path = f"{self.path}/_versions"
@@ -114,6 +126,11 @@ class Table:
         """The folders of plain Parquet files from which any other engine can read the current rows."""
         return [f"{self.path}/data/{folder}" for folder in self._load().folders]
 
+    def superseded_folders(self) -> list[str]:
+        """The folders that only earlier versions use, for a retention job to remove once those are not needed."""
+        ever = {folder for number in range(1, self.version) for folder in self._load(number).folders}
+        return [f"{self.path}/data/{folder}" for folder in sorted(ever - set(self._load().folders))]
+
     def overwrite(self, rows: DataFrame, marks: Marks | None = None, audit: Audit | None = None) -> None:
         """Replace the table's rows and columns."""
         self._change(replace(self._load(), schema=rows.schema, folders=()), rows, marks, audit)
@@ -150,7 +167,9 @@ class Table:
             # Ranges give each file a narrow span of values and split a busy day or store over many tasks.
             tasks = [int(self.spark.conf.get("spark.sql.shuffle.partitions"))] if by_day else []
             rows = rows.repartitionByRange(*tasks, *order).sortWithinPartitions(*order)
-        rows.write.parquet(f"{self.path}/data/{name}", partitionBy=by_day, compression="snappy")
+        filters = {f"parquet.bloom.filter.enabled#{column}": True for column in self.lookup_by}
+        writer = rows.write.options(**filters).option("parquet.bloom.filter.adaptive.enabled", True)
+        writer.parquet(f"{self.path}/data/{name}", partitionBy=by_day, compression="snappy")
         if not by_day:
             return [name]
         return [f"{name}/{entry}" for entry in self._folder.names(f"data/{name}") if "=" in entry]

@@ -21,6 +21,7 @@ CLEAN_SALES = TableSpec(
     key=("transaction_id", "line_no"),
     day_column="sale_date",
     cluster_by=("store_id", "transaction_id", "line_no"),
+    lookup_by=("loyalty_id",),
 )
 KEYLESS_SALES = TableSpec("keyless_sales_lines")
 

@@ -1,6 +1,5 @@
 """Live stock per store and product: the latest count less the units sold since, refreshed as sales stream in."""
 
-from collections.abc import Callable
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,9 +12,11 @@ from tillmart.plans import inventory
 from tillmart.sources.feeds import ERP_INVENTORY, POS_SALES
 from tillmart.sources.raw import RawTables
 from tillmart.streaming.clean_sales import CLEAN_SALES, merge_batch
-from tillmart.streaming.runner import REFRESH_INTERVAL, Batch, Source, replay_source, start
+from tillmart.streaming.runner import Batch, Source, replay_source, start
 from tillmart.warehouse import TableSpec, Warehouse
 
+REFRESH_INTERVAL = timedelta(minutes=5)
+
 DAILY_UNITS = TableSpec("daily_units", day_column="sale_date", cluster_by=inventory.SHELF)
 LATEST_COUNTS = TableSpec("latest_stock_counts")
 LIVE_STOCK = TableSpec("live_stock")
@@ -42,21 +43,23 @@ def _refresh_latest_counts(warehouse: Warehouse, raw_inventory: DataFrame) -> Da
 
 
 def start_live_stock(
-    source: Source,
-    read_inventory: Callable[[], DataFrame],
-    warehouse: Warehouse,
-    interval: timedelta | None = REFRESH_INTERVAL,
+    source: Source, warehouse: Warehouse, interval: timedelta | None = REFRESH_INTERVAL, raw_dir: str | None = None
 ) -> StreamingQuery:
-    """Keep the clean sales table and live stock current. The raw inventory is read anew for every batch."""
+    """Keep live stock current, and the clean sales table with it, so the plain sales merge need not run too.
 
-    def refresh(batch: Batch) -> None:
-        def count_sales() -> DataFrame:
-            merge_batch(warehouse, batch)
-            return _refresh_daily_units(warehouse)
+    Every batch reads the raw inventory anew, from the warehouse unless ``raw_dir`` names another folder.
+    """
+    spark = warehouse.spark
+
+    def count_stock() -> DataFrame:
+        return _refresh_latest_counts(warehouse, RawTables(spark, raw_dir or warehouse.root)[ERP_INVENTORY.table])
 
-        counts, units = run_together(
-            warehouse.spark, lambda: _refresh_latest_counts(warehouse, read_inventory()), count_sales
-        )
+    def count_sales(batch: Batch) -> DataFrame:
+        merge_batch(warehouse, batch)
+        return _refresh_daily_units(warehouse)
+
+    def refresh(batch: Batch) -> None:
+        counts, units = run_together(spark, count_stock, lambda: count_sales(batch))
         since_oldest_count = units.where(F.col("sale_date") >= counts.agg(F.min("snapshot_date")).scalar())
         warehouse.publish(LIVE_STOCK, inventory.live_stock(counts, since_oldest_count))
 
@@ -67,5 +70,5 @@ def live_stock_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Live stock after all raw sales lines have streamed in."""
     raw, warehouse = RawTables(spark, data_dir), Warehouse.scratch(spark)
     source = replay_source(raw[POS_SALES.table])
-    start_live_stock(source, lambda: raw[ERP_INVENTORY.table], warehouse, interval=None).awaitTermination()
+    start_live_stock(source, warehouse, interval=None, raw_dir=data_dir).awaitTermination()
     return warehouse.table(LIVE_STOCK).read()

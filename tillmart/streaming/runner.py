@@ -18,8 +18,6 @@ from tillmart.storage.scratch import scratch_path, scratch_scope
 from tillmart.storage.table import Marks, Table
 from tillmart.warehouse import Warehouse
 
-REFRESH_INTERVAL = timedelta(minutes=5)
-
 # Spark's file source ignores files much older than the newest it has seen unless it is told otherwise.
 NO_AGE_LIMIT = {"maxFileAge": "36500d"}
 

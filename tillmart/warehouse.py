@@ -27,6 +27,7 @@ class TableSpec:
     key: Sequence[str] = ()
     day_column: str | None = None
     cluster_by: Sequence[str] = ()
+    lookup_by: Sequence[str] = ()
     columns: Columns | None = None
     personal: Mapping[str, str] = field(default_factory=dict)
     checks: Sequence[Check] = ()
@@ -57,7 +58,7 @@ class Warehouse:
     def table(self, spec: TableSpec | str) -> Table:
         """The table of a declaration, or a plain table of that name."""
         spec = _as_spec(spec)
-        return Table(self.spark, f"{self.root}/{spec.name}", spec.day_column, spec.cluster_by)
+        return Table(self.spark, f"{self.root}/{spec.name}", spec.day_column, spec.cluster_by, spec.lookup_by)
 
     def table_names(self) -> list[str]:
         """The tables that have been committed."""
