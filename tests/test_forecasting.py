@@ -32,7 +32,9 @@ def reported(warehouse) -> dict[str, float]:
 
 def test_churn_scores_rank_and_match_the_churned_share(sample, behaviour, warehouse):
     stored = customers.publish_churn_scores(behaviour, warehouse)
-    assert rows_of(stored, "customer_id", "churned") == rows_of(stated(sample, "customer_outcomes"), "customer_id", "churned")
+    assert rows_of(stored, "customer_id", "churned") == rows_of(
+        stated(sample, "customer_outcomes"), "customer_id", "churned"
+    )
     scores = stored.toPandas()
     area = area_under_curve(scores.churn_probability, scores.churned)
     assert area >= 0.7
@@ -60,7 +62,12 @@ def test_predictions_depend_neither_on_later_sales_nor_on_partitioning(sales, be
 
 
 def test_without_history_to_learn_from_every_customer_still_gets_a_prediction(spark):
-    rows = [("C1", day("11-20"), 1, 10), ("C2", day("11-21"), 1, None), ("C3", None, 1, 5), ("C4", day("11-01"), -1, -5)]
+    rows = [
+        ("C1", day("11-20"), 1, 10),
+        ("C2", day("11-21"), 1, None),
+        ("C3", None, 1, 5),
+        ("C4", day("11-01"), -1, -5),
+    ]
     sparse = small_frame(spark, rows, "customer_id string, sale_date date, quantity int, net_amount int")
     behaviour = Behaviour.observe(sparse, HOLDOUT_START)
     assert rows_of(customers.churn_probabilities(behaviour)) == [("C1", 0.5, True), ("C2", 0.5, True)]
@@ -73,14 +80,20 @@ def test_demand_forecasts_beat_repeating_the_last_week(spark, sample):
     assert rows_of(found, *outcome) == rows_of(expected, *outcome)
 
     def error(rows, guess):
-        return sum((float(predicted) - float(actual)) ** 2 for predicted, actual in rows_of(rows, guess, "actual_units"))
+        return sum(
+            (float(predicted) - float(actual)) ** 2 for predicted, actual in rows_of(rows, guess, "actual_units")
+        )
 
     assert error(found, "forecast_units") ** 0.5 <= 0.85 * error(expected, "last_week_units") ** 0.5
 
 
 def test_demand_follows_the_weekday_and_is_never_negative(spark, warehouse):
     saturdays = [line(f"T{week}", f"{day('09-06') + timedelta(weeks=week):%m-%d}", qty=700) for week in range(8)]
-    others = [line("R1", store_id="S002", qty=-3), line("T-late", "11-04", qty=9999), line("T-new", "11-04", store_id="S003")]
+    others = [
+        line("R1", store_id="S002", qty=-3),
+        line("T-late", "11-04", qty=9999),
+        line("T-new", "11-04", store_id="S003"),
+    ]
     models = Models(raw_tables(spark, pos_sales_lines=saturdays + others))
     stored = demand.publish_demand_forecast(models, warehouse, day("11-01"), horizon_days=7)
     units = {row[:2]: row[2] for row in rows_of(stored, "store_id", "forecast_date", "forecast_units")}

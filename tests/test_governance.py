@@ -15,7 +15,9 @@ from tillmart.sources.landing import open_landing
 from tillmart.sources.raw import RawTables
 from tillmart.warehouse import TableSpec
 
-PEOPLE = TableSpec("people", personal={"mail": "email", "tel": "phone", "nick": "name", "born": "birth_date", "ip": "address"})
+PEOPLE = TableSpec(
+    "people", personal={"mail": "email", "tel": "phone", "nick": "name", "born": "birth_date", "ip": "address"}
+)
 
 
 def test_masks_follow_the_stored_tags(spark, warehouse):
@@ -52,8 +54,16 @@ def test_erasure_follows_old_cards_and_keeps_the_sales(spark, tmp_path, warehous
         spark,
         crm_customer_docs=[customer(loyalty_id=" L0"), customer(email=""), customer("C2", loyalty_id="L2", email=None)],
         review_docs=[document(customer_id="C1"), document(customer_id="C2"), {"v": "[]"}],
-        web_event_docs=[touch("E1", "09-01", customer_email="ANN@example.test "), touch("E2", "09-01", customer_email="")],
-        pos_sales_lines=[line("T1", loyalty_id="L0 "), line("T2", loyalty_id="L1"), line("T3", loyalty_id="L2"), line("T4")],
+        web_event_docs=[
+            touch("E1", "09-01", customer_email="ANN@example.test "),
+            touch("E2", "09-01", customer_email=""),
+        ],
+        pos_sales_lines=[
+            line("T1", loyalty_id="L0 "),
+            line("T2", loyalty_id="L1"),
+            line("T3", loyalty_id="L2"),
+            line("T4"),
+        ],
         ecom_order_lines=[order("O1")],
     )
     assert rows_of(erase_customers(landing, raw, warehouse)) == [
@@ -68,10 +78,15 @@ def test_erasure_follows_old_cards_and_keeps_the_sales(spark, tmp_path, warehous
 
 
 def test_a_partner_gets_only_sales_made_under_its_brand(spark, warehouse):
-    rebranded = [{"sku": "A", "brand": "Orvella", "updated_at": "01-01"}, {"sku": "A", "brand": "Tazmiro", "updated_at": "09-02"}]
+    rebranded = [
+        {"sku": "A", "brand": "Orvella", "updated_at": "01-01"},
+        {"sku": "A", "brand": "Tazmiro", "updated_at": "09-02"},
+    ]
     models = Models(raw_tables(spark, erp_products=rebranded, pos_sales_lines=[line("T1", qty=2), line("T2", "09-03")]))
     mapping = partners.assign_brands(warehouse)
-    assert rows_of(partners.share_with("PARTNER_A", models, mapping.union(mapping)), "brand", "units") == [("Orvella", 2)]
+    assert rows_of(
+        partners.share_with("PARTNER_A", models, mapping.union(mapping)), "brand", "units"
+    ) == [("Orvella", 2)]
     assert partners.share_with("PARTNER_Z", models, mapping).isEmpty()
 
 

@@ -152,7 +152,8 @@ def test_orders_without_items_are_kept_and_broken_ones_set_aside(spark, tmp_path
     land(
         tmp_path / "landing",
         "order_docs/dt=2025-09-01/orders.json",
-        '{"order_id": 1, "customer": {"id": "7"}, "items": [{"sku": "A", "qty": "2", "price": 1.005}, 5, {"qty": 1.5}]}',
+        '{"order_id": 1, "customer": {"id": "7"},'
+        ' "items": [{"sku": "A", "qty": "2", "price": 1.005}, 5, {"qty": 1.5}]}',
         '{"order_id": 2, "items": [{"sku"',
         '{"order_id": "x", "customer": [], "items": {"sku": "A"}}',
         "[]",

@@ -46,7 +46,9 @@ def test_each_model_shares_out_the_whole_order(small_shop, warehouse):
         *[("linear", name, Decimal("33.33")) for name in ("E2", "E3", "E4")],
         *[("time_decay", name, share) for name, share in (("E2", 20), ("E3", 40), ("E4", 40))],
     ]
-    assert rows_of(credits.where("order_id <> 'O1'"), "order_id", "channel_code", "credit") == [("O2", "unattributed", 1)] * 3
+    assert rows_of(
+        credits.where("order_id <> 'O1'"), "order_id", "channel_code", "credit"
+    ) == [("O2", "unattributed", 1)] * 3
 
 
 def test_window_and_half_life_are_parameters(small_shop, warehouse):
@@ -108,7 +110,9 @@ def expected_shapley(journeys) -> dict[str, float]:
 def test_shapley_values_average_over_all_arrival_orders(spark, sample, small_shop):
     found = shapley_values(journeys_of(small_shop))
     assert dict(rows_of(found, "channel", "shapley_value")) == pytest.approx(expected_shapley(SMALL_JOURNEYS))
-    assert {("email", 2, 1), ("other", 1, 0), ("organic", 0, 0)} < set(rows_of(found, "channel", "journeys", "conversions"))
+    assert {("email", 2, 1), ("other", 1, 0), ("organic", 0, 0)} < set(
+        rows_of(found, "channel", "journeys", "conversions")
+    )
 
     expected = expected_shapley(rows_of(stated(sample, "journey_paths"), "converted", "channels"))
     assert dict(rows_of(attribution_shapley(spark, sample), "channel", "shapley_value")) == pytest.approx(expected)

@@ -52,7 +52,9 @@ def test_staging_counts_and_views_agree_with_the_staged_rows(spark, sample):
         assert counts[model.name].staged_rows == stated(sample, model.name).num_rows
         assert sum(counts[model.name][2:]) == len(database(sample).table(model.source))
     stage_customer_changes(spark, sample)
-    assert spark.table(CURRENT_CUSTOMERS_VIEW).count() == spark.table("stage_customer_changes").where("is_latest").count()
+    assert spark.table(CURRENT_CUSTOMERS_VIEW).count() == spark.table(
+        "stage_customer_changes"
+    ).where("is_latest").count()
 
 
 def test_orders_from_before_the_new_column_can_be_staged(spark):
@@ -70,7 +72,10 @@ def test_lines_are_keyed_to_the_versions_valid_when_they_were_sold(spark):
     raw = raw_tables(
         spark,
         crm_customer_docs=[customer(), customer(updated_at="09-05", loyalty_tier="GOLD"), customer("C2")],
-        erp_products=[{"sku": "A", "unit_cost": 4, "updated_at": "09-03"}, {"sku": "A", "unit_cost": 6, "updated_at": "09-05"}],
+        erp_products=[
+            {"sku": "A", "unit_cost": 4, "updated_at": "09-03"},
+            {"sku": "A", "unit_cost": 6, "updated_at": "09-05"},
+        ],
         pos_sales_lines=[
             line("T1", "09-01 10:00", loyalty_id="L1"),
             line("T2", "09-05 00:00", loyalty_id="L1"),
@@ -84,7 +89,9 @@ def test_lines_are_keyed_to_the_versions_valid_when_they_were_sold(spark):
         ],
     )
     guest = "G-" + digest("guest@example.test")[:10]
-    assert rows_of(Models(raw).sales("transaction_id", "customer_id", "customer_sk", "net_amount", "margin_amount")) == [
+    assert rows_of(
+        Models(raw).sales("transaction_id", "customer_id", "customer_sk", "net_amount", "margin_amount")
+    ) == [
         ("O1", guest, digest(f"{guest}|1900-01-01 00:00:00.000"), -90, -84),
         ("T1", "C1", digest("C1|1900-01-01 00:00:00.000"), 10, 6),
         ("T2", "C1", digest("C1|2025-09-05 00:00:00.000"), 10, 4),
@@ -105,7 +112,9 @@ def test_a_dimension_that_would_multiply_lines_is_refused(spark, warehouse, name
 def test_the_incremental_fact_is_the_old_one_with_recent_rows_merged_in(spark, sample):
     earlier, now = stated(sample, "sales_fact_build", PREVIOUS_RUN_TIME).to_pylist(), stated(sample, "sales_fact_build")
     mark = max(row["_loaded_at"] for row in earlier) - timedelta(days=3)
-    merged = {row["sales_line_key"]: row for row in earlier + [row for row in now.to_pylist() if row["_loaded_at"] > mark]}
+    merged = {
+        row["sales_line_key"]: row for row in earlier + [row for row in now.to_pylist() if row["_loaded_at"] > mark]
+    }
     assert_same(sales_fact_incremental(spark, sample), pa.Table.from_pylist(list(merged.values()), now.schema))
 
 
@@ -178,7 +187,12 @@ def test_a_profile_snapshot_closes_only_changed_customers_and_only_once(spark, w
 
     apply("10-01", customer("C1"), customer("C2", city=None), customer("C3"))
     for _ in range(2):
-        apply("11-01", customer("C1", loyalty_tier="GOLD"), customer("C2", city="", email="new@example.test"), customer("C4"))
+        apply(
+            "11-01",
+            customer("C1", loyalty_tier="GOLD"),
+            customer("C2", city="", email="new@example.test"),
+            customer("C4"),
+        )
     always = datetime(1900, 1, 1)
     assert rows_of(warehouse.table("profiles").read(), "customer_id", "valid_from", "loyalty_tier", "is_current") == [
         ("C1", always, "BRONZE", False),

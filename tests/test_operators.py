@@ -21,7 +21,7 @@ from tillmart.operators.history import versions_from_changes
 from tillmart.operators.lists import ordered_lists, ordered_pages
 from tillmart.operators.neighbours import with_neighbours
 from tillmart.operators.sessions import sessionize
-from tillmart.operators.time_joins import SHORT_HISTORY, as_of_join, lookback_join, point_in_time_join
+from tillmart.operators.time_joins import SHORT_HISTORY, History, as_of_join, lookback_join
 
 pytestmark = pytest.mark.usefixtures("many_tasks")
 
@@ -76,8 +76,17 @@ def test_neighbours_equal_lag_and_lead(events):
 
 
 def test_versions_open_only_on_real_changes(spark):
-    states = [("01-01", None), ("01-02", ""), ("01-03", "x"), ("01-03 00:10", "x"), ("01-03 00:20", "X"), ("01-04", None)]
-    changes = small_frame(spark, [("k", at(time), state) for time, state in states], "k string, t timestamp_ntz, s string")
+    states = [
+        ("01-01", None),
+        ("01-02", ""),
+        ("01-03", "x"),
+        ("01-03 00:10", "x"),
+        ("01-03 00:20", "X"),
+        ("01-04", None),
+    ]
+    changes = small_frame(
+        spark, [("k", at(time), state) for time, state in states], "k string, t timestamp_ntz, s string"
+    )
     assert rows_of(versions_from_changes(changes, "k", "t", ["s"]), "valid_from", "valid_to", "s", "is_current") == [
         (BEGINNING, at("01-03"), None, False),
         (at("01-03"), at("01-03 00:20"), "x", False),
@@ -98,7 +107,7 @@ def test_point_in_time_join_finds_the_valid_version(spark, hot_versions):
         return next((n for k, start, end, n in versions if k == key and time and start <= time < (end or END)), None)
 
     stored = small_frame(spark, versions, "key string, valid_from timestamp_ntz, valid_to timestamp_ntz, version int")
-    joined = point_in_time_join(small_frame(spark, rows, EVENT), stored, ["key"], F.col("time"))
+    joined = History(stored, ["key"]).look_up(small_frame(spark, rows, EVENT), F.col("time"))
     assert rows_of(joined, "id", "version") == sorted((number, valid(key, time)) for number, key, time, _ in rows)
 
 
@@ -185,7 +194,9 @@ def test_net_changes_treat_null_as_a_value(spark):
 
 def test_lists_keep_their_order_across_pages(events):
     lists = {"values": F.col("value")}
-    found = {row.key: (row.rows, row["values"]) for row in ordered_lists(events, "key", [F.desc("id")], lists).collect()}
+    found = {
+        row.key: (row.rows, row["values"]) for row in ordered_lists(events, "key", [F.desc("id")], lists).collect()
+    }
     for key in ("hot", "a", None):
         values = [value for _, k, _, value in reversed(random_events(1)) if k == key]
         assert found[key] == (len(values), [value for value in values if value is not None])

@@ -18,7 +18,9 @@ from tillmart.quality.reconciliation import arrivals, reconcile_models
 
 
 def test_every_test_runs_and_only_errors_block(spark):
-    rows = small_frame(spark, [("a", 1), ("a", 5), ("a", None), ("b", 9), (None, 2), (None, 2)], "code string, size int")
+    rows = small_frame(
+        spark, [("a", 1), ("a", 5), ("a", None), ("b", 9), (None, 2), (None, 2)], "code string, size int"
+    )
     parents = {"codes": small_frame(spark, [("b",), (None,)], "code string")}
     warning = checks.references("code", "codes", severity=checks.WARN)
     suite = [*checks.primary_key("code"), checks.accepted("code", "ab"), checks.in_range("size", 2, 5), warning]
@@ -58,7 +60,9 @@ def test_reconciliation_tolerates_exactly_half_a_percent(spark):
     prices = {"at the limit": "201.00", "beyond it": "201.01", "no total": 5, "zero": 0, "unexpected": 5}
     raw = raw_tables(
         spark,
-        pos_control_totals=[{"business_date": "09-01", "store_id": name, "net_amount": net} for name, net in totals.items()],
+        pos_control_totals=[
+            {"business_date": "09-01", "store_id": name, "net_amount": net} for name, net in totals.items()
+        ],
         pos_sales_lines=[line(name, store_id=name, unit_price=price) for name, price in prices.items()],
     )
     assert rows_of(reconcile_models(Models(raw)), "store_id", "status") == [
@@ -77,10 +81,14 @@ def test_overlaps_are_counted_as_comparing_every_pair_would(spark, many_tasks):
     rows = [(key, start, start + timedelta(days=draw.randrange(4)), False) for key, start in starts]
     rows += [("gap", at("01-01"), at("02-01"), False), ("gap", at("03-01"), at("04-01"), True)]
     rows += [("sound", at("01-01"), at("02-01"), False), ("sound", at("02-01"), at("04-01"), True)]
-    versions = small_frame(spark, rows, "key string, valid_from timestamp_ntz, valid_to timestamp_ntz, is_current boolean")
+    versions = small_frame(
+        spark, rows, "key string, valid_from timestamp_ntz, valid_to timestamp_ntz, is_current boolean"
+    )
 
     def overlaps(key):
-        return sum(one[1] < other[2] and other[1] < one[2] for one, other in combinations([r for r in rows if r[0] == key], 2))
+        return sum(
+            one[1] < other[2] and other[1] < one[2] for one, other in combinations([r for r in rows if r[0] == key], 2)
+        )
 
     audit = {row.natural_key: row for row in audit_history(versions, "key").collect()}
     assert {key: row.overlapping_pairs for key, row in audit.items()} == {key: overlaps(key) for key in audit}
@@ -93,7 +101,13 @@ def test_freshness_limits_differ_by_feed_and_an_empty_feed_fails(spark):
     loaded = {"pos_sales_lines": "09-01 22:00", "erp_inventory": "09-01 21:59", "ad_performance_docs": "09-01 18:00"}
     raw = raw_tables(spark, **{name: [{"_loaded_at": moment}] for name, moment in loaded.items()})
     status = dict(rows_of(monitoring.freshness(raw, instant("09-03")), "table_name", "status"))
-    assert [status[name] for name in (*loaded, "review_docs", "erp_stores")] == ["PASS", "WARN", "PASS", "ERROR", "UNCHECKED"]
+    assert [status[name] for name in (*loaded, "review_docs", "erp_stores")] == [
+        "PASS",
+        "WARN",
+        "PASS",
+        "ERROR",
+        "UNCHECKED",
+    ]
 
 
 def test_the_catalog_describes_the_raw_tables(spark, sample):

@@ -33,8 +33,12 @@ def reviews_of(spark, *texts_and_ratings, first_id: int = 0):
 
 def test_sentiment_separates_later_high_and_low_ratings(staged, scores):
     assert sorted(scores.index) == sorted(staged.index)
-    assert set(scores.index[scores.sentiment.isna()]) == set(staged.index[staged.review_text.fillna("").str.strip(" ") == ""])
-    later = scores[(scores.created_at >= str(HOLDOUT_START)) & scores.rating.isin([1, 2, 4, 5])].dropna(subset="sentiment")
+    assert set(scores.index[scores.sentiment.isna()]) == set(
+        staged.index[staged.review_text.fillna("").str.strip(" ") == ""]
+    )
+    later = scores[
+        (scores.created_at >= str(HOLDOUT_START)) & scores.rating.isin([1, 2, 4, 5])
+    ].dropna(subset="sentiment")
     assert area_under_curve(later.sentiment, later.rating > 3) >= 0.85
     assert later.sentiment[later.rating > 3].mean() > 0 > later.sentiment[later.rating < 3].mean()
     assert scores.groupby(staged.review_text).sentiment.nunique().max() == 1
@@ -42,7 +46,9 @@ def test_sentiment_separates_later_high_and_low_ratings(staged, scores):
 
 def test_reviews_are_scored_once_from_their_whole_text_even_without_training(spark, warehouse):
     texts = ["Great!", "not good", "word " * 20_000 + "terrible", "  ", None, "?!"]
-    sentiment.score_new_reviews(reviews_of(spark, *[(text, 5) for text in texts]), warehouse, instant("12-06"), HOLDOUT_START)
+    sentiment.score_new_reviews(
+        reviews_of(spark, *[(text, 5) for text in texts]), warehouse, instant("12-06"), HOLDOUT_START
+    )
     edited_and_new = reviews_of(spark, ("awful", 1), ("GREAT", 1), first_id=5)
     stored = sentiment.score_new_reviews(edited_and_new, warehouse, instant("12-07"), HOLDOUT_START)
     great, negated, long, blank, missing, wordless, new = (row[1] for row in rows_of(stored, "review_id", "sentiment"))
@@ -80,7 +86,9 @@ def test_topics_agree_with_staff_on_later_complaints(spark, sample, staged):
 
 
 def test_actions_fit_the_topic_and_escalate_when_it_recurs(spark):
-    reviews = reviews_of(spark, ("It broke.", 1), ("Flimsy", 2), ("Cracked", 2), ("Parcel was late", 1), (" ", 1), ("Fine", 5))
+    reviews = reviews_of(
+        spark, ("It broke.", 1), ("Flimsy", 2), ("Cracked", 2), ("Parcel was late", 1), (" ", 1), ("Fine", 5)
+    )
     actions = complaints.suggest_actions(complaints.classify_complaints(reviews, complaints.train_topics(reviews)))
     assert rows_of(actions, "review_id", "suggested_action") == [
         ("R0", "Hold back A for inspection and raise its 3 quality complaints with the supplier."),

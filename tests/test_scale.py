@@ -30,7 +30,8 @@ def test_copies_are_dropped_before_the_shuffle_and_unused_columns_are_not_read(s
 def test_filters_on_json_fields_do_not_parse_again(spark, sample, plan_of):
     events = Models.from_raw(spark, sample).staged(staging.WEB_EVENTS)
     filtered = events.where(F.col("event_id").startswith("E") & F.col("event_ts").isNotNull())
-    assert sum("from_json" in line for line in plan_of(filtered).splitlines()) == 1
+    parsing = [line for line in plan_of(filtered).splitlines() if "from_json" in line]
+    assert ["WHEN _in_doubt" in line for line in parsing] == [False, True]
 
 
 def test_a_hot_key_is_split_when_its_lookup_is_too_large_to_broadcast(spark, configure, plan_of):

@@ -87,6 +87,16 @@ def test_declared_columns_are_enforced(spark, warehouse, schema):
     assert not warehouse.table("strict").exists
 
 
+def test_compaction_keeps_rows_and_layout_and_is_no_append(warehouse, table, frame):
+    table.append(frame([("d", day("09-01"), 4)]))
+    rows, folders = rows_of(table.read()), set(table.data_folders())
+    for _ in range(2):
+        warehouse.table(BY_DAY.name).compact()
+    assert (table.version, rows_of(table.read())) == (3, rows)
+    assert [folder.rpartition("/")[2] for folder in set(table.data_folders()) - folders] == ["day=2025-09-01"]
+    assert rows_of(table.appended_by([2, 3]), "key") == [("d",)]
+
+
 def test_an_empty_table_keeps_its_columns(warehouse, frame):
     stored = warehouse.publish(BY_DAY, frame([]))
     assert (stored.dtypes, stored.count()) == (frame([]).dtypes, 0)

@@ -126,7 +126,9 @@ def test_till_events_are_stored_once_and_late_ones_count(warehouse, deliver, cat
 
 
 def test_a_late_event_joins_two_sessions(warehouse, deliver, catch_up, stop_before_writing):
-    deliver(WEB_EVENTS, touch("E1", "09-01 23:40"), touch("E2", "09-02 00:40"), touch("E3", "09-02 01:10:01"), {"v": "[]"})
+    deliver(
+        WEB_EVENTS, touch("E1", "09-01 23:40"), touch("E2", "09-02 00:40"), touch("E3", "09-02 01:10:01"), {"v": "[]"}
+    )
     catch_up(web_sessions.start_web_sessions, WEB_EVENTS)
     assert warehouse.table(web_sessions.SESSIONS).read().count() == 3
 

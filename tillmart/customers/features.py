@@ -5,6 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillmart.frames import maximum
 from tillmart.functions.keys import UNKNOWN_KEY
 from tillmart.functions.money import or_zero
 from tillmart.functions.times import day_of, in_last_days
@@ -17,14 +18,14 @@ FEATURES = TableSpec("customer_features")
 
 RECENT_DAYS = 30
 
-_SALES_COLUMNS = ("customer_id", "sales_channel", "transaction_id", "sale_date", "quantity", "net_amount", "margin_amount")
+_RECEIPT_DAY = ("customer_id", "sales_channel", "transaction_id", "sale_date")
 
 
 def _receipts(sales: DataFrame) -> DataFrame:
     """The dated lines of known customers, reduced to one row per customer, receipt and day."""
     return (
         sales.where(F.col("sale_date").isNotNull() & (F.col("customer_id") != UNKNOWN_KEY))
-        .groupBy("customer_id", "sales_channel", "transaction_id", "sale_date")
+        .groupBy(*_RECEIPT_DAY)
         .agg(
             F.bool_or(F.col("quantity") > 0).alias("is_purchase"),
             F.count_if(F.col("quantity") < 0).alias("return_lines"),
@@ -54,7 +55,7 @@ def _buying_features(receipts: DataFrame, as_of: date | None) -> DataFrame:
 def feature_rows(sales: DataFrame, touches: DataFrame, customers: DataFrame) -> DataFrame:
     """Every buying customer's and guest's features as of the last day on which any of them has a sale."""
     receipts = materialize(_receipts(sales))
-    as_of = receipts.agg(F.max("sale_date")).first()[0]
+    as_of = maximum(receipts, "sale_date")
     buying = _buying_features(receipts, as_of)
     recent_touches = touches.where(in_last_days(day_of("touched_at"), RECENT_DAYS, as_of))
     return (
@@ -73,7 +74,8 @@ def feature_rows(sales: DataFrame, touches: DataFrame, customers: DataFrame) ->
 
 def publish_features(models: Models, warehouse: Warehouse) -> DataFrame:
     """Overwrite the feature table."""
-    return warehouse.publish(FEATURES, feature_rows(models.sales(*_SALES_COLUMNS), models.touches, models.buyers))
+    sales = models.sales(*_RECEIPT_DAY, "quantity", "net_amount", "margin_amount")
+    return warehouse.publish(FEATURES, feature_rows(sales, models.touches, models.buyers))
 
 
 def customer_features(spark: SparkSession, data_dir: str) -> DataFrame:

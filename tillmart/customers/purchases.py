@@ -14,9 +14,7 @@ from tillmart.storage.scratch import materialize
 
 def purchase_history(raw_lines: DataFrame, card: str) -> DataFrame:
     """All of one loyalty card's store lines, returns included, numbered in time order."""
-    lines = POS_LINES.matching(raw_lines, F.col("loyalty_id") == card).select(
-        "transaction_id", "line_no", "sold_at", "store_id", "sku", "quantity", line_amount(line_net()).alias("net_amount")
-    )
+    lines = POS_LINES.matching(raw_lines, F.col("loyalty_id") == card)
     numbered = with_position(lines, [F.asc_nulls_last("sold_at"), "transaction_id", "line_no"], "history_no")
     return numbered.select(
         "history_no",
@@ -26,7 +24,7 @@ def purchase_history(raw_lines: DataFrame, card: str) -> DataFrame:
         "store_id",
         "sku",
         "quantity",
-        "net_amount",
+        line_amount(line_net()).alias("net_amount"),
     )
 
 
@@ -35,11 +33,13 @@ def match_returns(pos_lines: DataFrame) -> DataFrame:
     key = ["loyalty_id", "sku"]
     # Unlike the is_return column, a test of the key is pushed below the de-duplication, into the scan.
     is_return = F.col("transaction_id").startswith(RETURN_PREFIX)
-    returns = pos_lines.where(is_return).select("transaction_id", "line_no", *key, F.col("sold_at").alias("returned_at"))
-    sales = pos_lines.where(~is_return & (F.col("quantity") > 0)).select(
-        *key, F.col("transaction_id").alias("sale_transaction_id"), F.col("line_no").alias("sale_line_no"), "sold_at"
+    returns = pos_lines.where(is_return).select(
+        "transaction_id", "line_no", *key, F.col("sold_at").alias("returned_at")
     )
-    matched = as_of_join(materialize(returns), sales, key, "returned_at", "sold_at", ["sale_transaction_id", "sale_line_no"])
+    sale = ["sale_transaction_id", "sale_line_no"]
+    sold = pos_lines.where(~is_return & (F.col("quantity") > 0))
+    sales = sold.select(*key, *POS_LINES.key, "sold_at").toDF(*key, *sale, "sold_at")
+    matched = as_of_join(materialize(returns), sales, key, "returned_at", "sold_at", ties=sale)
     return matched.withColumn("days_to_return", F.datediff(day_of("returned_at"), day_of("sold_at")))
 
 

@@ -73,8 +73,8 @@ class Behaviour:
         examples = self.training.select(outcome.cast("double"), *features).toDF("label", *names)
         regression = GeneralizedLinearRegression(family=family, regParam=1e-3)
         model = regression.fit(VectorAssembler(inputCols=names, outputCol="features").transform(examples))
-        terms = [feature * round(float(weight), 6) for feature, weight in zip(features, model.coefficients, strict=True)]
-        score = sum(terms, F.lit(round(model.intercept, 6)))
+        intercept, *weights = (round(float(weight), 6) for weight in (model.intercept, *model.coefficients))
+        score = intercept + sum(feature * weight for feature, weight in zip(features, weights, strict=True))
         return 1 / (1 + F.exp(-score)) if family == "binomial" else F.exp(score)
 
 

@@ -42,7 +42,8 @@ def publish_churn_scores(behaviour: Behaviour, warehouse: Warehouse) -> DataFram
     scores = warehouse.publish(CHURN_SCORES, churn_probabilities(behaviour))
     predicted, actual = scores.agg(F.avg("churn_probability"), F.avg(F.col("churned").cast("int"))).first()
     area = area_under_roc(scores, "churn_probability", "churned", "customer_id")
-    report_quality(warehouse, CHURN_SCORES, {"area_under_roc": area, "predicted_share": predicted, "actual_share": actual})
+    metrics = {"area_under_roc": area, "predicted_share": predicted, "actual_share": actual}
+    report_quality(warehouse, CHURN_SCORES, metrics)
     return scores
 
 
@@ -51,7 +52,8 @@ def publish_value_forecast(behaviour: Behaviour, warehouse: Warehouse) -> DataFr
     values = warehouse.publish(VALUE_FORECAST, expected_values(behaviour))
     predicted, actual = values.agg(F.sum("predicted_net"), F.sum("actual_net")).first()
     spearman = rank_correlation(values, "predicted_net", "actual_net", "customer_id")
-    report_quality(warehouse, VALUE_FORECAST, {"spearman": spearman, "predicted_total": predicted, "actual_total": actual})
+    metrics = {"spearman": spearman, "predicted_total": predicted, "actual_total": actual}
+    report_quality(warehouse, VALUE_FORECAST, metrics)
     return values
 
 

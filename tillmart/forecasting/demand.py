@@ -27,7 +27,7 @@ PATTERN_PRIOR_UNITS = 50
 
 
 def daily_series(store_sales: DataFrame, products: DataFrame, first_day: date, last_day: date) -> DataFrame:
-    """``units`` for every ``day`` from its first sale to ``last_day``, of each series that began before ``first_day``."""
+    """Each series that began before ``first_day``, with ``units`` for every ``day`` up to ``last_day``."""
     sold = materialize(
         store_sales.dropna(subset=["store_id", "sale_date"])
         .join(products.select("product_sk", "category"), "product_sk", "left")

@@ -2,6 +2,7 @@
 
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
+from typing import Any
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -38,6 +39,21 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
 
 
+def maximum(rows: DataFrame, column: Column | str) -> Any:
+    """A column's greatest value, or None. As a literal in later filters it lets Spark skip stored data."""
+    return rows.agg(F.max(column)).first()[0]
+
+
+def spread(rows: DataFrame, *by: str) -> DataFrame:
+    """Deal a freshly read table out to all cores if it lies in too few files to keep them busy.
+
+    This pays before work that costs far more per row than a shuffle. A large table is left as it is.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    is_cramped = rows.rdd.getNumPartitions() <= cores and 0 < len(rows.inputFiles()) <= cores // 2
+    return rows.repartition(cores, *by) if is_cramped else rows
+
+
 def computed_once(value: Column) -> Column:
     """Select an expensive expression so that it is evaluated once per row.
 

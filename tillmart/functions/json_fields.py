@@ -11,7 +11,6 @@ _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _STRING = r'"(?:[^"\\]++|\\.)*+"'
 _NUMBER = r"-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?"
 _NEXT_NUMBER_MEMBER = rf'\G((?:{_STRING}|[^":]++|:(?!\s*{_NUMBER}))*+:\s*)({_NUMBER})'
-_FRACTION_OR_CONTAINER = r":\s*+(?:[\[{]|-?[0-9]++[.eE])"
 
 
 def _parse_with_end_mark(text: Column, kind: str) -> Column:
@@ -27,18 +26,21 @@ def _is_container(value: Column) -> Column:
     return F.schema_of_variant(value).rlike("^(OBJECT|ARRAY)")
 
 
-def _prepared(text: Column, fields: Columns) -> Column:
-    """The document rewritten, in the few cases that need it, so that reading fields as strings is exact.
+def _may_be_inexact(value: str) -> str:
+    """SQL for whether a field that was read as a string could have been an object, an array or a fraction.
 
-    Spark would pass a fraction through a double, so numbers are quoted. It would also give a string field
-    the text of an object or array, so such a field is dropped.
+    Spark hands over the first two as their JSON text, and passes the last through a double. Texts that start
+    with a digit or a minus sign sort before the colon.
     """
-    quoted = F.regexp_replace(text, _NEXT_NUMBER_MEMBER, '$1"$2"')
-    strings = [name for name, kind in fields.items() if kind == "string"]
-    has_misplaced = text.rlike(rf'"(?:{"|".join(strings)})"\s*:\s*[\[{{]') & is_json(text)
-    members = F.from_json(quoted, "map<string,variant>")
-    cleared = F.to_json(F.map_filter(members, lambda name, value: ~(name.isin(strings) & _is_container(value))))
-    return F.when(~text.rlike(_FRACTION_OR_CONTAINER), text).when(has_misplaced, cleared).otherwise(quoted)
+    return f"{value} LIKE '{{%' OR {value} LIKE '[%' OR {value} < ':' AND {value} LIKE '%.%'"
+
+
+def _parse_exactly(text: Column, as_read: Columns) -> Column:
+    """Parse a JSON object the slow way: with its numbers quoted, and without containers where scalars belong."""
+    nested = [name for name, kind in as_read.items() if kind == "variant"]
+    members = F.from_json(F.regexp_replace(text, _NEXT_NUMBER_MEMBER, '$1"$2"'), "map<string,variant>")
+    kept = F.map_filter(members, lambda name, value: name.isin(nested) | ~_is_container(value))
+    return F.from_json(F.to_json(kept), ddl(as_read))
 
 
 def is_json(text: Column) -> Column:
@@ -51,16 +53,18 @@ def with_json_fields(rows: DataFrame, source: str, fields: Columns) -> DataFrame
 
     Numbers and booleans count whether quoted or not, and a string field takes any scalar's text. A field is
     null if it is absent or malformed, or if the document is no JSON object. Declare a field as ``variant``
-    to keep its nested content for :func:`member` and :func:`elements`. Each document is parsed once.
+    to keep its nested content for :func:`member` and :func:`elements`.
     """
     as_read = {name: "variant" if kind == "variant" else "string" for name, kind in fields.items()}
-    parsed = _parse_with_end_mark(_prepared(F.col(source), fields), f"struct<{ddl(as_read)}>")
-    typed = {name: parse_value(F.col(name), kind) for name, kind in fields.items() if kind != as_read[name]}
-    document = "if(array_size(_parsed) = 2, _parsed[0], NULL)"
+    scalars = [name for name, kind in as_read.items() if kind == "string"]
+    in_doubt = " OR ".join(["false", *(_may_be_inexact(f"_document.`{name}`") for name in scalars)])
+    document = F.when(F.col("_in_doubt"), _parse_exactly(F.col(source), as_read)).otherwise(F.col("_document"))
     return (
-        rows.withColumn("_parsed", computed_once(parsed))
-        .selectExpr("* EXCEPT (_parsed)", f"inline(array({document}))", f"{document} IS NOT NULL AS is_object")
-        .withColumns(typed)
+        rows.withColumn("_parsed", computed_once(_parse_with_end_mark(F.col(source), f"struct<{ddl(as_read)}>")))
+        .withColumn("_document", computed_once(F.expr("if(array_size(_parsed) = 2, _parsed[0], NULL)")))
+        .withColumn("_in_doubt", F.expr(in_doubt))
+        .select(*rows.columns, F.inline(F.array(document)), F.col("_document").isNotNull().alias("is_object"))
+        .withColumns({name: parse_value(F.col(name), fields[name]) for name in scalars if fields[name] != "string"})
     )
 
 

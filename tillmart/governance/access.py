@@ -65,4 +65,6 @@ def region_access_by_role(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines and net sales that each role gets from the sales fact, by region."""
     sales = Models.open(spark, data_dir).sales(REGION_COLUMN, "net_amount")
     visible = with_viewers(sales, grant_regions(Warehouse.scratch(spark)))
-    return visible.groupBy("role_name", REGION_COLUMN).agg(F.count("*").alias("lines"), total("net_amount").alias("net_sales"))
+    return visible.groupBy("role_name", REGION_COLUMN).agg(
+        F.count("*").alias("lines"), total("net_amount").alias("net_sales")
+    )

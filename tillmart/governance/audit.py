@@ -37,10 +37,13 @@ def _tagged_columns_of(name: str, rows: DataFrame) -> DataFrame:
     kinds = personal_columns(rows)
 
     def finding(column: str) -> Column:
-        filled_rows, customers = or_zero(F.sum(column), "bigint"), F.count_if((F.col(column) > 0) & F.col("_person").isNotNull())
-        return F.struct(F.lit(name), F.lit(column), F.lit(kinds[column]), filled_rows, customers).cast(f"struct<{_INVENTORY_SCHEMA}>")
+        filled_rows = or_zero(F.sum(column), "bigint")
+        customers = F.count(F.when(F.col(column) > 0, F.col("_person")))
+        values = F.struct(F.lit(name), F.lit(column), F.lit(kinds[column]), filled_rows, customers)
+        return values.cast(f"struct<{_INVENTORY_SCHEMA}>")
 
-    per_customer = rows.groupBy(F.col("customer_id").alias("_person")).agg(*[F.count(column).alias(column) for column in kinds])
+    filled = [F.count(column).alias(column) for column in kinds]
+    per_customer = rows.groupBy(F.col("customer_id").alias("_person")).agg(*filled)
     return per_customer.agg(F.array(*map(finding, kinds)).alias("findings")).select(F.inline("findings"))
 
 
@@ -70,12 +73,11 @@ def column_reads(landing: Landing, table: str, columns: Sequence[str], since: da
         )
         .where(F.col("column_name").isin(*columns))
     )
-    described = queries.select("query_id", "role_name", F.substring("query_text", 1, EXCERPT_LENGTH).alias("query_excerpt"))
+    excerpt = F.substring("query_text", 1, EXCERPT_LENGTH).alias("query_excerpt")
     # Both logs repeat records, and dropping the repeats first keeps them from multiplying in the join.
-    return (
-        reads.distinct()
-        .join(described.distinct(), "query_id")
-        .select("query_id", "query_start_time", "user_name", "role_name", "column_name", "policy_applied", "query_excerpt")
+    paired = reads.distinct().join(queries.select("query_id", "role_name", excerpt).distinct(), "query_id")
+    return paired.select(
+        "query_id", "query_start_time", "user_name", "role_name", "column_name", "policy_applied", "query_excerpt"
     )
 
 

@@ -45,9 +45,9 @@ def _hashed_buyers(models: Models) -> DataFrame:
 def retailer_side(models: Models, brand: str = BRAND) -> DataFrame:
     """Recent buyers by hashed e-mail, with coarse attributes and their spend on one brand."""
     sales = _recent_sales(models, "customer_sk", "product_sk", "net_amount")
-    branded = models.product_dimension.where(F.col("brand") == brand).select("product_sk", F.lit(True).alias("is_brand"))
+    branded = models.product_dimension.where(F.col("brand") == brand)
     return (
-        sales.join(branded, "product_sk", "left")
+        sales.join(branded.select("product_sk", F.lit(True).alias("is_brand")), "product_sk", "left")
         .groupBy("customer_sk")
         .agg(F.sum(F.when(F.col("is_brand"), F.col("net_amount"))).alias("spend"), F.count("is_brand").alias("lines"))
         .join(_hashed_buyers(models), "customer_sk")
@@ -56,7 +56,9 @@ def retailer_side(models: Models, brand: str = BRAND) -> DataFrame:
     )
 
 
-def overlap(customers: DataFrame, exposures: DataFrame, group_by: Sequence[str], min_size: int = MIN_GROUP_SIZE) -> DataFrame:
+def overlap(
+    customers: DataFrame, exposures: DataFrame, group_by: Sequence[str], min_size: int = MIN_GROUP_SIZE
+) -> DataFrame:
     """How many exposed customers bought the brand, per group. This is the only question that a partner may ask.
 
     Groups of fewer than ``min_size`` people are pooled into one row with ``is_other``, which is left out if
@@ -71,6 +73,7 @@ def overlap(customers: DataFrame, exposures: DataFrame, group_by: Sequence[str],
     matches = materialize(customers.join(exposures.distinct(), JOIN_KEY)).withColumn("group", F.struct(*group_by))
     sizes = matches.groupBy("group").agg((people < min_size).alias("is_other"))
     shown = F.when(~F.col("is_other"), F.col("group"))
+    conversion = rounded_ratio(100 * F.col("exposed_buyers"), F.col("exposed_customers"), 1, precision=4)
     return (
         lookup_join(matches, sizes, ["group"])
         .select("is_other", shown.alias("group"), *customers.columns)
@@ -87,7 +90,7 @@ def overlap(customers: DataFrame, exposures: DataFrame, group_by: Sequence[str],
             "group.*",
             "exposed_customers",
             "exposed_buyers",
-            rounded_ratio(100 * F.col("exposed_buyers"), F.col("exposed_customers"), 1, precision=4).alias("conversion_pct"),
+            conversion.alias("conversion_pct"),
             "brand_spend",
         )
     )
@@ -122,4 +125,5 @@ def cleanroom_audience_sample(spark: SparkSession, data_dir: str, seed: int = 42
     """A repeatable 40% of the clean-room customers, split between two ad creatives."""
     models = Models.open(spark, data_dir)
     recent = _recent_sales(models, "customer_sk").select("customer_sk").distinct()
-    return audience_sample(_hashed_buyers(models).join(recent, "customer_sk", "left_semi"), 0.4, ["video", "display"], seed)
+    population = _hashed_buyers(models).join(recent, "customer_sk", "left_semi")
+    return audience_sample(population, 0.4, ["video", "display"], seed)

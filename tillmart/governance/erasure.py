@@ -70,7 +70,8 @@ def _flagged(rows: DataFrame, trace: Trace, erased: DataFrame) -> DataFrame:
     """The rows with ``_requested``, which says that a row names a person to be erased."""
     values = erased.where(F.col("identifier_type") == trace.identifier_type).select("identifier_value")
     readable = with_json_fields(rows, "v", {trace.field: "string"}) if trace.is_document else rows
-    matched = readable.join(values, _comparable(trace.field, trace.identifier_type) == F.col("identifier_value"), "left")
+    named = _comparable(trace.field, trace.identifier_type)
+    matched = readable.join(values, named == F.col("identifier_value"), "left")
     return matched.select(*rows.columns, F.col("identifier_value").isNotNull().alias("_requested"))
 
 

@@ -10,6 +10,7 @@ from tillmart.functions.money import total
 from tillmart.functions.times import week_start
 from tillmart.plans.models import Models
 from tillmart.storage.merge import insert_missing
+from tillmart.storage.scratch import materialize
 from tillmart.warehouse import Warehouse
 
 PARTNER_BRANDS = "partner_brands"
@@ -27,11 +28,12 @@ def assign_brands(warehouse: Warehouse, brands: Iterable[tuple[str, str]] = STAN
 
 def weekly_brand_sales(models: Models, mapping: DataFrame) -> DataFrame:
     """The weekly sales of every mapped partner's brands, by the brand that a product had when it was sold."""
-    products = models.product_dimension.join(mapping.distinct(), "brand").select("product_sk", "partner", "brand", "category")
+    products = models.product_dimension.select("product_sk", "brand", "category").join(mapping.distinct(), "brand")
+    market = ("store_region", "sales_channel")
     return (
-        models.sales("product_sk", "sale_date", "store_region", "sales_channel", "transaction_id", "quantity", "net_amount")
-        .join(products, "product_sk")
-        .groupBy("partner", week_start("sale_date").alias("week_start"), "brand", "category", "store_region", "sales_channel")
+        models.sales("product_sk", "sale_date", *market, "transaction_id", "quantity", "net_amount")
+        .join(materialize(products), "product_sk")
+        .groupBy("partner", week_start("sale_date").alias("week_start"), "brand", "category", *market)
         .agg(
             F.count_distinct("transaction_id").alias("baskets"),
             total("quantity").alias("units"),

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillmart.concurrency import run_together
-from tillmart.frames import computed_once, union_all
+from tillmart.frames import computed_once, spread, union_all
 from tillmart.functions.json_fields import elements, is_json, member, with_json_fields
 from tillmart.plans.staging import typed_documents
 from tillmart.sources.feeds import JSON_FEEDS, ORDER_DOCS
@@ -18,7 +18,13 @@ from tillmart.warehouse import Warehouse
 ORDER_ITEMS = "order_items"
 UNREADABLE_ORDERS = "unreadable_order_docs"
 
-_ORDER_FIELDS = {"order_id": "bigint", "channel": "string", "coupon": "string", "customer": "variant", "items": "variant"}
+_ORDER_FIELDS = {
+    "order_id": "bigint",
+    "channel": "string",
+    "coupon": "string",
+    "customer": "variant",
+    "items": "variant",
+}
 _ITEM_FIELDS = {"sku": "string", "qty": "int", "price": "decimal(10,2)"}
 _CODED_FIELDS = {
     "crm_customer_docs": ["segment", "loyalty_tier"],
@@ -71,7 +77,8 @@ def _children(containers: DataFrame) -> DataFrame:
         F.transform(elements(value), lambda element: child(F.concat(path, F.lit("[]")), element)),
     )
     opening = F.substring("text", 1, 1)
-    value_type = F.coalesce(*[F.when(opening == mark, name) for mark, name in _TYPE_BY_OPENING.items()], F.lit("NUMBER"))
+    named_types = [F.when(opening == mark, name) for mark, name in _TYPE_BY_OPENING.items()]
+    value_type = F.coalesce(*named_types, F.lit("NUMBER"))
     return (
         containers.withColumn("value", computed_once(F.try_parse_json("container")))
         .select("table_name", "occurrences", F.inline(inside))
@@ -112,7 +119,7 @@ def order_doc_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def json_path_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every key path and value type present in the raw JSON feeds."""
     raw = RawTables(spark, data_dir)
-    return discover_paths({feed.table: raw[feed.table] for feed in JSON_FEEDS})
+    return discover_paths({feed.table: spread(raw[feed.table], "v") for feed in JSON_FEEDS})
 
 
 def json_code_counts(spark: SparkSession, data_dir: str) -> DataFrame:

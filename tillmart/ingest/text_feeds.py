@@ -64,8 +64,8 @@ def pos_file_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw table after loading the landed store sales files, of which any with a bad record is rejected."""
     target = Warehouse.scratch(spark)
     load_files(data_dir, target, [POS_SALES])
-    loaded = target.table(POS_SALES.table).read()
-    return loaded.select(*POS_SALES.columns, file_date("_file_name").alias("file_date"), "_file_name", "_file_row_number")
+    loaded = target.table(POS_SALES.table).read().withColumn("file_date", file_date("_file_name"))
+    return loaded.select(*POS_SALES.columns, "file_date", "_file_name", "_file_row_number")
 
 
 def json_feed_load(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -25,13 +25,16 @@ def _minutes_since_loads(raw: RawTables, now: datetime) -> dict:
 def run_hourly(raw: RawTables, warehouse: Warehouse, run_time: datetime) -> DataFrame:
     """Run the job and summarise the stored segments.
 
-    Publication is logged only if both steps succeed. The final entry is written whatever happens.
+    Neither step depends on the other, but publication is logged only if both succeed. The final entry is
+    written whatever happens.
     """
     run_log = RunLog(warehouse, "hourly", run_time)
     run_log.record("start")
     try:
-        run_log.run("segments", lambda: {"customers": publish_segments(raw["pos_sales_lines"], warehouse).count()})
-        run_log.run("freshness", lambda: _minutes_since_loads(raw, run_time))
+        try:
+            run_log.run("segments", lambda: {"customers": publish_segments(raw["pos_sales_lines"], warehouse).count()})
+        finally:
+            run_log.run("freshness", lambda: _minutes_since_loads(raw, run_time))
         run_log.record("published")
     finally:
         run_log.record("finish")

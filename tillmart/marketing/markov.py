@@ -60,7 +60,8 @@ def removal_effects(steps: DataFrame, dense_limit: int = DENSE_LIMIT) -> DataFra
             F.sum(F.when(converts, F.col("order_net"))).alias("revenue"),
         )
     )
-    size, conversions, revenue = transitions.agg(F.count_distinct("channel"), F.sum("conversions"), F.sum("revenue")).first()
+    totals = transitions.agg(F.count_distinct("channel"), F.sum("conversions"), F.sum("revenue"))
+    size, conversions, revenue = totals.first()
     if not conversions:
         schema = "channel string, removal_effect double, credit_share double, attributed_revenue double"
         return small_frame(steps.sparkSession, [], schema)

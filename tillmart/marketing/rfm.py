@@ -5,6 +5,7 @@ import logging
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillmart.frames import maximum
 from tillmart.functions.money import EXACT_AMOUNT, raw_line_net, rounded_ratio
 from tillmart.functions.times import day_of
 from tillmart.operators.ranking import tile, with_position
@@ -39,7 +40,7 @@ def score_cards(raw_lines: DataFrame) -> DataFrame:
             F.sum(raw_line_net()).cast(EXACT_AMOUNT).alias("monetary"),
         )
     )
-    as_of = F.lit(cards.agg(F.max("last_day")).first()[0]).cast("date")
+    as_of = F.lit(maximum(cards, "last_day")).cast("date")
 
     # Listing each card once per measure lets a single distributed sort give all three rankings.
     measures = {"r": F.unix_date("last_day"), "f": F.col("frequency"), "m": F.col("monetary")}

@@ -49,7 +49,8 @@ def shapley_values(steps: DataFrame) -> DataFrame:
         return player, sum(tally.journeys for tally in took_part), sum(tally.conversions for tally in took_part), value
 
     rows = [result(player, 1 << seat) for seat, player in enumerate(PLAYERS)]
-    return small_frame(steps.sparkSession, rows, "channel string, journeys bigint, conversions bigint, shapley_value double")
+    schema = "channel string, journeys bigint, conversions bigint, shapley_value double"
+    return small_frame(steps.sparkSession, rows, schema)
 
 
 def attribution_shapley(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 import logging
 from dataclasses import dataclass, replace
-from datetime import UTC, date, datetime
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +19,7 @@ from tillmart.plans.models import Models
 from tillmart.quality.reconciliation import publish_reconciliation, reconcile_models
 from tillmart.sources.feeds import POS_SALES
 from tillmart.sources.landing import Landing, open_landing
+from tillmart.sources.raw import last_load
 from tillmart.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -61,15 +62,15 @@ class SalesBackfill:
         """Lines and net sales per day and store of the range, at the restore point and now."""
         fact = self.warehouse.table(SALES_FACT)
         states = {"before": fact.read(self._restore_point()[SALES_FACT.name]), "after": fact.read()}
-        both = union_all(rows.withColumn("state", F.lit(state)) for state, rows in states.items())
-        is_state = {state: F.col("state") == state for state in states}
-        return (
-            both.where(self._in_range(F.col("sale_date")))
+        sums = union_all(
+            rows.where(self._in_range(F.col("sale_date")))
             .groupBy("sale_date", "store_id")
-            .agg(
-                *[F.count_if(is_state[state]).alias(f"lines_{state}") for state in states],
-                *[or_zero(F.sum(F.when(is_state[state], F.col("net_amount")))).alias(f"net_{state}") for state in states],
-            )
+            .agg(F.count("*").alias(f"lines_{state}"), F.sum("net_amount").alias(f"net_{state}"))
+            for state, rows in states.items()
+        )
+        return sums.groupBy("sale_date", "store_id").agg(
+            *[or_zero(F.sum(f"lines_{state}"), "bigint").alias(f"lines_{state}") for state in states],
+            *[or_zero(F.sum(f"net_{state}")).alias(f"net_{state}") for state in states],
         )
 
     def roll_back(self) -> None:
@@ -99,8 +100,8 @@ class SalesBackfill:
 
 def _after_every_load(raw: DataFrame, run_time: datetime) -> datetime:
     """A load time that makes new rows the latest copies, even if stored rows are stamped in the future."""
-    newest = raw.agg(F.max(F.unix_seconds("_loaded_at"))).first()[0]
-    return run_time if newest is None else max(run_time, datetime.fromtimestamp(newest + 1, UTC))
+    newest = last_load(raw)
+    return max(run_time, newest + timedelta(seconds=1)) if newest else run_time
 
 
 def sales_fact_backfill(spark: SparkSession, data_dir: str) -> DataFrame:

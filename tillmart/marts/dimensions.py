@@ -41,7 +41,13 @@ CUSTOMERS = TableSpec(
         "valid_to": "timestamp_ntz",
         "is_current": "boolean",
     },
-    personal={"email": "email", "phone": "phone", "first_name": "name", "last_name": "name", "birth_date": "birth_date"},
+    personal={
+        "email": "email",
+        "phone": "phone",
+        "first_name": "name",
+        "last_name": "name",
+        "birth_date": "birth_date",
+    },
     checks=(*primary_key("customer_sk"), one_current_row("customer_id", where=f"customer_sk <> '{UNKNOWN_KEY}'")),
 )
 PRODUCTS = TableSpec(

@@ -9,7 +9,7 @@ from tillmart.functions.times import day_of
 from tillmart.functions.values import file_date
 from tillmart.operators.lookups import lookup_join
 from tillmart.sources.feeds import LOAD_ORDER
-from tillmart.sources.raw import RawTables
+from tillmart.sources.raw import RawTables, last_load
 from tillmart.warehouse import TableSpec, Warehouse
 
 MILESTONES = ("SHIPPED", "DELIVERED", "RETURNED", "CANCELLED")
@@ -17,7 +17,9 @@ MILESTONES = ("SHIPPED", "DELIVERED", "RETURNED", "CANCELLED")
 # Exports loaded this long before the newest stored one are looked at again, in case loads overlapped a run.
 LOOKBACK = timedelta(days=1)
 
-FULFILMENT_FACT = TableSpec("order_fulfilment_fact", key=("order_id",), day_column="placed_date", cluster_by=("order_id",))
+FULFILMENT_FACT = TableSpec(
+    "order_fulfilment_fact", key=("order_id",), day_column="placed_date", cluster_by=("order_id",)
+)
 
 
 def order_milestones(raw_lines: DataFrame) -> DataFrame:
@@ -47,9 +49,8 @@ def order_milestones(raw_lines: DataFrame) -> DataFrame:
 def refresh_fulfilment_fact(raw_lines: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Update the rows of the orders that were exported again since the last run, and return the table."""
     table = warehouse.table(FULFILMENT_FACT)
-    newest = table.read().agg(F.max(F.unix_micros("_loaded_at"))).first()[0] if table.exists else None
-    if newest is not None:
-        exported_again = raw_lines.where(F.col("_loaded_at") > F.timestamp_micros(F.lit(newest)) - F.lit(LOOKBACK))
+    if table.exists and (newest := last_load(table.read())):
+        exported_again = raw_lines.where(F.col("_loaded_at") > newest - LOOKBACK)
         raw_lines = lookup_join(raw_lines, exported_again.select("order_id").distinct(), ["order_id"], "left_semi")
     return warehouse.merge(FULFILMENT_FACT, order_milestones(raw_lines))
 

@@ -2,18 +2,19 @@
 
 from datetime import datetime, timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillmart.concurrency import run_together
 from tillmart.defaults import PREVIOUS_RUN_TIME, RUN_TIME
 from tillmart.frames import union_all
-from tillmart.functions.keys import UNKNOWN_KEY
 from tillmart.operators.history import always_valid
 from tillmart.plans import dimensions, identity, sales, staging
 from tillmart.plans.models import Models
 from tillmart.quality.checks import WARN, CheckFailed, Frames, primary_key, references
 from tillmart.quality.histories import overlapping_versions
+from tillmart.sources.raw import last_load
+from tillmart.storage.scratch import materialize
 from tillmart.warehouse import TableSpec, Warehouse
 
 # Lines loaded this long before the newest stored one are merged again, in case loads overlapped a run.
@@ -37,45 +38,41 @@ SALES_FACT = TableSpec(
 )
 
 
-def _dimensions(models: Models) -> Frames:
-    return {
-        "store_dimension": models.store_dimension,
-        "product_dimension": models.product_dimension,
-        "customer_dimension": models.buyers,
-        "promotion_dimension": dimensions.promotion_dimension(models.spark),
-    }
-
-
 def refuse_multiplying_dimensions(models: Models) -> None:
     """Raise if a sale could match two rows of a dimension, which would count its revenue twice."""
-    products, timeline = run_together(
-        models.spark, lambda: models.product_dimension, lambda: models.identifier_timeline
-    )
 
-    def spans(rows: DataFrame, *key: Column | str) -> DataFrame:
-        return rows.select(F.concat_ws(" ", *key).alias("key"), "valid_from", "valid_to")
-
-    lookups = union_all(
-        [
-            spans(models.store_dimension.withColumns(always_valid()), F.lit("store"), "store_id"),
-            spans(products.where(F.col("product_sk") != UNKNOWN_KEY), F.lit("product"), "sku"),
-            spans(timeline, *identity.IDENTIFIER),
-        ]
+    def spans(name: str, rows: DataFrame, keys: list[str]) -> DataFrame:
+        key = F.struct(F.lit(name).alias("dimension"), F.array(*keys).alias("member"))
+        return rows.select(key.alias("key"), "valid_from", "valid_to")
+
+    histories = {"product": models.product_history, "customer": models.customer_history}
+    lookups = [spans(name, history.versions, history.keys) for name, history in histories.items()]
+    lookups.append(spans("store", models.store_dimension.withColumns(always_valid()), ["store_id"]))
+    if overlap := overlapping_versions(union_all(lookups), "key").first():
+        raise CheckFailed(f"the {overlap.key.dimension} dimension has several rows at once for the same key")
+
+
+def _checked_fact(models: Models, lines: DataFrame, run_time: datetime) -> tuple[DataFrame, Frames]:
+    """The stamped fact rows of some lines, and the dimensions against which their keys are tested."""
+    spark = models.spark
+    run_together(spark, lambda: models.product_history, lambda: models.customer_history)
+    _, customer_keys, rows = run_together(
+        spark,
+        lambda: refuse_multiplying_dimensions(models),
+        lambda: materialize(models.buyers.select("customer_sk")),
+        lambda: models.fact_of(lines).withColumn("_updated_at", F.lit(run_time)),
     )
-    kinds = overlapping_versions(lookups, "key").agg(F.collect_set(F.substring_index("key", " ", 1))).first()[0]
-    if kinds:
-        raise CheckFailed(f"several dimension rows are valid at once for some {', '.join(sorted(kinds))}")
-
-
-def _stamped_fact(models: Models, lines: DataFrame, run_time: datetime) -> DataFrame:
-    refuse_multiplying_dimensions(models)
-    return models.fact_of(lines).withColumn("_updated_at", F.lit(run_time))
+    return rows, {
+        "store_dimension": models.store_dimension,
+        "product_dimension": models.product_dimension,
+        "customer_dimension": customer_keys,
+        "promotion_dimension": dimensions.promotion_dimension(spark),
+    }
 
 
 def merge_sales_lines(models: Models, warehouse: Warehouse, lines: DataFrame, run_time: datetime) -> DataFrame:
     """Merge the fact rows of some sales lines into the stored fact. Nothing is deleted."""
-    stored = warehouse.merge(SALES_FACT, _stamped_fact(models, lines, run_time), _dimensions(models))
-    return models.adopt(SALES_FACT.name, stored)
+    return models.adopt(SALES_FACT.name, warehouse.merge(SALES_FACT, *_checked_fact(models, lines, run_time)))
 
 
 def refresh_sales_fact(
@@ -91,13 +88,13 @@ def refresh_sales_fact(
     load time rather than sale time, so a file lands however late it comes.
     """
     table = warehouse.table(SALES_FACT)
-    newest = None if full_refresh or not table.exists else table.read().agg(F.max(F.unix_micros("_loaded_at"))).first()[0]
+    newest = None if full_refresh or not table.exists else last_load(table.read())
     if newest is None:
-        stored = warehouse.publish(SALES_FACT, _stamped_fact(models, models.sales_lines, run_time), _dimensions(models))
+        stored = warehouse.publish(SALES_FACT, *_checked_fact(models, models.sales_lines, run_time))
         return models.adopt(SALES_FACT.name, stored)
 
     # A line's latest copy is its most recently loaded one, so the filter can go below staging, into the scan.
-    is_recent = F.col("_loaded_at") > F.timestamp_micros(F.lit(newest)) - F.lit(timedelta(days=lookback_days))
+    is_recent = F.col("_loaded_at") > newest - timedelta(days=lookback_days)
     recent = [model(models.raw[model.source].where(is_recent)) for model in (staging.POS_LINES, staging.ORDER_LINES)]
     return merge_sales_lines(models, warehouse, sales.both_channels(*recent), run_time)
 

@@ -32,7 +32,7 @@ MONTHLY_RUNS = (
 SNAPSHOTS_BEGIN = datetime(2025, 11, 1, tzinfo=UTC)
 
 _PROFILE = ("customer_id", "email", "segment", "loyalty_tier", "city", "country_code")
-_CUSTOMER = ("customer_id", "loyalty_id", "email", "city", "country_code", "segment", "loyalty_tier", "marketing_consent")
+_CUSTOMER = ("customer_id", "loyalty_id", "email", *dimensions.CUSTOMER_TRACKED, "marketing_consent")
 _STORE_CHECKED = ("store_name", "city", "region", "size_sqm")
 
 

@@ -42,7 +42,9 @@ def load_vault(models: Models, warehouse: Warehouse, loaded_at: datetime) -> Non
     products = models.raw[feeds.ERP_PRODUCTS.table].select("sku").dropna().distinct().select(product_key, "sku")
 
     hash_diff = F.unhex(F.md5(F.array_join(comparable([F.col(name) for name in _PROFILE]), "|")))
-    profiles = changes.select(customer_key, F.col("updated_at").alias("load_dts"), hash_diff.alias("hash_diff"), *_PROFILE)
+    profiles = changes.select(
+        customer_key, F.col("updated_at").alias("load_dts"), hash_diff.alias("hash_diff"), *_PROFILE
+    )
 
     carded = models.staged(staging.POS_LINES).select("*", *identity.identifier(identity.LOYALTY_ID, "loyalty_id"))
     sales = lookup_join(carded, models.crm_identities, identity.IDENTIFIER, "inner").select(

@@ -10,10 +10,9 @@ def top_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column], l
     """Each key's first ``limit`` rows in the order, numbered from 1 in the column ``rank``.
 
     Spark applies a limit of up to 1,000 in every task before the shuffle, so a hot key sends at most
-    ``limit`` rows per task. The keys' hash leads the sort because Spark compares eight-byte prefixes first,
-    and business keys tend to share those.
+    ``limit`` rows per task.
     """
-    window = Window.partitionBy(F.xxhash64(*keys), *keys).orderBy(*order)
+    window = Window.partitionBy(*keys).orderBy(*order)
     return rows.withColumn(rank, F.row_number().over(window)).where(F.col(rank) <= limit)
 
 

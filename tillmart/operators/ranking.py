@@ -28,7 +28,8 @@ def sorted_slices(rows: DataFrame, order: Order) -> DataFrame:
     The result is stored, because Spark picks the slice borders from a sample and would pick others next time.
     """
     ranged = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-    return materialize(ranged.withColumns({"_slice": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()}))
+    places = {"_slice": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()}
+    return materialize(ranged.withColumns(places))
 
 
 def with_position(rows: DataFrame, order: Order, name: str, count: str | None = None) -> DataFrame:

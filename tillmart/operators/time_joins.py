@@ -29,34 +29,40 @@ def _history_slot(time: Column) -> Column:
     return F.greatest(F.least(F.floor(share * F.col("_slots")), F.col("_slots")), F.lit(0))
 
 
-def point_in_time_join(rows: DataFrame, versions: DataFrame, keys: Sequence[str], time: Column) -> DataFrame:
-    """Add to each row the columns of its key's version with ``valid_from <= time < valid_to``, else nulls.
+class History:
+    """Versions that are valid from ``valid_from`` up to ``valid_to``, prepared for lookups by key and time.
 
     A null ``valid_to`` never ends. ``versions`` is read more than once, so it should be a stored table. Its
-    stored size then also decides whether Spark broadcasts it. A long history is cut into as many time slots
-    as it has versions, which at most doubles its rows.
+    stored size then also decides whether Spark broadcasts it. A key with a long history is cut into as many
+    time slots as it has versions, which at most doubles its rows.
     """
-    start, end = F.col("valid_from"), F.col("valid_to")
-    long_histories = (
-        versions.groupBy(*keys)
-        .agg(
-            F.count("*").alias("_slots"),
-            clock_seconds(F.min(end)).alias("_first"),
-            clock_seconds(F.max(start)).alias("_last"),
+
+    def __init__(self, versions: DataFrame, keys: Sequence[str]):
+        self.versions = versions
+        self.keys = list(keys)
+        long_histories = (
+            versions.groupBy(*keys)
+            .agg(
+                F.count("*").alias("_slots"),
+                clock_seconds(F.min("valid_to")).alias("_first"),
+                clock_seconds(F.max("valid_from")).alias("_last"),
+            )
+            .where((F.col("_slots") > SHORT_HISTORY) & (F.col("_first") <= F.col("_last")))
         )
-        .where((F.col("_slots") > SHORT_HISTORY) & (F.col("_first") <= F.col("_last")))
-    )
-    wanted = [*rows.columns, *(c for c in versions.columns if c not in (*keys, "valid_from", "valid_to"))]
-    on = list(keys)
-    if not long_histories.isEmpty():
-        long_histories = materialize(long_histories)
-        covered = F.explode(F.sequence(_history_slot(start), _history_slot(end)))
-        versions = versions.join(long_histories, on, "left").select(*versions.columns, covered.alias("_slot"))
-        rows = rows.join(long_histories, on, "left").select(*rows.columns, _history_slot(time).alias("_slot"))
-        on.append("_slot")
-    versions = versions.withColumnsRenamed({column: f"_version_{column}" for column in on})
-    same_key = [F.col(column) == F.col(f"_version_{column}") for column in on]
-    return rows.join(versions, [*same_key, start <= time, end.isNull() | (time < end)], "left").select(*wanted)
+        self._long_histories = None if long_histories.isEmpty() else materialize(long_histories)
+
+    def look_up(self, rows: DataFrame, time: Column) -> DataFrame:
+        """Add to each row the columns of its key's version with ``valid_from <= time < valid_to``, else nulls."""
+        versions, on, start, end = self.versions, self.keys, F.col("valid_from"), F.col("valid_to")
+        wanted = [*rows.columns, *versions.drop(*on, "valid_from", "valid_to").columns]
+        if slots := self._long_histories:
+            covered = F.explode(F.sequence(_history_slot(start), _history_slot(end)))
+            versions = versions.join(slots, on, "left").select(*versions.columns, covered.alias("_slot"))
+            rows = rows.join(slots, on, "left").select(*rows.columns, _history_slot(time).alias("_slot"))
+            versions, on = materialize(versions), [*on, "_slot"]
+        versions = versions.withColumnsRenamed({column: f"_version_{column}" for column in on})
+        same_key = [F.col(column) == F.col(f"_version_{column}") for column in on]
+        return rows.join(versions, [*same_key, start <= time, end.isNull() | (time < end)], "left").select(*wanted)
 
 
 def as_of_join(
@@ -71,7 +77,7 @@ def as_of_join(
     reigns = with_neighbours(winners, keys, event_time, F.col(event_time)).select(
         *events.columns, F.col(event_time).alias("valid_from"), F.col("next").alias("valid_to")
     )
-    return point_in_time_join(rows, materialize(reigns), keys, F.col(time) - F.lit(_TICK))
+    return History(materialize(reigns), keys).look_up(rows, F.col(time) - F.lit(_TICK))
 
 
 def lookback_join(

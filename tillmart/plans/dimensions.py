@@ -11,9 +11,10 @@ from tillmart.functions.keys import UNKNOWN_KEY, hash_key, version_key
 from tillmart.functions.times import beginning_of_time, date_key, end_of_time, week_start
 from tillmart.operators.history import always_valid, versions_from_changes
 from tillmart.operators.lookups import lookup_join
-from tillmart.operators.time_joins import point_in_time_join
+from tillmart.operators.time_joins import History
 from tillmart.plans.identity import CRM, CUSTOMER_ID, GUEST, IDENTIFIER, customer_or_guest
 from tillmart.sources import seeds
+from tillmart.storage.scratch import materialize
 
 UNKNOWN = "UNKNOWN"
 ONLINE, PHYSICAL = "ONLINE", "PHYSICAL"
@@ -49,7 +50,7 @@ def customer_versions(changes: DataFrame) -> DataFrame:
 def customer_dimension(versions: DataFrame, current_customers: DataFrame, identity_map: DataFrame) -> DataFrame:
     """CRM customers' versions with their latest contact details, plus guests and the unknown member."""
     contacts = current_customers.select("customer_id", *_CONTACT, "marketing_consent")
-    members = versions.join(contacts, "customer_id").withColumn("customer_source", F.lit(CRM))
+    members = lookup_join(versions, contacts, ["customer_id"]).withColumn("customer_source", F.lit(CRM))
     outsider = {"marketing_consent": F.lit(False), **always_valid()}
     guests = (
         identity_map.where(F.col("customer_source") == GUEST)
@@ -82,7 +83,8 @@ def current_products(products: DataFrame) -> DataFrame:
     """One row per sku of the product dimension, with its present name and brand."""
     is_real = F.col("product_sk") != UNKNOWN_KEY
     present = F.max(F.struct(is_real, "product_name", "brand")).alias("present")
-    return products.where("is_current").groupBy("sku").agg(present).select("sku", "present.product_name", "present.brand")
+    per_sku = products.where("is_current").groupBy("sku").agg(present)
+    return per_sku.select("sku", "present.product_name", "present.brand")
 
 
 def store_dimension(stores: DataFrame) -> DataFrame:
@@ -169,27 +171,32 @@ def with_store(rows: DataFrame, stores: DataFrame) -> DataFrame:
     return lookup_join(rows, stores.select("store_id", "store_sk", F.col("region").alias("store_region")), ["store_id"])
 
 
-def with_product_version(rows: DataFrame, products: DataFrame, time: Column) -> DataFrame:
-    """Add the ``product_sk`` and ``unit_cost`` valid at a time. Without a version the key is the unknown member's."""
+def product_history(products: DataFrame) -> History:
+    """The keys and costs of the real products' versions, ready for lookups."""
     real = products.where(F.col("product_sk") != UNKNOWN_KEY)
-    found = point_in_time_join(rows, real.select("sku", "product_sk", "unit_cost", "valid_from", "valid_to"), ["sku"], time)
-    return found.fillna({"product_sk": UNKNOWN_KEY})
+    return History(real.select("sku", "product_sk", "unit_cost", "valid_from", "valid_to"), ["sku"])
+
+
+def with_product_version(rows: DataFrame, products: History, time: Column) -> DataFrame:
+    """Add the ``product_sk`` and ``unit_cost`` valid at a time. Without a version the key is the unknown member's."""
+    return products.look_up(rows, time).fillna({"product_sk": UNKNOWN_KEY})
 
 
-def identifier_timeline(versions: DataFrame, identities: DataFrame) -> DataFrame:
+def customer_history(versions: DataFrame, identities: DataFrame) -> History:
     """The customer versions under each card and e-mail, which lets a fact find both in a single join."""
     cards_and_emails = identities.where(F.col("identifier_type") != CUSTOMER_ID)
-    timeline = versions.join(cards_and_emails, "customer_id")
-    return timeline.select(*IDENTIFIER, "customer_id", "customer_sk", "valid_from", "valid_to")
+    joined = versions.join(cards_and_emails, "customer_id")
+    stored = materialize(joined.select(*IDENTIFIER, "customer_id", "customer_sk", "valid_from", "valid_to"))
+    return History(stored, IDENTIFIER)
 
 
-def with_customer_version(rows: DataFrame, timeline: DataFrame, time: Column) -> DataFrame:
+def with_customer_version(rows: DataFrame, customers: History, time: Column) -> DataFrame:
     """Replace the rows' identifier by its ``customer_id`` and the ``customer_sk`` valid at a time.
 
     A row without a usable time still finds its customer, but gets the unknown member's key.
     """
     is_dated = (beginning_of_time() <= time) & (time < end_of_time())
-    found = point_in_time_join(rows, timeline, IDENTIFIER, F.when(is_dated, time).otherwise(beginning_of_time()))
+    found = customers.look_up(rows, F.when(is_dated, time).otherwise(beginning_of_time()))
     return (
         found.withColumn("customer_id", customer_or_guest())
         .withColumn("customer_sk", F.when(is_dated, F.coalesce("customer_sk", _guest_key())))

@@ -7,6 +7,7 @@ from tillmart.functions.keys import hash_key
 from tillmart.functions.money import TOTAL_AMOUNT, or_zero, total
 from tillmart.functions.times import date_key, day_of
 from tillmart.operators.dedupe import latest_per_key
+from tillmart.operators.time_joins import History
 from tillmart.plans.dimensions import with_product_version, with_store
 from tillmart.sources.feeds import LOAD_ORDER
 
@@ -24,7 +25,7 @@ def daily_units(lines: DataFrame, quantity: str = "quantity") -> DataFrame:
     )
 
 
-def inventory_fact(inventory: DataFrame, units: DataFrame, stores: DataFrame, products: DataFrame) -> DataFrame:
+def inventory_fact(inventory: DataFrame, units: DataFrame, stores: DataFrame, products: History) -> DataFrame:
     """The day's stock movement, keyed to the store and to the product version at the start of the day."""
     located = with_store(stock_movement(inventory, units), stores)
     return with_product_version(located, products, F.col("snapshot_date").cast("timestamp_ntz")).select(

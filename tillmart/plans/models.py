@@ -9,7 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillmart.concurrency import run_together
+from tillmart.frames import maximum
 from tillmart.functions.keys import UNKNOWN_KEY
+from tillmart.operators.time_joins import History
 from tillmart.plans import dimensions, identity, inventory, sales, staging, touches
 from tillmart.plans.touches import ATTRIBUTION_WINDOW
 from tillmart.sources.raw import RawTables
@@ -93,9 +95,9 @@ class Models:
         return dimensions.customer_versions(self.customer_changes)
 
     @cached_property
-    def identifier_timeline(self) -> DataFrame:
+    def customer_history(self) -> History:
         """The customer version behind each card and e-mail at any time."""
-        return materialize(dimensions.identifier_timeline(self.customer_versions, self.crm_identities))
+        return dimensions.customer_history(self.customer_versions, self.crm_identities)
 
     @_mart
     def customer_identity_map(self) -> DataFrame:
@@ -121,6 +123,11 @@ class Models:
         """All product versions and the unknown member."""
         return materialize(dimensions.product_dimension(self.staged(staging.PRODUCT_CHANGES)))
 
+    @cached_property
+    def product_history(self) -> History:
+        """The product version behind each sku at any time."""
+        return dimensions.product_history(self.product_dimension)
+
     @_mart
     def store_dimension(self) -> DataFrame:
         """All stores and the web shop."""
@@ -159,19 +166,19 @@ class Models:
         if needs_product and wanted("customer_id", "customer_sk"):
             run_together(
                 self.spark,
-                lambda: self.product_dimension,
-                lambda: self.identifier_timeline if wanted("customer_sk") else self.crm_identities,
+                lambda: self.product_history,
+                lambda: self.customer_history if wanted("customer_sk") else self.crm_identities,
             )
 
         fact = lines
         if wanted("customer_sk"):
-            fact = dimensions.with_customer_version(fact, self.identifier_timeline, F.col("sold_at"))
+            fact = dimensions.with_customer_version(fact, self.customer_history, F.col("sold_at"))
         elif wanted("customer_id"):
             fact = identity.resolve_customers(fact, self.crm_identities)
         if wanted("customer_id"):
             fact = fact.fillna({"customer_id": UNKNOWN_KEY})
         if needs_product:
-            fact = sales.with_margin(fact, self.product_dimension)
+            fact = sales.with_margin(fact, self.product_history)
         if wanted("store_sk", "store_region"):
             fact = sales.with_region(fact, self.store_dimension)
         if wanted("promotion_sk"):
@@ -181,7 +188,7 @@ class Models:
     @cached_property
     def last_sale_date(self) -> date | None:
         """The sales fact's greatest date."""
-        return self.sales("sale_date").agg(F.max("sale_date")).first()[0]
+        return maximum(self.sales("sale_date"), "sale_date")
 
     @cached_property
     def daily_units(self) -> DataFrame:
@@ -217,7 +224,7 @@ class Models:
     def touchpoint_fact(self) -> DataFrame:
         """Marketing touches by identified people."""
         identified = touches.identified_touches(self.staged(staging.WEB_EVENTS))
-        return touches.touchpoint_fact(identified, self.identifier_timeline, self.campaign_dimension)
+        return touches.touchpoint_fact(identified, self.customer_history, self.campaign_dimension)
 
     @cached_property
     def paying_orders(self) -> DataFrame:

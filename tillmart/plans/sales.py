@@ -10,6 +10,7 @@ from tillmart.frames import union_all
 from tillmart.functions.keys import hash_key
 from tillmart.functions.money import line_amount, line_net
 from tillmart.functions.times import date_key, day_of
+from tillmart.operators.time_joins import History
 from tillmart.plans import dimensions
 from tillmart.plans.dimensions import ONLINE
 from tillmart.plans.identity import EMAIL, LOYALTY_ID, identifier
@@ -115,10 +116,11 @@ def with_measures(lines: DataFrame) -> DataFrame:
 
 def with_region(lines: DataFrame, stores: DataFrame) -> DataFrame:
     """Add the store's key and region. The web shop has no region, so its lines take the one they ship to."""
-    return dimensions.with_store(lines, stores).withColumn("store_region", F.coalesce("store_region", "region_override"))
+    located = dimensions.with_store(lines, stores)
+    return located.withColumn("store_region", F.coalesce("store_region", "region_override"))
 
 
-def with_margin(lines: DataFrame, products: DataFrame) -> DataFrame:
+def with_margin(lines: DataFrame, products: History) -> DataFrame:
     """Add the product version at the time of sale, and the cost and margin that follow from it."""
     cost = F.col("quantity") * F.coalesce("unit_cost", F.lit(0))
     priced = dimensions.with_product_version(lines, products, F.col("sold_at"))

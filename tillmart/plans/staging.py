@@ -8,7 +8,7 @@ from operator import and_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillmart.frames import Columns
+from tillmart.frames import Columns, spread
 from tillmart.functions.json_fields import with_json_fields
 from tillmart.functions.money import or_zero
 from tillmart.functions.values import null_if_empty, tidy_email
@@ -127,14 +127,8 @@ class Staging:
 
 
 def typed_documents(raw: DataFrame, fields: Columns) -> DataFrame:
-    """The given fields of a raw JSON table, with ``is_object`` and lineage.
-
-    Parsing costs far more than reading, so documents held in too few files are first dealt out to all cores.
-    """
-    cores = raw.sparkSession.sparkContext.defaultParallelism
-    if 2 * raw.rdd.getNumPartitions() <= cores:
-        raw = raw.repartition(cores, "_file_name", "_file_row_number")
-    return with_json_fields(raw, "v", fields).select(*fields, "is_object", *LINEAGE)
+    """The given fields of a raw JSON table, with ``is_object`` and lineage."""
+    return with_json_fields(spread(raw, *LINEAGE), "v", fields).select(*fields, "is_object", *LINEAGE)
 
 
 def _tidy_amounts(lines: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from tillmart.functions.keys import UNKNOWN_KEY, hash_key
 from tillmart.functions.money import line_amount, line_net, rounded_ratio
 from tillmart.functions.times import date_key, day_of, minutes_between
 from tillmart.operators.lookups import lookup_join
-from tillmart.operators.time_joins import lookback_join
+from tillmart.operators.time_joins import History, lookback_join
 from tillmart.plans.dimensions import channel_dimension, paid_channel, with_customer_version
 from tillmart.plans.identity import EMAIL, identifier, resolve_customers
 from tillmart.sources.seeds import UNATTRIBUTED
@@ -65,9 +65,9 @@ def identified_touches(web_events: DataFrame) -> DataFrame:
     )
 
 
-def touchpoint_fact(touches: DataFrame, timeline: DataFrame, campaigns: DataFrame) -> DataFrame:
+def touchpoint_fact(touches: DataFrame, customers: History, campaigns: DataFrame) -> DataFrame:
     """The touches, keyed to their campaign, their channel and the customer's version at the time."""
-    keyed = _with_campaign_and_channel(with_customer_version(touches, timeline, F.col("touched_at")), campaigns)
+    keyed = _with_campaign_and_channel(with_customer_version(touches, customers, F.col("touched_at")), campaigns)
     return keyed.select(
         "touchpoint_id",
         date_key(day_of("touched_at")).alias("date_key"),

@@ -83,8 +83,13 @@ def _orphans(rows: DataFrame, column: str, parent: DataFrame) -> DataFrame:
 def _later_copies(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """The rows whose key an earlier row has. Only repeated keys are joined back, and they are usually few."""
     place = F.struct(*LOAD_ORDER)
-    firsts = rows.dropna(subset=list(key)).groupBy(*key).agg(F.min(place).alias("_first"), F.count("*").alias("_copies"))
-    return rows.join(materialize(firsts.where(F.col("_copies") > 1)), list(key)).where(place > F.col("_first"))
+    repeated = (
+        rows.dropna(subset=list(key))
+        .groupBy(*key)
+        .agg(F.min(place).alias("_first"), F.count("*").alias("_copies"))
+        .where(F.col("_copies") > 1)
+    )
+    return rows.join(materialize(repeated), list(key)).where(place > F.col("_first"))
 
 
 def violations(raw: RawTables, rules: FeedRules) -> DataFrame:
@@ -98,7 +103,8 @@ def violations(raw: RawTables, rules: FeedRules) -> DataFrame:
     found = [rows.select(*LINEAGE, F.inline(F.array(*breaches))).dropna(subset="rule")]
     for column, column_rules in rules.columns.items():
         if column_rules.references:
-            found.append(_orphans(rows, column, raw[column_rules.references]).select(*LINEAGE, *_labels(column, "references")))
+            orphans = _orphans(rows, column, raw[column_rules.references])
+            found.append(orphans.select(*LINEAGE, *_labels(column, "references")))
     if rules.unique:
         found.append(_later_copies(rows, rules.unique).select(*LINEAGE, *_labels(rules.unique[0], "unique")))
     return union_all(found).distinct()

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillmart.concurrency import run_together
+from tillmart.frames import maximum
 from tillmart.functions.money import EXACT_AMOUNT, or_zero, raw_line_net, total
 from tillmart.functions.times import day_of, in_last_days
 from tillmart.operators.dedupe import top_per_key
@@ -95,7 +96,7 @@ def closing_stock(stock_movement: DataFrame) -> DataFrame:
             F.sum("closing_qty").alias("stock"), F.count("*").alias("skus"), F.sum("units_sold").alias("sold")
         )
     )
-    as_of = F.lit(store_days.agg(F.max("snapshot_date")).first()[0]).cast("date")
+    as_of = F.lit(maximum(store_days, "snapshot_date")).cast("date")
     is_latest = F.col("snapshot_date") == as_of
     return store_days.groupBy("store_id").agg(
         as_of.alias("as_of_date"),
@@ -115,7 +116,10 @@ def rank_stores(raw_lines: DataFrame) -> DataFrame:
     store_days = (
         raw_lines.where(F.col("qty") > 0)
         .groupBy(day_of("sold_at").alias("sale_date"), "store_id")
-        .agg(F.sum(raw_line_net()).cast(EXACT_AMOUNT).alias("net_sales"), F.count_distinct("transaction_id").alias("baskets"))
+        .agg(
+            F.sum(raw_line_net()).cast(EXACT_AMOUNT).alias("net_sales"),
+            F.count_distinct("transaction_id").alias("baskets"),
+        )
     )
     ranked = with_rank(materialize(store_days), ["sale_date"], "net_sales", "rank_in_day")
     return ranked.withColumn("rank_in_day", F.col("rank_in_day").cast("int"))

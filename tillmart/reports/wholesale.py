@@ -38,7 +38,8 @@ def order_documents(orders: DataFrame) -> DataFrame:
         {"ignoreNullFields": "true"},
     )
     needed = orders.select("o_custkey", "o_orderkey", "o_totalprice", "o_orderstatus")
-    listed = ordered_lists(needed, "o_custkey", ["o_orderkey"], {"order_ids": F.col("o_orderkey"), "documents": document})
+    lists = {"order_ids": F.col("o_orderkey"), "documents": document}
+    listed = ordered_lists(needed, "o_custkey", ["o_orderkey"], lists)
     as_array = F.concat(F.lit("["), F.array_join("documents", ","), F.lit("]"))
     return listed.select("o_custkey", F.col("rows").alias("order_count"), "order_ids", as_array.alias("orders_json"))
 

@@ -49,7 +49,7 @@ RECURRING = 3
 def train_topics(reviews: DataFrame, before: date = HOLDOUT_START) -> DataFrame:
     """Learn the topics from the labels that staff gave to reviews written before a day."""
     earlier = reviews.where(day_of("created_at") < before)
-    return classifier.train(earlier.select(F.col("review_text").alias("text"), F.col("topic").alias("label")), TOPIC_CUES)
+    return classifier.train(earlier.select("review_text", "topic").toDF("text", "label"), TOPIC_CUES)
 
 
 def with_topic(texts: DataFrame, model: DataFrame, carried: Sequence[str]) -> DataFrame:

@@ -18,13 +18,18 @@ CLEAR_TONE = 0.4
 # Longer sentences are counted like any other, but a short summary does not quote them.
 QUOTE_LENGTH = 160
 
+_SENTENCE_END = r"(?<![.!?])[.!?]++(?:\s++|\z)|[\r\n]++"
+
 
 def _much_reviewed(reviews: DataFrame, min_reviews: int) -> DataFrame:
     stars = F.when(F.col("rating").between(1, 5), F.col("rating"))
     return (
         reviews.where(F.col("sku").isNotNull())
         .groupBy("sku")
-        .agg(F.count("*").alias("reviews"), rounded_ratio(F.sum(stars), F.count(stars), 1, precision=2).alias("avg_rating"))
+        .agg(
+            F.count("*").alias("reviews"),
+            rounded_ratio(F.sum(stars), F.count(stars), 1, precision=2).alias("avg_rating"),
+        )
         .where(F.col("reviews") >= min_reviews)
     )
 
@@ -33,13 +38,14 @@ def digest(reviews: DataFrame, min_reviews: int = MIN_REVIEWS) -> DataFrame:
     """Each much-reviewed product's whole review texts in one string, newest first."""
     texts = reviews.select("sku", "created_at", "review_id", "review_text")
     chosen = lookup_join(texts, _much_reviewed(reviews, min_reviews), ["sku"], "left_semi")
-    listed = ordered_lists(chosen, "sku", [F.desc_nulls_last("created_at"), "review_id"], {"texts": F.col("review_text")})
+    newest_first = [F.desc_nulls_last("created_at"), "review_id"]
+    listed = ordered_lists(chosen, "sku", newest_first, {"texts": F.col("review_text")})
     return listed.select("sku", F.col("rows").alias("reviews"), F.array_join("texts", " ").alias("all_text"))
 
 
 def _remarks(reviews: DataFrame) -> DataFrame:
     """Each product's distinct sentences as ``text``, with how often they were written and one spelling to quote."""
-    sentences = reviews.select("sku", F.explode(F.split("review_text", r"[.!?]++(?:\s++|\z)|[\r\n]++")).alias("sentence"))
+    sentences = reviews.select("sku", F.explode(F.split("review_text", _SENTENCE_END)).alias("sentence"))
     spelling = F.trim("sentence")
     return (
         sentences.where(spelling.rlike(r"\p{L}"))
@@ -49,7 +55,8 @@ def _remarks(reviews: DataFrame) -> DataFrame:
 
 
 def _verdict(lead: str, theme: Column) -> Column:
-    remarks = F.concat(theme["mentions"].cast("string"), F.when(theme["mentions"] == 1, " remark").otherwise(" remarks"))
+    mentions = theme["mentions"]
+    remarks = F.concat(mentions.cast("string"), F.when(mentions == 1, " remark").otherwise(" remarks"))
     quote = F.coalesce(F.concat(F.lit(': "'), theme["quote"], F.lit('"')), F.lit(""))
     return F.concat(F.lit(f"{lead} "), theme["topic"], F.lit(" ("), remarks, F.lit(")"), quote, F.lit("."))
 

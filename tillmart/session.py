@@ -31,6 +31,7 @@ def local_session(cores: int = 8, memory: str = "8g", settings: dict[str, str] |
         "spark.driver.memory": memory,
         "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
         "spark.sql.shuffle.partitions": str(cores),
+        "spark.sql.files.openCostInBytes": "1m",
         "spark.ui.showConsoleProgress": "false",
         # On a local disk, listing a year of day folders is faster than starting a job for it.
         "spark.sql.sources.parallelPartitionDiscovery.threshold": "512",

@@ -1,18 +1,24 @@
 """Reading the raw tables of a data folder."""
 
 from dataclasses import dataclass, field, replace
-from datetime import datetime
+from datetime import UTC, datetime, timedelta
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillmart.frames import ddl
+from tillmart.frames import ddl, maximum
 from tillmart.sources.feeds import FEED_OF_TABLE, LINEAGE
 from tillmart.storage.files import Folder
 from tillmart.storage.table import Table
 
 
+def last_load(rows: DataFrame) -> datetime | None:
+    """The greatest ``_loaded_at`` of some rows, in UTC."""
+    microseconds = maximum(rows, F.unix_micros("_loaded_at"))
+    return None if microseconds is None else datetime.fromtimestamp(0, UTC) + timedelta(microseconds=microseconds)
+
+
 @dataclass(frozen=True)
 class RawTables:
     """The source tables in a folder: ``<name>`` as the loaders write it, or plain ``<name>.parquet``.

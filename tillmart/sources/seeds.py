@@ -31,7 +31,8 @@ PROMOTIONS = (
 
 def channels(spark: SparkSession) -> DataFrame:
     """The channel list with its declared types."""
-    return small_frame(spark, CHANNELS, "channel_code string, channel_name string, channel_group string, is_paid boolean")
+    schema = "channel_code string, channel_name string, channel_group string, is_paid boolean"
+    return small_frame(spark, CHANNELS, schema)
 
 
 def promotions(spark: SparkSession) -> DataFrame:

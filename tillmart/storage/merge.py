@@ -16,10 +16,10 @@ def days_in(table: Table, *frames: DataFrame) -> set[Day] | None:
 
     The calendar bounds how many values this brings back.
     """
-    if not table.day_column:
+    if not (day_column := table.layout.day_column):
         return None
-    days = union_all(frame.select(table.day_column) for frame in frames).distinct()
-    return {day for (day,) in days.select(F.col(table.day_column).cast("string")).collect()}
+    days = union_all(frame.select(day_column) for frame in frames).distinct()
+    return {day for (day,) in days.select(F.col(day_column).cast("string")).collect()}
 
 
 def upsert(
@@ -43,7 +43,7 @@ def upsert(
         table.overwrite(rows, marks, audit)
         return
     with materialized(rows) as incoming:
-        if table.day_column in (None, *keys):
+        if table.layout.day_column in (None, *keys):
             days = days_in(table, incoming)
         else:
             candidates = table.read() if search is None else table.read().where(search)
@@ -64,7 +64,7 @@ def insert_missing(table: Table, rows: DataFrame, keys: Sequence[str]) -> None:
     if not table.exists:
         table.append(rows)
         return
-    stored = table.read(days=days_in(table, rows) if table.day_column in keys else None)
+    stored = table.read(days=days_in(table, rows) if table.layout.day_column in keys else None)
     with materialized(without_keys_in(rows, stored, keys)) as unseen:
         if not unseen.isEmpty():
             table.append(unseen)

@@ -10,8 +10,9 @@ are never changed or removed, so earlier versions stay readable. A table has one
 
 import json
 from bisect import bisect_left
+from collections import defaultdict
 from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
-from dataclasses import dataclass, field, replace
+from dataclasses import asdict, dataclass, field, replace
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -35,12 +36,26 @@ class SchemaError(ValueError):
     """Rows do not have the columns or types that their table requires."""
 
 
+@dataclass(frozen=True)
+class Layout:
+    """How rows are arranged in files, so that readers can skip most of them.
+
+    There is one folder per date of ``day_column``. Rows are sorted by ``cluster_by``. The ``lookup_by``
+    columns get Bloom filters, which serve searches for single values.
+    """
+
+    day_column: str | None = None
+    cluster_by: Sequence[str] = ()
+    lookup_by: Sequence[str] = ()
+
+
 @dataclass(frozen=True)
 class _Version:
     number: int = 0
     schema: StructType = field(default_factory=StructType)
     folders: Sequence[str] = ()
     marks: Marks = field(default_factory=dict)
+    layout: Layout = Layout()
 
 
 def _day(folder: str) -> Day:
@@ -59,28 +74,20 @@ def widen(schema: StructType, incoming: StructType) -> StructType:
 
 
 class Table:
-    """A stored table.
+    """A stored table. Without a ``layout`` it keeps the one that it was last written with."""
 
-    It is written with one folder per date of ``day_column``, sorted by ``cluster_by``, and with Bloom filters
-    on the ``lookup_by`` columns, so that a search for one of their values skips the files without it.
-    """
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        day_column: str | None = None,
-        cluster_by: Sequence[str] = (),
-        lookup_by: Sequence[str] = (),
-    ):
+    def __init__(self, spark: SparkSession, path: str, layout: Layout | None = None):
         self.spark = spark
-        self.day_column = day_column
-        self.cluster_by = cluster_by
-        self.lookup_by = lookup_by
         self._folder = Folder(spark, path)
+        self._declared_layout = layout
         self.path = self._folder.path
         self.versions_path = f"{self.path}/_versions"
 
+    @property
+    def layout(self) -> Layout:
+        """How new rows are written."""
+        return self._declared_layout or self._load().layout
+
     @property
     def version(self) -> int:
         """The number of the latest commit, 0 before the first."""
@@ -147,6 +154,16 @@ class Table:
         kept = [folder for folder in stored.folders if days is not None and _day(folder) not in days]
         self._change(replace(stored, folders=kept), rows, marks, audit)
 
+    def compact(self, small_bytes: int = 128 << 20) -> None:
+        """Rewrite the small folders that frequent appends leave behind as one per day. No row changes."""
+        stored, by_day, small = self._load(), self.layout.day_column, defaultdict(list)
+        for folder in stored.folders:
+            if self._folder.size(f"data/{folder}") < small_bytes:
+                small[_day(folder) if by_day else None].append(folder)
+        if crowded := {folder for folders in small.values() if len(folders) > 1 for folder in folders}:
+            kept = [folder for folder in stored.folders if folder not in crowded]
+            self._change(replace(stored, folders=kept), self._scan(stored.schema, crowded), None, None)
+
     def restore(self, version: int) -> None:
         """Make an earlier version current again, with its bookmarks. Version 0 is empty. No data is copied."""
         current, earlier = self._load(), self._load(version)
@@ -158,16 +175,17 @@ class Table:
         written = self._write(rows.toDF(*[spelling[name.lower()] for name in rows.columns]))
         if audit:
             audit(self._scan(schema, written))
-        self._commit(_Version(base.number + 1, schema, [*base.folders, *written], {**base.marks, **(marks or {})}))
+        folders, marks = [*base.folders, *written], {**base.marks, **(marks or {})}
+        self._commit(_Version(base.number + 1, schema, folders, marks, self.layout))
 
     def _write(self, rows: DataFrame) -> list[str]:
-        name = f"write=w{uuid4().hex}"
-        by_day = [self.day_column] if self.day_column else []
-        if order := [F.col(column) for column in (*by_day, *self.cluster_by)]:
+        name, layout = f"write=w{uuid4().hex}", self.layout
+        by_day = [layout.day_column] if layout.day_column else []
+        if order := [F.col(column) for column in (*by_day, *layout.cluster_by)]:
             # Ranges give each file a narrow span of values and split a busy day or store over many tasks.
             tasks = [int(self.spark.conf.get("spark.sql.shuffle.partitions"))] if by_day else []
             rows = rows.repartitionByRange(*tasks, *order).sortWithinPartitions(*order)
-        filters = {f"parquet.bloom.filter.enabled#{column}": True for column in self.lookup_by}
+        filters = {f"parquet.bloom.filter.enabled#{column}": True for column in layout.lookup_by}
         writer = rows.write.options(**filters).option("parquet.bloom.filter.adaptive.enabled", True)
         writer.parquet(f"{self.path}/data/{name}", partitionBy=by_day, compression="snappy")
         if not by_day:
@@ -186,8 +204,14 @@ class Table:
         if not number:
             return _Version()
         saved = json.loads(self._folder.read_text(f"_versions/{number}.json"))
-        return _Version(number, StructType.fromJson(saved["schema"]), saved["folders"], saved["marks"])
+        schema, layout = StructType.fromJson(saved["schema"]), Layout(**saved["layout"])
+        return _Version(number, schema, saved["folders"], saved["marks"], layout)
 
     def _commit(self, version: _Version) -> None:
-        saved = {"schema": version.schema.jsonValue(), "folders": version.folders, "marks": version.marks}
+        saved = {
+            "schema": version.schema.jsonValue(),
+            "layout": asdict(version.layout),
+            "folders": version.folders,
+            "marks": version.marks,
+        }
         self._folder.create_text(f"_versions/{version.number}.json", json.dumps(saved))

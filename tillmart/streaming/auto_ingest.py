@@ -11,14 +11,17 @@ from tillmart.ingest.loader import RawLoader
 from tillmart.sources.feeds import TEXT_FEEDS
 from tillmart.sources.landing import ARCHIVE_NAME, ARCHIVE_SCHEMA, LandingArchive, LandingFolder
 from tillmart.storage.files import Folder
-from tillmart.streaming.runner import NO_AGE_LIMIT, Source, start
+from tillmart.streaming.runner import NO_AGE_LIMIT, Batch, Source, start
 from tillmart.warehouse import Warehouse
 
 _LISTING_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 
 def start_auto_ingest(
-    landing_dir: str, warehouse: Warehouse, interval: timedelta | None = timedelta(minutes=1), files_per_batch: int = 10_000
+    landing_dir: str,
+    warehouse: Warehouse,
+    interval: timedelta | None = timedelta(minutes=1),
+    files_per_batch: int = 10_000,
 ) -> StreamingQuery:
     """Watch a landing zone, files already present included, and skip files that hold a bad record.
 
@@ -33,10 +36,11 @@ def start_auto_ingest(
         listing = reader.format("binaryFile").schema(_LISTING_SCHEMA).option("recursiveFileLookup", True)
         arrivals = listing.load(landing_dir).select("path", "length")
         as_landing = partial(LandingFolder.from_listing, root=landing_dir)
-    loader = RawLoader(warehouse)
-    return start(
-        "auto_ingest", Source(arrivals), warehouse, lambda batch: loader.load(as_landing(batch.rows), TEXT_FEEDS), interval
-    )
+
+    def load(batch: Batch) -> None:
+        RawLoader(warehouse).load(as_landing(batch.rows), TEXT_FEEDS)
+
+    return start("auto_ingest", Source(arrivals), warehouse, load, interval)
 
 
 def landing_auto_ingest(spark: SparkSession, data_dir: str) -> DataFrame:

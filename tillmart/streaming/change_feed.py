@@ -7,7 +7,7 @@ from itertools import pairwise
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillmart.frames import small_frame
+from tillmart.frames import maximum, small_frame
 from tillmart.operators.changes import net_changes
 from tillmart.plans import staging
 from tillmart.sources.raw import RawTables
@@ -28,13 +28,14 @@ def stock_changes(raw_inventory: DataFrame, after: date | None = None) -> DataFr
 
     stock = staging.INVENTORY(keyed).select("snapshot_date", "store_id", "sku", F.col("opening_qty").alias("qty"))
     before = stock.join(successors, "snapshot_date").drop("snapshot_date")
-    now = stock.where(F.col("snapshot_date") > after) if after else stock
-    return net_changes(before, now.withColumnRenamed("snapshot_date", "version_date"), ["version_date", "store_id", "sku"])
+    versions = stock.withColumnRenamed("snapshot_date", "version_date")
+    new_versions = versions.where(F.col("version_date") > after) if after else versions
+    return net_changes(before, new_versions, ["version_date", "store_id", "sku"])
 
 
 def log_new_versions(change_log: Table, raw_inventory: DataFrame) -> None:
     """Append the changes of the versions that came after the last logged one. Logged changes are final."""
-    logged = change_log.read().agg(F.max("version_date")).first()[0] if change_log.exists else None
+    logged = maximum(change_log.read(), "version_date") if change_log.exists else None
     change_log.append(stock_changes(raw_inventory, logged))
 
 

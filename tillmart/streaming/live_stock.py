@@ -10,7 +10,7 @@ from tillmart.concurrency import run_together
 from tillmart.frames import union_all
 from tillmart.plans import inventory
 from tillmart.sources.feeds import ERP_INVENTORY, POS_SALES
-from tillmart.sources.raw import RawTables
+from tillmart.sources.raw import RawTables, last_load
 from tillmart.streaming.clean_sales import CLEAN_SALES, merge_batch
 from tillmart.streaming.runner import Batch, Source, replay_source, start
 from tillmart.warehouse import TableSpec, Warehouse
@@ -34,11 +34,8 @@ def _refresh_daily_units(warehouse: Warehouse) -> DataFrame:
 def _refresh_latest_counts(warehouse: Warehouse, raw_inventory: DataFrame) -> DataFrame:
     """Fold the counts loaded since the last refresh into the stored latest count of each shelf."""
     table = warehouse.table(LATEST_COUNTS)
-    if table.exists:
-        newest = table.read().agg(F.max(F.unix_micros("_loaded_at"))).first()[0]
-        if newest is not None:
-            loaded_since = raw_inventory.where(F.col("_loaded_at") >= F.timestamp_micros(F.lit(newest)))
-            raw_inventory = union_all([table.read(), loaded_since])
+    if table.exists and (newest := last_load(table.read())):
+        raw_inventory = union_all([table.read(), raw_inventory.where(F.col("_loaded_at") >= newest)])
     return warehouse.publish(LATEST_COUNTS, inventory.latest_counts(raw_inventory))
 
 

@@ -17,9 +17,14 @@ from tillmart.storage.scratch import materialize
 from tillmart.streaming.runner import Batch, Source, replay_source, start
 from tillmart.warehouse import TableSpec, Warehouse
 
-TILL_EVENTS = TableSpec("till_events", day_column="sale_date", cluster_by=("window_start", "store_id", "transaction_id"))
+TILL_EVENTS = TableSpec(
+    "till_events", day_column="sale_date", cluster_by=("window_start", "store_id", "transaction_id", "_file_row_number")
+)
 HOURLY_COUNTS = TableSpec(
-    "hourly_till_counts", key=("sale_date", "store_id", "window_start"), day_column="sale_date", cluster_by=("store_id",)
+    "hourly_till_counts",
+    key=("sale_date", "store_id", "window_start"),
+    day_column="sale_date",
+    cluster_by=("store_id",),
 )
 
 

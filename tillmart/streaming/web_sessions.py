@@ -21,7 +21,9 @@ from tillmart.web.sessions import DEVICE, SESSION_GAP
 
 _EVENT = ("event_id", DEVICE, "event_ts")
 
-SEEN_EVENTS = TableSpec("seen_web_events", key=("event_date", *_EVENT), day_column="event_date", cluster_by=("event_id",))
+SEEN_EVENTS = TableSpec(
+    "seen_web_events", key=("event_date", *_EVENT), day_column="event_date", cluster_by=("event_id",)
+)
 SESSIONS = TableSpec("web_sessions", key=(DEVICE, "session_start"), day_column="end_date", cluster_by=(DEVICE,))
 
 

@@ -12,15 +12,16 @@ from tillmart.quality.checks import Check, Frames, enforce
 from tillmart.storage.files import Folder
 from tillmart.storage.merge import upsert
 from tillmart.storage.scratch import scratch_path
-from tillmart.storage.table import Audit, SchemaError, Table
+from tillmart.storage.table import Audit, Layout, SchemaError, Table
 
 
 @dataclass(frozen=True)
 class TableSpec:
     """What readers of a table may rely on.
 
-    ``key`` identifies a row in merges. ``columns``, if given, fixes names, order and types. ``personal`` maps
-    columns to the kind of personal data in them. ``checks`` must pass before any write becomes visible.
+    ``key`` identifies a row in merges, and the next three fields are the table's :class:`Layout`. ``columns``,
+    if given, fixes names, order and types. ``personal`` maps columns to the kind of personal data in them.
+    ``checks`` must pass before any write becomes visible.
     """
 
     name: str
@@ -56,9 +57,10 @@ class Warehouse:
         return cls(spark, scratch_path(spark, "warehouse"))
 
     def table(self, spec: TableSpec | str) -> Table:
-        """The table of a declaration, or a plain table of that name."""
-        spec = _as_spec(spec)
-        return Table(self.spark, f"{self.root}/{spec.name}", spec.day_column, spec.cluster_by, spec.lookup_by)
+        """The table of a declaration, or the table of that name."""
+        if isinstance(spec, str):
+            return Table(self.spark, f"{self.root}/{spec}")
+        return Table(self.spark, f"{self.root}/{spec.name}", Layout(spec.day_column, spec.cluster_by, spec.lookup_by))
 
     def table_names(self) -> list[str]:
         """The tables that have been committed."""
