@@ -10,6 +10,7 @@ from tillmart.customers.matching import MAX_ACCOUNTS_PER_PHONE, likely_duplicate
 from tillmart.frames import small_frame
 from tillmart.plans import staging
 from tillmart.plans.models import Models
+from tillmart.reports.sales import monthly_distinct_customers_approx
 from tillmart.reports.wholesale import customer_order_documents, order_documents
 
 
@@ -59,6 +60,14 @@ def test_duplicates_need_a_personal_phone_and_a_close_name(spark):
     assert rows_of(likely_duplicates(current)) == [("A", "B", 1, True, 0.85)]
 
 
+def test_estimated_customers_are_close_to_the_exact_count(spark, sample):
+    estimates = rows_of(monthly_distinct_customers_approx(spark, sample))
+    exact = rows_of(stated(sample, "monthly_distinct_customers"))
+    for estimate, count in zip(estimates, exact, strict=True):
+        assert estimate[:2] == count[:2]
+        assert abs(estimate[2] - count[2]) <= 0.02 * count[2]
+
+
 def test_order_documents_parse_back_to_the_orders(spark, sample):
     expected = defaultdict(list)
     orders = database(sample).sql("SELECT o_custkey, o_orderkey, o_totalprice, o_orderstatus FROM orders ORDER BY 2")

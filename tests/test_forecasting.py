@@ -69,7 +69,7 @@ def test_without_history_to_learn_from_every_customer_still_gets_a_prediction(sp
         ("C4", day("11-01"), -1, -5),
     ]
     sparse = small_frame(spark, rows, "customer_id string, sale_date date, quantity int, net_amount int")
-    behaviour = Behaviour.observe(sparse, HOLDOUT_START)
+    behaviour = Behaviour.observe(sparse.withColumn("sales_channel", F.lit("STORE")), HOLDOUT_START)
     assert rows_of(customers.churn_probabilities(behaviour)) == [("C1", 0.5, True), ("C2", 0.5, True)]
     assert all(0 < predicted < 10 for _, predicted, _ in rows_of(customers.expected_values(behaviour)))
 

@@ -168,6 +168,17 @@ def test_orders_without_items_are_kept_and_broken_ones_set_aside(spark, tmp_path
     assert rows_of(warehouse.table(documents.UNREADABLE_ORDERS).read(), "record_number") == [(2,), (4,)]
 
 
+def test_paths_are_not_confused_by_what_strings_hold(spark):
+    tricky = r'{"k\"1": "{\"x\": 1}", "n": -1.5e+3, "n": "true", "2": "a\\"}'
+    found = documents.discover_paths({"t": raw_rows(spark, REVIEWS.table, [{"v": tricky}])})
+    assert rows_of(found, "path", "value_type") == [
+        ("2", "STRING"),
+        ('k"1', "STRING"),
+        ("n", "NUMBER"),
+        ("n", "STRING"),
+    ]
+
+
 def test_paths_are_found_at_any_depth(spark):
     nested = '{"a": {"b": [[1, "1"], {"C": null}, []]}, "ok": true}'
     rows = raw_rows(spark, REVIEWS.table, [{"v": text} for text in (nested, nested, "[1]", "{", "{}")])

@@ -16,10 +16,11 @@ from pyspark.sql import functions as F
 
 from tillmart.functions.keys import UNKNOWN_KEY
 from tillmart.functions.money import or_zero
+from tillmart.plans.dimensions import ONLINE
 from tillmart.storage.scratch import materialize
 
 HORIZON_DAYS = 30
-SALES_COLUMNS = ("customer_id", "sale_date", "quantity", "net_amount")
+SALES_COLUMNS = ("customer_id", "sale_date", "quantity", "net_amount", "sales_channel")
 
 # With fewer training customers than this, their plain mean predicts better than a fitted model.
 MIN_TRAINING_ROWS = 30
@@ -39,17 +40,23 @@ class Behaviour:
     def observe(cls, sales: DataFrame, predict_from: date) -> Self:
         """Summarise the sales fact for both cut-offs in one pass."""
         train_from = predict_from - timedelta(days=HORIZON_DAYS)
-        age, visited = F.datediff("cutoff", "sale_date"), F.col("visited")
+        bought, visited = F.col("quantity") > 0, F.col("visited")
+        age = F.datediff("cutoff", "sale_date")
         past, future = age > 0, age.between(1 - HORIZON_DAYS, 0)
         rows = materialize(
             sales.where(F.col("customer_id") != UNKNOWN_KEY)
             .groupBy("customer_id", "sale_date")
-            .agg(F.bool_or(F.col("quantity") > 0).alias("visited"), F.sum("net_amount").alias("net"))
+            .agg(
+                F.bool_or(bought).alias("visited"),
+                F.bool_or(bought & (F.col("sales_channel") == ONLINE)).alias("online"),
+                F.sum("net_amount").alias("net"),
+            )
             .withColumn("cutoff", F.explode(F.lit([train_from, predict_from])))
             .groupBy("cutoff", "customer_id")
             .agg(
                 F.count_if(past & visited).alias("visits"),
                 F.count_if(age.between(1, HORIZON_DAYS) & visited).alias("recent_visits"),
+                F.count_if(past & F.col("online")).alias("online_visits"),
                 F.min(F.when(past & visited, age)).alias("recency"),
                 F.max(F.when(past & visited, age)).alias("tenure"),
                 or_zero(F.sum(F.when(past, F.col("net")))).alias("past_net"),
@@ -83,4 +90,11 @@ def _features() -> Sequence[Column]:
     active_days = F.col("tenure") - F.col("recency")
     pace = F.col("visits") / (active_days + HORIZON_DAYS / 2)
     missed_visits = pace * F.col("recency")
-    return [F.log(pace), F.log1p(missed_visits), F.log1p("recency"), F.log1p("recent_visits")]
+    return [
+        F.log(pace),
+        F.log1p(missed_visits),
+        F.log1p("recency"),
+        F.col("recency") / HORIZON_DAYS,
+        F.log1p("recent_visits"),
+        F.col("online_visits") / F.col("visits"),
+    ]

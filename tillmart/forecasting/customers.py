@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillmart.defaults import HOLDOUT_START
@@ -14,6 +14,8 @@ from tillmart.warehouse import Warehouse
 CHURN_SCORES = "churn_scores"
 VALUE_FORECAST = "customer_value_forecast"
 
+_TYPICAL_VISITS = (1, 2, 4, 8, 16)
+
 
 def churn_probabilities(behaviour: Behaviour) -> DataFrame:
     """Each customer's chance of buying nothing in the horizon, by logistic regression, beside what happened."""
@@ -22,19 +24,29 @@ def churn_probabilities(behaviour: Behaviour) -> DataFrame:
     return behaviour.scoring.select("customer_id", chance.alias("churn_probability"), churned.alias("churned"))
 
 
+def _spend_per_visit(behaviour: Behaviour) -> Column:
+    """A customer's own spend per visit, blended with some visits of a typical customer.
+
+    A few baskets say little about the next one. How many typical visits to blend in is decided by what would
+    have predicted the training period best.
+    """
+    spent, visits = F.greatest("past_net", F.lit(0)).cast("double"), F.col("visits")
+    typical = behaviour.scoring.agg(F.round(F.expm1(F.avg(F.log1p(spent / visits))), 2)).first()[0] or 0.0
+    blends = [(spent + weight * typical) / (visits + weight) for weight in _TYPICAL_VISITS]
+    outcome = F.log1p(F.greatest("future_net", F.lit(0)) / F.col("future_visits"))
+    returning = behaviour.training.where(F.col("future_visits") > 0)
+    errors = returning.agg(*[F.round(F.avg((F.log1p(blend) - outcome) ** 2), 6) for blend in blends]).first()
+    return blends[0 if None in tuple(errors) else errors.index(min(errors))]
+
+
 def expected_values(behaviour: Behaviour) -> DataFrame:
     """Each customer's expected net sales in the horizon, beside what happened.
 
-    It is their expected visits, by Poisson regression, times their spend per visit. A typical customer's
-    visit is counted into that spend, so that one unusual basket does not decide a new customer's value.
+    It is their expected visits, by Poisson regression, times their expected spend per visit.
     """
     visits = F.least(behaviour.predict(F.col("future_visits"), "poisson", default=1.0), F.lit(HORIZON_DAYS))
-    spent = F.greatest("past_net", F.lit(0)).cast("double")
-    typical = behaviour.scoring.agg(F.round(F.expm1(F.avg(F.log1p(spent / F.col("visits")))), 2)).first()[0]
-    per_visit = (spent + F.lit(typical).cast("double")) / (F.col("visits") + 1)
-    return behaviour.scoring.select(
-        "customer_id", (visits * per_visit).alias("predicted_net"), F.col("future_net").alias("actual_net")
-    )
+    predicted = (visits * _spend_per_visit(behaviour)).alias("predicted_net")
+    return behaviour.scoring.select("customer_id", predicted, F.col("future_net").alias("actual_net"))
 
 
 def publish_churn_scores(behaviour: Behaviour, warehouse: Warehouse) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillmart.concurrency import run_together
-from tillmart.frames import computed_once, spread, union_all
+from tillmart.frames import spread, union_all
 from tillmart.functions.json_fields import elements, is_json, member, with_json_fields
 from tillmart.plans.staging import typed_documents
 from tillmart.sources.feeds import JSON_FEEDS, ORDER_DOCS
@@ -33,8 +33,12 @@ _CODED_FIELDS = {
     "review_docs": ["rating"],
 }
 
-# What the first character of a JSON value says about its type. Anything else starts a number.
-_TYPE_BY_OPENING = {"{": "OBJECT", "[": "ARRAY", '"': "STRING", "t": "BOOLEAN", "f": "BOOLEAN", "n": "NULL"}
+# Matches keys, strings and numbers so that its groups keep a key whole, a string's quotes and a number's first digit.
+_STRING_BODY = r'(?:[^"\\]++|\\.)*+'
+_SHAPE = rf'("{_STRING_BODY}"\s*:)|("){_STRING_BODY}(")|-?([0-9])[0-9.eE+-]*'
+
+# What the first character of a value in a shape says about its type. Anything else starts a number.
+_TYPE_BY_OPENING = {"{": "OBJECT", "[": "ARRAY", "": "STRING", "t": "BOOLEAN", "f": "BOOLEAN", None: "NULL"}
 
 
 def order_items(orders: DataFrame) -> DataFrame:
@@ -66,26 +70,28 @@ def publish_order_items(landing: Landing, warehouse: Warehouse) -> DataFrame:
 
 def _children(containers: DataFrame) -> DataFrame:
     """The values directly inside JSON containers, counted by path and type. Nested containers keep their text."""
-    value, path = F.col("value"), F.col("path")
+    path = F.col("path")
 
-    def child(place: Column, content: Column) -> Column:
-        return F.struct(place.alias("path"), F.to_json(content).alias("text"))
+    def child(place: Column, text: Column) -> Column:
+        return F.struct(place.alias("path"), text.alias("text"))
 
-    members = F.map_entries(F.try_variant_get(value, "$", "map<string,variant>"))
-    inside = F.coalesce(
-        F.transform(members, lambda entry: child(F.concat_ws(".", path, entry["key"]), entry["value"])),
-        F.transform(elements(value), lambda element: child(F.concat(path, F.lit("[]")), element)),
+    members = F.transform(
+        F.map_entries(F.from_json("container", "map<string,string>")),
+        lambda entry: child(F.concat_ws(".", path, entry["key"]), entry["value"]),
+    )
+    items = F.transform(
+        F.from_json("container", "array<string>"), lambda item: child(F.concat(path, F.lit("[]")), item)
     )
+    inside = F.when(F.col("container").startswith("["), items).otherwise(members)
+
     opening = F.substring("text", 1, 1)
-    named_types = [F.when(opening == mark, name) for mark, name in _TYPE_BY_OPENING.items()]
-    value_type = F.coalesce(*named_types, F.lit("NUMBER"))
+    named_types = [F.when(opening.eqNullSafe(mark), name) for mark, name in _TYPE_BY_OPENING.items()]
     return (
-        containers.withColumn("value", computed_once(F.try_parse_json("container")))
-        .select("table_name", "occurrences", F.inline(inside))
+        containers.select("table_name", "occurrences", F.inline(inside))
         .groupBy(
             "table_name",
             "path",
-            value_type.alias("value_type"),
+            F.coalesce(*named_types, F.lit("NUMBER")).alias("value_type"),
             F.when(opening.isin("{", "["), F.col("text")).alias("container"),
         )
         .agg(F.sum("occurrences").alias("occurrences"))
@@ -95,14 +101,16 @@ def _children(containers: DataFrame) -> DataFrame:
 def discover_paths(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Count every key path and value type in the JSON objects of the tables' column ``v``, at any depth.
 
-    Each level of nesting is one pass over what the level above left, with equal containers opened only once.
+    Documents are first reduced to their shape by blanking their values. A feed has few shapes, so the passes
+    that follow, one per level of nesting, have little left to open.
     """
     documents = union_all(rows.select(F.lit(name).alias("table_name"), "v") for name, rows in tables.items())
-    containers = documents.select(
-        "table_name",
-        F.lit(None).cast("string").alias("path"),
-        F.when(F.col("v").rlike(r"\A\s*\{") & is_json(F.col("v")), F.col("v")).alias("container"),
-        F.lit(1).alias("occurrences"),
+    text = F.col("v")
+    shape = F.when(text.rlike(r"\A\s*\{") & is_json(text), F.regexp_replace(text, _SHAPE, "$1$2$3$4"))
+    containers = (
+        documents.groupBy("table_name", shape.alias("container"))
+        .agg(F.count("*").alias("occurrences"))
+        .withColumn("path", F.lit(None).cast("string"))
     )
     levels = []
     while not levels or not containers.isEmpty():

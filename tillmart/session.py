@@ -1,5 +1,7 @@
 """Spark sessions with the settings that the jobs are tuned for."""
 
+import sys
+
 from pyspark.sql import SparkSession
 
 SETTINGS = {
@@ -16,9 +18,15 @@ SETTINGS = {
     # The jobs run many similar stages, whose generated code would not fit the default cache.
     "spark.sql.codegen.cache.maxEntries": "4000",
     "spark.sql.artifact.isolation.enabled": "false",
+    # Tables have their own commit marker.
+    "spark.hadoop.mapreduce.fileoutputcommitter.marksuccessfuljobs": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_JVM_OPTIONS = ["-XX:+UseParallelGC", "-XX:ReservedCodeCacheSize=512m"]
+# Without its native library, Hadoop starts a process for every local file that it creates.
+_LINUX_OPTIONS = ["-XX:+UseTransparentHugePages", "-Djdk.lang.Process.launchMechanism=VFORK"]
+
 
 def cluster_session(app_name: str = "tillmart") -> SparkSession:
     """A session that takes its master and its sizing from spark-submit."""
@@ -27,11 +35,13 @@ def cluster_session(app_name: str = "tillmart") -> SparkSession:
 
 def local_session(cores: int = 8, memory: str = "8g", settings: dict[str, str] | None = None) -> SparkSession:
     """A single-machine session for development and tests."""
+    options = [f"-Xms{memory}", *_JVM_OPTIONS, *(_LINUX_OPTIONS if sys.platform == "linux" else [])]
     local = {
         "spark.driver.memory": memory,
-        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
+        "spark.driver.extraJavaOptions": " ".join(options),
         "spark.sql.shuffle.partitions": str(cores),
         "spark.sql.files.openCostInBytes": "1m",
+        "spark.sql.ui.explainMode": "simple",
         "spark.ui.showConsoleProgress": "false",
         # On a local disk, listing a year of day folders is faster than starting a job for it.
         "spark.sql.sources.parallelPartitionDiscovery.threshold": "512",
