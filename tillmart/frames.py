@@ -31,7 +31,7 @@ def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> D
 def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
     """A DataFrame without rows that keeps the schema's column metadata."""
     columns = [F.lit(None).cast(field.dataType).alias(field.name, metadata=field.metadata) for field in schema]
-    return spark.range(0).select(*columns).limit(0)
+    return spark.range(0).select(*columns).where(F.lit(False))
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:

@@ -25,7 +25,7 @@ LOW_STOCK, CRITICAL_STOCK = 10, 5
 def _recent_store_sales(models: Models, days: int, *columns: str) -> DataFrame:
     """The lines of physical stores on the last days that the fact covers."""
     sales, last_day = run_together(
-        models.spark, lambda: models.sales("store_id", "sale_date", *columns), lambda: models.last_sale_date
+        models.spark, lambda: models.store_sales("store_id", "sale_date", *columns), lambda: models.last_sale_date
     )
     physical = models.store_dimension.where(F.col("store_type") == PHYSICAL)
     recent = sales.where(in_last_days(F.col("sale_date"), days, last_day))
