@@ -118,6 +118,14 @@ def test_the_incremental_fact_is_the_old_one_with_recent_rows_merged_in(spark, s
     assert_same(sales_fact_incremental(spark, sample), pa.Table.from_pylist(list(merged.values()), now.schema))
 
 
+def test_a_merge_adds_a_column_that_the_stored_fact_lacks(spark, warehouse):
+    old, new = line("T1", _loaded_at="09-02"), line("T2", "09-20", _loaded_at="09-21")
+    stored = Models(raw_tables(spark, pos_sales_lines=[old, new])).sales().drop("is_return")
+    warehouse.table(SALES_FACT).overwrite(stored)
+    merged = refresh_sales_fact(Models(raw_tables(spark, pos_sales_lines=[old, new])), warehouse, RUN_TIME)
+    assert rows_of(merged, "transaction_id", "is_return") == [("T1", None), ("T2", False)]
+
+
 def test_a_backfill_can_be_repeated_and_rolled_back(spark, tmp_path, warehouse):
     models = Models(raw_tables(spark, pos_sales_lines=[line("T1"), line("T2"), line("T3", "10-01 10:00")]))
     warehouse.publish(POS_SALES.table, models.raw[POS_SALES.table])

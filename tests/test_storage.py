@@ -1,5 +1,6 @@
 """Tables, merges and scratch space."""
 
+from dataclasses import replace
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 from tests.builders import day
 from tests.support import rows_of
 from tillmart.frames import small_frame
+from tillmart.functions.keys import receipt_day
 from tillmart.quality.checks import CheckFailed, primary_key
 from tillmart.storage import scratch
 from tillmart.storage.merge import delete_where, insert_missing, update_where, upsert
@@ -39,6 +41,17 @@ def test_an_upsert_moves_rows_between_days_and_leaves_other_days_alone(table, fr
     assert len(table.superseded_folders()) == 2
 
 
+def test_a_locator_narrows_the_search_without_missing_a_moved_row(warehouse, frame):
+    def located(rows):
+        return frame(rows).withColumn("printed", receipt_day("key"))
+
+    spec = replace(BY_DAY, locator="printed")
+    keys = ["T-20250901-1", "T-20250902-1", "T-20250231-1", "no date"]
+    warehouse.publish(spec, located([(key, day("09-01"), 1) for key in keys]))
+    merged = warehouse.merge(spec, located([(key, day("09-09"), 2) for key in keys[1:]]))
+    assert rows_of(merged, "key", "value") == sorted(zip(keys, [1, 2, 2, 2], strict=True))
+
+
 def test_an_upsert_can_keep_newer_stored_rows(table, frame):
     upsert(table, frame([("a", day("09-05"), 0), ("b", day("09-05"), 9)]), ["key"], newest_by=["value"])
     assert rows_of(table.read()) == [START[0], ("b", day("09-05"), 9), START[2]]

@@ -14,7 +14,7 @@ from tillmart.storage.scratch import materialize
 
 def purchase_history(raw_lines: DataFrame, card: str) -> DataFrame:
     """All of one loyalty card's store lines, returns included, numbered in time order."""
-    lines = POS_LINES.matching(raw_lines, F.col("loyalty_id") == card)
+    lines = POS_LINES.matching(raw_lines, F.col("loyalty_id") == card, raw_hint=F.col("loyalty_id").contains(card))
     numbered = with_position(lines, [F.asc_nulls_last("sold_at"), "transaction_id", "line_no"], "history_no")
     return numbered.select(
         "history_no",

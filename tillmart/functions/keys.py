@@ -21,3 +21,9 @@ def version_key(key: Column | str, valid_from: Column) -> Column:
     text = valid_from.cast("string")
     milliseconds = F.rpad(F.substring(text, 21, 3), 3, "0")
     return hash_key(key, F.concat(F.substring(text, 1, 19), F.lit("."), milliseconds))
+
+
+def receipt_day(receipt_id: Column | str) -> Column:
+    """The date printed in a receipt's or order's id, if any. Unlike the time of sale, no correction can change it."""
+    digits = F.regexp_extract(receipt_id, r"-([12][0-9]{7})-", 1)
+    return F.concat_ws("-", digits.substr(1, 4), digits.substr(5, 2), digits.substr(7, 2)).try_cast("date")

@@ -41,8 +41,8 @@ def parse_value(text: Column, kind: str) -> Column:
 
 def parse_compact_date(text: Column) -> Column:
     """A date written yyyyMMdd, or null."""
-    dashed = F.regexp_replace(text, r"\A(.{4})(.{2})(.{2})\z", "$1-$2-$3")
-    return F.when(F.length(text) == 8, parse_value(dashed, "date"))
+    dashed = F.concat_ws("-", text.substr(1, 4), text.substr(5, 2), text.substr(7, 2))
+    return F.when(matches_wholly(text, "(?!0000)[0-9]{8}"), dashed.try_cast("date"))
 
 
 def file_date(path: Column | str) -> Column:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tillmart.frames import small_frame
 from tillmart.functions.money import total
 from tillmart.governance.masking import masked_for
+from tillmart.operators.lookups import lookup_join
 from tillmart.plans.models import Models
 from tillmart.storage.merge import insert_missing
 from tillmart.warehouse import Warehouse
@@ -49,7 +50,8 @@ def with_viewers(rows: DataFrame, grants: DataFrame) -> DataFrame:
     per_region = grants.groupBy(REGION_COLUMN).agg(F.collect_set("role_name").alias("_granted"))
     unrestricted = F.lit(list(UNRESTRICTED_ROLES))
     viewers = F.coalesce(F.array_union("_granted", unrestricted), unrestricted)
-    return rows.join(per_region, REGION_COLUMN, "left").select(F.explode(viewers).alias("role_name"), *rows.columns)
+    granted = lookup_join(rows, per_region, [REGION_COLUMN])
+    return granted.select(F.explode(viewers).alias("role_name"), *rows.columns)
 
 
 def read_as(warehouse: Warehouse, table_name: str, role: str) -> DataFrame:

@@ -11,7 +11,8 @@ from tillmart.functions.times import day_of
 from tillmart.marts.staging import publish_view
 from tillmart.plans import dimensions, staging
 from tillmart.plans.models import Models
-from tillmart.quality.checks import one_current_row, primary_key
+from tillmart.quality.checks import WARN, RowCheck, accepted, one_current_row, primary_key
+from tillmart.sources.feeds import REGIONS
 from tillmart.sources.raw import RawTables
 from tillmart.storage.scratch import materialize
 from tillmart.warehouse import TableSpec, Warehouse
@@ -52,9 +53,15 @@ CUSTOMERS = TableSpec(
 )
 PRODUCTS = TableSpec(
     "product_dimension",
-    checks=(*primary_key("product_sk"), one_current_row("sku", where=f"product_sk <> '{UNKNOWN_KEY}'")),
+    checks=(
+        *primary_key("product_sk"),
+        one_current_row("sku", where=f"product_sk <> '{UNKNOWN_KEY}'"),
+        RowCheck("list_price", "positive", f"list_price > 0 OR product_sk = '{UNKNOWN_KEY}'", severity=WARN),
+    ),
+)
+STORES = TableSpec(
+    "store_dimension", checks=(*primary_key("store_sk"), *primary_key("store_id"), accepted("region", REGIONS, WARN))
 )
-STORES = TableSpec("store_dimension", checks=(*primary_key("store_sk"), *primary_key("store_id")))
 CAMPAIGNS = TableSpec("campaign_dimension", checks=primary_key("campaign_sk"))
 CHANNELS = TableSpec("channel_dimension")
 PROMOTIONS = TableSpec("promotion_dimension")

@@ -5,6 +5,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillmart.functions.keys import receipt_day
 from tillmart.functions.times import day_of
 from tillmart.functions.values import file_date
 from tillmart.operators.lookups import lookup_join
@@ -18,7 +19,11 @@ MILESTONES = ("SHIPPED", "DELIVERED", "RETURNED", "CANCELLED")
 LOOKBACK = timedelta(days=1)
 
 FULFILMENT_FACT = TableSpec(
-    "order_fulfilment_fact", key=("order_id",), day_column="placed_date", cluster_by=("order_id",)
+    "order_fulfilment_fact",
+    key=("order_id",),
+    locator="_receipt_day",
+    day_column="placed_date",
+    cluster_by=("order_id",),
 )
 
 
@@ -41,6 +46,7 @@ def order_milestones(raw_lines: DataFrame) -> DataFrame:
             {
                 "days_to_ship": F.datediff("shipped_date", "placed_date"),
                 "days_to_deliver": F.datediff("delivered_date", "placed_date"),
+                FULFILMENT_FACT.locator: receipt_day("order_id"),
             }
         )
     )
@@ -58,4 +64,4 @@ def refresh_fulfilment_fact(raw_lines: DataFrame, warehouse: Warehouse) -> DataF
 def order_fulfilment_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Online orders with the date on which each milestone was first seen."""
     raw_lines = RawTables(spark, data_dir)["ecom_order_lines"]
-    return refresh_fulfilment_fact(raw_lines, Warehouse.scratch(spark)).drop("_loaded_at")
+    return refresh_fulfilment_fact(raw_lines, Warehouse.scratch(spark)).drop("_loaded_at", FULFILMENT_FACT.locator)

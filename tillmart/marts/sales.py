@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tillmart.concurrency import run_together
 from tillmart.defaults import PREVIOUS_RUN_TIME, RUN_TIME
 from tillmart.frames import union_all
+from tillmart.functions.keys import receipt_day
 from tillmart.operators.history import always_valid
 from tillmart.plans import dimensions, identity, sales, staging
 from tillmart.plans.models import Models
@@ -23,10 +24,11 @@ LOOKBACK_DAYS = 3
 SALES_FACT = TableSpec(
     "sales_fact",
     key=("sales_line_key",),
+    locator="_receipt_day",
     day_column="sale_date",
     cluster_by=("store_id", "transaction_id", "line_no"),
     lookup_by=("customer_id",),
-    columns={**sales.FACT_COLUMNS, "_updated_at": "timestamp"},
+    columns={**sales.FACT_COLUMNS, "_receipt_day": "date", "_updated_at": "timestamp"},
     checks=(
         *primary_key("sales_line_key"),
         references("store_sk", "store_dimension"),
@@ -55,12 +57,13 @@ def refuse_multiplying_dimensions(models: Models) -> None:
 def _checked_fact(models: Models, lines: DataFrame, run_time: datetime) -> tuple[DataFrame, Frames]:
     """The stamped fact rows of some lines, and the dimensions against which their keys are tested."""
     spark = models.spark
+    stamps = {SALES_FACT.locator: receipt_day("transaction_id"), "_updated_at": F.lit(run_time)}
     run_together(spark, lambda: models.product_history, lambda: models.customer_history)
     _, customer_keys, rows = run_together(
         spark,
         lambda: refuse_multiplying_dimensions(models),
         lambda: materialize(models.buyers.select("customer_sk")),
-        lambda: models.fact_of(lines).withColumn("_updated_at", F.lit(run_time)),
+        lambda: models.fact_of(lines).withColumns(stamps),
     )
     return rows, {
         "store_dimension": models.store_dimension,
@@ -109,11 +112,12 @@ def sales_lines_unioned(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sales_fact_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sales fact built from the raw feeds, keyed to the dimension versions valid at the time of sale."""
-    return refresh_sales_fact(Models.from_raw(spark, data_dir), Warehouse.scratch(spark), RUN_TIME).drop("_updated_at")
+    stored = refresh_sales_fact(Models.from_raw(spark, data_dir), Warehouse.scratch(spark), RUN_TIME)
+    return stored.select(*sales.FACT_COLUMNS)
 
 
 def sales_fact_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sales fact as an earlier run built it, with everything loaded since then merged in."""
     models, warehouse = Models.from_raw(spark, data_dir), Warehouse.scratch(spark)
     refresh_sales_fact(Models(models.raw.as_of(PREVIOUS_RUN_TIME)), warehouse, PREVIOUS_RUN_TIME)
-    return refresh_sales_fact(models, warehouse, RUN_TIME).drop("_updated_at")
+    return refresh_sales_fact(models, warehouse, RUN_TIME).select(*sales.FACT_COLUMNS)

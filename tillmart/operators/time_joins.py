@@ -55,15 +55,17 @@ class History:
         """Add to each row the columns of its key's version with ``valid_from <= time < valid_to``, else nulls."""
         versions, on, start, end = self.versions, self.keys, F.col("valid_from"), F.col("valid_to")
         wanted = [*rows.columns, *versions.drop(*on, "valid_from", "valid_to").columns]
-        if slots := self._long_histories:
+        if self._long_histories is not None:
             covered = F.explode(F.sequence(_history_slot(start), _history_slot(end)))
-            versions = versions.join(slots, on, "left").select(*versions.columns, covered.alias("_slot"))
-            rows = rows.join(slots, on, "left").select(*rows.columns, _history_slot(time).alias("_slot"))
-            versions, on = materialize(versions), [*on, "_slot"]
+            versions = materialize(self._with_slot(versions, covered))
+            rows, on = self._with_slot(rows, _history_slot(time)), [*on, "_slot"]
         versions = versions.withColumnsRenamed({column: f"_version_{column}" for column in on})
         same_key = [F.col(column) == F.col(f"_version_{column}") for column in on]
         return rows.join(versions, [*same_key, start <= time, end.isNull() | (time < end)], "left").select(*wanted)
 
+    def _with_slot(self, rows: DataFrame, slot: Column) -> DataFrame:
+        return rows.join(self._long_histories, self.keys, "left").select(*rows.columns, slot.alias("_slot"))
+
 
 def as_of_join(
     rows: DataFrame, events: DataFrame, keys: Sequence[str], time: str, event_time: str, ties: Sequence[str]

@@ -49,11 +49,10 @@ class Models:
         return cls(RawTables(spark, data_dir), Warehouse(spark, data_dir))
 
     def published(self, name: str) -> DataFrame | None:
-        """The stored rows of a mart, if it has been published."""
-        if name in self._adopted or self._marts is None:
-            return self._adopted.get(name)
-        table = self._marts.table(name)
-        return table.read() if table.exists else None
+        """The stored rows of a mart, if it has been published. Every later call gives the same version."""
+        if name not in self._adopted and self._marts and self._marts.table(name).exists:
+            self._adopted[name] = self._marts.table(name).read()
+        return self._adopted.get(name)
 
     def adopt(self, name: str, stored: DataFrame) -> DataFrame:
         """Let the models that build on a mart read its newly published rows. Returns those rows."""
@@ -144,9 +143,9 @@ class Models:
         return sales.both_channels(self.staged(staging.POS_LINES), self.staged(staging.ORDER_LINES))
 
     def sales(self, *columns: str) -> DataFrame:
-        """Columns of the sales fact."""
+        """The given columns of the sales fact, or all."""
         if published := self.published("sales_fact"):
-            return published.select(*columns)
+            return published.select(*columns or sales.FACT_COLUMNS)
         return self.fact_of(self.sales_lines, *columns)
 
     def store_sales(self, *columns: str) -> DataFrame:

@@ -92,13 +92,15 @@ class Staging:
     def __call__(self, raw: DataFrame) -> DataFrame:
         return self._latest(self.tidy(raw))
 
-    def matching(self, raw: DataFrame, condition: Column) -> DataFrame:
+    def matching(self, raw: DataFrame, condition: Column, raw_hint: Column | None = None) -> DataFrame:
         """The staged rows that meet a selective condition, without de-duplicating the whole table.
 
         Filtering raw rows alone would be wrong, as a later copy may no longer meet the condition. So the keys
-        with any such copy are found first, and only their copies are compared.
+        with any such copy are found first, and only their copies are compared. ``raw_hint`` is a looser test of
+        the untidied columns, which unlike the condition can be pushed into the scan.
         """
-        keys = materialize(self.tidy(raw).where(condition).select(*self.key).distinct())
+        candidates = self.tidy(raw if raw_hint is None else raw.where(raw_hint))
+        keys = materialize(candidates.where(condition).select(*self.key).distinct())
         return self._latest(lookup_join(self.tidy(raw), keys, self.key, "left_semi")).where(condition)
 
     def row_counts(self, raw: DataFrame) -> DataFrame:

@@ -69,8 +69,8 @@ class LandingArchive(Landing):
         lines = F.array_remove(F.split("content", r"\r?\n"), "")
         exploded = self.files.select("file_path", F.posexplode(lines).alias("position", "record"))
         # One cell may hold a huge file, so its lines are dealt out before anything parses them.
-        tasks = int(self.files.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        dealt = exploded.repartition(tasks, "file_path", F.floor(F.col("position") / 1024))
+        cores = self.files.sparkSession.sparkContext.defaultParallelism
+        dealt = exploded.repartition(cores, "file_path", F.floor(F.col("position") / 1024))
         return dealt.withColumn("line_number", F.col("position") + 1)
 
 

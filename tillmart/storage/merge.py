@@ -11,15 +11,22 @@ from tillmart.storage.scratch import materialized
 from tillmart.storage.table import Audit, Day, Marks, Table
 
 
+def _dates(rows: DataFrame, column: str) -> set[Day]:
+    """The distinct values of a date column. The calendar bounds how many this brings back."""
+    return {day for (day,) in rows.select(column).distinct().select(F.col(column).cast("string")).collect()}
+
+
 def days_in(table: Table, *frames: DataFrame) -> set[Day] | None:
-    """The table's days that occur in the frames, or None if the table is not stored by day.
+    """The table's days that occur in the frames, or None if the table is not stored by day."""
+    day_column = table.layout.day_column
+    return _dates(union_all(frame.select(day_column) for frame in frames), day_column) if day_column else None
 
-    The calendar bounds how many values this brings back.
-    """
-    if not (day_column := table.layout.day_column):
-        return None
-    days = union_all(frame.select(day_column) for frame in frames).distinct()
-    return {day for (day,) in days.select(F.col(day_column).cast("string")).collect()}
+
+def _candidates(stored: DataFrame, incoming: DataFrame, locator: str | None) -> DataFrame:
+    if locator not in stored.columns:
+        return stored
+    dates = [F.lit(day).cast("date") for day in _dates(incoming, locator) if day]
+    return stored.where(F.col(locator).isin(dates) | F.col(locator).isNull())
 
 
 def upsert(
@@ -28,7 +35,7 @@ def upsert(
     keys: Sequence[str],
     *,
     newest_by: Sequence[str] = (),
-    search: Column | None = None,
+    locator: str | None = None,
     marks: Marks | None = None,
     audit: Audit | None = None,
 ) -> None:
@@ -37,7 +44,8 @@ def upsert(
     ``rows`` must be unique by key. With ``newest_by``, a stored row stays if it is later in that order.
 
     Unless the day is part of the key, a row may move to another day, so the stored keys are searched for its
-    old place. ``search`` is a filter that all stored matches are known to pass, which narrows that scan.
+    old place. ``locator`` names a date column that the key alone determines. Stored rows with other dates
+    there cannot match, so Parquet's statistics spare the search nearly all of the table.
     """
     if not table.exists:
         table.overwrite(rows, marks, audit)
@@ -46,8 +54,7 @@ def upsert(
         if table.layout.day_column in (None, *keys):
             days = days_in(table, incoming)
         else:
-            candidates = table.read() if search is None else table.read().where(search)
-            days = days_in(table, incoming, with_keys_in(candidates, incoming, keys))
+            days = days_in(table, incoming, with_keys_in(_candidates(table.read(), incoming, locator), incoming, keys))
         stored = table.read(days=days)
         if newest_by:
             merged = latest_per_key(union_all([stored, incoming]), keys, newest_by)

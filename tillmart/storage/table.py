@@ -16,7 +16,6 @@ from dataclasses import asdict, dataclass, field, replace
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillmart.frames import empty_frame
@@ -30,6 +29,7 @@ Marks = Mapping[str, int | str]
 Audit = Callable[[DataFrame], None]
 
 _NO_DAY = "__HIVE_DEFAULT_PARTITION__"
+_FEW_RANGES = 32
 
 
 class SchemaError(ValueError):
@@ -73,6 +73,17 @@ def widen(schema: StructType, incoming: StructType) -> StructType:
     return StructType([*schema, *(column for column in incoming if column.name.lower() not in known)])
 
 
+def _clustered(rows: DataFrame, order: Sequence[str], many_folders: bool) -> DataFrame:
+    """Sort rows into ranges, which give each file a narrow span of values and split a busy day over many tasks.
+
+    Spark merges small ranges to keep files large. A small session that writes many folders keeps its few ranges
+    instead, because creating the files is then what takes the time.
+    """
+    ranges = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    fixed_count = [ranges] if many_folders and ranges <= _FEW_RANGES else []
+    return rows.repartitionByRange(*fixed_count, *order).sortWithinPartitions(*order)
+
+
 class Table:
     """A stored table. Without a ``layout`` it keeps the one that it was last written with."""
 
@@ -181,10 +192,8 @@ class Table:
     def _write(self, rows: DataFrame) -> list[str]:
         name, layout = f"write=w{uuid4().hex}", self.layout
         by_day = [layout.day_column] if layout.day_column else []
-        if order := [F.col(column) for column in (*by_day, *layout.cluster_by)]:
-            # Ranges give each file a narrow span of values and split a busy day or store over many tasks.
-            tasks = [int(self.spark.conf.get("spark.sql.shuffle.partitions"))] if by_day else []
-            rows = rows.repartitionByRange(*tasks, *order).sortWithinPartitions(*order)
+        if order := [*by_day, *layout.cluster_by]:
+            rows = _clustered(rows, order, many_folders=bool(by_day))
         filters = {f"parquet.bloom.filter.enabled#{column}": True for column in layout.lookup_by}
         writer = rows.write.options(**filters).option("parquet.bloom.filter.adaptive.enabled", True)
         writer.parquet(f"{self.path}/data/{name}", partitionBy=by_day, compression="snappy")

@@ -3,12 +3,12 @@
 from datetime import timedelta
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tillmart.functions.keys import receipt_day
 from tillmart.functions.times import day_of
-from tillmart.functions.values import parse_compact_date
 from tillmart.operators.dedupe import latest_per_key
 from tillmart.sources.feeds import LOAD_ORDER, POS_SALES
 from tillmart.sources.raw import RawTables
@@ -19,6 +19,7 @@ from tillmart.warehouse import TableSpec, Warehouse
 CLEAN_SALES = TableSpec(
     "clean_sales_lines",
     key=("transaction_id", "line_no"),
+    locator="_receipt_day",
     day_column="sale_date",
     cluster_by=("store_id", "transaction_id", "line_no"),
     lookup_by=("loyalty_id",),
@@ -28,28 +29,16 @@ KEYLESS_SALES = TableSpec("keyless_sales_lines")
 _LINE = ("transaction_id", "line_no", "store_id", "sku", "qty", "unit_price", "discount", "loyalty_id", "sold_at")
 
 
-def _receipt_day() -> Column:
-    """The date printed in a receipt's id, or empty text. Unlike the sale date, no correction can change it."""
-    printed = parse_compact_date(F.regexp_extract("transaction_id", r"-([0-9]{8})-", 1))
-    return F.coalesce(printed.cast("string"), F.lit(""))
-
-
 def merge_batch(warehouse: Warehouse, batch: Batch) -> None:
-    """Merge a batch of raw lines into the clean table, and set those without a key aside.
-
-    A line's stored copy has the same receipt day, so Parquet statistics spare the search all other files.
-    """
+    """Merge a batch of raw lines into the clean table, and set those without a key aside."""
     clean, keyless = warehouse.table(CLEAN_SALES), warehouse.table(KEYLESS_SALES)
     has_key = F.col("transaction_id").isNotNull() & F.col("line_no").isNotNull()
-    receipt_days = {day for (day,) in batch.rows.select(F.when(has_key, _receipt_day())).distinct().collect()}
-    if None in receipt_days and not batch.is_in(keyless):
+    if not batch.is_in(keyless) and not batch.rows.where(~has_key).isEmpty():
         keyless.append(batch.rows.where(~has_key), batch.marks)
     if not batch.is_in(clean):
-        lines = latest_per_key(batch.rows.where(has_key), CLEAN_SALES.key, LOAD_ORDER).select(
-            *_LINE, *LOAD_ORDER, _receipt_day().alias("receipt_day"), day_of("sold_at").alias("sale_date")
-        )
-        same_receipt_day = F.col("receipt_day").isin(receipt_days - {None})
-        upsert(clean, lines, CLEAN_SALES.key, newest_by=LOAD_ORDER, search=same_receipt_day, marks=batch.marks)
+        latest = latest_per_key(batch.rows.where(has_key), CLEAN_SALES.key, LOAD_ORDER).select(*_LINE, *LOAD_ORDER)
+        lines = latest.withColumns({CLEAN_SALES.locator: receipt_day("transaction_id"), "sale_date": day_of("sold_at")})
+        upsert(clean, lines, CLEAN_SALES.key, newest_by=LOAD_ORDER, locator=CLEAN_SALES.locator, marks=batch.marks)
 
 
 def start_sales_merge(

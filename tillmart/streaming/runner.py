@@ -63,9 +63,9 @@ def table_source(table: Table, commits_per_batch: int = 100) -> Source:
 
 
 def replay_source(raw: DataFrame, batches: int = 3) -> Source:
-    """A raw table's history in load order and in batches of bounded size, to bring a new consumer up to date."""
+    """A raw table's history cut by load time into equal batches, to bring a new consumer up to date."""
     spark, folder = raw.sparkSession, scratch_path(raw.sparkSession, "replay")
-    files_per_batch = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    files_per_batch = spark.sparkContext.defaultParallelism
     raw.repartitionByRange(batches * files_per_batch, *LOAD_ORDER).write.parquet(folder)
     return folder_source(spark, folder, raw.schema, files_per_batch)
 

@@ -19,13 +19,15 @@ from tillmart.storage.table import Audit, Layout, SchemaError, Table
 class TableSpec:
     """What readers of a table may rely on.
 
-    ``key`` identifies a row in merges, and the next three fields are the table's :class:`Layout`. ``columns``,
-    if given, fixes names, order and types. ``personal`` maps columns to the kind of personal data in them.
-    ``checks`` must pass before any write becomes visible.
+    ``key`` identifies a row in merges, and ``locator`` names a date column that helps them to find it.
+    ``day_column``, ``cluster_by`` and ``lookup_by`` are the table's :class:`Layout`. ``columns``, if given, fixes
+    names, order and types. ``personal`` maps columns to the kind of personal data in them. ``checks`` must pass
+    before any write becomes visible.
     """
 
     name: str
     key: Sequence[str] = ()
+    locator: str | None = None
     day_column: str | None = None
     cluster_by: Sequence[str] = ()
     lookup_by: Sequence[str] = ()
@@ -76,7 +78,7 @@ class Warehouse:
     def merge(self, spec: TableSpec, rows: DataFrame, related: Frames | None = None) -> DataFrame:
         """Merge rows into a table by its key and return the whole table."""
         table = self.table(spec)
-        upsert(table, spec.admit(rows), spec.key, audit=spec.audit(related))
+        upsert(table, spec.admit(rows), spec.key, locator=spec.locator, audit=spec.audit(related))
         return table.read()
 
 
