@@ -4,14 +4,20 @@ from datetime import date
 
 import pytest
 
-from tests.builders import customer, document, land, line, order, raw_tables, touch
+from tests.builders import customer, document, land, line, order, raw_rows, raw_tables, touch
 from tests.support import rows_of, stated
+from tillmart.defaults import RUN_TIME
 from tillmart.frames import small_frame
 from tillmart.governance import access, cleanroom, partners
 from tillmart.governance.audit import personal_data_inventory
 from tillmart.governance.erasure import erase_customers
+from tillmart.ingest.parquet_feeds import load_parquet_feed
+from tillmart.ingest.text_feeds import load_files
+from tillmart.marts import snapshots
+from tillmart.marts.dimensions import publish_identity_map
 from tillmart.plans.models import Models
-from tillmart.sources.landing import open_landing
+from tillmart.sources.feeds import CRM_CUSTOMERS, ECOM_ORDERS, LINEAGE, WEB_EVENTS
+from tillmart.sources.landing import LandingFolder, open_landing
 from tillmart.sources.raw import RawTables
 from tillmart.warehouse import TableSpec
 
@@ -37,6 +43,29 @@ def test_masks_follow_the_stored_tags(spark, warehouse):
     assert ("people", "nick", "name", 2, 2) in rows_of(personal_data_inventory(warehouse, warehouse.table_names()))
 
 
+def test_no_stored_table_shows_an_analyst_an_email(spark, tmp_path, warehouse):
+    root = tmp_path / "landing"
+    land(root, "crm_customers/dt=2025-09-01/good.json", customer("C1")["v"], customer("C2")["v"])
+    land(root, "crm_customers/dt=2025-09-01/cut.json", customer("C3")["v"][:-1])
+    land(root, "web_events/dt=2025-09-01/good.json", touch("E1", "09-01")["v"])
+    raw_rows(spark, ECOM_ORDERS.table, [order("O1")]).drop(*LINEAGE).write.parquet(str(root / ECOM_ORDERS.name))
+    load_files(str(root), warehouse, [CRM_CUSTOMERS, WEB_EVENTS])
+    load_parquet_feed(LandingFolder.open(spark, str(root)), ECOM_ORDERS, warehouse)
+    models = Models.from_raw(spark, warehouse.root)
+    publish_identity_map(models, warehouse)
+    snapshots.snapshot_customers(warehouse.table(snapshots.CUSTOMER_SNAPSHOTS), models.current_customers)
+    snapshots.merge_profile_snapshot(warehouse.table(snapshots.PROFILE_HISTORY), models.current_customers, RUN_TIME)
+
+    def revealing(role: str) -> set[str]:
+        shown = {name: access.read_as(warehouse, name, role).toArrow() for name in warehouse.table_names()}
+        return {name for name, rows in shown.items() if "ann@" in str(rows.to_pylist())}
+
+    assert revealing("FR_ANALYST") == set()
+    listed = {name for (name,) in rows_of(personal_data_inventory(warehouse, warehouse.table_names()), "table_name")}
+    assert revealing("RETAIL_ENGINEER") == listed
+    assert len(listed) == 8
+
+
 def test_roles_see_their_regions_however_often_granted(spark, warehouse):
     warehouse.publish("sales", small_frame(spark, [("KE",), ("QA",), ("ke",), (None,)], "store_region string"))
     assert access.read_as(warehouse, "sales", "FR_ANALYST").isEmpty()

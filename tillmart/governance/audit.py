@@ -34,21 +34,24 @@ _INVENTORY_SCHEMA = "table_name string, column_name string, pii_kind string, fil
 
 
 def _tagged_columns_of(name: str, rows: DataFrame) -> DataFrame:
-    kinds = personal_columns(rows)
+    kinds, names_customers = personal_columns(rows), "customer_id" in rows.columns
 
     def finding(column: str) -> Column:
         filled_rows = or_zero(F.sum(column), "bigint")
-        customers = F.count(F.when(F.col(column) > 0, F.col("_person")))
+        customers = F.count(F.when(F.col(column) > 0, F.col("_person"))) if names_customers else F.lit(None)
         values = F.struct(F.lit(name), F.lit(column), F.lit(kinds[column]), filled_rows, customers)
         return values.cast(f"struct<{_INVENTORY_SCHEMA}>")
 
     filled = [F.count(column).alias(column) for column in kinds]
-    per_customer = rows.groupBy(F.col("customer_id").alias("_person")).agg(*filled)
+    per_customer = rows.groupBy((F.col("customer_id") if names_customers else F.lit(0)).alias("_person")).agg(*filled)
     return per_customer.agg(F.array(*map(finding, kinds)).alias("findings")).select(F.inline("findings"))
 
 
 def personal_data_inventory(warehouse: Warehouse, table_names: Iterable[str]) -> DataFrame:
-    """Every tagged column found on the stored tables, with how many rows and customers it is filled for."""
+    """Every tagged column found on the stored tables, with how many rows and customers it is filled for.
+
+    Customers are not counted in a table that has no ``customer_id``.
+    """
     stored = {name: warehouse.table(name).read() for name in table_names}
     findings = [_tagged_columns_of(name, rows) for name, rows in stored.items() if personal_columns(rows)]
     return union_all(findings or [small_frame(warehouse.spark, [], _INVENTORY_SCHEMA)])

@@ -10,6 +10,7 @@ from tillmart.concurrency import run_together
 from tillmart.frames import small_frame
 from tillmart.functions.json_fields import with_json_fields
 from tillmart.functions.values import tidy_email
+from tillmart.governance.tags import tag_personal
 from tillmart.plans.identity import CRM_IDENTIFIERS, CUSTOMER_ID, EMAIL, LOYALTY_ID, identifier, identifiers
 from tillmart.plans.staging import typed_documents
 from tillmart.quality.checks import CheckFailed
@@ -91,7 +92,7 @@ def _erase_from(trace: Trace, raw: RawTables, erased: DataFrame, target: Warehou
         return rows.agg(F.count("*"), F.lit(0) if trace.is_document else F.count_if(F.isnull(trace.field))).first()
 
     table = target.table(trace.table)
-    table.overwrite(remaining.drop("_requested"), audit=verify)
+    table.overwrite(tag_personal(remaining.drop("_requested"), FEED_OF_TABLE[trace.table].personal), audit=verify)
     (rows_before, nulls_before), (rows_after, nulls_after) = rows_and_nulls(original), rows_and_nulls(table.read())
     return trace.table, rows_before, rows_before - rows_after, nulls_after - nulls_before, rows_after
 

@@ -19,8 +19,8 @@ from tillmart.warehouse import TableSpec, Warehouse
 
 log = logging.getLogger(__name__)
 
-IDENTITY_MAP = TableSpec("customer_identity_map")
-CONTESTED_IDENTIFIERS = TableSpec("contested_identifiers")
+IDENTITY_MAP = TableSpec("customer_identity_map", personal={"identifier_value": "identifier"})
+CONTESTED_IDENTIFIERS = TableSpec("contested_identifiers", personal=IDENTITY_MAP.personal)
 CUSTOMERS = TableSpec(
     "customer_dimension",
     columns={

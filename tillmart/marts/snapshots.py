@@ -1,6 +1,6 @@
 """Histories kept by looking at a source's current state run after run, for sources that keep none themselves."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from datetime import UTC, datetime
 from functools import partial
 
@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tillmart.defaults import RUN_TIME
 from tillmart.functions.times import beginning_of_time, end_of_time, local_time
+from tillmart.governance.tags import tag_personal
 from tillmart.operators.history import apply_snapshot, comparable
 from tillmart.plans import dimensions, staging
 from tillmart.plans.models import Models
@@ -33,6 +34,7 @@ SNAPSHOTS_BEGIN = datetime(2025, 11, 1, tzinfo=UTC)
 
 _PROFILE = ("customer_id", "email", "segment", "loyalty_tier", "city", "country_code")
 _CUSTOMER = ("customer_id", "loyalty_id", "email", *dimensions.CUSTOMER_TRACKED, "marketing_consent")
+_PERSONAL = {"email": "email"}
 _STORE_CHECKED = ("store_name", "city", "region", "size_sqm")
 
 
@@ -40,10 +42,6 @@ def _history_so_far(table: Table, snapshot: DataFrame) -> DataFrame:
     return table.read() if table.exists else snapshot.withColumn("valid_to", end_of_time()).limit(0)
 
 
-def _record(table: Table, snapshot: DataFrame, key: str, has_changed: Callable[[Column, Column], Column]) -> None:
-    table.overwrite(apply_snapshot(_history_so_far(table, snapshot), snapshot, key, has_changed))
-
-
 def _is_later(stored: Column, seen: Column) -> Column:
     """Only a change later than the stored version counts, so repeating a run does no harm."""
     return seen["valid_from"] > stored["valid_from"]
@@ -52,7 +50,8 @@ def _is_later(stored: Column, seen: Column) -> Column:
 def snapshot_customers(table: Table, current_customers: DataFrame) -> None:
     """Open a version for every customer whose update time has grown since their current version began."""
     snapshot = current_customers.select(*_CUSTOMER, F.col("updated_at").alias("valid_from"))
-    _record(table, snapshot, "customer_id", _is_later)
+    history = apply_snapshot(_history_so_far(table, snapshot), snapshot, "customer_id", _is_later)
+    table.overwrite(tag_personal(history, _PERSONAL))
 
 
 def snapshot_stores(table: Table, stores: DataFrame, run_time: datetime) -> None:
@@ -64,7 +63,7 @@ def snapshot_stores(table: Table, stores: DataFrame, run_time: datetime) -> None
 
     physical = stores.where(F.col("store_type") == dimensions.PHYSICAL)
     snapshot = physical.select("store_id", *_STORE_CHECKED, "opened_date", local_time(run_time).alias("valid_from"))
-    _record(table, snapshot, "store_id", has_changed)
+    table.overwrite(apply_snapshot(_history_so_far(table, snapshot), snapshot, "store_id", has_changed))
 
 
 def merge_profile_snapshot(table: Table, current_customers: DataFrame, run_time: datetime) -> None:
@@ -78,7 +77,7 @@ def merge_profile_snapshot(table: Table, current_customers: DataFrame, run_time:
     history = _history_so_far(table, snapshot).drop("is_current")
     merged = apply_snapshot(history, snapshot, "customer_id", has_changed, first_valid_from=beginning_of_time())
     flagged = merged.withColumn("is_current", F.col("valid_to") == end_of_time())
-    table.overwrite(flagged, audit=partial(enforce_sound_history, key="customer_id"))
+    table.overwrite(tag_personal(flagged, _PERSONAL), audit=partial(enforce_sound_history, key="customer_id"))
 
 
 def _current_customers(raw: RawTables) -> DataFrame:

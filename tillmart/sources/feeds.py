@@ -1,6 +1,7 @@
 """The feeds that source systems deliver, with their layouts and valid codes."""
 
-from dataclasses import dataclass
+from collections.abc import Mapping
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column
 
@@ -26,12 +27,16 @@ REGIONS = ("KE", "QA")
 
 @dataclass(frozen=True)
 class Feed:
-    """Files under ``<name>/`` in the landing zone, and the raw table that keeps them, if any."""
+    """Files under ``<name>/`` in the landing zone, and the raw table that keeps them, if any.
+
+    ``personal`` maps columns to the kind of personal data in them.
+    """
 
     name: str
     format: str
     columns: Columns
     table: str | None = None
+    personal: Mapping[str, str] = field(default_factory=dict)
 
     def owns(self, path: Column) -> Column:
         """Whether a landing path lies in the feed's folder and has its ending."""
@@ -40,6 +45,7 @@ class Feed:
 
 # JSON documents are kept as written and typed in staging, so that a new field never fails a load.
 _DOCUMENT = {"v": "string"}
+_ABOUT_PEOPLE = {"v": "document"}
 
 POS_SALES = Feed(
     "pos_sales",
@@ -128,11 +134,12 @@ ECOM_ORDERS = Feed(
         "delivery_method": "string",
     },
     "ecom_order_lines",
+    {"customer_email": "email"},
 )
-CRM_CUSTOMERS = Feed("crm_customers", "json", _DOCUMENT, "crm_customer_docs")
+CRM_CUSTOMERS = Feed("crm_customers", "json", _DOCUMENT, "crm_customer_docs", _ABOUT_PEOPLE)
 ADS = Feed("ads", "json", _DOCUMENT, "ad_performance_docs")
-WEB_EVENTS = Feed("web_events", "json", _DOCUMENT, "web_event_docs")
-REVIEWS = Feed("reviews", "json", _DOCUMENT, "review_docs")
+WEB_EVENTS = Feed("web_events", "json", _DOCUMENT, "web_event_docs", _ABOUT_PEOPLE)
+REVIEWS = Feed("reviews", "json", _DOCUMENT, "review_docs", _ABOUT_PEOPLE)
 
 # Feeds that are read where they land.
 ORDER_DOCS = Feed("order_docs", "json", _DOCUMENT)

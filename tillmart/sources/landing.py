@@ -93,7 +93,10 @@ class LandingFolder(Landing):
         return cls.from_listing(spark.read.format("binaryFile").option("recursiveFileLookup", True).load(root), root)
 
     def paths(self) -> list[str]:
-        """The files' names, as Spark's readers need them to open these files and no others."""
+        """The files' names, as Spark's readers need them to open these files and no others.
+
+        They are a part of the listing that Spark already holds in memory, and a stream bounds them per batch.
+        """
         literal = F.regexp_replace("file_path", r"([\\*?\[\]{}])", r"\\$1")
         return [f"{self.root}/{path}" for (path,) in self.files.select(literal).collect()]
 
