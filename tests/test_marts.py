@@ -118,6 +118,19 @@ def test_the_incremental_fact_is_the_old_one_with_recent_rows_merged_in(spark, s
     assert_same(sales_fact_incremental(spark, sample), pa.Table.from_pylist(list(merged.values()), now.schema))
 
 
+def test_a_late_product_record_neither_blocks_a_merge_nor_changes_older_rows(spark, warehouse):
+    def refresh(costs, lines):
+        products = [{"sku": "A", "unit_cost": cost, "updated_at": since} for since, cost in costs.items()]
+        models = Models(raw_tables(spark, erp_products=products, pos_sales_lines=lines))
+        return rows_of(refresh_sales_fact(models, warehouse, RUN_TIME), "transaction_id", "product_sk")
+
+    lines = [line("T1", "09-06", _loaded_at="09-07"), line("T2", "09-20", _loaded_at="09-21")]
+    before = refresh({"01-01": 1, "09-05": 2}, lines)
+    after = refresh({"01-01": 1, "09-03": 2, "09-05": 2}, [*lines, line("T3", "09-06", _loaded_at="09-22")])
+    moved_version = digest("A|2025-09-03 00:00:00.000")
+    assert after == [before[0], ("T2", moved_version), ("T3", moved_version)]
+
+
 def test_a_merge_adds_a_column_that_the_stored_fact_lacks(spark, warehouse):
     old, new = line("T1", _loaded_at="09-02"), line("T2", "09-20", _loaded_at="09-21")
     stored = Models(raw_tables(spark, pos_sales_lines=[old, new])).sales().drop("is_return")

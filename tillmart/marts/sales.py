@@ -88,7 +88,8 @@ def refresh_sales_fact(
     """Bring the stored sales fact up to date and return it.
 
     The first run, or a full refresh, builds it whole. Later runs merge only recently loaded lines. They go by
-    load time rather than sale time, so a file lands however late it comes.
+    load time rather than sale time, so a file lands however late it comes. Other rows keep their keys even
+    where a dimension record came late, until a full refresh.
     """
     table = warehouse.table(SALES_FACT)
     newest = None if full_refresh or not table.exists else last_load(table.read())

@@ -42,6 +42,7 @@ def upsert(
     """Replace the stored rows that share a key with ``rows``, and add the others. Null keys match each other.
 
     ``rows`` must be unique by key. With ``newest_by``, a stored row stays if it is later in that order.
+    ``audit`` sees only ``rows``. Stored rows passed it when they were written and must not block later merges.
 
     Unless the day is part of the key, a row may move to another day, so the stored keys are searched for its
     old place. ``locator`` names a date column that the key alone determines. Stored rows with other dates
@@ -51,6 +52,8 @@ def upsert(
         table.overwrite(rows, marks, audit)
         return
     with materialized(rows) as incoming:
+        if audit:
+            audit(incoming)
         if table.layout.day_column in (None, *keys):
             days = days_in(table, incoming)
         else:
@@ -60,7 +63,7 @@ def upsert(
             merged = latest_per_key(union_all([stored, incoming]), keys, newest_by)
         else:
             merged = union_all([without_keys_in(stored, incoming, keys), incoming])
-        table.replace_days(merged, days, marks, audit)
+        table.replace_days(merged, days, marks)
 
 
 def insert_missing(table: Table, rows: DataFrame, keys: Sequence[str]) -> None:

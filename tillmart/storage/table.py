@@ -155,15 +155,13 @@ class Table:
 
     def append(self, rows: DataFrame, marks: Marks | None = None) -> None:
         """Add rows. New columns join the table and are null in its older rows."""
-        self._change(self._load(), rows, marks, None)
+        self._change(self._load(), rows, marks)
 
-    def replace_days(
-        self, rows: DataFrame, days: Collection[Day] | None, marks: Marks | None = None, audit: Audit | None = None
-    ) -> None:
+    def replace_days(self, rows: DataFrame, days: Collection[Day] | None, marks: Marks | None = None) -> None:
         """Put the rows in place of the given days, or of everything if ``days`` is None."""
         stored = self._load()
         kept = [folder for folder in stored.folders if days is not None and _day(folder) not in days]
-        self._change(replace(stored, folders=kept), rows, marks, audit)
+        self._change(replace(stored, folders=kept), rows, marks)
 
     def compact(self, small_bytes: int = 128 << 20) -> None:
         """Rewrite the small folders that frequent appends leave behind as one per day. No row changes."""
@@ -173,14 +171,14 @@ class Table:
                 small[_day(folder) if by_day else None].append(folder)
         if crowded := {folder for folders in small.values() if len(folders) > 1 for folder in folders}:
             kept = [folder for folder in stored.folders if folder not in crowded]
-            self._change(replace(stored, folders=kept), self._scan(stored.schema, crowded), None, None)
+            self._change(replace(stored, folders=kept), self._scan(stored.schema, crowded))
 
     def restore(self, version: int) -> None:
         """Make an earlier version current again, with its bookmarks. Version 0 is empty. No data is copied."""
         current, earlier = self._load(), self._load(version)
         self._commit(replace(earlier, number=current.number + 1, schema=earlier.schema or current.schema))
 
-    def _change(self, base: _Version, rows: DataFrame, marks: Marks | None, audit: Audit | None) -> None:
+    def _change(self, base: _Version, rows: DataFrame, marks: Marks | None = None, audit: Audit | None = None) -> None:
         schema = widen(base.schema, rows.schema)
         spelling = {name.lower(): name for name in schema.names}
         written = self._write(rows.toDF(*[spelling[name.lower()] for name in rows.columns]))
