@@ -24,6 +24,7 @@ from tests.builders import (
 from tests.support import assert_same, database, rows_of, stated
 from tillmart.defaults import PREVIOUS_RUN_TIME, RUN_TIME
 from tillmart.ingest.loader import LoadAborted
+from tillmart.ingest.text_feeds import load_files
 from tillmart.marts import lake, snapshots, vault
 from tillmart.marts.backfill import SalesBackfill
 from tillmart.marts.fulfilment import refresh_fulfilment_fact
@@ -33,7 +34,7 @@ from tillmart.marts.staging import CURRENT_CUSTOMERS_VIEW, stage_customer_change
 from tillmart.plans import staging
 from tillmart.plans.models import Models
 from tillmart.quality.checks import CheckFailed
-from tillmart.sources.feeds import POS_SALES
+from tillmart.sources.feeds import POS_SALES, REVIEWS
 from tillmart.sources.landing import open_landing
 
 
@@ -158,10 +159,16 @@ def test_a_backfill_can_be_repeated_and_rolled_back(spark, tmp_path, warehouse):
         assert rows_of(totals) == [(day("09-01"), "S001", 2, 1, 20, 10), (day("09-02"), "S001", 0, 1, 0, 30)]
         assert warehouse.table(POS_SALES.table).read().count() == 5
 
+    land(root, "pos_sales/dt=2025-10-05/a.csv", SALES_HEADER, sales_record("T4"))
+    land(root, "reviews/dt=2025-10-05/a.json", "{}")
+    load_files(str(root), warehouse, [POS_SALES, REVIEWS])
     backfill.roll_back()
     assert rows_of(warehouse.table(SALES_FACT).read()) == original
     assert warehouse.table(POS_SALES.table).read().count() == 3
 
+    load_files(str(root), warehouse, [POS_SALES, REVIEWS])
+    assert [warehouse.table(feed.table).read().count() for feed in (POS_SALES, REVIEWS)] == [4, 1]
+
 
 def test_the_inventory_fact_merges_only_recent_days_unless_rebuilt(spark, warehouse):
     counts = [count("09-01", 10), count("09-07", 10), count("09-10", None)]

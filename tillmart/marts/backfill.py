@@ -12,6 +12,7 @@ from tillmart.defaults import RUN_TIME
 from tillmart.frames import small_frame, union_all
 from tillmart.functions.money import or_zero
 from tillmart.functions.times import day_of
+from tillmart.ingest.history import LOAD_HISTORY, LoadHistory
 from tillmart.ingest.loader import ABORT_STATEMENT, LoadAborted, RawLoader
 from tillmart.marts.sales import SALES_FACT, merge_sales_lines, refresh_sales_fact
 from tillmart.plans import sales, staging
@@ -46,7 +47,8 @@ class SalesBackfill:
         A single bad record raises :class:`LoadAborted` before any table has changed.
         """
         loader, raw = RawLoader(self.warehouse, ABORT_STATEMENT), self.warehouse.table(POS_SALES.table)
-        self._save_restore_point([POS_SALES.table, SALES_FACT.name, *loader.history.TABLES])
+        loader.history.settle()
+        self._save_restore_point([POS_SALES.table, SALES_FACT.name, LOAD_HISTORY])
         corrected = replace(POS_SALES, name=self.prefix.strip("/"))
         loader.load(landing, [corrected], _after_every_load(raw.read(), run_time))
 
@@ -74,8 +76,14 @@ class SalesBackfill:
         )
 
     def roll_back(self) -> None:
-        """Put the raw table, the fact and the load history back to where this backfill first found them."""
-        for name, version in self._restore_point().items():
+        """Put the raw sales table and the fact back to where this backfill first found them.
+
+        Sales files that were loaded since are forgotten, so the next load brings them in again. Other feeds stay.
+        """
+        if not (versions := self._restore_point()):
+            raise LookupError(f"no backfill of {self._label} has been run")
+        LoadHistory(self.warehouse).rewind(POS_SALES.table, versions.pop(LOAD_HISTORY))
+        for name, version in versions.items():
             self.warehouse.table(name).restore(version)
 
     def _in_range(self, day: Column) -> Column:
