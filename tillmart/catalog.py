@@ -7,14 +7,16 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-import tillmart
-
 Query = Callable[[SparkSession, str], DataFrame]
 
+# The packages that hold queries over a retail warehouse.
+_PACKAGES = "customers forecasting governance ingest jobs marketing marts quality reports reviews streaming web"
+
 
 def ready_made_queries() -> dict[str, Query]:
     """Every such function by its name."""
-    names = (module.name for module in pkgutil.walk_packages(tillmart.__path__, "tillmart."))
+    packages = (importlib.import_module(f"tillmart.{name}") for name in _PACKAGES.split())
+    names = (f"{each.__name__}.{part.name}" for each in packages for part in pkgutil.iter_modules(each.__path__))
     return {
         name: function
         for module in map(importlib.import_module, names)

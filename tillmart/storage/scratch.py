@@ -1,7 +1,7 @@
 """Intermediate results, kept in the cluster's shared checkpoint folder so that they outlive any executor."""
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from uuid import uuid4
@@ -65,6 +65,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     return _write_and_read(rows, scratch_path(rows.sparkSession, "rows"))
 
 
+def materialize_result(spark: SparkSession, steps: Callable[[], DataFrame]) -> DataFrame:
+    """Store the rows that ``steps`` returns, and remove whatever it stored on the way."""
+    path = scratch_path(spark, "rows")
+    with scratch_scope(spark):
+        return _write_and_read(steps(), path)
+
+
 @contextmanager
 def materialized(rows: DataFrame, partition_by: str | None = None) -> Iterator[DataFrame]:
     """Like :func:`materialize`, but the copy is removed as soon as the block ends."""
