@@ -6,6 +6,7 @@ number from an order number or a key from a commit hash, and a threshold calibra
 """
 
 from typing import NamedTuple
+from uuid import uuid4
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -81,12 +82,11 @@ def _select(candidates: Column, scores: Column, model: SpanModel) -> Column:
     return _sorted_by(let(widest_first, without_enclosed), lambda span: span.start, kind_number)
 
 
-def _with_spans(documents: DataFrame, model: SpanModel, carried: Column) -> DataFrame:
-    texts = documents.select(carried.alias("carried"), "text")
-    proposed = texts.withColumn("candidates", computed_once(candidate_spans(F.coalesce("text", F.lit("")))))
+def _with_spans(documents: DataFrame, model: SpanModel, name: str) -> DataFrame:
+    proposed = documents.withColumn(name, computed_once(candidate_spans(F.coalesce("text", F.lit("")))))
     calibrated = f"{model.slope!r}D * {log_odds_sql(model.trees, 'f')} + {model.intercept!r}D"
-    scores = F.expr(f"transform(candidates.features, f -> if(f IS NULL, 1D, 1 / (1 + exp(-({calibrated})))))")
-    return proposed.select("carried", "text", computed_once(_select(F.col("candidates"), scores, model)).alias("spans"))
+    scores = F.expr(f"transform({name}.features, f -> if(f IS NULL, 1D, 1 / (1 + exp(-({calibrated})))))")
+    return proposed.withColumn(name, computed_once(_select(F.col(name), scores, model)))
 
 
 def find_personal_data(documents: DataFrame, model: SpanModel) -> DataFrame:
@@ -96,7 +96,7 @@ def find_personal_data(documents: DataFrame, model: SpanModel) -> DataFrame:
     may overlap, but one that is not certain never lies within another. A null or empty text has none, repeated rows
     are each searched, and other columns are not read. Nothing is shuffled.
     """
-    return _with_spans(documents, model, F.col("doc_id")).select(F.col("carried").alias("doc_id"), "spans")
+    return _with_spans(documents.select("doc_id", "text"), model, "spans").drop("text")
 
 
 def _redacted(text: Column, spans: Column) -> Column:
@@ -120,13 +120,13 @@ def redact_personal_data(documents: DataFrame, model: SpanModel) -> DataFrame:
     Overlapping spans become one mark, that of the first. A null text stays null. Where a text changes, so does
     ``n_chars``, if there is such a column.
     """
-    found = _with_spans(documents, model, F.struct("*"))
-    rewritten = found.withColumn("text", computed_once(_redacted(F.col("text"), F.col("spans"))))
-    row = F.col("carried").withField("text", F.col("text"))
+    spans = f"spans_{uuid4().hex}"
+    found = _with_spans(documents, model, spans)
+    rewritten = found.withColumn("text", computed_once(_redacted(F.col("text"), F.col(spans))))
     if "n_chars" in documents.columns:
-        length = F.when(F.size("spans") > 0, F.length("text")).otherwise(F.col("carried.n_chars"))
-        row = row.withField("n_chars", length)
-    return rewritten.select(row.alias("row")).select("row.*")
+        length = F.when(F.size(spans) > 0, F.length("text")).otherwise(F.col("n_chars"))
+        rewritten = rewritten.withColumn("n_chars", length)
+    return rewritten.drop(spans)
 
 
 def document_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:

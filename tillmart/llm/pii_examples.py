@@ -35,7 +35,7 @@ _RECIPES = [
     ("ssn", ["9########", "9## ## ####"], ["ssn {}", "social security number {}"]),
     ("iban", ["DE00" + "#" * 18, "GB00 TEST #### #### #### ##", "FR00" + " ####" * 5 + " ###"], ["{}", "IBAN {}"]),
     ("birthdate", _DATES, ["born on {}", "DOB {}", "date of birth {}", "geboren am {}"]),
-    ("secret", ["AKIA" + "^" * 16, "ghp_" + "*" * 36, "sk-" + "*" * 32, "xoxb-###########-" + "*" * 24], ["{}", "x={}"]),
+    ("secret", ["AKIA" + "^" * 16, "ghp_" + "*" * 36, "sk-" + "*" * 32, "xoxb-#########-" + "*" * 24], ["{}", "x={}"]),
     ("secret", _KEYS, ["password={}", 'token = "{}"', "api_key: {}", "Bearer {}", "CLIENT_SECRET='{}'"]),
     ("secret", ["??????##", "T?????#!", "*" * 10, "*" * 14, "?" * 9], ["password={}", 'pwd = "{}"']),
     ("secret", ["??????##", "T?????#!", "#" + "*" * 11], ["Password: {}", '"secret": "{}"']),

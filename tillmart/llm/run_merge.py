@@ -96,5 +96,5 @@ def merge_runs(blocks: DataFrame, runs: int, merging: Merging = Merging()) -> Da
     while runs > 1:
         blocks, runs = _merge_pass(blocks, merging), -(-runs // merging.fan_in)
     placed = with_running_totals(blocks, [F.col("lines")[0]], filled=F.size("lines"))
-    lines = placed.select((F.col("filled") - F.size("lines")).alias("before"), F.posexplode("lines").alias("at", "line"))
-    return lines.select((F.col("before") + F.col("at") + 1).alias("position"), "line")
+    lines = placed.select("*", F.posexplode("lines").alias("at", "line"))
+    return lines.select((F.col("filled") - F.size("lines") + F.col("at") + 1).alias("position"), "line")
