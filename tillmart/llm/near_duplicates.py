@@ -5,7 +5,8 @@ the full sets of shingles confirm every link. Only the groups are wanted, so a b
 
 1. Each node is compared with the most central node of its buckets, which unites the bulk of any large group.
 2. What is still apart within a bucket is screened in tiles of bounded size. A node proposes only its best few
-   partners. If any had more, the step is repeated with a larger quota, so no link between two groups is lost.
+   partners. The step is repeated, with a larger quota, among the nodes of the pairs that this put off, so no link
+   between two groups is lost.
 """
 
 from collections.abc import Iterator
@@ -66,10 +67,13 @@ def _add_parity(minhash: MinHash, batches: Batches) -> Batches:
 
 
 def _propose(minhash: MinHash, quota: int, batches: Batches) -> Batches:
-    """Screen each tile's askers against its offers, and name each asker's best partners in other groups."""
+    """Screen each tile's askers against its offers, and name each asker's best partners in other groups.
+
+    The nodes of the pairs beyond the quota are named alone, with a null ``b``.
+    """
     min_estimate, percent = minhash.min_estimate, minhash.min_percent
     for batch in filter(len, batches):
-        members, found = batch["members"].flatten(), []
+        members, found, put_off = batch["members"].flatten(), [], []
         node, group, size, asks, offers = (
             members.field(name).to_numpy(zero_copy_only=False)
             for name in ("node", "group", "n_shingles", "asks", "offers")
@@ -85,10 +89,12 @@ def _propose(minhash: MinHash, quota: int, batches: Batches) -> Batches:
             viable = np.flatnonzero((100 + percent) * apart <= (100 - percent) * (size[a] + size[b]))
             best_first = viable[np.lexsort((-estimates[rows, columns][viable], a[viable]))]
             a, b = a[best_first], b[best_first]
-            first, end = np.searchsorted(a, a), np.searchsorted(a, a, "right")
-            found.append(np.stack([node[a], node[b], end - first > quota])[:, np.arange(len(a)) - first < quota])
-        a, b, has_more = np.concatenate(found, axis=1)
-        yield pa.record_batch({"a": np.minimum(a, b), "b": np.maximum(a, b), "has_more": has_more > 0})
+            pairs, in_quota = node[np.stack([a, b])], np.arange(len(a)) - np.searchsorted(a, a) < quota
+            found.append(np.sort(pairs[:, in_quota], axis=0))
+            put_off.append(np.unique(pairs[:, ~in_quota]))
+        (a, b), waiting = np.concatenate(found, axis=1), np.unique(np.concatenate(put_off))
+        yield pa.record_batch({"a": a, "b": b})
+        yield pa.record_batch({"a": waiting, "b": pa.nulls(len(waiting), pa.int64())})
 
 
 def _confirm(minhash: MinHash, batches: Batches) -> Batches:
@@ -147,8 +153,7 @@ def _open_tiles(postings: DataFrame, groups: DataFrame, tile_side: int) -> DataF
 def _screen(tiles: DataFrame, texts: DataFrame, minhash: MinHash, quota: int) -> DataFrame:
     members = tiles.select(F.xxhash64("members").alias("tile"), F.inline("members")).join(texts.drop("text"), "node")
     sketched = members.groupBy("tile").agg(F.collect_list(F.struct(*members.drop("tile").columns)).alias("members"))
-    proposed = sketched.mapInArrow(partial(_propose, minhash, quota), "a bigint, b bigint, has_more boolean")
-    return proposed.groupBy("a", "b").agg(F.bool_or("has_more").alias("has_more"))
+    return sketched.mapInArrow(partial(_propose, minhash, quota), "a bigint, b bigint").distinct()
 
 
 def _links(pairs: DataFrame, texts: DataFrame, minhash: MinHash) -> DataFrame:
@@ -170,12 +175,14 @@ def _merged(groups: DataFrame, links: DataFrame) -> DataFrame:
 def _group_nodes(postings: DataFrame, texts: DataFrame, minhash: MinHash, tile_side: int) -> DataFrame:
     groups = texts.select("node", F.col("node").alias("group"))
     groups = _merged(groups, _links(_screen(_pivot_tiles(postings), texts, minhash, 1), texts, minhash))
-    quota, is_open = 4, True
-    while is_open:
+    quota = 4
+    while True:
         pairs = materialize(_screen(_open_tiles(postings, groups, tile_side), texts, minhash, quota))
         groups = _merged(groups, _links(pairs, texts, minhash))
-        quota, is_open = 8 * quota, not pairs.where("has_more").isEmpty()
-    return groups
+        waiting = pairs.where(F.col("b").isNull()).select(F.col("a").alias("node"))
+        if waiting.isEmpty():
+            return groups
+        postings, quota = materialize(postings.join(waiting, "node", "left_semi")), 8 * quota
 
 
 def _group_rows(documents: DataFrame, minhash: MinHash, tile_side: int) -> DataFrame:
