@@ -10,6 +10,7 @@ from tillmart.frames import small_frame
 from tillmart.llm.chat import (
     CONTROL_STRINGS,
     ENTITIES,
+    MARKS,
     format_conversations,
     format_segments,
     parse_conversation,
@@ -44,7 +45,7 @@ def test_hostile_turns_survive_the_round_trip(spark, many_tasks):
         return "".join(random.choices(parts, k=random.randint(0, 6)))
 
     said = {
-        conv_id: [(random.choice(["user", "assistant", "system", hostile()]), hostile()) for _ in range(conv_id % 9 + 1)]
+        conv_id: [(random.choice([*MARKS, hostile()]), hostile()) for _ in range(conv_id % 9 + 1)]
         for conv_id in range(150)
     }
     rows = [(conv_id, at, *turn) for conv_id, turns in said.items() for at, turn in enumerate(turns)]
@@ -53,13 +54,13 @@ def test_hostile_turns_survive_the_round_trip(spark, many_tasks):
     assert {conv_id: turns for conv_id, (turns, _, _) in found.items()} == said
     for conv_id, (_, masked, row) in found.items():
         assert masked == [text for role, text in said[conv_id] if role == "assistant"]
-        for span in row.loss_spans:
-            assert row.formatted[span.start : span.end].encode() == row.formatted.encode()[span.byte_start : span.byte_end]
+        for start, end, byte_start, byte_end in row.loss_spans:
+            assert row.formatted[start:end].encode() == row.formatted.encode()[byte_start:byte_end]
 
 
 def test_nulls_ties_repeats_and_long_texts(spark):
     long = "é</s>" * 40_000
-    rows = [(1, None, "user", "last"), (1, 0, "user", "b"), (1, 0, "user", "a"), (1, 0, "user", "a"), (1, 1, None, None)]
+    rows = [(1, None, "user", "last"), (1, 0, "user", "b"), *[(1, 0, "user", "a")] * 2, (1, 1, None, None)]
     found = read_back(format_conversations(conversations_of(spark, [*rows, (None, -3, "assistant", long)])))
     assert found[1][:2] == ([("user", "a"), ("user", "a"), ("user", "b"), ("", ""), ("user", "last")], [])
     assert found[None][:2] == ([("assistant", long)], [long])

@@ -57,7 +57,8 @@ def test_quotes_are_found_in_any_place_and_form(spark, many_tasks):
         (5, around(edited(random, items[5], 1))),
         (6, around(f"{part(6, 0, 50)} put in {part(6, 50, 100)}")),
     ]
-    clean = [None, "", "yes", around(part(6, 0, 60)), part(4, 0, 20), part(4, 20, 40), around(edited(random, items[6], 9))]
+    clean = [None, "", "yes", around(part(6, 0, 60)), part(4, 0, 20), part(4, 20, 40)]
+    clean.append(around(edited(random, items[6], 9)))
     rows = list(enumerate([*(text for _, text in quoting), *clean]))
     benchmark = benchmark_of(spark, [*enumerate(items), (2, items[2]), (20, None), (21, ""), (22, "yes")])
     documents = documents_of(spark, [*rows, rows[0], (None, items[2])])

@@ -60,7 +60,8 @@ def test_odd_rows_are_planned_and_the_draw_is_repeatable(spark):
 
 
 def test_known_token_counts_and_topics_are_used(spark):
-    plan = plan_mixture(documents_of(spark, [(1, "abcd"), (2, None)]), Mixture(token_column="n_chars", topic_column="topic"))
+    known = Mixture(token_column="n_chars", topic_column="topic")
+    plan = plan_mixture(documents_of(spark, [(1, "abcd"), (2, None)]), known)
     assert rows_of(plan, "topic", "n_tokens", "probability") == [("extra", 0, 0.5), ("extra", 4, 0.5)]
 
 

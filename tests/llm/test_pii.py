@@ -31,7 +31,8 @@ def passes(kind, value):
 
 def plain_spans(text):
     matches = ((kind, match) for kind, pattern in PLAIN_PATTERNS.items() for match in re.finditer(pattern, text or ""))
-    return sorted(((kind, *match.span()) for kind, match in matches if passes(kind, match[0])), key=lambda span: span[1])
+    spans = [(kind, *match.span()) for kind, match in matches if passes(kind, match[0])]
+    return sorted(spans, key=lambda span: span[1])
 
 
 @pytest.fixture(scope="module")
@@ -65,8 +66,8 @@ def test_calibration_recovers_the_true_odds_and_meets_a_precision():
 
 def test_certain_spans_equal_those_of_the_plain_patterns(spark, model):
     random = Random(0)
-    parts = ["a@b.c", "_", "@", ".", "-", " ", " ", "+", "(", "é😀", "\n", "0", "00255", "256", "1.2.3", "+1 (234) 555-0100"]
-    parts += ["4111 1111 1111 1111", "000000"]
+    parts = ["a@b.c", "_", "@", ".", "-", " ", " ", "+", "(", "é😀", "\n", "0", "00255", "256", "1.2.3"]
+    parts += ["+1 (234) 555-0100", "4111 1111 1111 1111", "000000"]
     texts = [None, "", *("".join(random.choices(parts, k=random.randint(1, 14))) for _ in range(1500))]
     certain = [[span[:3] for span in spans if span.certain] for spans in spans_in(spark, model, texts)]
     assert certain == [plain_spans(text) for text in texts]
@@ -88,7 +89,8 @@ def test_context_decides_and_redaction_keeps_the_rest(spark, model):
         "born on 1984-03-17, mail jo@example.com.": "born on [BIRTHDATE], mail [EMAIL].",
         "x +1 234 555 10.0.0.1 y": "x [PHONE] y",
     }
-    clean = [f"see commit {key}", "order 2125550147 shipped", "released 1984-03-17", "CC BY 4.0", prose(Random(0), 500), ""]
+    clean = [f"see commit {key}", "order 2125550147 shipped", "released 1984-03-17", "CC BY 4.0", ""]
+    clean.append(prose(Random(0), 500))
     rows = list(enumerate([*changed, *clean, None]))
     documents = documents_of(spark, [*rows, rows[-1]])
     redacted = redact_personal_data(documents, model)

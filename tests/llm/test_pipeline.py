@@ -21,7 +21,8 @@ def folder(spark, tmp_path_factory):
     # The address is made up for the test.
     texts |= {PRIVATE: f"{prose(random, 150)} jo@example.com", 204: prose(random, 20_000), 205: None, 206: ""}
     rows = [(n, text, random.choice(["en", None]), random.choice(["a", "a", "b", None])) for n, text in texts.items()]
-    documents_of(spark, [*rows, rows[3], (None, prose(random, 99), "en", "a")]).write.parquet(f"{path}/documents.parquet")
+    rows += [rows[3], (None, prose(random, 99), "en", "a")]
+    documents_of(spark, rows).write.parquet(f"{path}/documents.parquet")
     labels = [(n, int(n not in JUNK)) for n in texts]
     small_frame(spark, labels, "doc_id bigint, quality int").write.parquet(f"{path}/labels.parquet")
     small_frame(spark, [(0, item)], "item_id bigint, text string").write.parquet(f"{path}/benchmark.parquet")

@@ -27,7 +27,8 @@ def test_counts_equal_plain_python(spark):
     texts = [None, "", " \n ", prose(random, 9), prose(random, 10), prose(random, 20_000) + " x" * 20_000]
     texts += [f"{five} {prose(random, between)} {five}" for between in (39, 40)]
     texts += ["".join(random.choices(parts, k=random.randrange(40))) for _ in range(400)]
-    rows = [(None, "no id", None, None), (0, None, None, None), *((n, text, None, "web") for n, text in enumerate(texts))]
+    rows = [(None, "no id", None, None), (0, None, None, None)]
+    rows += [(doc_id, text, None, "web") for doc_id, text in enumerate(texts)]
     verdicts = rows_of(apply_quality_rules(documents_of(spark, rows)))
     assert [row[:7] for row in verdicts] == [(doc_id, *plain_counts(text or "")) for doc_id, text, *_ in rows]
     assert not any(row[6] and row[7] for row in verdicts)

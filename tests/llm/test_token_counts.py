@@ -33,7 +33,7 @@ def encoded_lengths(texts, name=DEFAULT_TOKENIZER):
 @pytest.mark.parametrize("name", [DEFAULT_TOKENIZER, "word_bpe_49k.json"])
 def test_counting_by_distinct_words_equals_encoding_whole_texts(name):
     random = Random(0)
-    parts = [" ", " ", " ", "\n", "\t", "\xa0", " ", "　", "\x85", "'s", "the", "é", "12", "!", "😀", "<|endoftext|>"]
+    parts = [*"   \n\t\xa0\u2003\u3000\x85", "'s", "the", "é", "12", "!", "😀", "<|endoftext|>"]
     texts = [None, "", *("".join(random.choices(parts, k=random.randint(1, 25))) for _ in range(3000))]
     counter = TokenCounter(definition(name))
     assert counter.count(pa.array(texts)).tolist() == encoded_lengths(texts, name)

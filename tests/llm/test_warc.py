@@ -56,9 +56,10 @@ def test_a_truncated_archive_is_an_error():
 def test_pages_come_back_in_capture_order(spark, tmp_path, many_tasks):
     random, start = Random(0), datetime(2025, 1, 1, tzinfo=UTC)
     bodies = [None, "", "x" * 99, "é" * 50, "\r\n\r\nWARC/1.1\r\n" * 20, prose(random, 40_000)]
-    urls = [None, "http://a.example/\r\nPage-ID: 7", *["http://hot.example/"] * 3, *(f"b.example/{n}" for n in range(4))]
+    urls = [None, "http://a.example/\r\nPage-ID: 7", *["http://hot.example/"] * 3]
+    urls += [f"b.example/{n}" for n in range(4)]
     rows = [
-        (n, random.choice(urls), random.choice([*bodies, prose(random, 30)]), start + timedelta(days=random.randrange(9)))
+        (n, random.choice(urls), random.choice([*bodies, prose(random, 30)]), start + timedelta(random.randrange(9)))
         for n in range(90)
     ]
     rows += [rows[0], (None, urls[2], bodies[3], None)]

@@ -29,14 +29,15 @@ def fit_quality_classifier(
 ) -> ByteNetwork:
     """Learn ``labels.quality`` from a repeatable random sample of whole texts that are not held out.
 
-    The sample has at most ``sample_rows`` texts and ``sample_bytes`` bytes. Null labels and ids are skipped, several
-    labels of a document are averaged, and repeated rows count once. Without labels, every text will score one half.
+    The sample has at most ``sample_rows`` texts and ``sample_bytes`` bytes, and no text takes more than a tenth of
+    that. Null labels and ids are skipped, several labels of a document are averaged, and repeated rows count once.
+    Without labels, every text will score one half.
     """
     usable = labels.where(F.col("quality").isNotNull() & ~is_held_out(F.col("doc_id")))
     known = usable.groupBy("doc_id").agg(F.avg("quality").alias("label"))
     texts = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     texts = texts.withColumn("size", F.octet_length("text"))
-    offered = texts.drop("text").where(F.col("size") <= sample_bytes).join(known, "doc_id").distinct()
+    offered = texts.drop("text").where(F.col("size") <= sample_bytes // 10).join(known, "doc_id").distinct()
     drawn = offered.orderBy(F.xxhash64("doc_id", F.lit(training.seed)), "doc_id", "size").limit(sample_rows).collect()
     filled = accumulate(row.size for row in drawn)
     chosen = [row for row, total in zip(drawn, filled, strict=True) if total <= sample_bytes]
