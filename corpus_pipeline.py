@@ -4,8 +4,6 @@ Each stage takes the documents that the one before it kept, and returns document
 says what becomes of nulls, empty texts and repeated rows. Extra columns are carried along, and no rows give no rows.
 """
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 
 from tillmart.llm.decontamination import drop_contaminated
@@ -53,8 +51,15 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's ``documents``. Each one's result is stored as Parquet and read by the next."""
-    docs = RawTables(spark, sf_dir)["documents"]
-    for _, stage in STAGES:
-        docs = run_steps(spark, partial(stage, spark, docs, sf_dir))
-    return docs
+    """Apply the stages to the folder's ``documents``.
+
+    Each one's result is stored as Parquet in the shared checkpoint folder, and removed once the next has finished.
+    """
+
+    def result_of(stages: list) -> DataFrame:
+        if not stages:
+            return RawTables(spark, sf_dir)["documents"]
+        *earlier, (_, stage) = stages
+        return run_steps(spark, lambda: stage(spark, result_of(earlier), sf_dir))
+
+    return result_of(STAGES)
