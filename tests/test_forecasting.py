@@ -74,6 +74,18 @@ def test_without_history_to_learn_from_every_customer_still_gets_a_prediction(sp
     assert all(0 < predicted < 10 for _, predicted, _ in rows_of(customers.expected_values(behaviour)))
 
 
+@pytest.mark.parametrize("shoppers", [2, 29, 30])
+def test_a_regression_is_fitted_however_few_the_customers(spark, shoppers):
+    visits = {False: ["09-05"], True: ["10-10", "10-25", "11-10", "11-25"]}
+    rows = [(f"C{n:02}", day(on) - timedelta(n % 4), 1, 10) for n in range(shoppers) for on in visits[n % 2 == 1]]
+    few = small_frame(spark, rows, "customer_id string, sale_date date, quantity int, net_amount int")
+    behaviour = Behaviour.observe(few.withColumn("sales_channel", F.lit("STORE")), HOLDOUT_START)
+    lapsed, regular, *_ = rows_of(customers.churn_probabilities(behaviour))
+    assert lapsed[1] > 0.5 > regular[1]
+    lapsed, regular, *_ = rows_of(customers.expected_values(behaviour))
+    assert lapsed[1] < regular[1]
+
+
 def test_demand_forecasts_beat_repeating_the_last_week(spark, sample):
     found, expected = demand.demand_forecast(spark, sample), stated(sample, "demand_outcomes")
     outcome = ("store_id", "category", "forecast_date", "actual_units")

@@ -107,6 +107,13 @@ def test_a_summary_names_the_leading_praise_and_criticism(spark):
     )
 
 
+def test_the_most_frequent_sentence_is_quoted_however_long(spark):
+    long = "Great price" + " and a great bargain" * 10
+    reviews = reviews_of(spark, *[(long, 5)] * 6, ("Great price", 5), ("The parcel was late", 1))
+    summary = summaries.summarise(reviews, sentiment.train_sentiment(reviews), complaints.train_topics(reviews))
+    assert f'"{long}"' in summary.first().summary
+
+
 def test_summaries_are_short_and_quote_only_their_own_product(spark, sample, staged):
     texts = dict(rows_of(stated(sample, "review_digest"), "sku", "all_text"))
     found = summaries.review_summaries(spark, sample).collect()

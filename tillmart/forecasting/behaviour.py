@@ -22,9 +22,6 @@ from tillmart.storage.scratch import materialize
 HORIZON_DAYS = 30
 SALES_COLUMNS = ("customer_id", "sale_date", "quantity", "net_amount", "sales_channel")
 
-# With fewer training customers than this, their plain mean predicts better than a fitted model.
-MIN_TRAINING_ROWS = 30
-
 
 @dataclass(frozen=True)
 class Behaviour:
@@ -70,10 +67,11 @@ class Behaviour:
     def predict(self, outcome: Column, family: str, default: float) -> Column:
         """Fit a ``binomial`` or ``poisson`` regression of an outcome and return its prediction as an expression.
 
-        Coefficients keep six places, so the order in which tasks finish cannot change a score.
+        Coefficients keep six places, so the order in which tasks finish cannot change a score. Without rows, or
+        with a single outcome, there is nothing to fit, and the prediction is ``default`` or that outcome.
         """
-        rows, mean, spread = self.training.agg(F.count("*"), F.avg(outcome), F.var_pop(outcome)).first()
-        if rows < MIN_TRAINING_ROWS or not spread:
+        mean, spread = self.training.agg(F.avg(outcome), F.var_pop(outcome)).first()
+        if not spread:
             return F.lit(default if mean is None else mean)
         features = _features()
         names = [f"x{index}" for index in range(len(features))]

@@ -3,85 +3,115 @@
 Removing a channel loses exactly the conversions that pass through it: the chance of ever reaching it, times
 the chance of converting from there. Both follow from the expected visits N = I + Q + Q² + ... of the
 transition matrix Q, so one solution serves all channels.
+
+Channels are taken as written, so there may be very many, most of them rare. Those with few neighbours are eliminated
+exactly, as in a sparse Gaussian elimination, and only the well-connected core is ever multiplied with itself.
 """
 
-import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillmart.frames import small_frame
+from tillmart.frames import small_frame, union_all
 from tillmart.marketing.journeys import journeys_of
-from tillmart.operators.neighbours import with_neighbours
+from tillmart.operators.ranking import with_position
 from tillmart.plans.models import Models
 from tillmart.storage.scratch import materialize
 
-# Up to this many channels the matrix is inverted in memory. Beyond it, the series is summed with joins.
-DENSE_LIMIT = 200
-
+# A state is eliminated if at most so many paths lead through it.
+_FEW_PATHS = 25
 _NEGLIGIBLE = 1e-14
+# States are named by a prefix and their channel, which leaves the empty name for the conversion.
+_PREFIX, _CONVERSION = ":", ""
+
+
+def _product(left: DataFrame, right: DataFrame) -> DataFrame:
+    """The terms of a matrix product. A matrix has the columns ``row``, ``column`` and ``weight``."""
+    paths = left.toDF("row", "via", "first").join(right.toDF("via", "column", "second"), "via")
+    return paths.select("row", "column", (F.col("first") * F.col("second")).alias("weight"))
+
+
+def _summed(*terms: DataFrame) -> DataFrame:
+    return materialize(union_all(terms).groupBy("row", "column").agg(F.sum("weight").alias("weight")))
+
 
+def _opposite(terms: DataFrame, moves: DataFrame) -> DataFrame:
+    """The terms that lie where the transposed moves do."""
+    return terms.join(moves.toDF("column", "row", "other"), ["row", "column"], "left_semi")
 
-def _visits_by_inversion(moves: DataFrame, channels: DataFrame) -> DataFrame:
-    names = sorted(name for (name,) in channels.select("channel").collect())
-    index = {name: position for position, name in enumerate(names)}
-    system = np.identity(len(names))
-    for origin, channel, weight in moves.collect():
-        system[index[origin], index[channel]] -= weight
-    cells = np.ndenumerate(np.linalg.inv(system))
-    rows = [(names[row], names[column], max(float(weight), 0.0)) for (row, column), weight in cells]
-    return small_frame(moves.sparkSession, rows, "origin string, channel string, weight double")
 
+def _eliminable(moves: DataFrame) -> DataFrame:
+    """States with few paths through them, no two of them neighbours."""
+    proper = moves.where(F.col("row") != F.col("column")).select("row", "column")
+    ends = proper.select(F.posexplode(F.array("row", "column")).alias("is_entry", "state"))
+    paths = F.count_if(F.col("is_entry") == 0) * F.count_if(F.col("is_entry") == 1)
+    sparse = ends.groupBy("state").agg(paths.alias("paths")).where(F.col("paths") <= _FEW_PATHS)
+    sparse = sparse.where(F.col("state") != _CONVERSION).select("state")
+    rivals = proper.join(sparse.toDF("row"), "row").join(sparse.toDF("column"), "column")
+    loser = F.greatest(*(F.struct(F.xxhash64(end), F.col(end).alias("state")) for end in ("row", "column"))).state
+    return materialize(sparse.join(rivals.select(loser.alias("state")), "state", "left_anti"))
 
-def _visits_by_squaring(moves: DataFrame, channels: DataFrame) -> DataFrame:
-    """Sum the series as (I + Q)(I + Q²)(I + Q⁴)..., which doubles the covered path length with each pass."""
 
-    def chained(left: DataFrame, right: DataFrame) -> DataFrame:
-        paths = left.toDF("origin", "via", "first").join(right.toDF("via", "channel", "second"), "via")
-        return paths.select("origin", "channel", (F.col("first") * F.col("second")).alias("weight"))
+def _visits_back(moves: DataFrame) -> DataFrame:
+    """The entries N[j, i] for all moves from i to j. A move of weight 0 asks for an entry and changes nothing.
 
-    def summed(cells: DataFrame) -> DataFrame:
-        return materialize(cells.groupBy("origin", "channel").agg(F.sum("weight").alias("weight")))
+    Every state must have a move to itself.
+    """
+    gone = _eliminable(moves)
+    if gone.isEmpty():
+        # (I + Q)(I + Q²)(I + Q⁴)... doubles the covered path length with each pass.
+        visits, power = moves.where(F.col("row") == F.col("column")).withColumn("weight", F.lit(1.0)), moves
+        while not power.where(F.col("weight") > _NEGLIGIBLE).isEmpty():
+            visits, power = _summed(visits, _product(visits, power)), _summed(_product(power, power))
+        return _opposite(visits, moves)
 
-    visits, power = channels.select(F.col("channel").alias("origin"), "channel", F.lit(1.0).alias("weight")), moves
-    while not power.where(F.col("weight") > _NEGLIGIBLE).isEmpty():
-        visits, power = summed(visits.union(chained(visits, power))), summed(chained(power, power))
-    return visits
+    def block(rows: str, columns: str) -> DataFrame:
+        return moves.join(gone.toDF("row"), "row", rows).join(gone.toDF("column"), "column", columns)[moves.columns]
 
+    stays = block("semi", "semi").withColumn("weight", 1 / (1 - F.col("weight")))
+    into, out_of = block("anti", "semi"), block("semi", "anti")
+    entering, leaving = _summed(_product(into, stays)), _summed(_product(stays, out_of))
+    core = materialize(_visits_back(_summed(block("anti", "anti"), _product(into, leaving))))
 
-def removal_effects(steps: DataFrame, dense_limit: int = DENSE_LIMIT) -> DataFrame:
+    # Each path i -> state -> j has become a move of the core, so N[j, i] is known.
+    paths = entering.toDF("i", "state", "entering").join(leaving.toDF("state", "j", "leaving"), "state")
+    paths = paths.join(core.toDF("j", "i", "back"), ["i", "j"])
+    entries = [("j", "state", "entering"), ("state", "i", "leaving"), ("state", "state", "entering * leaving")]
+    terms = (paths.selectExpr(row, column, f"back * {factor}").toDF(*moves.columns) for row, column, factor in entries)
+    return _summed(_opposite(core, moves), stays, *terms)
+
+
+def _transitions(steps: DataFrame) -> DataFrame:
+    """How often each state follows each other. Steps meet by their place in one sort, so no journey is gathered."""
+    journey, state = F.struct("converted", "journey").alias("of"), F.concat(F.lit(_PREFIX), "channel")
+    placed = with_position(steps, ["converted", "journey", "touched_at", "touchpoint_id"], "position")
+    following = placed.select(journey, (F.col("position") - 1).alias("position"), state.alias("next"))
+    column = F.coalesce("next", F.when(F.col("converted"), _CONVERSION))
+    paired = placed.select("*", journey).join(following, ["of", "position"], "left")
+    counted = paired.groupBy(state.alias("row"), column.alias("column"))
+    return materialize(counted.agg(F.count("*").alias("moves"), F.sum("order_net").alias("revenue")))
+
+
+def removal_effects(steps: DataFrame) -> DataFrame:
     """Each channel's removal effect, its share of all effects, and that share of the converting orders' revenue."""
-    converts = F.col("next").isNull() & F.col("converted")
-    transitions = materialize(
-        with_neighbours(steps, ["converted", "journey"], "touched_at", F.col("channel"), ties=["touchpoint_id"])
-        .groupBy(F.col("previous").alias("origin"), "channel")
-        .agg(
-            F.count("*").alias("moves"),
-            F.count_if(converts).alias("conversions"),
-            F.sum(F.when(converts, F.col("order_net"))).alias("revenue"),
-        )
-    )
-    totals = transitions.agg(F.count_distinct("channel"), F.sum("conversions"), F.sum("revenue"))
-    size, conversions, revenue = totals.first()
+    transitions, converts = _transitions(steps), F.col("column") == _CONVERSION
+    conversions, revenue = transitions.where(converts).agg(F.sum("moves"), F.sum("revenue")).first()
     if not conversions:
         schema = "channel string, removal_effect double, credit_share double, attributed_revenue double"
         return small_frame(steps.sparkSession, [], schema)
 
-    channels = transitions.groupBy("channel").agg(
-        F.sum("moves").alias("visits"), (F.sum("conversions") / F.sum("moves")).alias("converts_next")
-    )
-    departures = channels.select(F.col("channel").alias("origin"), "visits")
-    moves = transitions.join(departures, "origin").select(
-        "origin", "channel", (F.col("moves") / F.col("visits")).alias("weight")
-    )
-    expected_visits = (_visits_by_inversion if size <= dense_limit else _visits_by_squaring)(moves, channels)
+    states = transitions.groupBy("row").agg(F.sum("moves").alias("visits"))
+    moves = transitions.dropna(subset="column").join(states, "row").selectExpr("row", "column", "moves / visits weight")
+    state, end = F.col("row"), F.lit(_CONVERSION)
+    wanted = [(state, state), (end, state), (end, end)]
+    asked = (states.select(*pair, F.lit(0.0)).toDF(*moves.columns) for pair in wanted)
 
     # A journey that reaches a channel visits it N[c, c] times on average, which turns visits into journeys.
-    journeys_reaching = F.first("visits") / F.sum(F.when(F.col("origin") == F.col("channel"), F.col("weight")))
-    chance_from_there = F.sum(F.col("weight") * F.col("converts_next"))
+    journeys_reaching = F.first("visits") / F.sum(F.when(state == F.col("column"), F.col("weight")))
+    chance_from_there = F.sum(F.when(converts, F.col("weight")).otherwise(0.0))
     effects = materialize(
-        expected_visits.join(channels.select("channel", "converts_next"), "channel")
-        .join(departures, "origin")
-        .groupBy("origin")
+        _visits_back(_summed(moves, *asked))
+        .join(states, "row")
+        .groupBy(F.substr(state, F.lit(len(_PREFIX) + 1)))
         .agg(journeys_reaching * chance_from_there / conversions)
         .toDF("channel", "removal_effect")
     )

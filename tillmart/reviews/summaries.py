@@ -15,7 +15,7 @@ MIN_REVIEWS = 8
 
 # A sentence at least this far from neutral counts as praise or criticism.
 CLEAR_TONE = 0.4
-# Longer sentences are counted like any other, but a short summary does not quote them.
+# Of sentences that were written equally often, one up to this length is quoted rather than a longer one.
 QUOTE_LENGTH = 160
 
 _SENTENCE_END = r"(?<![.!?])[.!?]++(?:\s++|\z)|[\r\n]++"
@@ -57,7 +57,7 @@ def _remarks(reviews: DataFrame) -> DataFrame:
 def _verdict(lead: str, theme: Column) -> Column:
     mentions = theme["mentions"]
     remarks = F.concat(mentions.cast("string"), F.when(mentions == 1, " remark").otherwise(" remarks"))
-    quote = F.coalesce(F.concat(F.lit(': "'), theme["quote"], F.lit('"')), F.lit(""))
+    quote = F.concat(F.lit(': "'), theme["quote"], F.lit('"'))
     return F.concat(F.lit(f"{lead} "), theme["topic"], F.lit(" ("), remarks, F.lit(")"), quote, F.lit("."))
 
 
@@ -72,7 +72,7 @@ def summarise(
     products = _much_reviewed(reviews, min_reviews)
     remarks = _remarks(lookup_join(reviews, products, ["sku"], "left_semi"))
     toned = with_sentiment(remarks, sentiment_model, remarks.columns).where(F.abs("sentiment") >= CLEAR_TONE)
-    quotable = F.when(F.length("quote") <= QUOTE_LENGTH, F.struct("mentions", F.abs("sentiment"), "quote"))
+    quotable = F.struct("mentions", F.length("quote") <= QUOTE_LENGTH, F.abs("sentiment"), "quote")
     theme = F.struct("mentions", "topic", "quote")
     leading = (
         with_topic(toned, topic_model, toned.columns)
