@@ -64,6 +64,7 @@ def test_csv_fields_are_unquoted_and_trimmed(spark):
 def test_json_must_be_exactly_one_value(spark):
     valid = ['{"a": 1}', "[]", "null", "3", '"text"', ' {"a": 1, "a": 2} ']
     invalid = ['{"a": 1', '{"a": 1} x', '{"a": 1}{"a": 2}', "1, 2", "{'a': 1}", '{"a": NaN}', '{"a": 01}', " ", "{}]"]
+    invalid += ['{"ad_id":"A"},{"ad_id":"B"}]', "{},null]"]
     assert_maps(spark, is_json, dict.fromkeys(valid, True) | dict.fromkeys(invalid, False))
 
 
@@ -76,6 +77,10 @@ def test_json_fields_take_scalars_in_their_form(spark):
         '{"s": "{\\"k\\": 1.5}", "x": {"s": [1]}, "n": 2}': ('{"k": 1.5}', 2, None, True),
         '{"s": "caf\\u00e9\\n\\ud83d\\ude10", "N": 1, "d": null}': ("café\n😐", None, None, True),
         "{}": (None, None, None, True),
+        '{"s": "A", "d": 1.50, "x": {"k": 1, "k": 2}}': ("A", None, Decimal("1.50"), True),
+        '{"s": "A", "s": "B", "n": {"k": 1, "k": 2}, "d": 1}': ("B", None, 1, True),
+        '{"s": "A", "s": "B", "d": 1}': ("B", None, 1, True),
+        '{"s": "A"},{"s": "B"}]': (None, None, None, False),
         '[{"s": "x"}]': (None, None, None, False),
         '{"s": "x"} trailing': (None, None, None, False),
         '{"s": "x", "n": "cut': (None, None, None, False),

@@ -1,5 +1,7 @@
 """Reading typed fields out of JSON text without ever failing on a bad document."""
 
+from uuid import uuid4
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -11,19 +13,20 @@ _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _STRING = r'"(?:[^"\\]++|\\.)*+"'
 _NUMBER = r"-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?"
 _NEXT_NUMBER_MEMBER = rf'\G((?:{_STRING}|[^":]++|:(?!\s*{_NUMBER}))*+:\s*)({_NUMBER})'
+_NEXT_STRING_VALUE = rf'\G((?:{_STRING}\s*+:|[^"]++)*+)"((?:[^"\\]++|\\.)*+")'
 
+# No delivered document can know this text.
+_END_MARK = uuid4().hex
 
-def _parse_with_end_mark(text: Column, kind: str) -> Column:
-    """Parse ``[text, null]``.
-
-    Spark stops reading after the first JSON value. Only if the added element is reached too is the text
-    exactly one value with nothing behind it.
-    """
-    return F.from_json(F.concat(F.lit("["), text, F.lit(",null]")), f"array<{kind}>", _STRICT)
 
+def _parse_with_end_mark(text: Column, fields: list[str]) -> Column:
+    """Parse ``[text, {"_end": mark}]`` with the given fields as strings.
 
-def _is_container(value: Column) -> Column:
-    return F.schema_of_variant(value).rlike("^(OBJECT|ARRAY)")
+    Spark stops reading after the first JSON value. Only if the mark is found in second place is the text exactly
+    one value with nothing behind it.
+    """
+    schema = f"array<struct<{ddl(dict.fromkeys([*fields, '_end'], 'string'))}>>"
+    return F.from_json(F.concat(F.lit("["), text, F.lit(f',{{"_end":"{_END_MARK}"}}]')), schema, _STRICT)
 
 
 def _may_be_inexact(value: str) -> str:
@@ -35,48 +38,61 @@ def _may_be_inexact(value: str) -> str:
     return f"{value} LIKE '{{%' OR {value} LIKE '[%' OR {value} < ':' AND {value} LIKE '%.%'"
 
 
-def _parse_exactly(text: Column, as_read: Columns) -> Column:
-    """Parse a JSON object the slow way: with its numbers quoted, and without containers where scalars belong."""
-    nested = [name for name, kind in as_read.items() if kind == "variant"]
-    members = F.from_json(F.regexp_replace(text, _NEXT_NUMBER_MEMBER, '$1"$2"'), "map<string,variant>")
-    kept = F.map_filter(members, lambda name, value: name.isin(nested) | ~_is_container(value))
-    return F.from_json(F.to_json(kept), ddl(as_read))
+def _marked(text: Column) -> Column:
+    """Valid JSON with its number members quoted and an apostrophe put before the content of every string value.
+
+    Read as a string, a number then keeps its digits, and no string can be taken for an object or an array.
+    """
+    return F.regexp_replace(F.regexp_replace(text, _NEXT_NUMBER_MEMBER, '$1"$2"'), _NEXT_STRING_VALUE, "$1\"'$2")
+
+
+def _scalar(value: Column) -> Column:
+    return F.when(value.startswith("'"), F.substr(value, F.lit(2))).when(value.isin("true", "false"), value)
 
 
 def is_json(text: Column) -> Column:
     """Whether the text is exactly one valid JSON value."""
-    return F.array_size(_parse_with_end_mark(text, "string")).eqNullSafe(2)
+    values = F.from_json(F.concat(F.lit("["), text, F.lit(f',"{_END_MARK}"]')), "array<string>", _STRICT)
+    return F.get(values, 1).eqNullSafe(_END_MARK)
 
 
 def with_json_fields(rows: DataFrame, source: str, fields: Columns) -> DataFrame:
     """Add one typed column per top-level field of the JSON text in ``source``, and ``is_object``.
 
     Numbers and booleans count whether quoted or not, and a string field takes any scalar's text. A field is
-    null if it is absent or malformed, or if the document is no JSON object. Declare a field as ``variant``
-    to keep its nested content for :func:`member` and :func:`elements`.
+    null if it is absent or malformed, or if the document is no JSON object. Of a repeated key the last counts.
+    Declare a field as ``nested`` to keep its content for :func:`member` and :func:`elements`.
     """
-    as_read = {name: "variant" if kind == "variant" else "string" for name, kind in fields.items()}
-    scalars = [name for name, kind in as_read.items() if kind == "string"]
-    in_doubt = " OR ".join(["false", *(_may_be_inexact(f"_document.`{name}`") for name in scalars)])
-    document = F.when(F.col("_in_doubt"), _parse_exactly(F.col(source), as_read)).otherwise(F.col("_document"))
+    names, as_strings = list(fields), ddl(dict.fromkeys(fields, "string"))
+    nested = [name for name in names if fields[name] == "nested"]
+    in_doubt = "true" if nested else " OR ".join(_may_be_inexact(f"_document.`{name}`") for name in names)
+
+    def unmarked(found: Column) -> Column:
+        return F.struct(*((found[name] if name in nested else _scalar(found[name])).alias(name) for name in names))
+
+    exact = F.transform(F.array(F.from_json(_marked(F.col(source)), as_strings)), unmarked)
+    document = F.when(F.col("_in_doubt"), exact).otherwise(F.array(F.col("_document").dropFields("_end")))
+    first = F.expr(f"if(get(_parsed, 1)._end = '{_END_MARK}', _parsed[0], NULL)")
+    typed = {name: parse_value(F.col(name), kind) for name, kind in fields.items() if kind not in ("string", "nested")}
     return (
-        rows.withColumn("_parsed", computed_once(_parse_with_end_mark(F.col(source), f"struct<{ddl(as_read)}>")))
-        .withColumn("_document", computed_once(F.expr("if(array_size(_parsed) = 2, _parsed[0], NULL)")))
-        .withColumn("_in_doubt", F.expr(in_doubt))
-        .select(*rows.columns, F.inline(F.array(document)), F.col("_document").isNotNull().alias("is_object"))
-        .withColumns({name: parse_value(F.col(name), fields[name]) for name in scalars if fields[name] != "string"})
+        rows.withColumn("_parsed", computed_once(_parse_with_end_mark(F.col(source), names)))
+        .withColumn("_document", computed_once(first))
+        .withColumn("_in_doubt", F.expr(f"_document IS NOT NULL AND ({in_doubt})"))
+        .select(*rows.columns, F.inline(document), F.col("_document").isNotNull().alias("is_object"))
+        .withColumns(typed)
     )
 
 
-def member(value: Column | str, name: str, kind: str = "string") -> Column:
+def _inner(value: Column, name: str) -> Column:
+    return F.when(value.startswith("{"), F.from_json(value, f"`{name}` string")[name])
+
+
+def member(column: str, name: str, kind: str = "string") -> Column:
     """One scalar field of a nested JSON object, typed by the rules of :func:`with_json_fields`."""
-    path = f"$.{name}"
-    text = F.try_variant_get(value, path, "string")
-    if kind == "string":
-        return F.when(~_is_container(F.try_variant_get(value, path, "variant")), text)
-    return parse_value(text, kind)
+    return F.transform(F.array(_inner(F.col(column), name)), lambda value: parse_value(_scalar(value), kind))[0]
 
 
-def elements(value: Column | str, name: str | None = None) -> Column:
+def elements(column: str, name: str | None = None) -> Column:
     """The elements of a nested JSON array, or of the array in its field ``name``. Null for anything else."""
-    return F.try_variant_get(value, f"$.{name}" if name else "$", "array<variant>")
+    value = _inner(F.col(column), name) if name else F.col(column)
+    return F.when(value.startswith("["), F.from_json(value, "array<string>"))

@@ -26,8 +26,8 @@ _ACCESS_FIELDS = {
     "query_id": "string",
     "query_start_time": "timestamp",
     "user_name": "string",
-    "base_objects_accessed": "variant",
-    "policies_referenced": "variant",
+    "base_objects_accessed": "nested",
+    "policies_referenced": "nested",
 }
 _QUERY_FIELDS = {"query_id": "string", "role_name": "string", "query_text": "string"}
 _INVENTORY_SCHEMA = "table_name string, column_name string, pii_kind string, filled_rows bigint, customers bigint"
@@ -61,7 +61,6 @@ def column_reads(landing: Landing, table: str, columns: Sequence[str], since: da
     """Who read the given columns of a table after a moment, under which role, and whether a policy applied."""
     accesses = with_json_fields(landing.of([ACCESS_HISTORY]).records(), "record", _ACCESS_FIELDS)
     queries = with_json_fields(landing.of([QUERY_HISTORY]).records(), "record", _QUERY_FIELDS)
-    policies = F.col("policies_referenced")
     reads = (
         accesses.where(F.col("query_start_time") > since)
         .withColumn("object", F.explode(elements("base_objects_accessed")))
@@ -72,7 +71,7 @@ def column_reads(landing: Landing, table: str, columns: Sequence[str], since: da
             "query_start_time",
             "user_name",
             member("column", "columnName").alias("column_name"),
-            (policies.isNotNull() & ~F.is_variant_null(policies)).alias("policy_applied"),
+            F.col("policies_referenced").isNotNull().alias("policy_applied"),
         )
         .where(F.col("column_name").isin(*columns))
     )

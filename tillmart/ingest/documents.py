@@ -22,8 +22,8 @@ _ORDER_FIELDS = {
     "order_id": "bigint",
     "channel": "string",
     "coupon": "string",
-    "customer": "variant",
-    "items": "variant",
+    "customer": "nested",
+    "items": "nested",
 }
 _ITEM_FIELDS = {"sku": "string", "qty": "int", "price": "decimal(10,2)"}
 _CODED_FIELDS = {
