@@ -3,14 +3,16 @@
 import math
 import os
 from collections.abc import Iterable, Mapping
-from datetime import UTC, datetime
+from datetime import UTC, date, datetime
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from tillmart.reports.sales import category_week_margin, daily_region_rollup
 from tillmart.sql_files import statement
+from tillmart.warehouse import Warehouse
 
 
 def sample_dir(scale: str) -> str:
@@ -72,6 +74,15 @@ def assert_same(result: DataFrame | pa.Table, expected: pa.Table) -> None:
     assert actual.num_rows == expected.num_rows, f"{actual.num_rows} rows instead of {expected.num_rows}"
 
 
+def assert_reports_add_up(warehouse: Warehouse, lines: int, net_sales: int) -> None:
+    """The stored summaries and the reports hold the fact's lines and net sales, of which none may lack a date."""
+    stored = [warehouse.table(name).read() for name in ("daily_region_rollup", "daily_sales")]
+    for report in (*stored, daily_region_rollup(warehouse.spark, warehouse.root)):
+        assert report.groupBy().sum("lines", "net_sales").first() == (lines, net_sales)
+    by_category = category_week_margin(warehouse.spark, warehouse.root, date(2025, 1, 1), date(2026, 12, 31))
+    assert by_category.groupBy().sum("net_sales").first() == (net_sales,)
+
+
 def area_under_curve(scores, outcomes) -> float:
     """The share of all pairs of a true and a false outcome that the scores put in the right order."""
     differences = scores[outcomes].to_numpy()[:, None] - scores[~outcomes].to_numpy()

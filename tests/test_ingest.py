@@ -1,5 +1,6 @@
 """Loading from real landing folders. The corrupt files here are made up for the tests."""
 
+from dataclasses import replace
 from decimal import Decimal
 
 import pyarrow as pa
@@ -84,10 +85,11 @@ def test_a_load_that_stops_between_two_tables_loses_and_repeats_nothing(landing,
     assert (loaded(warehouse), warehouse.table(REVIEWS.table).read().count()) == (2, 2)
 
 
-def test_records_of_a_file_read_in_pieces_keep_their_numbers(spark, tmp_path, configure):
-    configure({"spark.sql.files.maxPartitionBytes": "4k"})
+@pytest.mark.parametrize("piece_bytes", [37, 4096])
+def test_records_of_a_file_read_in_pieces_keep_their_numbers(spark, tmp_path, piece_bytes):
     land(tmp_path, f"{DAY}/large.csv", SALES_HEADER, *(sales_record(str(number)) + "\n" for number in range(1, 1001)))
-    records = rows_of(open_landing(spark, str(tmp_path)).records(), "record_number", "record")
+    in_pieces = replace(open_landing(spark, str(tmp_path)), piece_bytes=piece_bytes)
+    records = rows_of(in_pieces.records(), "record_number", "record")
     assert records == [(number, sales_record(str(number))) for number in range(1, 1001)]
 
 
@@ -122,7 +124,7 @@ def test_files_are_queried_in_place_on_the_last_day_with_records(spark, landing)
 
 
 def test_parquet_files_load_by_name_and_a_retyped_one_is_refused(spark, tmp_path, warehouse):
-    root = tmp_path / "order files"
+    root, undeclared = tmp_path / "order files", replace(ECOM_ORDERS, columns={})
 
     def deliver(name: str, **columns) -> LandingFolder:
         folder = root / ECOM_ORDERS.name / f"dt=2025-{name}"
@@ -130,11 +132,11 @@ def test_parquet_files_load_by_name_and_a_retyped_one_is_refused(spark, tmp_path
         pq.write_table(pa.table(columns), folder / "orders.parquet")
         return LandingFolder.open(spark, str(root))
 
-    parquet_feeds.load_parquet_feed(deliver("09-01", order_id=["O1", "O2"], qty=[1, 2]), ECOM_ORDERS, warehouse)
+    parquet_feeds.load_parquet_feed(deliver("09-01", order_id=["O1", "O2"], qty=[1, 2]), undeclared, warehouse)
     deliver("09-02", METHOD=["van"], QTY=[3], ORDER_ID=["O3"])
     everything = deliver("09-03", order_id=["O4"], qty=["four"], stray=[0])
     for _ in range(2):
-        parquet_feeds.load_parquet_feed(everything, ECOM_ORDERS, warehouse)
+        parquet_feeds.load_parquet_feed(everything, undeclared, warehouse, batch_files=1)
 
     table = warehouse.table(ECOM_ORDERS.table).read().drop("_file_name", "_loaded_at")
     assert table.columns == ["order_id", "qty", "_file_row_number", "method"]
@@ -146,6 +148,12 @@ def test_parquet_files_load_by_name_and_a_retyped_one_is_refused(spark, tmp_path
     ]
     parquet_feeds.create_from_files(warehouse.table("template"), parquet_feeds.file_columns(everything))
     assert warehouse.table("template").read().columns == ["order_id", "qty", "method", "stray"]
+    assert rows_of(parquet_feeds.describe_columns(parquet_feeds.file_columns(everything))) == [
+        ("method", "string", 1, day("09-02"), day("09-02"), False),
+        ("order_id", "string", 3, day("09-01"), day("09-03"), True),
+        ("qty", "bigint", 3, day("09-01"), day("09-03"), True),
+        ("stray", "bigint", 1, day("09-03"), day("09-03"), False),
+    ]
 
 
 def test_orders_without_items_are_kept_and_broken_ones_set_aside(spark, tmp_path, warehouse):
@@ -157,6 +165,7 @@ def test_orders_without_items_are_kept_and_broken_ones_set_aside(spark, tmp_path
         '{"order_id": 2, "items": [{"sku"',
         '{"order_id": "x", "customer": [], "items": {"sku": "A"}}',
         "[]",
+        '{"order_id": 5, "items": [{"qty": 1, "price": 2, "k": 1, "k": 2}, "{\\"qty\\": 1, \\"price\\": 2}"]}',
     )
     items = documents.publish_order_items(open_landing(spark, str(tmp_path / "landing")), warehouse)
     assert rows_of(items, "record_number", "line_index", "order_id", "customer_id", "item_count", "line_amount") == [
@@ -164,6 +173,8 @@ def test_orders_without_items_are_kept_and_broken_ones_set_aside(spark, tmp_path
         (1, 1, 1, 7, 3, None),
         (1, 2, 1, 7, 3, None),
         (3, None, None, None, 0, None),
+        (5, 0, 5, None, 2, 2),
+        (5, 1, 5, None, 2, None),
     ]
     assert rows_of(warehouse.table(documents.UNREADABLE_ORDERS).read(), "record_number") == [(2,), (4,)]
 
@@ -192,3 +203,8 @@ def test_paths_are_found_at_any_depth(spark):
         ("a.b[][]", "STRING", 2),
         ("ok", "BOOLEAN", 2),
     ]
+
+
+def test_fields_before_an_unclosed_quote_count_when_queried_in_place(spark, tmp_path):
+    land(tmp_path, f"{DAY}/a.csv", SALES_HEADER, 'T1,1,"S001",A,2,10.00,0.00,"L1,2025-09-01 10:00:00,,CASH')
+    assert rows_of(external_sales_latest_day(spark, str(tmp_path))) == [(day("09-01"), "S001", 1, 20)]

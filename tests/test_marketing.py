@@ -4,6 +4,7 @@ from collections import Counter
 from datetime import timedelta
 from decimal import Decimal
 from itertools import pairwise, permutations
+from random import Random
 
 import pytest
 
@@ -76,13 +77,38 @@ def expected_effects(journeys) -> dict[str, float]:
     return {name: 1 - chance_of_converting(journeys, name) / chance_of_converting(journeys) for name in channels}
 
 
-@pytest.mark.parametrize("dense_limit", [100, 0])
-def test_both_solvers_give_the_removal_effects_of_the_definition(small_shop, dense_limit):
-    found = removal_effects(journeys_of(small_shop), dense_limit).collect()
+def test_removal_effects_are_those_of_the_definition(small_shop):
+    found = removal_effects(journeys_of(small_shop)).collect()
     assert {row.channel: row.removal_effect for row in found} == pytest.approx(expected_effects(SMALL_JOURNEYS))
     assert sum(row.attributed_revenue for row in found) == pytest.approx(100)
 
 
+def test_removal_effects_with_hundreds_of_channels_and_all_touches_at_one_time(spark, many_tasks):
+    random, common = Random(0), [f"common{number}" for number in range(7)]
+    journeys = [(random.random() < 0.4, random.choices(common, k=random.randint(1, 4))) for _ in range(300)]
+    for rare in (f"rare{number}" for number in range(220)):
+        journeys.append((random.random() < 0.3, [random.choice(common), rare, random.choice([*common, rare])]))
+    journeys += [(True, ["rare1", "rare2", "", "rare1"]), (False, random.choices(common, k=500))]
+    rows = [
+        (converted, f"J{number}", f"{step:04}", channel, 1)
+        for number, (converted, path) in enumerate(journeys)
+        for step, channel in enumerate(path)
+    ]
+    columns = "converted boolean, journey string, touchpoint_id string, channel string, order_net int"
+    steps = small_frame(spark, rows, columns)
+    found = dict(rows_of(removal_effects(steps.selectExpr("*", "0 AS touched_at")), "channel", "removal_effect"))
+    assert len(found) == 228
+    for channel in ("common0", "rare0", "rare1", "rare2", "rare7", ""):
+        expected = 1 - chance_of_converting(journeys, channel) / chance_of_converting(journeys)
+        assert found[channel] == pytest.approx(expected)
+
+
+def test_rounded_credits_that_miss_one_are_reported_but_do_not_block(spark, warehouse, caplog):
+    touches = [touch(f"E{number}", "09-09 12:00") for number in range(6000)]
+    publish_attribution(Models(raw_tables(spark, ecom_order_lines=[order("O1")], web_event_docs=touches)), warehouse)
+    assert "warn: attribution_fact.credit fails tolerance 2 times" in caplog.text
+
+
 def test_removal_effects_on_the_sample(spark, sample):
     paths = rows_of(stated(sample, "journey_paths"))
     effects, revenue = expected_effects([path[:2] for path in paths]), float(sum(net or 0 for *_, net in paths))

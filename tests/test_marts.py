@@ -1,9 +1,11 @@
 """Dimensions and facts on hand-made rows, and how stored marts change from run to run."""
 
+import threading
 from datetime import datetime, timedelta
 from decimal import Decimal
 from hashlib import md5
 
+import duckdb
 import pyarrow as pa
 import pytest
 
@@ -21,7 +23,7 @@ from tests.builders import (
     raw_tables,
     sales_record,
 )
-from tests.support import assert_same, database, rows_of, stated
+from tests.support import assert_reports_add_up, assert_same, database, rows_of, stated
 from tillmart.defaults import PREVIOUS_RUN_TIME, RUN_TIME
 from tillmart.ingest.loader import LoadAborted
 from tillmart.ingest.text_feeds import load_files
@@ -30,7 +32,7 @@ from tillmart.marts.backfill import SalesBackfill
 from tillmart.marts.fulfilment import refresh_fulfilment_fact
 from tillmart.marts.inventory import refresh_inventory_fact
 from tillmart.marts.sales import SALES_FACT, refresh_sales_fact, sales_fact_incremental
-from tillmart.marts.staging import CURRENT_CUSTOMERS_VIEW, stage_customer_changes, staging_row_counts
+from tillmart.marts.staging import CURRENT_CUSTOMERS_VIEW, publish_view, stage_customer_changes, staging_row_counts
 from tillmart.plans import staging
 from tillmart.plans.models import Models
 from tillmart.quality.checks import CheckFailed
@@ -47,6 +49,16 @@ def test_staging_accounts_for_every_raw_row(spark):
     assert rows_of(staging.CUSTOMER_CHANGES.row_counts(rows)) == [("stage_customer_changes", 5, 2, 1, 1, 1)]
 
 
+def test_staging_reports_its_counts_from_the_pass_that_computes_the_rows(spark, caplog):
+    raw = raw_tables(spark, pos_sales_lines=[line("T1"), line("T1"), line("T2"), line(None)])
+    others = set(threading.enumerate())
+    staged = publish_view(staging.POS_LINES, raw)
+    (reporter,) = set(threading.enumerate()) - others
+    assert len(staged.collect()) == 2
+    reporter.join(30)
+    assert "'raw_rows': 4, 'unreadable_rows': 0, 'keyless_rows': 1, 'staged_rows': 2" in caplog.text
+
+
 def test_staging_counts_and_views_agree_with_the_staged_rows(spark, sample):
     counts = {row.model: row for row in staging_row_counts(spark, sample).collect()}
     for model in (staging.POS_LINES, staging.WEB_EVENTS, staging.INVENTORY):
@@ -152,22 +164,27 @@ def test_a_backfill_can_be_repeated_and_rolled_back(spark, tmp_path, warehouse):
     landing, september = open_landing(spark, str(root)), (day("09-01"), day("09-30"))
 
     with pytest.raises(LoadAborted):
-        SalesBackfill(warehouse, "resend/bad/", *september).run(models, landing, RUN_TIME)
+        SalesBackfill(warehouse, "resend/bad/", *september).run(models.raw, landing, RUN_TIME)
     backfill = SalesBackfill(warehouse, "resend/good/", *september)
     for _ in range(2):
-        totals = backfill.run(models, landing, instant("01-01"))
+        totals = backfill.run(models.raw, landing, instant("01-01"))
         assert rows_of(totals) == [(day("09-01"), "S001", 2, 1, 20, 10), (day("09-02"), "S001", 0, 1, 0, 30)]
         assert warehouse.table(POS_SALES.table).read().count() == 5
+        assert_reports_add_up(warehouse, lines=3, net_sales=50)
 
     land(root, "pos_sales/dt=2025-10-05/a.csv", SALES_HEADER, sales_record("T4"))
     land(root, "reviews/dt=2025-10-05/a.json", "{}")
     load_files(str(root), warehouse, [POS_SALES, REVIEWS])
-    backfill.roll_back()
+    backfill.roll_back(models.raw, RUN_TIME)
+    assert_reports_add_up(warehouse, lines=3, net_sales=30)
     assert rows_of(warehouse.table(SALES_FACT).read()) == original
     assert warehouse.table(POS_SALES.table).read().count() == 3
 
     load_files(str(root), warehouse, [POS_SALES, REVIEWS])
     assert [warehouse.table(feed.table).read().count() for feed in (POS_SALES, REVIEWS)] == [4, 1]
+    warehouse.publish(POS_SALES.table, raw_rows(spark, POS_SALES.table, []))
+    with pytest.raises(LookupError, match="rewritten"):
+        backfill.roll_back(models.raw, RUN_TIME)
 
 
 def test_the_inventory_fact_merges_only_recent_days_unless_rebuilt(spark, warehouse):
@@ -206,6 +223,8 @@ def test_daily_sales_follow_a_line_to_another_day(spark, warehouse):
         stored = lake.refresh_daily_sales(after, warehouse)
     assert rows_of(stored, "sale_date", "net_sales") == [(None, 10), (day("09-02"), 20)]
     assert warehouse.table(lake.DAILY_SALES).version == 2
+    from_outside = duckdb.sql(f"SELECT net_sales FROM '{warehouse.root}/{lake.LAKE_FOLDER}/**/*.parquet' ORDER BY 1")
+    assert from_outside.fetchall() == [(10,), (20,)]
 
 
 def test_a_profile_snapshot_closes_only_changed_customers_and_only_once(spark, warehouse):

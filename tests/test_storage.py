@@ -4,6 +4,7 @@ from dataclasses import replace
 from pathlib import Path
 from types import SimpleNamespace
 
+import duckdb
 import pytest
 from pyspark.sql import functions as F
 
@@ -13,8 +14,10 @@ from tillmart.frames import small_frame
 from tillmart.functions.keys import receipt_day
 from tillmart.quality.checks import CheckFailed, primary_key
 from tillmart.storage import scratch
+from tillmart.storage.exports import DailyExport
+from tillmart.storage.files import Folder
 from tillmart.storage.merge import delete_where, insert_missing, update_where, upsert
-from tillmart.storage.table import SchemaError
+from tillmart.storage.table import Layout, SchemaError
 from tillmart.warehouse import TableSpec
 
 BY_DAY = TableSpec("by_day", key=("key",), day_column="day", cluster_by=("key",), checks=primary_key("key"))
@@ -37,7 +40,7 @@ def test_an_upsert_moves_rows_between_days_and_leaves_other_days_alone(table, fr
     upsert(table, frame([("a", day("09-03"), 10), ("c", day("09-03"), 30), ("d", None, 40)]), ["key"])
     assert rows_of(table.read()) == [("a", day("09-03"), 10), START[1], ("c", day("09-03"), 30), ("d", None, 40)]
     assert untouched[0] in table.data_folders()
-    assert table.days_changed_between(1, 2) == {"2025-09-01", "2025-09-03", None}
+    assert table.days_changed_since(1) == {"2025-09-01", "2025-09-03", None}
     assert len(table.superseded_folders()) == 2
 
 
@@ -64,12 +67,13 @@ def test_inserting_known_keys_commits_nothing(table, frame):
 
 
 def test_updates_and_deletes_can_be_undone(table):
+    original = table.read()
     update_where(table, F.col("key") == "a", {"value": F.lit(0), "note": F.lit("reset")})
     delete_where(table, F.col("day") > day("09-01"))
     assert rows_of(table.read()) == [("a", day("09-01"), 0, "reset"), ("c", None, 3, None)]
-    table.restore(1)
+    table.overwrite(original)
     assert (table.version, rows_of(table.read())) == (4, START)
-    assert table.read(3).count() == 2
+    assert table.rewrites == 3
 
 
 def test_a_failed_write_or_check_leaves_the_table_as_it_was(warehouse, table, frame):
@@ -107,7 +111,7 @@ def test_compaction_keeps_rows_and_layout_and_is_no_append(warehouse, table, fra
         warehouse.table(BY_DAY.name).compact()
     assert (table.version, rows_of(table.read())) == (3, rows)
     assert [folder.rpartition("/")[2] for folder in set(table.data_folders()) - folders] == ["day=2025-09-01"]
-    assert rows_of(table.appended_by([2, 3]), "key") == [("d",)]
+    assert table.rewrites == 1
 
 
 def test_an_empty_table_keeps_its_columns(warehouse, frame):
@@ -129,3 +133,30 @@ def test_a_cluster_must_name_its_shared_folder():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         scratch.shared_folder(cluster)
+
+
+def test_a_large_session_splits_a_busy_day_over_several_files(spark, warehouse, configure):
+    configure({"spark.sql.shuffle.partitions": 64, "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8k"})
+    rows = spark.range(0, 40_000, 1, 4).selectExpr("string(id) AS key", "DATE '2025-09-01' AS day")
+    assert len(warehouse.publish(BY_DAY, rows).inputFiles()) > 1
+
+
+def test_an_export_holds_only_current_files_and_survives_a_failed_swap(spark, tmp_path, frame, monkeypatch):
+    export, move = DailyExport(spark, str(tmp_path), "out", Layout("day")), Folder.move
+
+    def seen_from_outside():
+        return duckdb.sql(f"SELECT key, value FROM '{tmp_path}/out/**/*.parquet' ORDER BY key").fetchall()
+
+    def stop_at_second_day(folder, name, destination):
+        if name.endswith("new/day=2025-09-02"):
+            raise InterruptedError
+        move(folder, name, destination)
+
+    for _ in range(2):
+        export.replace_days(frame(START))
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(Folder, "move", stop_at_second_day)
+        export.replace_days(frame([("x", day("09-01"), 8), ("y", day("09-02"), 9)]))
+    assert seen_from_outside() == [("a", 1), ("b", 2), ("c", 3)]
+    export.replace_days(frame([("x", day("09-01"), 8)]), [None])
+    assert seen_from_outside() == [("b", 2), ("x", 8)]

@@ -1,17 +1,26 @@
 """The streaming jobs under late rows, corrections, stops and restarts."""
 
+from datetime import timedelta
+
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.builders import SALES_HEADER, at, count, day, land, line, raw_rows, sales_record, touch
 from tests.support import rows_of
 from tillmart.ingest.history import LoadHistory
-from tillmart.sources.feeds import ERP_INVENTORY, POS_SALES, WEB_EVENTS
+from tillmart.sources.feeds import ECOM_ORDERS, ERP_INVENTORY, POS_SALES, REVIEWS, WEB_EVENTS
+from tillmart.sources.raw import RawTables
 from tillmart.storage.table import Table
 from tillmart.streaming import change_feed, clean_sales, live_stock, runner, till_events, web_sessions
 from tillmart.streaming.auto_ingest import start_auto_ingest
 
 
+def source_of(warehouse, feed, **how) -> runner.Source:
+    return runner.raw_source(RawTables(warehouse.spark, warehouse.root), feed.table, **how)
+
+
 @pytest.fixture
 def deliver(spark, warehouse):
     return lambda feed, *rows: warehouse.table(feed.table).append(raw_rows(spark, feed.table, list(rows)))
@@ -20,7 +29,7 @@ def deliver(spark, warehouse):
 @pytest.fixture
 def catch_up(warehouse):
     def run(start, feed) -> None:
-        start(runner.table_source(warehouse.table(feed.table), commits_per_batch=1), warehouse, None).awaitTermination()
+        start(source_of(warehouse, feed), warehouse, None).awaitTermination()
 
     return run
 
@@ -47,7 +56,7 @@ def stop_before_writing(monkeypatch, catch_up):
 def test_batches_are_planned_adaptively(warehouse, deliver):
     deliver(POS_SALES, line("T1"))
     seen = []
-    source = runner.replay_source(warehouse.table(POS_SALES.table).read())
+    source = source_of(warehouse, POS_SALES)
 
     def note(batch: runner.Batch) -> None:
         seen.append((batch.rows.sparkSession.conf.get("spark.sql.adaptive.enabled"), batch.stream_id))
@@ -61,8 +70,9 @@ def test_arriving_files_load_once_across_restarts(tmp_path, warehouse):
     root, raw = tmp_path / "landing", warehouse.table(POS_SALES.table)
     land(root, "pos_sales/dt=2025-09-01/a.csv", SALES_HEADER, sales_record("T1"))
     start_auto_ingest(str(root), warehouse, None).awaitTermination()
+    version = raw.version
     start_auto_ingest(str(root), warehouse, None).awaitTermination()
-    assert raw.version == 1
+    assert raw.version == version
 
     land(root, "pos_sales/dt=2025-09-01/a_again.csv", SALES_HEADER, sales_record("T1"))
     # A cut-off document, made up for the test.
@@ -161,3 +171,68 @@ def test_each_consumer_gets_each_change_once(spark, warehouse):
         ("A", "INSERT", True, 4),
         ("B", "DELETE", False, 7),
     ]
+
+
+@pytest.mark.parametrize("later", [[], [count("09-02", 7, _loaded_at="09-03")]])
+def test_a_recount_between_two_runs_reaches_the_consumers(spark, warehouse, later):
+    log, consumer = map(warehouse.table, (change_feed.CHANGE_LOG, "consumer"))
+    first = [count("09-01", 10)]
+    for counts in (first, [*first, count("09-01", 7, _loaded_at="09-03"), *later]):
+        change_feed.log_new_versions(log, raw_rows(spark, ERP_INVENTORY.table, counts))
+        change_feed.consume(log, consumer)
+    assert rows_of(change_feed.replayed(consumer.read())) == [("S001", "A", 7)]
+
+
+def test_batches_are_bounded_by_bytes_and_hold_only_current_rows(spark, warehouse):
+    table, batches = warehouse.table(POS_SALES.table), []
+    for write, name in [(table.append, "replaced"), (table.overwrite, "T1"), (table.append, "T2")]:
+        write(raw_rows(spark, POS_SALES.table, [line(name)]).coalesce(1))
+
+    def note(batch: runner.Batch) -> None:
+        batches.append([row.transaction_id for row in batch.rows.collect()])
+
+    runner.start("probe", source_of(warehouse, POS_SALES, batch_bytes=1), warehouse, note, None).awaitTermination()
+    assert sorted(batches) == [[], ["T1"], ["T2"]]
+
+
+def test_a_stream_neither_takes_nor_skips_a_write_that_is_not_committed_yet(spark, warehouse, deliver, catch_up):
+    deliver(POS_SALES, line("T1"))
+    abandoned = raw_rows(spark, POS_SALES.table, [line("T9")])
+    with pytest.raises(ZeroDivisionError):
+        warehouse.table(POS_SALES.table).overwrite(abandoned, audit=lambda _: 1 / 0)
+    impatient = source_of(warehouse, POS_SALES, patience=timedelta(0))
+    with pytest.raises(StreamingQueryException, match="has not finished"):
+        clean_sales.start_sales_merge(impatient, warehouse, None).awaitTermination()
+    deliver(POS_SALES, line("T2"))
+    catch_up(clean_sales.start_sales_merge, POS_SALES)
+    assert rows_of(warehouse.table(clean_sales.CLEAN_SALES).read(), "transaction_id") == [("T1",), ("T2",)]
+
+
+def test_erased_and_rolled_back_rows_do_not_come_back(spark, warehouse, deliver, catch_up):
+    deliver(POS_SALES, line("T1", loyalty_id="L1"), line("T2", qty=999))
+    catch_up(clean_sales.start_sales_merge, POS_SALES)
+    running = source_of(warehouse, POS_SALES)
+    warehouse.table(POS_SALES.table).overwrite(raw_rows(spark, POS_SALES.table, [line("T1")]))
+    with pytest.raises(StreamingQueryException, match="has been rewritten"):
+        clean_sales.start_sales_merge(running, warehouse, None).awaitTermination()
+    catch_up(clean_sales.start_sales_merge, POS_SALES)
+    assert rows_of(warehouse.table(clean_sales.CLEAN_SALES).read(), "transaction_id", "loyalty_id") == [("T1", None)]
+
+
+def test_every_arriving_file_gets_a_history_row(tmp_path, warehouse):
+    root, orders = tmp_path / "landing", "ecom_orders/dt=2025-09-01"
+    # The odd and faulty files are made up for the test.
+    land(root, "reviews/dt=2025-09-01/_c.json", "{}")
+    land(root, "reviews/dt=2025-09-01/empty.json")
+    land(root, f"{orders}/text.parquet", "plain text")
+    pq.write_table(pa.table({"order_id": ["O1"], "qty": ["two"]}), root / orders / "a.parquet")
+    pq.write_table(pa.table({"ORDER_ID": ["O2"]}), root / orders / "b.parquet")
+    start_auto_ingest(str(root), warehouse, None).awaitTermination()
+    assert [row[1:] for row in rows_of(LoadHistory(warehouse).read(), "file_path", "rows_loaded", "first_error")] == [
+        (0, "TYPE_CHANGE qty string"),
+        (1, None),
+        (0, "UNREADABLE"),
+        (1, None),
+        (0, None),
+    ]
+    assert [warehouse.table(feed.table).read().count() for feed in (ECOM_ORDERS, REVIEWS)] == [1, 1]

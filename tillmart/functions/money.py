@@ -21,7 +21,7 @@ def line_net() -> Column:
 
 
 def line_amount(amount: Column) -> Column:
-    """An amount rounded to cents. One that needs more than twelve whole digits is a till fault and is null."""
+    """An amount rounded to cents. One of over twelve whole digits is null, and the facts' checks report it."""
     return amount.try_cast(LINE_AMOUNT)
 
 

@@ -28,8 +28,8 @@ class ExternalTable:
 
     def read(self, *days: date) -> DataFrame:
         """The rows of the given days with their ``file_date``. No other day's file is parsed."""
-        records = self._landing.where(file_date("file_path").isin(list(days))).records()
-        return with_fields(records).select(file_date("file_path").alias("file_date"), *typed_columns(self._feed))
+        records = with_fields(self._landing.where(file_date("file_path").isin(list(days))).records(), lenient=True)
+        return records.select(file_date("file_path").alias("file_date"), *typed_columns(self._feed))
 
     def read_latest(self) -> DataFrame:
         """The rows of the last day that has any."""

@@ -3,31 +3,29 @@
 import logging
 from dataclasses import dataclass, replace
 from datetime import date, datetime, timedelta
+from hashlib import sha256
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillmart.concurrency import run_together
 from tillmart.defaults import RUN_TIME
-from tillmart.frames import small_frame, union_all
+from tillmart.frames import union_all
 from tillmart.functions.money import or_zero
-from tillmart.functions.times import day_of
 from tillmart.ingest.history import LOAD_HISTORY, LoadHistory
 from tillmart.ingest.loader import ABORT_STATEMENT, LoadAborted, RawLoader
-from tillmart.marts.sales import SALES_FACT, merge_sales_lines, refresh_sales_fact
-from tillmart.plans import sales, staging
+from tillmart.marts.dimensions import publish_dimensions
+from tillmart.marts.followers import refresh_followers
+from tillmart.marts.sales import SALES_FACT, lines_sold_between, merge_sales_lines, refresh_sales_fact
 from tillmart.plans.models import Models
-from tillmart.quality.reconciliation import publish_reconciliation, reconcile_models
-from tillmart.sources.feeds import POS_SALES
+from tillmart.sources.feeds import ECOM_ORDERS, POS_SALES
 from tillmart.sources.landing import Landing, open_landing
-from tillmart.sources.raw import last_load
+from tillmart.sources.raw import RawTables, last_load
+from tillmart.storage.table import Table
 from tillmart.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
-RESTORE_POINTS = "restore_points"
-RANGE_RECONCILIATION = "backfill_reconciliation"
-
 
 @dataclass(frozen=True)
 class SalesBackfill:
@@ -41,31 +39,28 @@ class SalesBackfill:
     first_day: date
     last_day: date
 
-    def run(self, models: Models, landing: Landing, run_time: datetime) -> DataFrame:
+    def run(self, raw: RawTables, landing: Landing, run_time: datetime) -> DataFrame:
         """Load, merge and reconcile the range, and return its totals before and after.
 
         A single bad record raises :class:`LoadAborted` before any table has changed.
         """
-        loader, raw = RawLoader(self.warehouse, ABORT_STATEMENT), self.warehouse.table(POS_SALES.table)
-        loader.history.settle()
-        self._save_restore_point([POS_SALES.table, SALES_FACT.name, LOAD_HISTORY])
+        loader, sales = RawLoader(self.warehouse, ABORT_STATEMENT), self.warehouse.table(POS_SALES.table)
+        self._keep_copies(loader.history)
         corrected = replace(POS_SALES, name=self.prefix.strip("/"))
-        loader.load(landing, [corrected], _after_every_load(raw.read(), run_time))
-
-        pos_lines = staging.POS_LINES.matching(raw.read(), self._in_range(day_of("sold_at")))
-        order_lines = staging.ORDER_LINES.matching(models.raw["ecom_order_lines"], self._in_range(day_of("ordered_at")))
-        merge_sales_lines(models, self.warehouse, sales.both_channels(pos_lines, order_lines), run_time)
+        loader.load(landing, [corrected], _after_every_load(sales.read(), run_time))
 
-        report = reconcile_models(models).where(self._in_range(F.col("business_date")))
-        publish_reconciliation(report, self.warehouse, run_time, RANGE_RECONCILIATION)
+        models = Models(raw)
+        publish_dimensions(models, self.warehouse)
+        lines = lines_sold_between(sales.read(), raw[ECOM_ORDERS.table], self.first_day, self.last_day)
+        merge_sales_lines(models, self.warehouse, lines, run_time)
+        refresh_followers(raw, self.warehouse, run_time)
         return self.totals()
 
     def totals(self) -> DataFrame:
-        """Lines and net sales per day and store of the range, at the restore point and now."""
-        fact = self.warehouse.table(SALES_FACT)
-        states = {"before": fact.read(self._restore_point()[SALES_FACT.name]), "after": fact.read()}
+        """Lines and net sales per day and store of the range, in the kept copy and now."""
+        states = {"before": self._copy(SALES_FACT.name).read(), "after": self.warehouse.table(SALES_FACT).read()}
         sums = union_all(
-            rows.where(self._in_range(F.col("sale_date")))
+            rows.where(F.col("sale_date").between(self.first_day, self.last_day))
             .groupBy("sale_date", "store_id")
             .agg(F.count("*").alias(f"lines_{state}"), F.sum("net_amount").alias(f"net_{state}"))
             for state, rows in states.items()
@@ -75,35 +70,38 @@ class SalesBackfill:
             *[or_zero(F.sum(f"net_{state}")).alias(f"net_{state}") for state in states],
         )
 
-    def roll_back(self) -> None:
-        """Put the raw sales table and the fact back to where this backfill first found them.
+    def roll_back(self, raw: RawTables, run_time: datetime) -> None:
+        """Put the raw sales table, the fact and all that follows it back to where this backfill first found them.
 
         Sales files that were loaded since are forgotten, so the next load brings them in again. Other feeds stay.
+        A raw table that has been rewritten since, as by an erasure, is not put back.
         """
-        if not (versions := self._restore_point()):
-            raise LookupError(f"no backfill of {self._label} has been run")
-        LoadHistory(self.warehouse).rewind(POS_SALES.table, versions.pop(LOAD_HISTORY))
-        for name, version in versions.items():
-            self.warehouse.table(name).restore(version)
-
-    def _in_range(self, day: Column) -> Column:
-        return day.between(self.first_day, self.last_day)
+        if not self._copy(LOAD_HISTORY).exists:
+            raise LookupError(f"no backfill of {self.prefix} from {self.first_day} to {self.last_day} has been run")
+        sales, kept = self.warehouse.table(POS_SALES.table), self._copy(POS_SALES.table)
+        if sales.rewrites != sales.mark(self._label, kept.mark("rewrites")):
+            raise LookupError(f"{POS_SALES.table} has been rewritten since its copy was kept")
+        LoadHistory(self.warehouse).rewind(POS_SALES.table, self._copy(LOAD_HISTORY).read())
+        sales.overwrite(kept.read(), {self._label: sales.rewrites + 1})
+        self.warehouse.table(SALES_FACT).overwrite(self._copy(SALES_FACT.name).read())
+        refresh_followers(raw, self.warehouse, run_time)
 
     @property
     def _label(self) -> str:
-        return f"{self.prefix.strip('/')} {self.first_day} {self.last_day}"
+        return f"backfill-{self.first_day}-{self.last_day}-{sha256(self.prefix.strip('/').encode()).hexdigest()[:12]}"
 
-    def _restore_point(self) -> dict[str, int]:
-        points = self.warehouse.table(RESTORE_POINTS)
-        if not points.exists:
-            return {}
-        return dict(points.read().where(F.col("label") == self._label).select("table_name", "version").collect())
+    def _copy(self, name: str) -> Table:
+        path = f"{self.warehouse.root}/_restore/{self._label}/{name}"
+        return Table(self.warehouse.spark, path, self.warehouse.table(name).layout)
 
-    def _save_restore_point(self, names: list[str]) -> None:
-        if not self._restore_point():
-            versions = [(self._label, name, self.warehouse.table(name).version) for name in names]
-            rows = small_frame(self.warehouse.spark, versions, "label string, table_name string, version bigint")
-            self.warehouse.table(RESTORE_POINTS).append(rows)
+    def _keep_copies(self, history: LoadHistory) -> None:
+        """Copy the tables on the first attempt. The history goes last, and so marks the copies as complete."""
+        history.settle()
+        if not self._copy(LOAD_HISTORY).exists:
+            for name in (POS_SALES.table, SALES_FACT.name):
+                table = self.warehouse.table(name)
+                self._copy(name).overwrite(table.read(), {"rewrites": table.rewrites})
+            self._copy(LOAD_HISTORY).overwrite(history.read())
 
 
 def _after_every_load(raw: DataFrame, run_time: datetime) -> datetime:
@@ -122,7 +120,7 @@ def sales_fact_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     backfill = SalesBackfill(warehouse, "pos_sales_resend/2025-09/", date(2025, 9, 1), date(2025, 9, 30))
     try:
-        return backfill.run(models, open_landing(spark, data_dir), RUN_TIME)
+        return backfill.run(models.raw, open_landing(spark, data_dir), RUN_TIME)
     except LoadAborted as aborted:
         log.error("nothing was backfilled: %s", aborted)
         return backfill.totals()

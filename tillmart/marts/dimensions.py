@@ -9,9 +9,9 @@ from tillmart.concurrency import run_together
 from tillmart.functions.keys import UNKNOWN_KEY
 from tillmart.functions.times import day_of
 from tillmart.marts.staging import publish_view
-from tillmart.plans import dimensions, staging
+from tillmart.plans import dimensions, identity, staging
 from tillmart.plans.models import Models
-from tillmart.quality.checks import WARN, RowCheck, accepted, one_current_row, primary_key
+from tillmart.quality.checks import WARN, RowCheck, accepted, one_current_row, primary_key, whole_key
 from tillmart.sources.feeds import REGIONS
 from tillmart.sources.raw import RawTables
 from tillmart.storage.scratch import materialize
@@ -19,7 +19,11 @@ from tillmart.warehouse import TableSpec, Warehouse
 
 log = logging.getLogger(__name__)
 
-IDENTITY_MAP = TableSpec("customer_identity_map", personal={"identifier_value": "identifier"})
+IDENTITY_MAP = TableSpec(
+    "customer_identity_map",
+    personal={"identifier_value": "identifier"},
+    tests=(whole_key(*identity.IDENTIFIER), accepted("customer_source", (identity.CRM, identity.GUEST))),
+)
 CONTESTED_IDENTIFIERS = TableSpec("contested_identifiers", personal=IDENTITY_MAP.personal)
 CUSTOMERS = TableSpec(
     "customer_dimension",
@@ -42,14 +46,9 @@ CUSTOMERS = TableSpec(
         "valid_to": "timestamp_ntz",
         "is_current": "boolean",
     },
-    personal={
-        "email": "email",
-        "phone": "phone",
-        "first_name": "name",
-        "last_name": "name",
-        "birth_date": "birth_date",
-    },
+    personal=staging.CUSTOMER_CHANGES.personal,
     checks=(*primary_key("customer_sk"), one_current_row("customer_id", where=f"customer_sk <> '{UNKNOWN_KEY}'")),
+    tests=(whole_key("customer_sk"), accepted("customer_source", (identity.CRM, identity.GUEST, dimensions.UNKNOWN))),
 )
 PRODUCTS = TableSpec(
     "product_dimension",
@@ -58,14 +57,18 @@ PRODUCTS = TableSpec(
         one_current_row("sku", where=f"product_sk <> '{UNKNOWN_KEY}'"),
         RowCheck("list_price", "positive", f"list_price > 0 OR product_sk = '{UNKNOWN_KEY}'", severity=WARN),
     ),
+    tests=(whole_key("product_sk"),),
 )
 STORES = TableSpec(
-    "store_dimension", checks=(*primary_key("store_sk"), *primary_key("store_id"), accepted("region", REGIONS, WARN))
+    "store_dimension",
+    checks=(*primary_key("store_sk"), *primary_key("store_id"), accepted("region", REGIONS, WARN)),
+    tests=(whole_key("store_id"),),
 )
-CAMPAIGNS = TableSpec("campaign_dimension", checks=primary_key("campaign_sk"))
-CHANNELS = TableSpec("channel_dimension")
-PROMOTIONS = TableSpec("promotion_dimension")
-CALENDAR = TableSpec("date_dimension")
+CAMPAIGNS = TableSpec("campaign_dimension", checks=primary_key("campaign_sk"), tests=(whole_key("campaign_sk"),))
+CHANNELS = TableSpec("channel_dimension", tests=(whole_key("channel_code"),))
+PROMOTIONS = TableSpec("promotion_dimension", tests=(whole_key("promo_code"),))
+CALENDAR = TableSpec("date_dimension", tests=(whole_key("date_key"),))
+DIMENSIONS = (IDENTITY_MAP, CUSTOMERS, PRODUCTS, STORES, CAMPAIGNS, CHANNELS, PROMOTIONS, CALENDAR)
 SALES_OUTSIDE_CALENDAR = TableSpec("sales_outside_calendar")
 
 
@@ -85,9 +88,13 @@ def publish_identity_map(models: Models, warehouse: Warehouse) -> DataFrame:
 
 
 def publish_dimensions(models: Models, warehouse: Warehouse) -> None:
-    """Publish the identity map and every dimension."""
+    """Publish the identity map and every dimension. The warehouse's own seed lists stay as they are."""
     spark = models.spark
 
+    def keep_or_publish(spec: TableSpec) -> DataFrame:
+        table = warehouse.table(spec)
+        return models.adopt(spec.name, table.read()) if table.exists else publish_model(spec, models, warehouse)
+
     def publish_customers() -> None:
         publish_identity_map(models, warehouse)
         publish_model(CUSTOMERS, models, warehouse)
@@ -98,8 +105,8 @@ def publish_dimensions(models: Models, warehouse: Warehouse) -> None:
         lambda: publish_model(PRODUCTS, models, warehouse),
         lambda: publish_model(STORES, models, warehouse),
         lambda: publish_model(CAMPAIGNS, models, warehouse),
-        lambda: warehouse.publish(CHANNELS, dimensions.channel_dimension(spark)),
-        lambda: warehouse.publish(PROMOTIONS, dimensions.promotion_dimension(spark)),
+        lambda: keep_or_publish(CHANNELS),
+        lambda: keep_or_publish(PROMOTIONS),
         lambda: warehouse.publish(CALENDAR, dimensions.calendar(spark)),
     )
 
@@ -107,7 +114,7 @@ def publish_dimensions(models: Models, warehouse: Warehouse) -> None:
 def on_published_dimensions(raw: RawTables, warehouse: Warehouse) -> Models:
     """Models that read the dimensions from the warehouse and compute the facts anew from the raw tables."""
     models = Models(raw)
-    for spec in (IDENTITY_MAP, CUSTOMERS, PRODUCTS, STORES, CAMPAIGNS):
+    for spec in DIMENSIONS:
         models.adopt(spec.name, warehouse.table(spec).read())
     return models
 

@@ -8,11 +8,14 @@ from pyspark.sql import functions as F
 from tillmart.frames import union_all
 from tillmart.sources.raw import RawTables
 from tillmart.storage.merge import delete_where, update_where
+from tillmart.storage.scratch import materialize
 from tillmart.warehouse import Warehouse
 
 # The share of an order's price that the copy estimates as margin.
 ESTIMATED_MARGIN = 0.23
 
+_TOTALS = {"total_price": "o_totalprice", "total_margin": "est_margin"}
+
 
 def compare_versions(versions: Mapping[str, DataFrame], totals: Mapping[str, str]) -> DataFrame:
     """One row per named version with its size and, for each entry of ``totals``, the sum of that column.
@@ -34,22 +37,15 @@ def compare_versions(versions: Mapping[str, DataFrame], totals: Mapping[str, str
 def orders_rewrite_restore(spark: SparkSession, data_dir: str) -> DataFrame:
     """Totals of the orders table as stored, after a mistaken update, after its restore, and in a changed copy."""
     warehouse = Warehouse.scratch(spark)
-    orders, copy = warehouse.table("orders"), warehouse.table("orders_dev")
+    orders, backup, copy = map(warehouse.table, ("orders", "orders_backup", "orders_dev"))
     orders.overwrite(RawTables(spark, data_dir)["orders"])
-    original = orders.version
+    backup.overwrite(orders.read())
 
     update_where(orders, F.lit(True), {"o_totalprice": F.lit(0)})
-    updated = orders.version
-    orders.restore(original)
+    earlier = materialize(compare_versions({"original": backup.read(), "updated": orders.read()}, _TOTALS))
+    orders.overwrite(backup.read())
 
     copy.overwrite(orders.read())
     delete_where(copy, F.col("o_orderstatus") == "F")
     update_where(copy, F.lit(True), {"est_margin": F.col("o_totalprice") * ESTIMATED_MARGIN})
-
-    versions = {
-        "original": orders.read(original),
-        "updated": orders.read(updated),
-        "dev_copy": copy.read(),
-        "restored": orders.read(),
-    }
-    return compare_versions(versions, {"total_price": "o_totalprice", "total_margin": "est_margin"})
+    return earlier.union(compare_versions({"dev_copy": copy.read(), "restored": orders.read()}, _TOTALS))

@@ -1,6 +1,7 @@
 """Building the sales fact and keeping it current."""
 
-from datetime import datetime, timedelta
+from collections.abc import Collection
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,18 +10,33 @@ from tillmart.concurrency import run_together
 from tillmart.defaults import PREVIOUS_RUN_TIME, RUN_TIME
 from tillmart.frames import union_all
 from tillmart.functions.keys import receipt_day
+from tillmart.functions.times import day_of
 from tillmart.operators.history import always_valid
 from tillmart.plans import dimensions, identity, sales, staging
 from tillmart.plans.models import Models
-from tillmart.quality.checks import WARN, CheckFailed, Frames, primary_key, references
+from tillmart.quality.checks import WARN, CheckFailed, Frames, RowCheck, accepted, primary_key, references
 from tillmart.quality.histories import overlapping_versions
 from tillmart.sources.raw import last_load
 from tillmart.storage.scratch import materialize
+from tillmart.storage.table import Day
+from tillmart.summaries import DailySummary
 from tillmart.warehouse import TableSpec, Warehouse
 
 # Lines loaded this long before the newest stored one are merged again, in case loads overlapped a run.
 LOOKBACK_DAYS = 3
 
+# An amount that is too large for its column is stored as null, which otherwise only a null operand makes it.
+_AMOUNTS_FIT = (
+    "quantity IS NULL OR cost_amount IS NOT NULL"
+    " AND (unit_price IS NULL OR gross_amount + net_amount + margin_amount IS NOT NULL)"
+)
+_KEYS_EXIST = (
+    references("store_sk", "store_dimension"),
+    references("product_sk", "product_dimension"),
+    # A guest's first order may be loaded after the dimension was built. The next build adds them.
+    references("customer_sk", "customer_dimension", severity=WARN),
+)
+
 SALES_FACT = TableSpec(
     "sales_fact",
     key=("sales_line_key",),
@@ -31,12 +47,18 @@ SALES_FACT = TableSpec(
     columns={**sales.FACT_COLUMNS, "_receipt_day": "date", "_updated_at": "timestamp"},
     checks=(
         *primary_key("sales_line_key"),
-        references("store_sk", "store_dimension"),
-        references("product_sk", "product_dimension"),
-        # A guest's first order may be loaded after the dimension was built. The next build adds them.
-        references("customer_sk", "customer_dimension", severity=WARN),
+        *_KEYS_EXIST,
         references("promotion_sk", "promotion_dimension"),
+        RowCheck("net_amount", "fits_type", _AMOUNTS_FIT, severity=WARN),
     ),
+    tests=(
+        *_KEYS_EXIST,
+        references("date_key", "date_dimension"),
+        accepted("sales_channel", (sales.STORE, dimensions.ONLINE)),
+    ),
+)
+OVERFLOWED_SALES = DailySummary(
+    "overflowed_sales_lines", SALES_FACT.name, lambda fact: fact.where(~F.expr(_AMOUNTS_FIT))
 )
 
 
@@ -69,13 +91,24 @@ def _checked_fact(models: Models, lines: DataFrame, run_time: datetime) -> tuple
         "store_dimension": models.store_dimension,
         "product_dimension": models.product_dimension,
         "customer_dimension": customer_keys,
-        "promotion_dimension": dimensions.promotion_dimension(spark),
+        "promotion_dimension": models.promotion_dimension,
     }
 
 
-def merge_sales_lines(models: Models, warehouse: Warehouse, lines: DataFrame, run_time: datetime) -> DataFrame:
-    """Merge the fact rows of some sales lines into the stored fact. Nothing is deleted."""
-    return models.adopt(SALES_FACT.name, warehouse.merge(SALES_FACT, *_checked_fact(models, lines, run_time)))
+def lines_sold_between(pos_lines: DataFrame, order_lines: DataFrame, first_day: date, last_day: date) -> DataFrame:
+    """The sales lines of the two raw tables whose latest copy is dated within a range."""
+    return sales.both_channels(
+        staging.POS_LINES.matching(pos_lines, day_of("sold_at").between(first_day, last_day)),
+        staging.ORDER_LINES.matching(order_lines, day_of("ordered_at").between(first_day, last_day)),
+    )
+
+
+def merge_sales_lines(
+    models: Models, warehouse: Warehouse, lines: DataFrame, run_time: datetime, whole_days: Collection[Day] = ()
+) -> DataFrame:
+    """Merge the fact rows of some sales lines into the stored fact. Only on ``whole_days`` do other rows go."""
+    stored = warehouse.merge(SALES_FACT, *_checked_fact(models, lines, run_time), whole_days)
+    return models.adopt(SALES_FACT.name, stored)
 
 
 def refresh_sales_fact(

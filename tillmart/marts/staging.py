@@ -1,8 +1,12 @@
 """Publishing the staging models as views, with an account of the raw rows that they leave out."""
 
 import logging
+from contextlib import suppress
+from threading import Thread
 
-from pyspark.sql import DataFrame, SparkSession
+from py4j.protocol import Py4JError
+from pyspark.errors import PySparkException
+from pyspark.sql import DataFrame, Observation, SparkSession
 
 from tillmart.frames import union_all
 from tillmart.plans import staging
@@ -14,14 +18,23 @@ CURRENT_CUSTOMERS_VIEW = "stage_customers_current"
 
 
 def publish_view(model: staging.Staging, raw: RawTables) -> DataFrame:
-    """Register a staging model as a session view of its name, and log what became of the raw rows."""
-    rows = raw[model.source]
-    counts = model.row_counts(rows).first()
-    level = logging.WARNING if counts.unreadable_rows or counts.keyless_rows else logging.INFO
-    log.log(level, "staged %s", counts.asDict())
-    staged = model(rows)
-    staged.createOrReplaceTempView(model.name)
-    return staged
+    """Register a staging model as a session view of its name, and return its rows.
+
+    What became of the raw rows is counted while the returned rows are first computed, and logged after that.
+    """
+    read, kept = Observation(), Observation()
+    counted = model.observed(raw[model.source], read, kept)
+
+    def report() -> None:
+        # There are no counts if the session ends first, or if Spark drops the plan as empty.
+        with suppress(Py4JError, PySparkException, ConnectionError):
+            counts = read.get | kept.get
+            level = logging.WARNING if counts.get("unreadable_rows") or counts.get("keyless_rows") else logging.INFO
+            log.log(level, "staged %s: %s", model.name, counts)
+
+    Thread(target=report, name=f"report-{model.name}", daemon=True).start()
+    model(raw[model.source]).createOrReplaceTempView(model.name)
+    return counted
 
 
 def stage_pos_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,11 +49,11 @@ def stage_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stage_customer_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The CRM's change history, typed, with each customer's current state marked and also a view of its own."""
-    changes = publish_view(staging.CUSTOMER_CHANGES, RawTables(spark, data_dir))
+    raw, model = RawTables(spark, data_dir), staging.CUSTOMER_CHANGES
+    counted, changes = publish_view(model, raw), model(raw[model.source])
     staging.current_customers(changes).createOrReplaceTempView(CURRENT_CUSTOMERS_VIEW)
-    history = staging.mark_latest_change(changes)
-    history.createOrReplaceTempView(staging.CUSTOMER_CHANGES.name)
-    return history
+    staging.mark_latest_change(changes).createOrReplaceTempView(model.name)
+    return staging.mark_latest_change(counted)
 
 
 def stage_web_events(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,7 +13,6 @@ from tillmart.operators.history import always_valid, versions_from_changes
 from tillmart.operators.lookups import lookup_join
 from tillmart.operators.time_joins import History
 from tillmart.plans.identity import CRM, CUSTOMER_ID, GUEST, IDENTIFIER, customer_or_guest
-from tillmart.sources import seeds
 from tillmart.storage.scratch import materialize
 
 UNKNOWN = "UNKNOWN"
@@ -131,14 +130,14 @@ def campaign_dimension(ad_days: DataFrame) -> DataFrame:
     return _with_member(campaigns, unknown)
 
 
-def channel_dimension(spark: SparkSession) -> DataFrame:
-    """The marketing channels with their keys."""
-    return seeds.channels(spark).select(hash_key("channel_code").alias("channel_sk"), "*")
+def channel_dimension(channels: DataFrame) -> DataFrame:
+    """The listed marketing channels with their keys."""
+    return channels.select(hash_key("channel_code").alias("channel_sk"), "*")
 
 
-def promotion_dimension(spark: SparkSession) -> DataFrame:
-    """The promotions with their keys."""
-    return seeds.promotions(spark).select(hash_key("promo_code").alias("promotion_sk"), "*")
+def promotion_dimension(promotions: DataFrame) -> DataFrame:
+    """The listed promotions with their keys."""
+    return promotions.select(hash_key("promo_code").alias("promotion_sk"), "*")
 
 
 def is_weekend(day: Column, region: str) -> Column:

@@ -14,6 +14,7 @@ from tillmart.functions.keys import UNKNOWN_KEY
 from tillmart.operators.time_joins import History
 from tillmart.plans import dimensions, identity, inventory, sales, staging, touches
 from tillmart.plans.touches import ATTRIBUTION_WINDOW
+from tillmart.sources import seeds
 from tillmart.sources.raw import RawTables
 from tillmart.storage.scratch import materialize
 from tillmart.warehouse import Warehouse
@@ -137,6 +138,16 @@ class Models:
         """All paid campaigns and the unknown member."""
         return dimensions.campaign_dimension(self.staged(staging.AD_DAYS))
 
+    @_mart
+    def channel_dimension(self) -> DataFrame:
+        """The marketing channels."""
+        return dimensions.channel_dimension(seeds.CHANNELS.read(self.spark))
+
+    @_mart
+    def promotion_dimension(self) -> DataFrame:
+        """The promotions, and the member that stands for none."""
+        return dimensions.promotion_dimension(seeds.PROMOTIONS.read(self.spark))
+
     @cached_property
     def sales_lines(self) -> DataFrame:
         """The lines of both channels, before any lookup."""
@@ -181,7 +192,7 @@ class Models:
         if wanted("store_sk", "store_region"):
             fact = sales.with_region(fact, self.store_dimension)
         if wanted("promotion_sk"):
-            fact = sales.with_promotion(fact)
+            fact = sales.with_promotion(fact, self.promotion_dimension)
         return sales.with_measures(fact).select(*columns)
 
     @cached_property
@@ -209,7 +220,8 @@ class Models:
     @_mart
     def ad_performance_fact(self) -> DataFrame:
         """Spend, impressions and clicks per ad and day."""
-        return touches.ad_performance_fact(self.staged(staging.AD_DAYS), self.campaign_dimension)
+        ad_days = self.staged(staging.AD_DAYS)
+        return touches.ad_performance_fact(ad_days, self.campaign_dimension, self.channel_dimension)
 
     @cached_property
     def touches(self) -> DataFrame:
@@ -223,7 +235,8 @@ class Models:
     def touchpoint_fact(self) -> DataFrame:
         """Marketing touches by identified people."""
         identified = touches.identified_touches(self.staged(staging.WEB_EVENTS))
-        return touches.touchpoint_fact(identified, self.customer_history, self.campaign_dimension)
+        lookups = self.customer_history, self.campaign_dimension, self.channel_dimension
+        return touches.touchpoint_fact(identified, *lookups)
 
     @cached_property
     def paying_orders(self) -> DataFrame:

@@ -127,8 +127,7 @@ def with_margin(lines: DataFrame, products: History) -> DataFrame:
     return priced.withColumns({"cost_amount": line_amount(cost), "margin_amount": line_amount(line_net() - cost)})
 
 
-def with_promotion(lines: DataFrame) -> DataFrame:
+def with_promotion(lines: DataFrame, promotions: DataFrame) -> DataFrame:
     """Add the promotion's key. A missing or unknown code counts as no promotion."""
-    promotions = dimensions.promotion_dimension(lines.sparkSession).select("promo_code", "promotion_sk")
-    found = lines.join(F.broadcast(promotions), "promo_code", "left")
+    found = lines.join(F.broadcast(promotions.select("promo_code", "promotion_sk")), "promo_code", "left")
     return found.withColumn("promotion_sk", F.coalesce("promotion_sk", hash_key(F.lit(NO_PROMOTION))))

@@ -1,11 +1,11 @@
 """Staging: raw rows typed, tidied and reduced to the latest copy of each key, since sources re-send files."""
 
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass, field
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tillmart.frames import Columns, spread
@@ -79,7 +79,8 @@ class Staging:
     """How the raw table ``source`` is staged.
 
     ``tidy`` maps raw rows one to one. Rows without a whole ``key`` are left out, and of the others each key's
-    last in the order ``newest_by`` stays. Of the lineage columns only those in ``lineage`` are kept.
+    last in the order ``newest_by`` stays. Of the lineage columns only those in ``lineage`` are kept. ``personal``
+    maps staged columns to the kind of personal data in them.
     """
 
     name: str
@@ -88,6 +89,7 @@ class Staging:
     tidy: Callable[[DataFrame], DataFrame] = lambda raw: raw
     lineage: Sequence[str] = ("_loaded_at",)
     newest_by: Sequence[str] = LOAD_ORDER
+    personal: Mapping[str, str] = field(default_factory=dict)
 
     def __call__(self, raw: DataFrame) -> DataFrame:
         return self._latest(self.tidy(raw))
@@ -120,6 +122,15 @@ class Staging:
             F.count_if(self._has_key()).alias("staged_rows"),
         ).select(F.lit(self.name).alias("model"), "*")
 
+    def observed(self, raw: DataFrame, read: Observation, kept: Observation) -> DataFrame:
+        """The staged rows, counted on the way by whichever action first computes them."""
+        rows = self.tidy(raw)
+        readable = F.col("is_object") if "is_object" in rows.columns else F.lit(True)
+        lost = {"unreadable_rows": ~readable, "keyless_rows": readable & ~self._has_key()}
+        counts = [F.count_if(condition).alias(name) for name, condition in lost.items()]
+        latest = self._latest(rows.observe(read, F.count("*").alias("raw_rows"), *counts))
+        return latest.observe(kept, F.count("*").alias("staged_rows"))
+
     def _latest(self, rows: DataFrame) -> DataFrame:
         latest = latest_per_key(rows.drop("is_object").where(self._has_key()), self.key, self.newest_by)
         return latest.drop(*(column for column in LINEAGE if column not in self.lineage))
@@ -203,12 +214,29 @@ def _tidy_reviews(raw: DataFrame) -> DataFrame:
 
 POS_LINES = Staging("stage_pos_lines", "pos_sales_lines", ("transaction_id", "line_no"), _tidy_pos_lines, LOAD_ORDER)
 ORDER_LINES = Staging(
-    "stage_order_lines", "ecom_order_lines", ("order_id", "order_line"), _tidy_order_lines, ("_file_name", "_loaded_at")
+    "stage_order_lines",
+    "ecom_order_lines",
+    ("order_id", "order_line"),
+    _tidy_order_lines,
+    ("_file_name", "_loaded_at"),
+    personal={"customer_email": "email"},
 )
 CUSTOMER_CHANGES = Staging(
-    "stage_customer_changes", "crm_customer_docs", ("customer_id", "updated_at"), _tidy_customer_changes
+    "stage_customer_changes",
+    "crm_customer_docs",
+    ("customer_id", "updated_at"),
+    _tidy_customer_changes,
+    personal={
+        "email": "email",
+        "phone": "phone",
+        "first_name": "name",
+        "last_name": "name",
+        "birth_date": "birth_date",
+    },
+)
+WEB_EVENTS = Staging(
+    "stage_web_events", "web_event_docs", ("event_id",), _tidy_web_events, personal={"customer_email": "email"}
 )
-WEB_EVENTS = Staging("stage_web_events", "web_event_docs", ("event_id",), _tidy_web_events)
 AD_DAYS = Staging("stage_ad_performance", "ad_performance_docs", ("ad_date", "ad_id"), _tidy_ad_days)
 REVIEWS = Staging("stage_reviews", "review_docs", ("review_id",), _tidy_reviews)
 CONTROL_TOTALS = Staging("stage_control_totals", "pos_control_totals", ("business_date", "store_id"))

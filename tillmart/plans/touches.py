@@ -11,7 +11,7 @@ from tillmart.functions.money import line_amount, line_net, rounded_ratio
 from tillmart.functions.times import date_key, day_of, minutes_between
 from tillmart.operators.lookups import lookup_join
 from tillmart.operators.time_joins import History, lookback_join
-from tillmart.plans.dimensions import channel_dimension, paid_channel, with_customer_version
+from tillmart.plans.dimensions import paid_channel, with_customer_version
 from tillmart.plans.identity import EMAIL, identifier, resolve_customers
 from tillmart.sources.seeds import UNATTRIBUTED
 from tillmart.storage.scratch import materialize
@@ -22,17 +22,20 @@ TOUCH_TYPES = ("ad_click", "email_open", "page_view")
 ATTRIBUTION_WINDOW = timedelta(days=7)
 
 
-def _with_campaign_and_channel(rows: DataFrame, campaigns: DataFrame) -> DataFrame:
+def with_channel(rows: DataFrame, channels: DataFrame) -> DataFrame:
+    """Add the channel's key, null for a channel that is not listed."""
+    return rows.join(F.broadcast(channels.select("channel_code", "channel_sk")), "channel_code", "left")
+
+
+def _with_campaign(rows: DataFrame, campaigns: DataFrame) -> DataFrame:
     real = campaigns.where(F.col("campaign_sk") != UNKNOWN_KEY).select("campaign_id", "campaign_sk")
-    channels = F.broadcast(channel_dimension(rows.sparkSession).select("channel_code", "channel_sk"))
-    keyed = lookup_join(rows, real, ["campaign_id"]).join(channels, "channel_code", "left")
-    return keyed.fillna({"campaign_sk": UNKNOWN_KEY})
+    return lookup_join(rows, real, ["campaign_id"]).fillna({"campaign_sk": UNKNOWN_KEY})
 
 
-def ad_performance_fact(ad_days: DataFrame, campaigns: DataFrame) -> DataFrame:
+def ad_performance_fact(ad_days: DataFrame, campaigns: DataFrame, channels: DataFrame) -> DataFrame:
     """One row per ad and day. It holds only measures that add up; ratios are left to the reports."""
     channelled = ad_days.withColumn("channel_code", paid_channel(F.col("platform")))
-    return _with_campaign_and_channel(channelled, campaigns).select(
+    return with_channel(_with_campaign(channelled, campaigns), channels).select(
         hash_key("ad_date", "ad_id").alias("ad_performance_key"),
         date_key("ad_date").alias("date_key"),
         "ad_date",
@@ -65,10 +68,10 @@ def identified_touches(web_events: DataFrame) -> DataFrame:
     )
 
 
-def touchpoint_fact(touches: DataFrame, customers: History, campaigns: DataFrame) -> DataFrame:
+def touchpoint_fact(touches: DataFrame, customers: History, campaigns: DataFrame, channels: DataFrame) -> DataFrame:
     """The touches, keyed to their campaign, their channel and the customer's version at the time."""
-    keyed = _with_campaign_and_channel(with_customer_version(touches, customers, F.col("touched_at")), campaigns)
-    return keyed.select(
+    keyed = _with_campaign(with_customer_version(touches, customers, F.col("touched_at")), campaigns)
+    return with_channel(keyed, channels).select(
         "touchpoint_id",
         date_key(day_of("touched_at")).alias("date_key"),
         "touched_at",

@@ -44,6 +44,7 @@ class GroupCheck(Check):
     keys: Sequence[str]
     holds: str
     where: str = "true"
+    with_null_keys: bool = False
 
 
 @dataclass(frozen=True)
@@ -97,6 +98,12 @@ def primary_key(column: str) -> tuple[Check, Check]:
     return unique(column), not_null(column)
 
 
+def whole_key(*columns: str) -> Check:
+    """No value of the key repeats or holds a null. Each such value counts once."""
+    holds = " AND ".join(["count(*) = 1", *(f"{column} IS NOT NULL" for column in columns)])
+    return GroupCheck("*", "key", columns, holds, with_null_keys=True)
+
+
 def one_current_row(key: str, where: str = "true") -> Check:
     """Every key of a versioned table has exactly one current version."""
     return GroupCheck(key, "one_current_row", [key], "count_if(is_current) = 1", where)
@@ -131,7 +138,8 @@ def _offenders(rows: DataFrame, checks: Sequence[Check], models: Frames) -> Iter
     if failed := [F.when(~F.expr(check.holds), number) for number, check in of_kind(RowCheck).items()]:
         yield rows.where(F.coalesce(*failed).isNotNull()).select(F.explode(F.array(*failed)).alias("number"), one)
     for number, check in of_kind(GroupCheck).items():
-        groups = rows.where(check.where).dropna(subset=list(check.keys)).groupBy(*check.keys)
+        keyed = rows if check.with_null_keys else rows.dropna(subset=list(check.keys))
+        groups = keyed.where(check.where).groupBy(*check.keys)
         broken = groups.agg(F.expr(check.holds).alias("_holds")).where("NOT _holds")
         yield broken.select(F.lit(number).alias("number"), one)
     if parent_checks := of_kind(ParentCheck):

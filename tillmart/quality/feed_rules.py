@@ -1,15 +1,17 @@
 """Checking a raw feed, row by row, against the versioned data contract agreed with its producer."""
 
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from collections.abc import Iterable, Mapping, Sequence
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillmart.frames import union_all
 from tillmart.functions.values import matches_wholly
-from tillmart.sources.feeds import LINEAGE, LOAD_ORDER, PROMO_CODES, TENDER_TYPES
+from tillmart.plans.models import Models
+from tillmart.sources.feeds import LINEAGE, LOAD_ORDER, TENDER_TYPES
 from tillmart.sources.raw import RawTables
+from tillmart.sources.seeds import NO_PROMOTION, PROMOTIONS
 from tillmart.storage.scratch import materialize
 
 
@@ -50,6 +52,10 @@ class FeedRules:
     unique: Sequence[str] = ()
 
 
+def _promotion_rules(listed: Iterable[str]) -> ColumnRules:
+    return ColumnRules(required=False, allowed=[code for code in listed if code != NO_PROMOTION])
+
+
 POS_SALES_RULES = FeedRules(
     table="pos_sales_lines",
     version="1.0.0",
@@ -63,7 +69,7 @@ POS_SALES_RULES = FeedRules(
         "discount": ColumnRules(),
         "loyalty_id": ColumnRules(required=False),
         "sold_at": ColumnRules(),
-        "promo_code": ColumnRules(required=False, allowed=PROMO_CODES),
+        "promo_code": _promotion_rules(PROMOTIONS.parse()["promo_code"].to_pylist()),
         "tender_type": ColumnRules(allowed=TENDER_TYPES),
     },
     unique=("transaction_id", "line_no"),
@@ -111,5 +117,8 @@ def violations(raw: RawTables, rules: FeedRules) -> DataFrame:
 
 
 def pos_contract_violations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every rule of the store sales feed that a raw row breaks."""
-    return violations(RawTables(spark, data_dir), POS_SALES_RULES)
+    """Every rule of the store sales feed that a raw row breaks. Valid promotions are those now listed."""
+    models = Models.open(spark, data_dir)
+    promotions = _promotion_rules(row.promo_code for row in models.promotion_dimension.collect())
+    rules = replace(POS_SALES_RULES, columns={**POS_SALES_RULES.columns, "promo_code": promotions})
+    return violations(models.raw, rules)

@@ -11,6 +11,7 @@ from tillmart.frames import union_all
 from tillmart.functions.money import float_ratio
 from tillmart.functions.times import seconds_since
 from tillmart.plans.models import Models
+from tillmart.storage.scratch import materialize
 from tillmart.warehouse import Warehouse
 
 METRICS_HISTORY = "data_metrics_history"
@@ -78,10 +79,10 @@ def record_metrics(models: Models, warehouse: Warehouse, now: datetime) -> DataF
         "pos_sales_lines": models.raw["pos_sales_lines"],
         "sales_fact_build": models.sales("sales_line_key", "store_region", "net_amount", "is_return"),
     }
-    history = warehouse.table(METRICS_HISTORY)
     readings = measure(tables, WATCHLIST, {**standard_metrics(now), **CUSTOM_METRICS})
-    history.append(readings.withColumn("measured_at", F.lit(now)))
-    return history.appended_by([history.version])
+    stamped = materialize(readings.withColumn("measured_at", F.lit(now)))
+    warehouse.table(METRICS_HISTORY).append(stamped)
+    return stamped
 
 
 def data_metrics_history(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,26 +5,26 @@ from pyspark.sql import functions as F
 
 from tillmart.functions.money import float_ratio, total
 from tillmart.plans import staging
-from tillmart.plans.dimensions import channel_dimension, promotion_dimension
 from tillmart.plans.models import Models
 
 
 def promotion_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines, discounts and net sales under each promotion, beside the discount rate that it advertises."""
-    sales = Models.open(spark, data_dir).sales("promotion_sk", "discount_amount", "net_amount")
+    models = Models.open(spark, data_dir)
+    sales = models.sales("promotion_sk", "discount_amount", "net_amount")
     sums = sales.groupBy("promotion_sk").agg(
         F.count("*").alias("lines"), total("discount_amount").alias("discounts"), total("net_amount").alias("net_sales")
     )
-    return promotion_dimension(spark).join(sums, "promotion_sk").drop("promotion_sk")
+    return models.promotion_dimension.join(sums, "promotion_sk", "right").drop("promotion_sk")
 
 
 def channel_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     """Touches and people reached per marketing channel. A channel that the list lacks has no group."""
-    touches = Models.open(spark, data_dir).touches
-    reach = touches.groupBy("channel_code").agg(
+    models = Models.open(spark, data_dir)
+    reach = models.touches.groupBy("channel_code").agg(
         F.count("*").alias("touches"), F.count_distinct("customer_id").alias("customers")
     )
-    described = reach.join(channel_dimension(spark), "channel_code", "left")
+    described = reach.join(models.channel_dimension, "channel_code", "left")
     return described.select("channel_code", "channel_group", "is_paid", "touches", "customers")
 
 

@@ -47,3 +47,12 @@ def order_documents(orders: DataFrame) -> DataFrame:
 def customer_order_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """One JSON document and one ordered id list per customer."""
     return order_documents(RawTables(spark, data_dir)["orders"])
+
+
+def orders_of_year(spark: SparkSession, data_dir: str, year: int = 1996) -> DataFrame:
+    """One calendar year's orders, published as the session view ``orders_<year>``, which stores no rows."""
+    start, end = (local_time(datetime(number, 1, 1)) for number in (year, year + 1))
+    orders = RawTables(spark, data_dir)["orders"].select("o_orderkey", "o_custkey", "o_totalprice", "o_orderdate")
+    in_year = (F.col("o_orderdate") >= start) & (F.col("o_orderdate") < end)
+    orders.where(in_year).createOrReplaceTempView(f"orders_{year}")
+    return spark.table(f"orders_{year}")

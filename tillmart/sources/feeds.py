@@ -15,7 +15,6 @@ LOAD_ORDER = ("_loaded_at", "_file_name", "_file_row_number")
 
 # The codes that the source systems are meant to send.
 TENDER_TYPES = ("CASH", "CARD", "MPESA", "WALLET")
-PROMO_CODES = ("PROMO10", "WEEKEND15", "LOYAL20", "FLASH25")
 ORDER_STATUSES = ("PLACED", "SHIPPED", "DELIVERED", "CANCELLED", "RETURNED")
 SEGMENTS = ("VALUE", "MAINSTREAM", "PREMIUM")
 LOYALTY_TIERS = ("BRONZE", "SILVER", "GOLD", "PLATINUM")

@@ -5,12 +5,15 @@ skipped. A ``.csv`` file starts with a header. Every other line is a record, num
 """
 
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
 from functools import reduce
+from io import BufferedReader
 from operator import or_
 from typing import Self
 
+import pyarrow as pa
+from pyarrow.fs import FileSelector
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -22,6 +25,19 @@ from tillmart.storage.scratch import materialize
 ARCHIVE_NAME = "landing_files.parquet"
 ARCHIVE_SCHEMA = "file_path string, arrived_at timestamp, content string"
 
+# Writers give unfinished folders such names, and Spark's readers pass over files that have them.
+HIDDEN_PREFIXES = ("_", ".")
+
+
+def _each_line() -> Column:
+    lines = F.array_remove(F.split(F.col("content").cast("string"), r"\r?\n"), "")
+    return F.posexplode(lines).alias("position", "record")
+
+
+def _tasks(rows: DataFrame) -> int:
+    """How far to spread rows that are small but stand for much work, which Spark would merge by their size."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
 
 @dataclass(frozen=True)
 class Landing(ABC):
@@ -66,19 +82,18 @@ class LandingArchive(Landing):
         return cls(rows.withColumn("size_bytes", F.octet_length("content").cast("bigint")))
 
     def _lines(self) -> DataFrame:
-        lines = F.array_remove(F.split("content", r"\r?\n"), "")
-        exploded = self.files.select("file_path", F.posexplode(lines).alias("position", "record"))
+        exploded = self.files.select("file_path", _each_line())
         # One cell may hold a huge file, so its lines are dealt out before anything parses them.
-        cores = self.files.sparkSession.sparkContext.defaultParallelism
-        dealt = exploded.repartition(cores, "file_path", F.floor(F.col("position") / 1024))
+        dealt = exploded.repartition(_tasks(self.files), "file_path", F.floor(F.col("position") / 1024))
         return dealt.withColumn("line_number", F.col("position") + 1)
 
 
 @dataclass(frozen=True)
 class LandingFolder(Landing):
-    """Files under the folder ``root``. Large ones are read in parallel pieces."""
+    """Files under the folder ``root``. Tasks list and read them, large ones in pieces of ``piece_bytes``."""
 
     root: str
+    piece_bytes: int = 16 << 20
 
     @classmethod
     def from_listing(cls, listing: DataFrame, root: str) -> Self:
@@ -89,14 +104,33 @@ class LandingFolder(Landing):
 
     @classmethod
     def open(cls, spark: SparkSession, root: str) -> Self:
-        """All files under a folder, at any depth."""
-        return cls.from_listing(spark.read.format("binaryFile").option("recursiveFileLookup", True).load(root), root)
+        """All files that are under a folder now, at any depth, except in hidden folders. Tasks list a day each."""
+        folder = Folder(spark, root)
+        files, base = folder.for_tasks()
+
+        def entries(path: str) -> list:
+            found = files.get_file_info(FileSelector(path))
+            return [entry for entry in found if entry.is_file or not entry.base_name.startswith(HIDDEN_PREFIXES)]
+
+        def list_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                level = files.get_file_info(batch["path"].to_pylist())
+                while level:
+                    if found := [entry for entry in level if entry.is_file]:
+                        paths = [entry.path[len(base) + 1 :] for entry in found]
+                        yield pa.record_batch({"file_path": paths, "size_bytes": [entry.size for entry in found]})
+                    level = [inner for entry in level if not entry.is_file for inner in entries(entry.path)]
+
+        days = [(day.path,) for feed in entries(base) for day in ([feed] if feed.is_file else entries(feed.path))]
+        listed = small_frame(spark, days, "path string").mapInArrow(list_files, "file_path string, size_bytes bigint")
+        return cls(materialize(listed), folder.path)
+
+    def spread(self) -> DataFrame:
+        """The files, dealt out to many tasks."""
+        return self.files.repartition(_tasks(self.files), "file_path")
 
     def paths(self) -> list[str]:
-        """The files' names, as Spark's readers need them to open these files and no others.
-
-        They are a part of the listing that Spark already holds in memory, and a stream bounds them per batch.
-        """
+        """The files' names, as Spark's readers need them to open these files and no others. Bound the files first."""
         literal = F.regexp_replace("file_path", r"([\\*?\[\]{}])", r"\\$1")
         return [f"{self.root}/{path}" for (path,) in self.files.select(literal).collect()]
 
@@ -106,27 +140,26 @@ class LandingFolder(Landing):
         return F.substring(decoded, len(self.root) + 2, F.length(decoded))
 
     def _lines(self) -> DataFrame:
-        spark, paths = self.files.sparkSession, self.paths()
-        if not paths:
-            return small_frame(spark, [], "file_path string, line_number bigint, record string")
-        lines = materialize(
-            spark.read.text(paths, lineSep="\n")
-            .select(
-                self.path_of_row().alias("file_path"),
-                F.col("_metadata.file_block_start").alias("piece"),
-                F.regexp_replace("value", r"\r\z", "").alias("record"),
-            )
-            .where(F.col("record") != "")
-            .withColumn("serial", F.monotonically_increasing_id())
-        )
-        # Serials count up within a piece, so a line's number follows from the sizes of the pieces before it.
-        up_to_here = F.sum("lines").over(Window.partitionBy("file_path").orderBy("piece"))
-        shifts = (
-            lines.groupBy("file_path", "piece")
-            .agg(F.count("*").alias("lines"), F.max("serial").alias("last"))
-            .select("file_path", "piece", (up_to_here - F.col("last")).alias("shift"))
-        )
-        return lines.join(shifts, ["file_path", "piece"]).withColumn("line_number", F.col("serial") + F.col("shift"))
+        (files, base), size = Folder(self.files.sparkSession, self.root).for_tasks(), self.piece_bytes
+
+        def read_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            """A piece holds the whole lines that begin within its bytes."""
+            for piece in (row for batch in batches for row in batch.to_pylist()):
+                with BufferedReader(files.open_input_file(f"{base}/{piece['file_path']}")) as file:
+                    if piece["start"]:
+                        file.seek(piece["start"] - 1)
+                        file.readline()
+                    left = piece["start"] + size - file.tell()
+                    content = file.read(left - 1) + file.readline() if left > 0 else b""
+                yield pa.RecordBatch.from_pylist([{**piece, "content": content}])
+
+        starts = F.explode(F.sequence(F.lit(0), "size_bytes", F.lit(size))).alias("start")
+        pieces = self.files.select("file_path", starts).repartition(_tasks(self.files), "file_path", "start")
+        contents = pieces.mapInArrow(read_pieces, "file_path string, start bigint, content binary")
+        lines = materialize(contents.select("file_path", "start", _each_line()))
+        up_to_here = F.sum("count").over(Window.partitionBy("file_path").orderBy("start"))
+        shifts = lines.groupBy("file_path", "start").count().withColumn("shift", up_to_here - F.col("count") + 1)
+        return lines.join(shifts, ["file_path", "start"]).withColumn("line_number", F.col("position") + F.col("shift"))
 
 
 def open_landing(spark: SparkSession, location: str) -> Landing:
@@ -139,3 +172,8 @@ def open_landing(spark: SparkSession, location: str) -> Landing:
 def feed_of_file() -> Column:
     """The first folder of ``file_path``."""
     return F.substring_index("file_path", "/", 1)
+
+
+def has_hidden_name() -> Column:
+    """Whether Spark's own readers and file streams would pass over ``file_path``."""
+    return F.left(F.substring_index("file_path", "/", -1), F.lit(1)).isin(*HIDDEN_PREFIXES)

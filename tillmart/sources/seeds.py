@@ -1,41 +1,80 @@
-"""Short lists that the business maintains by hand."""
+"""Short lists that the business maintains by hand, as CSV files with a header.
 
-from decimal import Decimal
+The files in ``seed_lists`` are the marketing channels and promotions that apply until a warehouse has loaded its own.
+"""
 
+from dataclasses import dataclass
+from pathlib import Path
+
+import pyarrow as pa
+from pyarrow import csv
 from pyspark.sql import DataFrame, SparkSession
 
-from tillmart.frames import small_frame
+from tillmart.storage.files import Folder
 
 UNATTRIBUTED = "unattributed"
 NO_PROMOTION = "NONE"
 
-# Marketing channels: code, name, group and whether they cost money.
-CHANNELS = (
-    ("paid_search", "Paid search", "Paid media", True),
-    ("paid_social", "Paid social", "Paid media", True),
-    ("email", "Email", "Owned", False),
-    ("organic", "Organic search", "Earned", False),
-    ("direct", "Direct", "Earned", False),
-    (UNATTRIBUTED, "Unattributed", "Unknown", False),
-)
+STANDARD_LISTS = Path(__file__).parent / "seed_lists"
+# Lists are sent to every executor, so a larger file is refused.
+MAX_LIST_BYTES = 8 << 20
+
+
+class BadSeedList(ValueError):
+    """A list cannot be used as it is."""
 
-# Promotions: code, name, type and discount as a fraction.
-PROMOTIONS = (
-    ("PROMO10", "10% off basket", "basket", Decimal("0.10")),
-    ("WEEKEND15", "Weekend 15%", "basket", Decimal("0.15")),
-    ("LOYAL20", "Loyalty members 20%", "loyalty", Decimal("0.20")),
-    ("FLASH25", "Flash sale 25%", "flash", Decimal("0.25")),
-    (NO_PROMOTION, "No promotion", "none", Decimal("0.00")),
-)
 
+@dataclass(frozen=True)
+class SeedList:
+    """The file ``<name>.csv``. Its first declared column is the code, and the ``required`` codes must be listed."""
 
-def channels(spark: SparkSession) -> DataFrame:
-    """The channel list with its declared types."""
-    schema = "channel_code string, channel_name string, channel_group string, is_paid boolean"
-    return small_frame(spark, CHANNELS, schema)
+    name: str
+    columns: dict[str, pa.DataType]
+    required: tuple[str, ...] = ()
 
+    @property
+    def code(self) -> str:
+        """The column that names a member."""
+        return next(iter(self.columns))
 
-def promotions(spark: SparkSession) -> DataFrame:
-    """The promotion list with its declared types."""
-    schema = "promo_code string, promo_name string, promo_type string, discount_pct decimal(5,2)"
-    return small_frame(spark, PROMOTIONS, schema)
+    def parse(self, text: str | None = None) -> pa.Table:
+        """The list in a text, or the standard one, with its declared types."""
+        types = csv.ConvertOptions(
+            column_types=self.columns, include_columns=list(self.columns), null_values=[""], strings_can_be_null=True
+        )
+        source = STANDARD_LISTS / f"{self.name}.csv" if text is None else pa.py_buffer(text.encode())
+        try:
+            members = csv.read_csv(source, convert_options=types)
+        except pa.ArrowException as error:
+            raise BadSeedList(f"{self.name}: {error}") from error
+        codes = members[self.code].to_pylist()
+        if None in codes or len(set(codes)) < len(codes):
+            raise BadSeedList(f"{self.name}: a {self.code} is empty or repeated")
+        if missing := set(self.required) - set(codes):
+            raise BadSeedList(f"{self.name}: {sorted(missing)} must stay listed")
+        return members
+
+    def read(self, spark: SparkSession, folder: str | None = None) -> DataFrame:
+        """The list in a folder, or the standard one."""
+        if folder is None:
+            return spark.createDataFrame(self.parse())
+        files, name = Folder(spark, folder), f"{self.name}.csv"
+        if files.size(name) > MAX_LIST_BYTES:
+            raise BadSeedList(f"{self.name}: more than {MAX_LIST_BYTES} bytes")
+        return spark.createDataFrame(self.parse(files.read_text(name)))
+
+
+CHANNELS = SeedList(
+    "channels",
+    {"channel_code": pa.string(), "channel_name": pa.string(), "channel_group": pa.string(), "is_paid": pa.bool_()},
+)
+PROMOTIONS = SeedList(
+    "promotions",
+    {
+        "promo_code": pa.string(),
+        "promo_name": pa.string(),
+        "promo_type": pa.string(),
+        "discount_pct": pa.decimal128(5, 2),
+    },
+    required=(NO_PROMOTION,),
+)

@@ -1,8 +1,11 @@
 """The few file operations that tables need, on any file system that Spark can reach."""
 
+import re
 from typing import Self
+from urllib.parse import quote
 from uuid import uuid4
 
+from pyarrow.fs import FileSystem
 from pyspark.sql import SparkSession
 
 
@@ -39,6 +42,16 @@ class Folder:
         finally:
             stream.close()
 
+    def move(self, name: str, destination: str) -> None:
+        """Give an entry another name in this folder, which must be free."""
+        self._fs.mkdirs(self._at(destination).getParent())
+        if self.exists(destination) or not self._fs.rename(self._at(name), self._at(destination)):
+            raise OSError(f"cannot move {name} to {destination} in {self.path}")
+
+    def for_tasks(self) -> tuple[FileSystem, str]:
+        """The file system and the path under which Python tasks reach the folder."""
+        return FileSystem.from_uri(quote(re.sub("^s3[an]:", "s3:", self.path), safe=":/@"))
+
     def create_text(self, name: str, text: str) -> None:
         """Create a small file that appears whole or not at all. An existing file is never replaced."""
         draft = self._at(f"{name}.{uuid4().hex}.draft")

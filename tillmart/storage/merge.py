@@ -1,6 +1,6 @@
 """Row-level changes to stored tables. Each is one commit that rewrites only the days it touches."""
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,11 +22,16 @@ def days_in(table: Table, *frames: DataFrame) -> set[Day] | None:
     return _dates(union_all(frame.select(day_column) for frame in frames), day_column) if day_column else None
 
 
+def on_days(column: str, days: Collection[Day]) -> Column:
+    """Whether a date column holds one of the days. It is never null."""
+    listed = F.col(column).isNotNull() & F.col(column).isin([F.lit(day).cast("date") for day in days if day])
+    return listed | F.col(column).isNull() if None in days else listed
+
+
 def _candidates(stored: DataFrame, incoming: DataFrame, locator: str | None) -> DataFrame:
     if locator not in stored.columns:
         return stored
-    dates = [F.lit(day).cast("date") for day in _dates(incoming, locator) if day]
-    return stored.where(F.col(locator).isin(dates) | F.col(locator).isNull())
+    return stored.where(on_days(locator, {None, *_dates(incoming, locator)}))
 
 
 def upsert(
@@ -36,6 +41,7 @@ def upsert(
     *,
     newest_by: Sequence[str] = (),
     locator: str | None = None,
+    whole_days: Collection[Day] = (),
     marks: Marks | None = None,
     audit: Audit | None = None,
 ) -> None:
@@ -43,6 +49,7 @@ def upsert(
 
     ``rows`` must be unique by key. With ``newest_by``, a stored row stays if it is later in that order.
     ``audit`` sees only ``rows``. Stored rows passed it when they were written and must not block later merges.
+    On ``whole_days`` no stored row stays, whether or not ``rows`` has its key.
 
     Unless the day is part of the key, a row may move to another day, so the stored keys are searched for its
     old place. ``locator`` names a date column that the key alone determines. Stored rows with other dates
@@ -58,7 +65,8 @@ def upsert(
             days = days_in(table, incoming)
         else:
             days = days_in(table, incoming, with_keys_in(_candidates(table.read(), incoming, locator), incoming, keys))
-        stored = table.read(days=days)
+        stored = table.read(days=days and days - set(whole_days))
+        days = days if days is None else days | set(whole_days)
         if newest_by:
             merged = latest_per_key(union_all([stored, incoming]), keys, newest_by)
         else:

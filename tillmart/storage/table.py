@@ -2,13 +2,14 @@
 
 Spark writes every change into a new folder. A small numbered file then lists the folders that make up the
 table, and creating that file is the commit. A job that stops earlier leaves the table as it was. Stored files
-are never changed or removed, so earlier versions stay readable. A table has one writer at a time.
+are never changed or removed, so a running reader is not disturbed. A table has one writer at a time.
 
-    <table>/data/write=<id>/[<day column>=<date>/]*.parquet
+    <table>/data/write=v<number>-<id>/[<day column>=<date>/]*.parquet
     <table>/_versions/<number>.json
 """
 
 import json
+import re
 from bisect import bisect_left
 from collections import defaultdict
 from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
@@ -28,8 +29,8 @@ Marks = Mapping[str, int | str]
 # A test of newly written rows that raises to keep them from being committed.
 Audit = Callable[[DataFrame], None]
 
-_NO_DAY = "__HIVE_DEFAULT_PARTITION__"
-_FEW_RANGES = 32
+NO_DAY = "__HIVE_DEFAULT_PARTITION__"
+_FEW_TASKS = 32
 
 
 class SchemaError(ValueError):
@@ -56,11 +57,12 @@ class _Version:
     folders: Sequence[str] = ()
     marks: Marks = field(default_factory=dict)
     layout: Layout = Layout()
+    rewrites: int = 0
 
 
 def _day(folder: str) -> Day:
     value = folder.rpartition("=")[2]
-    return None if value == _NO_DAY else value
+    return None if value == NO_DAY else value
 
 
 def widen(schema: StructType, incoming: StructType) -> StructType:
@@ -73,15 +75,18 @@ def widen(schema: StructType, incoming: StructType) -> StructType:
     return StructType([*schema, *(column for column in incoming if column.name.lower() not in known)])
 
 
-def _clustered(rows: DataFrame, order: Sequence[str], many_folders: bool) -> DataFrame:
-    """Sort rows into ranges, which give each file a narrow span of values and split a busy day over many tasks.
+def clustered(rows: DataFrame, layout: Layout) -> DataFrame:
+    """Bring each day's rows together and sort them. Unlike ranges, days need no sample, so the rows are computed once.
 
-    Spark merges small ranges to keep files large. A small session that writes many folders keeps its few ranges
-    instead, because creating the files is then what takes the time.
+    Spark splits a busy day over many tasks and merges quiet days. A small session keeps its few tasks instead,
+    because creating the files is then what takes the time.
     """
-    ranges = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    fixed_count = [ranges] if many_folders and ranges <= _FEW_RANGES else []
-    return rows.repartitionByRange(*fixed_count, *order).sortWithinPartitions(*order)
+    day, order = layout.day_column, layout.cluster_by
+    if not day:
+        return rows.repartitionByRange(*order).sortWithinPartitions(*order) if order else rows
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    dealt = rows.repartition(tasks, day) if tasks <= _FEW_TASKS else rows.hint("rebalance", day)
+    return dealt.sortWithinPartitions(day, *order)
 
 
 class Table:
@@ -92,7 +97,7 @@ class Table:
         self._folder = Folder(spark, path)
         self._declared_layout = layout
         self.path = self._folder.path
-        self.versions_path = f"{self.path}/_versions"
+        self.data_path = f"{self.path}/data"
 
     @property
     def layout(self) -> Layout:
@@ -116,38 +121,40 @@ class Table:
         """Whether anything has been committed."""
         return self._folder.exists("_versions/1.json")
 
+    @property
+    def rewrites(self) -> int:
+        """How many commits did more than add rows."""
+        return self._load().rewrites
+
     def mark(self, name: str, default: int | str | None = None) -> int | str | None:
         """The committed value of a bookmark."""
         return self._load().marks.get(name, default)
 
-    def read(self, version: int | None = None, days: Collection[Day] | None = None) -> DataFrame:
-        """The rows of the latest or the given version, optionally of some days only."""
-        stored = self._load(version)
+    def read(self, days: Collection[Day] | None = None) -> DataFrame:
+        """The current rows, optionally of some days only."""
+        stored = self._load()
         if not stored.number:
             raise FileNotFoundError(f"no table at {self.path}")
         return self._scan(stored.schema, (f for f in stored.folders if days is None or _day(f) in days))
 
-    def appended_by(self, versions: Iterable[int]) -> DataFrame:
-        """The rows that the given commits appended. Commits that rewrote rows contribute none."""
-        folders = []
-        for number in versions:
-            before, after = set(self._load(number - 1).folders), set(self._load(number).folders)
-            if before <= after:
-                folders += sorted(after - before)
-        return self._scan(self._load().schema, folders)
-
-    def days_changed_between(self, after: int, until: int) -> set[Day]:
-        """The days whose rows may differ between two versions."""
-        return {_day(folder) for folder in set(self._load(after).folders) ^ set(self._load(until).folders)}
+    def days_changed_since(self, version: int) -> set[Day]:
+        """The days whose rows may differ from those of an earlier version."""
+        return {_day(folder) for folder in set(self._load(version).folders) ^ set(self._load().folders)}
 
     def data_folders(self) -> list[str]:
-        """The folders of plain Parquet files from which any other engine can read the current rows."""
-        return [f"{self.path}/data/{folder}" for folder in self._load().folders]
+        """The folders of Parquet files that hold the current rows."""
+        return [f"{self.data_path}/{folder}" for folder in self._load().folders]
+
+    def is_undecided(self, write: str) -> bool:
+        """Whether the folder of a write may yet be committed."""
+        aim = re.match(r"write=v([0-9]+)-", write)
+        return bool(aim) and not self._folder.exists(f"_versions/{aim[1]}.json")
 
     def superseded_folders(self) -> list[str]:
-        """The folders that only earlier versions use, for a retention job to remove once those are not needed."""
-        ever = {folder for number in range(1, self.version) for folder in self._load(number).folders}
-        return [f"{self.path}/data/{folder}" for folder in sorted(ever - set(self._load().folders))]
+        """The folders that were replaced or never committed, for a retention job to remove."""
+        writes = [write for write in self._folder.names("data") if not self.is_undecided(write)]
+        stored = (f"{self.data_path}/{folder}" for write in writes for folder in self._days_of(write) or [write])
+        return sorted(set(stored) - set(self.data_folders()))
 
     def overwrite(self, rows: DataFrame, marks: Marks | None = None, audit: Audit | None = None) -> None:
         """Replace the table's rows and columns."""
@@ -173,37 +180,31 @@ class Table:
             kept = [folder for folder in stored.folders if folder not in crowded]
             self._change(replace(stored, folders=kept), self._scan(stored.schema, crowded))
 
-    def restore(self, version: int) -> None:
-        """Make an earlier version current again, with its bookmarks. Version 0 is empty. No data is copied."""
-        current, earlier = self._load(), self._load(version)
-        self._commit(replace(earlier, number=current.number + 1, schema=earlier.schema or current.schema))
-
     def _change(self, base: _Version, rows: DataFrame, marks: Marks | None = None, audit: Audit | None = None) -> None:
-        schema = widen(base.schema, rows.schema)
-        spelling = {name.lower(): name for name in schema.names}
-        written = self._write(rows.toDF(*[spelling[name.lower()] for name in rows.columns]))
+        schema, name = widen(base.schema, rows.schema), f"write=v{base.number + 1}-{uuid4().hex}"
+        spelling = {column.lower(): column for column in schema.names}
+        written = self._write(rows.toDF(*[spelling[column.lower()] for column in rows.columns]), name)
         if audit:
             audit(self._scan(schema, written))
         folders, marks = [*base.folders, *written], {**base.marks, **(marks or {})}
-        self._commit(_Version(base.number + 1, schema, folders, marks, self.layout))
+        rewrites = base.rewrites + (len(base.folders) < len(self._load(base.number).folders))
+        self._commit(_Version(base.number + 1, schema, folders, marks, self.layout, rewrites))
 
-    def _write(self, rows: DataFrame) -> list[str]:
-        name, layout = f"write=w{uuid4().hex}", self.layout
-        by_day = [layout.day_column] if layout.day_column else []
-        if order := [*by_day, *layout.cluster_by]:
-            rows = _clustered(rows, order, many_folders=bool(by_day))
+    def _write(self, rows: DataFrame, name: str) -> list[str]:
+        layout = self.layout
         filters = {f"parquet.bloom.filter.enabled#{column}": True for column in layout.lookup_by}
-        writer = rows.write.options(**filters).option("parquet.bloom.filter.adaptive.enabled", True)
-        writer.parquet(f"{self.path}/data/{name}", partitionBy=by_day, compression="snappy")
-        if not by_day:
-            return [name]
-        return [f"{name}/{entry}" for entry in self._folder.names(f"data/{name}") if "=" in entry]
+        writer = clustered(rows, layout).write.options(**filters).option("parquet.bloom.filter.adaptive.enabled", True)
+        writer.parquet(f"{self.data_path}/{name}", partitionBy=layout.day_column, compression="snappy")
+        return self._days_of(name) if layout.day_column else [name]
+
+    def _days_of(self, write: str) -> list[str]:
+        return [f"{write}/{entry}" for entry in self._folder.names(f"data/{write}") if "=" in entry]
 
     def _scan(self, schema: StructType, folders: Iterable[str]) -> DataFrame:
-        paths = [f"{self.path}/data/{folder}" for folder in folders]
+        paths = [f"{self.data_path}/{folder}" for folder in folders]
         if not paths:
             return empty_frame(self.spark, schema)
-        reader = self.spark.read.schema(schema).option("basePath", f"{self.path}/data")
+        reader = self.spark.read.schema(schema).option("basePath", self.data_path)
         return reader.parquet(*paths).select(*[f"`{name}`" for name in schema.names])
 
     def _load(self, number: int | None = None) -> _Version:
@@ -212,7 +213,7 @@ class Table:
             return _Version()
         saved = json.loads(self._folder.read_text(f"_versions/{number}.json"))
         schema, layout = StructType.fromJson(saved["schema"]), Layout(**saved["layout"])
-        return _Version(number, schema, saved["folders"], saved["marks"], layout)
+        return _Version(number, schema, saved["folders"], saved["marks"], layout, saved.get("rewrites", 0))
 
     def _commit(self, version: _Version) -> None:
         saved = {
@@ -220,5 +221,6 @@ class Table:
             "layout": asdict(version.layout),
             "folders": version.folders,
             "marks": version.marks,
+            "rewrites": version.rewrites,
         }
         self._folder.create_text(f"_versions/{version.number}.json", json.dumps(saved))

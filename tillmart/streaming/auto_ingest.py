@@ -1,16 +1,17 @@
-"""Loading the files of all text feeds as they arrive, each exactly once."""
+"""Loading the files of all feeds as they arrive, each exactly once."""
 
+from dataclasses import replace
 from datetime import timedelta
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tillmart.ingest.arrivals import load_arrivals
 from tillmart.ingest.history import LoadHistory
-from tillmart.ingest.loader import RawLoader
-from tillmart.sources.feeds import TEXT_FEEDS
-from tillmart.sources.landing import ARCHIVE_NAME, ARCHIVE_SCHEMA, LandingArchive, LandingFolder
+from tillmart.sources.landing import ARCHIVE_NAME, ARCHIVE_SCHEMA, LandingArchive, LandingFolder, has_hidden_name
 from tillmart.storage.files import Folder
+from tillmart.storage.scratch import scratch_scope
 from tillmart.streaming.runner import NO_AGE_LIMIT, Batch, Source, start
 from tillmart.warehouse import Warehouse
 
@@ -23,24 +24,32 @@ def start_auto_ingest(
     interval: timedelta | None = timedelta(minutes=1),
     files_per_batch: int = 10_000,
 ) -> StreamingQuery:
-    """Watch a landing zone, files already present included, and skip files that hold a bad record.
+    """Watch a landing zone for text and Parquet files, those already present included, and skip faulty ones.
 
-    The load history makes a repeated batch harmless, and also lets this job follow a bulk backfill.
+    The load history makes a repeated batch harmless, and also lets this job follow a bulk backfill. Spark does not
+    announce files that are empty or have hidden names, so those are looked for at the start and with every batch.
     """
-    reader = warehouse.spark.readStream.options(maxFilesPerTrigger=files_per_batch, **NO_AGE_LIMIT)
-    if Folder(warehouse.spark, landing_dir).exists(ARCHIVE_NAME):
-        # Written as a glob, the path may name a single file as well as a folder.
-        arrivals = reader.schema(ARCHIVE_SCHEMA).parquet(f"{landing_dir}/{{{ARCHIVE_NAME}}}")
-        as_landing = LandingArchive.from_rows
-    else:
-        listing = reader.format("binaryFile").schema(_LISTING_SCHEMA).option("recursiveFileLookup", True)
-        arrivals = listing.load(landing_dir).select("path", "length")
-        as_landing = partial(LandingFolder.from_listing, root=landing_dir)
+    spark = warehouse.spark
+
+    def unannounced() -> LandingFolder:
+        return LandingFolder.open(spark, landing_dir).where(has_hidden_name() | (F.col("size_bytes") == 0))
 
-    def load(batch: Batch) -> None:
-        RawLoader(warehouse).load(as_landing(batch.rows), TEXT_FEEDS)
+    def load_archived(batch: Batch) -> None:
+        load_arrivals(LandingArchive.from_rows(batch.rows), warehouse)
 
-    return start("auto_ingest", Source(arrivals), warehouse, load, interval)
+    def load_listed(batch: Batch) -> None:
+        announced = LandingFolder.from_listing(batch.rows.where(F.col("length") > 0), landing_dir)
+        load_arrivals(replace(announced, files=announced.files.union(unannounced().files)), warehouse)
+
+    reader = spark.readStream.options(maxFilesPerTrigger=files_per_batch, **NO_AGE_LIMIT)
+    if Folder(spark, landing_dir).exists(ARCHIVE_NAME):
+        # Written as a glob, the path may name a single file as well as a folder.
+        archived = reader.schema(ARCHIVE_SCHEMA).parquet(f"{landing_dir}/{{{ARCHIVE_NAME}}}")
+        return start("auto_ingest", Source(archived), warehouse, load_archived, interval)
+    with scratch_scope(spark):
+        load_arrivals(unannounced(), warehouse)
+    listing = reader.format("binaryFile").schema(_LISTING_SCHEMA).option("recursiveFileLookup", True).load(landing_dir)
+    return start("auto_ingest", Source(listing.select("path", "length")), warehouse, load_listed, interval)
 
 
 def landing_auto_ingest(spark: SparkSession, data_dir: str) -> DataFrame:

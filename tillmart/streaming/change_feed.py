@@ -7,8 +7,9 @@ from itertools import pairwise
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillmart.frames import maximum, small_frame
+from tillmart.frames import small_frame
 from tillmart.operators.changes import net_changes
+from tillmart.operators.dedupe import latest_per_key
 from tillmart.plans import staging
 from tillmart.sources.raw import RawTables
 from tillmart.storage.table import Table
@@ -16,27 +17,39 @@ from tillmart.warehouse import Warehouse
 
 CHANGE_LOG = "stock_change_log"
 
+# The number of the run that logged a change. Changes apply by run, then by date, deletes before inserts.
+LOG_RUN = "log_run"
 
-def stock_changes(raw_inventory: DataFrame, after: date | None = None) -> DataFrame:
-    """What each version, or each later than ``after``, changed against the one before. The first adds all its rows."""
+_KEY = ["version_date", "store_id", "sku"]
+
+
+def replayed(changes: DataFrame) -> DataFrame:
+    """The stock that logged changes lead to."""
+    last = latest_per_key(changes, ["store_id", "sku"], [LOG_RUN, "version_date", "action"])
+    return last.where(F.col("action") == "INSERT").select("store_id", "sku", "qty")
+
+
+def log_new_versions(change_log: Table, raw_inventory: DataFrame) -> None:
+    """Append what each version since the last logged one changed against the one before. The first adds all its rows.
+
+    Logged changes are final. The last logged version may have been recounted since, so it is compared once more,
+    with the stock that the log has reached.
+    """
+    logged_up_to = change_log.mark("version_date")
     keyed = raw_inventory.dropna(subset=list(staging.INVENTORY.key))
-    if after:
-        keyed = keyed.where(F.col("snapshot_date") >= after)
+    if logged_up_to:
+        keyed = keyed.where(F.col("snapshot_date") >= date.fromisoformat(logged_up_to))
     # One row per calendar day at most, so this is safe to bring back and to broadcast.
     days = sorted(day for (day,) in keyed.select("snapshot_date").distinct().collect())
     successors = F.broadcast(small_frame(keyed.sparkSession, pairwise(days), "snapshot_date date, version_date date"))
 
     stock = staging.INVENTORY(keyed).select("snapshot_date", "store_id", "sku", F.col("opening_qty").alias("qty"))
     before = stock.join(successors, "snapshot_date").drop("snapshot_date")
-    versions = stock.withColumnRenamed("snapshot_date", "version_date")
-    new_versions = versions.where(F.col("version_date") > after) if after else versions
-    return net_changes(before, new_versions, ["version_date", "store_id", "sku"])
-
-
-def log_new_versions(change_log: Table, raw_inventory: DataFrame) -> None:
-    """Append the changes of the versions that came after the last logged one. Logged changes are final."""
-    logged = maximum(change_log.read(), "version_date") if change_log.exists else None
-    change_log.append(stock_changes(raw_inventory, logged))
+    if logged_up_to and days:
+        before = before.unionByName(replayed(change_log.read()).withColumn("version_date", F.lit(days[0])))
+    changes = net_changes(before, stock.withColumnRenamed("snapshot_date", "version_date"), _KEY)
+    marks = {"version_date": days[-1].isoformat()} if days else {}
+    change_log.append(changes.withColumn(LOG_RUN, F.lit(change_log.version + 1)), marks)
 
 
 def consume(
@@ -51,9 +64,10 @@ def consume(
     consumer starts with everything logged so far, or, without ``include_existing``, with what comes next.
     """
     latest = change_log.version
-    unseen = range(target.mark(CHANGE_LOG, 0 if include_existing else latest) + 1, latest + 1)
-    if unseen or not target.exists:
-        target.append(transform(change_log.appended_by(unseen)), {CHANGE_LOG: latest})
+    seen = target.mark(CHANGE_LOG, 0 if include_existing else latest)
+    if seen < latest or not target.exists:
+        unseen = change_log.read().where(F.col(LOG_RUN).between(seen + 1, latest))
+        target.append(transform(unseen), {CHANGE_LOG: latest})
 
 
 def stock_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,4 +76,4 @@ def stock_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     change_log, received = warehouse.table(CHANGE_LOG), warehouse.table("received_stock_changes")
     log_new_versions(change_log, RawTables(spark, data_dir)[staging.INVENTORY.source])
     consume(change_log, received)
-    return received.read()
+    return received.read().drop(LOG_RUN)

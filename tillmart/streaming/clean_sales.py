@@ -13,7 +13,7 @@ from tillmart.operators.dedupe import latest_per_key
 from tillmart.sources.feeds import LOAD_ORDER, POS_SALES
 from tillmart.sources.raw import RawTables
 from tillmart.storage.merge import upsert
-from tillmart.streaming.runner import Batch, Source, replay_source, start
+from tillmart.streaming.runner import Batch, Source, raw_source, start
 from tillmart.warehouse import TableSpec, Warehouse
 
 CLEAN_SALES = TableSpec(
@@ -45,12 +45,13 @@ def start_sales_merge(
     source: Source, warehouse: Warehouse, interval: timedelta | None = timedelta(minutes=1)
 ) -> StreamingQuery:
     """Keep the clean sales table current from a stream of raw lines."""
-    return start("sales_merge", source, warehouse, partial(merge_batch, warehouse), interval)
+    merge = partial(merge_batch, warehouse)
+    return start("sales_merge", source, warehouse, merge, interval, [CLEAN_SALES, KEYLESS_SALES])
 
 
 def pos_stream_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clean sales table after all raw lines have streamed into it."""
     warehouse = Warehouse.scratch(spark)
-    source = replay_source(RawTables(spark, data_dir)[POS_SALES.table])
+    source = raw_source(RawTables(spark, data_dir), POS_SALES.table)
     start_sales_merge(source, warehouse, interval=None).awaitTermination()
     return warehouse.table(CLEAN_SALES).read().select(*_LINE, "_loaded_at")

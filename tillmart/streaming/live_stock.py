@@ -11,8 +11,8 @@ from tillmart.frames import union_all
 from tillmart.plans import inventory
 from tillmart.sources.feeds import ERP_INVENTORY, POS_SALES
 from tillmart.sources.raw import RawTables, last_load
-from tillmart.streaming.clean_sales import CLEAN_SALES, merge_batch
-from tillmart.streaming.runner import Batch, Source, replay_source, start
+from tillmart.streaming.clean_sales import CLEAN_SALES, KEYLESS_SALES, merge_batch
+from tillmart.streaming.runner import Batch, Source, raw_source, start
 from tillmart.warehouse import TableSpec, Warehouse
 
 REFRESH_INTERVAL = timedelta(minutes=5)
@@ -26,8 +26,8 @@ def _refresh_daily_units(warehouse: Warehouse) -> DataFrame:
     """Total again the days on which the clean sales changed, including those that a corrected line left."""
     clean, units = warehouse.table(CLEAN_SALES), warehouse.table(DAILY_UNITS)
     version = clean.version
-    days = clean.days_changed_between(units.mark(CLEAN_SALES.name, 0), version)
-    units.replace_days(inventory.daily_units(clean.read(version, days), "qty"), days, {CLEAN_SALES.name: version})
+    days = clean.days_changed_since(units.mark(CLEAN_SALES.name, 0))
+    units.replace_days(inventory.daily_units(clean.read(days), "qty"), days, {CLEAN_SALES.name: version})
     return units.read()
 
 
@@ -60,12 +60,12 @@ def start_live_stock(
         since_oldest_count = units.where(F.col("sale_date") >= counts.agg(F.min("snapshot_date")).scalar())
         warehouse.publish(LIVE_STOCK, inventory.live_stock(counts, since_oldest_count))
 
-    return start("live_stock", source, warehouse, refresh, interval)
+    return start("live_stock", source, warehouse, refresh, interval, [CLEAN_SALES, KEYLESS_SALES])
 
 
 def live_stock_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Live stock after all raw sales lines have streamed in."""
     raw, warehouse = RawTables(spark, data_dir), Warehouse.scratch(spark)
-    source = replay_source(raw[POS_SALES.table])
+    source = raw_source(raw, POS_SALES.table)
     start_live_stock(source, warehouse, interval=None, raw_dir=data_dir).awaitTermination()
     return warehouse.table(LIVE_STOCK).read()

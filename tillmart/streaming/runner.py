@@ -4,30 +4,38 @@ The jobs keep their state in tables rather than in Spark's state store. No row i
 a watermark could never expire that state, whereas a table stored by day lets a batch touch only its own days.
 """
 
-from collections.abc import Callable
+import time
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
 
-from tillmart.sources.feeds import LOAD_ORDER
-from tillmart.storage.scratch import scratch_path, scratch_scope
+from tillmart.sources.raw import RawTables
+from tillmart.storage.files import Folder
+from tillmart.storage.scratch import scratch_scope
 from tillmart.storage.table import Marks, Table
-from tillmart.warehouse import Warehouse
+from tillmart.warehouse import TableSpec, Warehouse
 
 # Spark's file source ignores files much older than the newest it has seen unless it is told otherwise.
 NO_AGE_LIMIT = {"maxFileAge": "36500d"}
+BATCH_BYTES = 16 << 30
+COMMIT_PATIENCE = timedelta(minutes=10)
+
+
+class SourceChanged(RuntimeError):
+    """A stream cannot go on without losing rows or keeping rows that its table no longer has."""
 
 
 @dataclass(frozen=True)
 class Source:
-    """A stream, and how to get the rows that one of its batches stands for."""
+    """A stream, and how to get the rows that one of its batches stands for. A new ``generation`` starts afresh."""
 
     stream: DataFrame
     rows_of: Callable[[DataFrame], DataFrame] = lambda batch: batch
+    generation: int = 0
 
 
 @dataclass(frozen=True)
@@ -48,36 +56,56 @@ class Batch:
         return table.mark(self.stream_id, -1) >= self.number
 
 
-def folder_source(spark: SparkSession, folder: str, schema: StructType | str, files_per_batch: int) -> Source:
-    """The Parquet files that are in a folder or arrive there."""
-    reader = spark.readStream.schema(schema).options(maxFilesPerTrigger=files_per_batch, **NO_AGE_LIMIT)
-    return Source(reader.parquet(folder))
-
+def raw_source(
+    raw: RawTables, name: str, batch_bytes: int = BATCH_BYTES, patience: timedelta = COMMIT_PATIENCE
+) -> Source:
+    """A raw table's current rows and then those that it gains, in batches of whole files of about ``batch_bytes``.
 
-def table_source(table: Table, commits_per_batch: int = 100) -> Source:
-    """The rows appended to a table, from its first commit on. Rows that were never committed are never seen."""
-    options = {"pathGlobFilter": "*.json", "maxFilesPerTrigger": commits_per_batch, **NO_AGE_LIMIT}
-    commits = table.spark.readStream.options(**options).text(table.versions_path)
-    numbers = commits.select(F.substring_index(F.col("_metadata.file_name"), ".", 1).cast("int"))
-    return Source(numbers, lambda batch: table.appended_by(number for (number,) in batch.collect()))
-
-
-def replay_source(raw: DataFrame, batches: int = 3) -> Source:
-    """A raw table's history cut by load time into equal batches, to bring a new consumer up to date."""
-    spark, folder = raw.sparkSession, scratch_path(raw.sparkSession, "replay")
-    files_per_batch = spark.sparkContext.defaultParallelism
-    raw.repartitionByRange(batches * files_per_batch, *LOAD_ORDER).write.parquet(folder)
-    return folder_source(spark, folder, raw.schema, files_per_batch)
+    Files that were replaced or never committed are passed over. A batch that meets a load before its commit waits
+    for it. If the table is rewritten, as by an erasure or a rollback, the stream stops, and its next start is anew.
+    """
+    table = Table(raw.spark, f"{raw.folder}/{name}")
+    generation, schema = table.rewrites, raw[name].schema
+    reader = raw.spark.readStream.schema(schema).options(maxBytesPerTrigger=batch_bytes, **NO_AGE_LIMIT)
+    if not table.exists:
+        # Written as a glob, the path may name a single file as well as a folder.
+        return Source(reader.parquet(f"{raw.folder}/{{{name}.parquet}}"))
+
+    def committed(batch: DataFrame) -> DataFrame:
+        writes = [write for (write,) in batch.select("_write").distinct().collect()]
+        deadline = time.monotonic() + patience.total_seconds()
+        while any(map(table.is_undecided, writes)):
+            if time.monotonic() >= deadline:
+                raise SourceChanged(f"a write to {name} has not finished; repeat it, then start this stream again")
+            time.sleep(0.2)
+        current = {folder.rpartition("/")[2] for folder in table.data_folders()}
+        if table.rewrites != generation:
+            raise SourceChanged(f"{name} has been rewritten; start this stream again to rebuild its tables")
+        return batch.where(F.col("_write").isin([write for write in writes if write in current])).drop("_write")
+
+    files = reader.option("recursiveFileLookup", True).parquet(table.data_path)
+    write = F.element_at(F.split(F.col("_metadata.file_path"), "/"), -2)
+    return Source(files.withColumn("_write", write), committed, generation)
 
 
 def start(
-    name: str, source: Source, warehouse: Warehouse, process: Callable[[Batch], None], interval: timedelta | None
+    name: str,
+    source: Source,
+    warehouse: Warehouse,
+    process: Callable[[Batch], None],
+    interval: timedelta | None,
+    derived: Sequence[TableSpec] = (),
 ) -> StreamingQuery:
     """Start a job that handles a batch every ``interval``, or, without one, what is there now and then stops.
 
-    Its bookmark lives in the warehouse under its name and moves only after ``process`` has returned.
+    Its bookmark lives in the warehouse under its name and moves only after ``process`` has returned. A job that
+    begins without a bookmark first empties the tables that it has ``derived`` from the source.
     """
-    spark = warehouse.spark
+    spark, bookmark = warehouse.spark, f"{warehouse.root}/_streams/{name}/{source.generation}"
+    if not Folder(spark, bookmark).exists():
+        for table in map(warehouse.table, derived):
+            if table.exists:
+                table.overwrite(table.read(days=()))
 
     def handle(batch: DataFrame, number: int) -> None:
         stream_id = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
@@ -86,4 +114,4 @@ def start(
 
     trigger = {"processingTime": f"{interval.total_seconds()} seconds"} if interval else {"availableNow": True}
     writer = source.stream.writeStream.foreachBatch(handle).trigger(**trigger)
-    return writer.option("checkpointLocation", f"{warehouse.root}/_streams/{name}").start()
+    return writer.option("checkpointLocation", bookmark).start()

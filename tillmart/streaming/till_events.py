@@ -14,7 +14,7 @@ from tillmart.sources.feeds import POS_SALES
 from tillmart.sources.raw import RawTables
 from tillmart.storage.merge import days_in, upsert
 from tillmart.storage.scratch import materialize
-from tillmart.streaming.runner import Batch, Source, replay_source, start
+from tillmart.streaming.runner import Batch, Source, raw_source, start
 from tillmart.warehouse import TableSpec, Warehouse
 
 TILL_EVENTS = TableSpec(
@@ -59,12 +59,13 @@ def start_till_counts(
     source: Source, warehouse: Warehouse, interval: timedelta | None = timedelta(seconds=10)
 ) -> StreamingQuery:
     """Keep the events table and the hourly counts current. A late event counts in its own hour."""
-    return start("till_counts", source, warehouse, partial(_count_batch, warehouse), interval)
+    count = partial(_count_batch, warehouse)
+    return start("till_counts", source, warehouse, count, interval, [TILL_EVENTS, HOURLY_COUNTS])
 
 
 def pos_event_stream_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hourly counts after all raw sales lines have streamed in as events."""
     warehouse = Warehouse.scratch(spark)
-    source = replay_source(RawTables(spark, data_dir)[POS_SALES.table])
+    source = raw_source(RawTables(spark, data_dir), POS_SALES.table)
     start_till_counts(source, warehouse, interval=None).awaitTermination()
     return warehouse.table(HOURLY_COUNTS).read().drop("sale_date")

@@ -13,9 +13,9 @@ from tillmart.operators.sessions import activity_spans, merge_spans
 from tillmart.plans.staging import WEB_EVENT_FIELDS, typed_documents
 from tillmart.sources.feeds import WEB_EVENTS
 from tillmart.sources.raw import RawTables
-from tillmart.storage.merge import insert_missing, swap_rows
+from tillmart.storage.merge import days_in, insert_missing, swap_rows
 from tillmart.storage.scratch import materialize
-from tillmart.streaming.runner import Batch, Source, replay_source, start
+from tillmart.streaming.runner import Batch, Source, raw_source, start
 from tillmart.warehouse import TableSpec, Warehouse
 from tillmart.web.sessions import DEVICE, SESSION_GAP
 
@@ -39,35 +39,35 @@ def _within_reach(sessions: DataFrame, spans: DataFrame) -> DataFrame:
 
 
 def _extend_sessions(warehouse: Warehouse, batch: Batch) -> None:
-    """Record the batch's unseen events, then fold all events that the sessions lack into them."""
+    """Record the batch's unseen events under its number, then fold the events with that number into the sessions."""
     seen, sessions = warehouse.table(SEEN_EVENTS), warehouse.table(SESSIONS)
+    if batch.is_in(sessions):
+        return
     typed = typed_documents(batch.rows, {name: WEB_EVENT_FIELDS[name] for name in _EVENT})
-    events = typed.select(*_EVENT, day_of("event_ts").alias("event_date")).dropna().distinct()
-    insert_missing(seen, materialize(events), SEEN_EVENTS.key)
+    events = materialize(typed.select(*_EVENT, day_of("event_ts").alias("event_date")).dropna().distinct())
+    insert_missing(seen, events.withColumn("_batch", F.lit(batch.number).cast("bigint")), SEEN_EVENTS.key)
 
-    unfolded = range(sessions.mark(SEEN_EVENTS.name, 0) + 1, seen.version + 1)
-    if not unfolded:
-        return
-    spans = activity_spans(seen.appended_by(unfolded), DEVICE, "event_ts", SESSION_GAP)
-    marks = {SEEN_EVENTS.name: unfolded[-1]}
+    new = seen.read(days_in(seen, events)).where(F.col("_batch") == batch.number)
+    spans = activity_spans(new, DEVICE, "event_ts", SESSION_GAP)
     if sessions.exists:
         spans = materialize(spans)
         old = materialize(_within_reach(sessions.read(), spans))
-        swap_rows(sessions, old, materialize(_sessions_of(union_all([old, spans]))), SESSIONS.key, marks)
+        swap_rows(sessions, old, materialize(_sessions_of(union_all([old, spans]))), SESSIONS.key, batch.marks)
     else:
-        sessions.overwrite(_sessions_of(spans), marks)
+        sessions.overwrite(_sessions_of(spans), batch.marks)
 
 
 def start_web_sessions(
     source: Source, warehouse: Warehouse, interval: timedelta | None = timedelta(minutes=1)
 ) -> StreamingQuery:
     """Keep the sessions table current from a stream of raw web event documents."""
-    return start("web_sessions", source, warehouse, partial(_extend_sessions, warehouse), interval)
+    extend = partial(_extend_sessions, warehouse)
+    return start("web_sessions", source, warehouse, extend, interval, [SEEN_EVENTS, SESSIONS])
 
 
 def web_sessions_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sessions after all raw web events have streamed in."""
     warehouse = Warehouse.scratch(spark)
-    source = replay_source(RawTables(spark, data_dir)[WEB_EVENTS.table])
+    source = raw_source(RawTables(spark, data_dir), WEB_EVENTS.table)
     start_web_sessions(source, warehouse, interval=None).awaitTermination()
     return warehouse.table(SESSIONS).read().drop("end_date")

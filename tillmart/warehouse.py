@@ -1,6 +1,6 @@
 """The warehouse: a folder of tables, each published under its declared layout, tags and tests."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass, field
 from typing import Self
 
@@ -12,7 +12,7 @@ from tillmart.quality.checks import Check, Frames, enforce
 from tillmart.storage.files import Folder
 from tillmart.storage.merge import upsert
 from tillmart.storage.scratch import scratch_path
-from tillmart.storage.table import Audit, Layout, SchemaError, Table
+from tillmart.storage.table import Audit, Day, Layout, SchemaError, Table
 
 
 @dataclass(frozen=True)
@@ -22,7 +22,7 @@ class TableSpec:
     ``key`` identifies a row in merges, and ``locator`` names a date column that helps them to find it.
     ``day_column``, ``cluster_by`` and ``lookup_by`` are the table's :class:`Layout`. ``columns``, if given, fixes
     names, order and types. ``personal`` maps columns to the kind of personal data in them. ``checks`` must pass
-    before any write becomes visible.
+    before any write becomes visible. ``tests`` are run on the whole stored table once all marts are built.
     """
 
     name: str
@@ -34,6 +34,7 @@ class TableSpec:
     columns: Columns | None = None
     personal: Mapping[str, str] = field(default_factory=dict)
     checks: Sequence[Check] = ()
+    tests: Sequence[Check] = ()
 
     def admit(self, rows: DataFrame) -> DataFrame:
         """The rows with their tags, provided that they have the declared columns."""
@@ -75,10 +76,12 @@ class Warehouse:
         table.overwrite(spec.admit(rows), audit=spec.audit(related))
         return table.read()
 
-    def merge(self, spec: TableSpec, rows: DataFrame, related: Frames | None = None) -> DataFrame:
-        """Merge rows into a table by its key and return the whole table."""
-        table = self.table(spec)
-        upsert(table, spec.admit(rows), spec.key, locator=spec.locator, audit=spec.audit(related))
+    def merge(
+        self, spec: TableSpec, rows: DataFrame, related: Frames | None = None, whole_days: Collection[Day] = ()
+    ) -> DataFrame:
+        """Merge rows into a table by its key, or in place of all that ``whole_days`` hold, and return the table."""
+        table, audit = self.table(spec), spec.audit(related)
+        upsert(table, spec.admit(rows), spec.key, locator=spec.locator, whole_days=whole_days, audit=audit)
         return table.read()
 
 

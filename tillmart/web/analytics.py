@@ -7,11 +7,13 @@ from pyspark.sql import functions as F
 
 from tillmart.functions.values import finite, parse_compact_date
 from tillmart.sources.raw import RawTables
-from tillmart.storage.merge import days_in
-from tillmart.warehouse import TableSpec, Warehouse
+from tillmart.storage.exports import DailyExport
+from tillmart.storage.files import Folder
+from tillmart.storage.table import Layout
+from tillmart.warehouse import Warehouse
 
 SOURCE = "site_analytics_events"
-EXPORT = TableSpec("analytics_export", day_column="dt", cluster_by=("event_ts", "user_pseudo_id"))
+EXPORT_FOLDER = "analytics_export"
 
 
 def flatten(events: DataFrame) -> DataFrame:
@@ -38,10 +40,10 @@ def export(events: DataFrame, warehouse: Warehouse) -> DataFrame:
 
     The days among the events replace those days of earlier exports. Other days stay.
     """
-    table = warehouse.table(EXPORT)
+    folder = DailyExport(warehouse.spark, warehouse.root, EXPORT_FOLDER, Layout("dt", ("event_ts", "user_pseudo_id")))
     shards = flatten(events).withColumn("dt", F.col("event_date"))
-    table.replace_days(shards, days_in(table, shards) if table.exists else None)
-    return table.read()
+    folder.replace_days(shards)
+    return folder.read(shards.schema)
 
 
 def daily_purchases(exported: DataFrame, first_day: date, last_day: date) -> DataFrame:
@@ -82,8 +84,12 @@ def analytics_export_flatten(spark: SparkSession, data_dir: str) -> DataFrame:
 def analytics_daily_purchases(
     spark: SparkSession, data_dir: str, first_day: date = date(2025, 12, 1), last_day: date = date(2025, 12, 31)
 ) -> DataFrame:
-    """A month's daily purchases and revenue by traffic medium."""
-    return daily_purchases(export(RawTables(spark, data_dir)[SOURCE], Warehouse.scratch(spark)), first_day, last_day)
+    """A month's daily purchases and revenue by traffic medium, from the folder's export or else a fresh one."""
+    if Folder(spark, data_dir).exists(EXPORT_FOLDER):
+        return daily_purchases(spark.read.parquet(f"{data_dir}/{EXPORT_FOLDER}"), first_day, last_day)
+    wanted = F.col("event_date").between(f"{first_day:%Y%m%d}", f"{last_day:%Y%m%d}")
+    events = RawTables(spark, data_dir)[SOURCE].where(wanted)
+    return daily_purchases(export(events, Warehouse.scratch(spark)), first_day, last_day)
 
 
 def analytics_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
