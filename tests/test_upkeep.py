@@ -6,18 +6,20 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from tests.builders import SALES_HEADER, count, customer, day, instant, land, line, order, raw_tables, touch
+from tests.builders import SALES_HEADER, count, customer, day, document, instant, land, line, order, raw_tables, touch
 from tests.support import assert_reports_add_up, assert_same, rows_of, stated
 from tillmart import cli
 from tillmart.defaults import PREVIOUS_RUN_TIME, RUN_TIME
 from tillmart.jobs.landing import store_day_overview
 from tillmart.jobs.refresh import refresh_facts
+from tillmart.marketing.attribution import ATTRIBUTION_FACT, attribute, publish_attribution
+from tillmart.marts import vault
 from tillmart.marts.dimensions import publish_dimensions, publish_model
 from tillmart.marts.inventory import OVERFLOWED_STOCK, refresh_inventory_fact
 from tillmart.marts.rebuild import rebuild_days, sales_fact_day_rebuild
 from tillmart.marts.sales import OVERFLOWED_SALES, SALES_FACT, refresh_sales_fact
 from tillmart.marts.seed_lists import reload_seed_lists, seed_usage
-from tillmart.marts.touches import TOUCHPOINT_FACT
+from tillmart.marts.touches import TOUCHPOINT_FACT, refresh_touchpoint_fact
 from tillmart.plans.models import Models
 from tillmart.quality.mart_tests import run_mart_tests
 from tillmart.sources import seeds
@@ -133,3 +135,41 @@ def test_an_edited_list_reaches_the_facts_and_outlasts_a_rebuild_of_the_dimensio
     keyed = [(seed, code, md5(code.encode()).hexdigest(), rows) for seed, code, rows in expected]
     assert rows_of(seed_usage(warehouse)) == keyed
     assert warehouse.table(TOUCHPOINT_FACT).read().count() == 2
+
+
+def test_touches_and_attribution_equal_a_rebuild_and_untouched_days_keep_their_files(spark, warehouse):
+    def refresh(**tables):
+        models = Models(raw_tables(spark, **tables))
+        stored = refresh_touchpoint_fact(models, warehouse), publish_attribution(models, warehouse)
+        folders = (warehouse.table(spec).data_folders() for spec in (TOUCHPOINT_FACT, ATTRIBUTION_FACT))
+        return *stored, [folder for listed in folders for folder in listed if "date=2025-06" in folder]
+
+    old, bo = {"_loaded_at": "08-20"}, {"customer_email": "bo@example.test"}
+    events = [
+        touch("stays", "06-01", **bo, **old),
+        touch("of a guest", "07-01", **old),
+        touch("of a new campaign", "07-20", utm_campaign="K1", **bo, **old),
+        touch("withdrawn", "08-01", **bo, **old),
+        touch("newest", "09-01", **bo),
+    ]
+    orders = [order("O1", "06-02", **bo), order("O2", "07-02"), order("O3", "08-08", **bo), order("O4", "05-01")]
+    *_, june = refresh(web_event_docs=events, ecom_order_lines=orders)
+    later = {
+        "web_event_docs": [*events, touch("withdrawn", "08-01", None, **bo), touch("late", "09-09", **bo)],
+        "ecom_order_lines": [*orders, order("O4", "05-01", order_status="CANCELLED"), order("O5", **bo)],
+        "crm_customer_docs": [customer()],
+        "ad_performance_docs": [document(date="2025-07-20", ad_id="A1", campaign_id="K1")],
+    }
+    touches, credits, june_now = refresh(**later)
+    rebuilt = Models(raw_tables(spark, **later))
+    assert rows_of(touches) == rows_of(rebuilt.touchpoint_fact)
+    assert rows_of(credits.drop("attribution_key", "order_date")) == rows_of(attribute(rebuilt.order_touches()))
+    assert june_now == june and len(june) == 2
+
+
+def test_the_vault_links_old_lines_once_their_card_becomes_known(spark, warehouse):
+    lines = [line("T-20250801-1", loyalty_id="L2", _loaded_at="08-02"), line("T-20250901-1", loyalty_id="L1")]
+    for customers in ([customer()], [customer(), customer("C2", loyalty_id="L2")]):
+        raw = raw_tables(spark, pos_sales_lines=lines, crm_customer_docs=customers)
+        vault.load_vault(Models(raw), warehouse, RUN_TIME)
+    assert rows_of(warehouse.table(vault.SALES_LINK).read(), "receipt_day") == [(day("08-01"),), (day("09-01"),)]

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tillmart.concurrency import run_together
 from tillmart.defaults import RUN_TIME
-from tillmart.functions.keys import hash_key
+from tillmart.functions.keys import hash_key, receipt_day
 from tillmart.operators.dedupe import latest_per_key
 from tillmart.operators.history import comparable
 from tillmart.operators.lookups import lookup_join
@@ -20,12 +20,16 @@ from tillmart.plans import identity, staging
 from tillmart.plans.models import Models
 from tillmart.sources import feeds
 from tillmart.storage.merge import insert_missing
+from tillmart.storage.scratch import materialize
+from tillmart.storage.table import Table
 from tillmart.warehouse import TableSpec, Warehouse
 
 CUSTOMER_HUB = TableSpec("hub_customer", key=("customer_hk",))
 PRODUCT_HUB = TableSpec("hub_product", key=("product_hk",))
 PROFILE_SATELLITE = TableSpec("sat_customer_profile", key=("customer_hk", "load_dts"))
-SALES_LINK = TableSpec("link_sale_line", key=("sale_line_hk",))
+SALES_LINK = TableSpec("link_sale_line", key=("receipt_day", "sale_line_hk"), day_column="receipt_day")
+# Hashes of the cards whose lines have been linked.
+LINKED_CARDS = "linked_cards"
 
 _PROFILE = ("segment", "loyalty_tier", "city", "country_code")
 
@@ -34,6 +38,18 @@ def _key(name: str, *parts: str) -> Column:
     return F.unhex(hash_key(*parts)).alias(name)
 
 
+def _unlinked_lines(models: Models, linked: Table, cards: DataFrame) -> DataFrame:
+    """The staged lines that the link may lack: those loaded recently, and those whose card has become known."""
+    source = staging.POS_LINES.source
+    if not (recent := models.raw.loaded_since(source, linked.mark(source))):
+        return models.staged(staging.POS_LINES)
+    lines, new_cards = staging.POS_LINES(recent), materialize(cards.subtract(linked.read()))
+    if not new_cards.isEmpty():
+        has_new_card = F.unhex(hash_key("loyalty_id")).isin(new_cards) & F.col("loyalty_id").isNotNull()
+        lines = lines.unionByName(staging.POS_LINES.matching(models.raw[source], has_new_card)).distinct()
+    return materialize(lines)
+
+
 def load_vault(models: Models, warehouse: Warehouse, loaded_at: datetime) -> None:
     """Insert the customers, products, profiles and sales lines that the vault has not seen."""
     customer_key, product_key = _key("customer_hk", "customer_id"), _key("product_hk", "sku")
@@ -46,10 +62,13 @@ def load_vault(models: Models, warehouse: Warehouse, loaded_at: datetime) -> Non
         customer_key, F.col("updated_at").alias("load_dts"), hash_diff.alias("hash_diff"), *_PROFILE
     )
 
-    carded = models.staged(staging.POS_LINES).select("*", *identity.identifier(identity.LOYALTY_ID, "loyalty_id"))
+    linked, is_card = warehouse.table(LINKED_CARDS), F.col("identifier_type") == identity.LOYALTY_ID
+    cards = models.crm_identities.where(is_card).select(_key("card_hk", "identifier_value"))
+    carded = _unlinked_lines(models, linked, cards).select("*", *identity.identifier(identity.LOYALTY_ID, "loyalty_id"))
     sales = lookup_join(carded, models.crm_identities, identity.IDENTIFIER, "inner").select(
         _key("sale_line_hk", "transaction_id", "line_no"), customer_key, product_key, "transaction_id", "line_no"
     )
+    sales = sales.withColumn("receipt_day", receipt_day("transaction_id"))
 
     def insert(spec: TableSpec, rows: DataFrame, source: feeds.Feed) -> None:
         stamped = rows.withColumns({"_loaded_at": F.lit(loaded_at), "record_source": F.lit(source.name)})
@@ -62,6 +81,7 @@ def load_vault(models: Models, warehouse: Warehouse, loaded_at: datetime) -> Non
         partial(insert, PROFILE_SATELLITE, profiles, feeds.CRM_CUSTOMERS),
         partial(insert, SALES_LINK, sales, feeds.POS_SALES),
     )
+    linked.overwrite(cards, {feeds.POS_SALES.table: models.raw.progress(feeds.POS_SALES.table)})
 
 
 def sales_with_current_profiles(warehouse: Warehouse) -> DataFrame:

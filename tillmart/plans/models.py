@@ -234,7 +234,10 @@ class Models:
     @_mart
     def touchpoint_fact(self) -> DataFrame:
         """Marketing touches by identified people."""
-        identified = touches.identified_touches(self.staged(staging.WEB_EVENTS))
+        return self.keyed_touches(touches.identified_touches(self.staged(staging.WEB_EVENTS)))
+
+    def keyed_touches(self, identified: DataFrame) -> DataFrame:
+        """The touchpoint fact's rows for some identified touches."""
         lookups = self.customer_history, self.campaign_dimension, self.channel_dimension
         return touches.touchpoint_fact(identified, *lookups)
 

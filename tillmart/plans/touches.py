@@ -69,8 +69,12 @@ def identified_touches(web_events: DataFrame) -> DataFrame:
 
 
 def touchpoint_fact(touches: DataFrame, customers: History, campaigns: DataFrame, channels: DataFrame) -> DataFrame:
-    """The touches, keyed to their campaign, their channel and the customer's version at the time."""
-    keyed = _with_campaign(with_customer_version(touches, customers, F.col("touched_at")), campaigns)
+    """The touches, keyed to their campaign, their channel and the customer's version at the time.
+
+    They keep their ``_email``, so that they can be keyed again when it turns out to be another customer's.
+    """
+    named = touches.withColumn("_email", F.col("identifier_value"))
+    keyed = _with_campaign(with_customer_version(named, customers, F.col("touched_at")), campaigns)
     return with_channel(keyed, channels).select(
         "touchpoint_id",
         date_key(day_of("touched_at")).alias("date_key"),
@@ -84,6 +88,8 @@ def touchpoint_fact(touches: DataFrame, customers: History, campaigns: DataFrame
         "event_type",
         "utm_source",
         "utm_medium",
+        "_email",
+        day_of("touched_at").alias("touch_date"),
     )
 
 

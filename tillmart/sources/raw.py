@@ -12,6 +12,8 @@ from tillmart.sources.feeds import FEED_OF_TABLE, LINEAGE
 from tillmart.storage.files import Folder
 from tillmart.storage.table import Table
 
+LOAD_OVERLAP = timedelta(days=3)
+
 
 def last_load(rows: DataFrame) -> datetime | None:
     """The greatest ``_loaded_at`` of some rows, in UTC."""
@@ -39,6 +41,21 @@ class RawTables:
         """The tables as a run at that moment saw them."""
         return replace(self, loaded_before=moment)
 
+    def progress(self, name: str) -> str:
+        """A bookmark for a job that has dealt with all of a table's present rows."""
+        newest = last_load(self[name])
+        return f"{self._loaded(name).rewrites} {newest.isoformat() if newest else ''}"
+
+    def loaded_since(self, name: str, progress: str | None) -> DataFrame | None:
+        """The rows loaded since a bookmark or shortly before, in case a load overlapped the job that set it.
+
+        None if the job must start over, as it must after the table has been rewritten.
+        """
+        rewrites, _, newest = (progress or "").partition(" ")
+        if not newest or int(rewrites) != self._loaded(name).rewrites:
+            return None
+        return self[name].where(F.col("_loaded_at") > datetime.fromisoformat(newest) - LOAD_OVERLAP)
+
     def stored_bytes(self, name: str) -> int:
         """The space that a table takes up."""
         return Folder(self.spark, self.folder).size(name if self._loaded(name).exists else f"{name}.parquet")

@@ -164,11 +164,13 @@ class Table:
         """Add rows. New columns join the table and are null in its older rows."""
         self._change(self._load(), rows, marks)
 
-    def replace_days(self, rows: DataFrame, days: Collection[Day] | None, marks: Marks | None = None) -> None:
+    def replace_days(
+        self, rows: DataFrame, days: Collection[Day] | None, marks: Marks | None = None, audit: Audit | None = None
+    ) -> None:
         """Put the rows in place of the given days, or of everything if ``days`` is None."""
         stored = self._load()
         kept = [folder for folder in stored.folders if days is not None and _day(folder) not in days]
-        self._change(replace(stored, folders=kept), rows, marks)
+        self._change(replace(stored, folders=kept), rows, marks, audit)
 
     def compact(self, small_bytes: int = 128 << 20) -> None:
         """Rewrite the small folders that frequent appends leave behind as one per day. No row changes."""
