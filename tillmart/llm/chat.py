@@ -143,6 +143,7 @@ def format_segments(conversations: DataFrame, segment_turns: int = 256) -> DataF
     Each segment is a conversation by the grammar, so an endless conversation is spread over many rows and tasks.
     A null text or role is empty. Turns go by ``turn`` with nulls last, in a null segment, and ties by role and text.
     Repeated rows are repeated turns, rows without ``conv_id`` are one conversation, and other columns are not read.
+    No text is cut, however long, and an empty table gives no rows.
     """
     role, text = F.coalesce("role", F.lit("")), F.coalesce("text", F.lit(""))
     segment = F.floor(F.col("turn") / segment_turns).alias("segment")

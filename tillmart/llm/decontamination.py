@@ -146,7 +146,8 @@ def benchmark_matches(documents: DataFrame, benchmark: DataFrame, matching: Matc
 
     Case and ASCII punctuation are ignored. A null or empty text quotes nothing, and an item with fewer words than a
     shingle is too short to be quoted. Repeated items count once, documents without an id are not searched, of equally
-    similar passages the first is given, and other columns are not read. The documents are not shuffled.
+    similar passages the first is given, and other columns are not read. Texts and items of any length count whole,
+    and an empty table on either side gives no rows. The documents are not shuffled.
     """
     spark = documents.sparkSession
 

@@ -144,7 +144,8 @@ def plan_mixture(documents: DataFrame, mixture: Mixture = Mixture()) -> DataFram
 
     The draw depends only on the id and the seed, so reruns agree, and so do rows with the same id or none. A null
     source, language or topic is a value of its own. A null or empty text has no tokens and no topic, and a
-    combination without tokens is not drawn. Other columns are not read unless the mixture names them.
+    combination without tokens is not drawn. Other columns are not read unless the mixture names them. A long text is
+    counted and drawn whole, of equally frequent words a fixed one gives the topic, and an empty table gives no rows.
     """
     drawn = _draw(documents, mixture, F.col("doc_id"))
     return drawn.select(F.col("carried").alias("doc_id"), "cell.*", "n_tokens", "probability", "kept")

@@ -214,7 +214,8 @@ def near_duplicate_groups(documents: DataFrame, minhash: MinHash = MinHash(), ti
 
     Words end at ASCII white space, with A-Z in lower case. A text of fewer words than a shingle is one shingle. One
     that is null or has no words is linked with nothing. Rows without an id are left out, repeated rows get equal
-    results, and other columns are not read. ``tile_side`` bounds the size of tasks and has no effect on the result.
+    results, and other columns are not read. Texts of any length count whole, a pair right at the threshold is linked,
+    and an empty table gives no rows. ``tile_side`` bounds the size of tasks and has no effect on the result.
     """
     return run_steps(documents.sparkSession, lambda: _group_rows(documents, minhash, tile_side))
 

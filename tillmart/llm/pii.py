@@ -94,7 +94,8 @@ def find_personal_data(documents: DataFrame, model: SpanModel) -> DataFrame:
 
     A span has a ``kind``, offsets in code points and in bytes, a ``score``, and says whether it is ``certain``. Spans
     may overlap, but one that is not certain never lies within another. A null or empty text has none, repeated rows
-    are each searched, and other columns are not read. Nothing is shuffled.
+    and rows without an id are each searched, other columns are not read, and an empty table gives no rows. A text of
+    any length is searched whole, and nothing is shuffled.
     """
     return _with_spans(documents.select("doc_id", "text"), model, "spans").drop("text")
 

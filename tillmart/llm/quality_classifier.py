@@ -59,7 +59,11 @@ def quality_score(text: Column, network: ByteNetwork) -> Column:
 
 
 def score_quality(documents: DataFrame, network: ByteNetwork, min_score: float = MIN_SCORE) -> DataFrame:
-    """Give every row's ``doc_id`` a ``score`` and a 0 or 1 in ``predicted``. Other columns are not read."""
+    """Give every row's ``doc_id`` a ``score``, and in ``predicted`` a 1 if that is at least ``min_score``, else 0.
+
+    A text of any length is scored whole, and a null as an empty one. Repeated rows and rows without an id are each
+    scored, other columns are not read, and an empty table gives no rows.
+    """
     scored = documents.select("doc_id", quality_score(F.col("text"), network).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= min_score).cast("int"))
 

@@ -122,7 +122,8 @@ def apply_quality_rules(documents: DataFrame, spreads: float = 3.0, min_group: i
     """Give every row's ``doc_id`` its counts, ``base_failed``, ``kept`` and the signals that lie ``out_of_limits``.
 
     A null text has no words and so fails. A null language or source is a group of its own. Repeated rows are each
-    counted and judged, a value right on a limit passes, and other columns are not read.
+    counted and judged, a value right on a limit passes, and other columns are not read. A text of any length is
+    measured whole, and an empty table gives no rows.
     """
     measured = materialize(measure_documents(documents))
     group = F.struct("lang", "source").alias("group")

@@ -195,7 +195,7 @@ def remove_repeated_passages(documents: DataFrame, search: RepeatSearch = Repeat
     A byte goes if it lies in a string of ``min_bytes`` that also starts anywhere else, in the same document or
     another. All occurrences go, overlapping ones too, and a cut may fall inside a character. A null text is empty.
     Rows that are equal in id and text are one document, rows without an id stay whole and match nothing, and other
-    columns are not read.
+    columns are not read. A text of any length is searched whole, and an empty table gives no rows.
     """
     data = F.coalesce("text", F.lit("")).cast("binary")
     texts = documents.select(F.col("doc_id").cast("bigint"), F.xxhash64(data).alias("version"), data.alias("data"))

@@ -93,7 +93,7 @@ def length_histogram(documents: DataFrame, tokenizer_file: str | None = None) ->
 
     ``quantile`` is the share of documents that are no longer, and ``truncated_tokens`` is what remains of the corpus
     under a context limit of that length. Null and empty texts have length 0, repeated rows count each time, only
-    ``text`` is read, and an empty table has no rows.
+    ``text`` is read, no text is cut however long, and an empty table has no rows.
     """
     lengths = documents.select(token_count(F.col("text"), tokenizer_file).alias("n_tokens"))
     counts = materialize(lengths.groupBy("n_tokens").agg(F.count("*").alias("n_docs")))

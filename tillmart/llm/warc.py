@@ -102,7 +102,7 @@ def write_archives(pages: DataFrame, folder: str, fetched_at: Column, archive_by
 
     Of equal payloads of 100 bytes or more, that with the least id is stored, and the others are revisits of it. Rows
     that share that id, or have none, are stored too. A null page is empty, a null URL is ``about:blank``, a null time
-    is 1970, other columns are not read, and no rows make no files.
+    is 1970, other columns are not read, a page of any size is one record, and no rows make no files.
 
     Each attempt of a task writes files of its own. Those that count are listed in the table ``manifest`` in the folder,
     which Spark commits, so a lost executor leaves no page out and none twice. A folder can be written only once.
