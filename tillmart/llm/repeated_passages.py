@@ -11,7 +11,7 @@ from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
-from itertools import groupby, islice
+from itertools import groupby
 from operator import itemgetter
 
 import numpy as np
@@ -49,11 +49,20 @@ def _map_rows(rows: DataFrame, step, columns: str) -> DataFrame:
     schema = StructType.fromDDL(columns)
     arrow_schema = to_arrow_schema(schema)
 
+    def as_batch(results: list[tuple]) -> pa.RecordBatch:
+        return pa.record_batch(list(map(list, zip(*results, strict=True))), schema=arrow_schema)
+
     def run_step(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         slices = (batch.slice(first, 256) for batch in batches for first in range(0, len(batch), 256))
-        results = step(row for some in slices for row in zip(*some.to_pydict().values(), strict=True))
-        while done := list(islice(results, 1024)):
-            yield pa.record_batch(list(map(list, zip(*done, strict=True))), schema=arrow_schema)
+        done, weight = [], 0
+        for result in step(row for some in slices for row in zip(*some.to_pydict().values(), strict=True)):
+            done.append(result)
+            weight += 1024 + sum(len(value) for value in result if isinstance(value, bytes | list))
+            if weight > 4 << 20:
+                yield as_batch(done)
+                done, weight = [], 0
+        if done:
+            yield as_batch(done)
 
     return rows.mapInArrow(run_step, schema)
 
