@@ -8,6 +8,7 @@ import pytest
 
 from tests.llm.corpus import documents_of, edited, prose, words
 from tests.support import rows_of
+from tillmart.llm import near_duplicates
 from tillmart.llm.batches import Ragged
 from tillmart.llm.minhash import MinHash
 from tillmart.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
@@ -60,6 +61,19 @@ def test_groups_equal_brute_force(spark, many_tasks):
     assert rows_of(groups) == brute_force(rows, 3, 85)
 
 
+def test_texts_that_only_share_a_template_are_never_tiled(spark, monkeypatch):
+    random, open_tiles, tiles = Random(2), near_duplicates._open_tiles, []
+    template = prose(random, 200)
+
+    def count_tiles(*args):
+        tiles.append(open_tiles(*args).count())
+        return open_tiles(*args)
+
+    monkeypatch.setattr(near_duplicates, "_open_tiles", count_tiles)
+    documents = documents_of(spark, [(doc_id, f"{template} {prose(random, 30)}") for doc_id in range(1000)])
+    assert near_duplicate_groups(documents).where("kept").count() == 1000 and tiles == [0]
+
+
 def test_one_row_of_each_group_stays_with_its_columns(spark):
     random = Random(1)
     text, other = prose(random, 200), prose(random, 200)

@@ -3,8 +3,9 @@
 Equal texts become one node first. Nodes that share a band bucket are candidates, packed signatures screen them, and
 the full sets of shingles confirm every link. Only the groups are wanted, so a bucket's pairs are never listed:
 
-1. Each node is compared with the most central node of its buckets, which unites the bulk of any large group.
-2. What is still apart within a bucket is screened in tiles of bounded size. A node proposes only its best few
+1. Nodes with too many shingles of their own leave, which empties the buckets that only a shared template has filled.
+2. Each node is compared with the most central node of its buckets, which unites the bulk of any large group.
+3. What is still apart within a bucket is screened in tiles of bounded size. A node proposes only its best few
    partners. The step is repeated, with a larger quota, among the nodes of the pairs that this put off, so no link
    between two groups is lost.
 """
@@ -66,6 +67,13 @@ def _add_parity(minhash: MinHash, batches: Batches) -> Batches:
         yield batch.append_column("parity", as_lists(bitmaps.view(np.uint64)))
 
 
+def _list_shingles(minhash: MinHash, batches: Batches) -> Batches:
+    for batch in small_batches(batches):
+        sets = [_distinct(hashes) for hashes in _shingles(batch, minhash).rows()]
+        owners = np.repeat(batch["node"].to_numpy(), list(map(len, sets)))
+        yield pa.record_batch({"node": owners, "shingle": np.concatenate(sets).view(np.int64)})
+
+
 def _propose(minhash: MinHash, quota: int, batches: Batches) -> Batches:
     """Screen each tile's askers against its offers, and name each asker's best partners in other groups.
 
@@ -111,6 +119,20 @@ def _confirm(minhash: MinHash, batches: Batches) -> Batches:
         yield batch.select(["a", "b"]).filter(list(map(is_link, batch["text_a"], batch["text_b"])))
 
 
+def _able_to_link(postings: DataFrame, texts: DataFrame, minhash: MinHash) -> DataFrame:
+    """The postings whose node shares enough shingles, with anyone, for a link to the smallest node of the bucket."""
+    listed = texts.select("node", "text").mapInArrow(partial(_list_shingles, minhash), "node bigint, shingle bigint")
+    owners = listed.groupBy("shingle").agg(F.min("node").alias("node"), F.count("*").alias("n"))
+    private = owners.where(F.col("n") == 1).groupBy("node").agg(F.count("*").alias("private"))
+    size, percent = F.col("n_shingles"), minhash.min_percent
+    shared = size - F.coalesce("private", F.lit(0))
+    able = texts.select("node", size).join(private, "node", "left").where(100 * shared >= percent * size)
+    sized = postings.join(materialize(able), "node")
+    smallest = sized.groupBy("bucket").agg(F.min(size).alias("smallest"))
+    within_reach = (100 + percent) * shared >= percent * (size + F.col("smallest"))
+    return materialize(lookup_join(sized, smallest, ["bucket"], "inner").where(within_reach).select(*postings.columns))
+
+
 def _member(asks: Column, offers: Column, node: str = "node", group: str = "group") -> Column:
     return F.struct(F.col(node).alias("node"), F.col(group).alias("group"), asks.alias("asks"), offers.alias("offers"))
 
@@ -173,7 +195,7 @@ def _merged(groups: DataFrame, links: DataFrame) -> DataFrame:
 
 
 def _group_nodes(postings: DataFrame, texts: DataFrame, minhash: MinHash, tile_side: int) -> DataFrame:
-    groups = texts.select("node", F.col("node").alias("group"))
+    postings, groups = _able_to_link(postings, texts, minhash), texts.select("node", F.col("node").alias("group"))
     groups = _merged(groups, _links(_screen(_pivot_tiles(postings), texts, minhash, 1), texts, minhash))
     quota = 4
     while True:
