@@ -1,15 +1,23 @@
 """Properties of the physical plans on which the jobs rely at scale."""
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
+from tests.builders import day
 from tillmart.defaults import RUN_TIME
 from tillmart.marts.sales import refresh_sales_fact
+from tillmart.marts.staging import stage_pos_lines
 from tillmart.operators.lookups import lookup_join
 from tillmart.plans import staging
 from tillmart.plans.models import Models
+from tillmart.quality.monitoring import duplicate_line_copies
+from tillmart.quality.reconciliation import arrivals
 from tillmart.reports.sales import month_region_sales, top_sales_lines
 from tillmart.reports.wholesale import pricing_summary
+from tillmart.sources.raw import RawTables
+from tillmart.storage.table import Layout, clustered
 
 
 @pytest.fixture
@@ -71,3 +79,21 @@ def test_top_lines_need_no_full_sort_and_no_python(spark, sample, plan_of):
 
 def test_date_filters_reach_the_scan(spark, sample, plan_of):
     assert "LessThan(l_shipdate" in plan_of(pricing_summary(spark, sample))
+    assert "LessThan(sold_at" in plan_of(arrivals(RawTables(spark, sample), [day("12-01")]))
+
+
+def test_staging_takes_one_scan_and_one_shuffle_and_nothing_before(spark, sample, plan_of):
+    jobs = spark.sparkContext.statusTracker().getJobIdsForGroup
+    before = set(jobs())
+    nodes = re.findall(r"^\(\d+\) (Scan|Exchange)", plan_of(stage_pos_lines(spark, sample)), re.MULTILINE)
+    assert nodes == ["Scan", "Exchange"] and set(jobs()) <= before
+
+
+def test_writing_by_day_takes_no_sample_of_the_rows(spark, sample, plan_of):
+    sales = Models.from_raw(spark, sample).sales("sale_date", "store_id")
+    assert "rangepartitioning" not in plan_of(clustered(sales, Layout("sale_date", ["store_id"])))
+
+
+def test_file_names_are_gathered_only_for_repeated_lines(spark, sample, plan_of):
+    plan = plan_of(duplicate_line_copies(spark, sample))
+    assert plan.index("Join type: LeftSemi") < plan.index("partial_collect_set")

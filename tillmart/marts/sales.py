@@ -17,7 +17,6 @@ from tillmart.plans.models import Models
 from tillmart.quality.checks import WARN, CheckFailed, Frames, RowCheck, accepted, primary_key, references
 from tillmart.quality.histories import overlapping_versions
 from tillmart.sources.raw import last_load
-from tillmart.storage.scratch import materialize
 from tillmart.storage.table import Day
 from tillmart.summaries import DailySummary
 from tillmart.warehouse import TableSpec, Warehouse
@@ -81,12 +80,11 @@ def _checked_fact(models: Models, lines: DataFrame, run_time: datetime) -> tuple
     spark = models.spark
     stamps = {SALES_FACT.locator: receipt_day("transaction_id"), "_updated_at": F.lit(run_time)}
     run_together(spark, lambda: models.product_history, lambda: models.customer_history)
-    _, customer_keys, rows = run_together(
-        spark,
-        lambda: refuse_multiplying_dimensions(models),
-        lambda: materialize(models.buyers.select("customer_sk")),
-        lambda: models.fact_of(lines).withColumns(stamps),
+    _, rows = run_together(
+        spark, lambda: refuse_multiplying_dimensions(models), lambda: models.fact_of(lines).withColumns(stamps)
     )
+    orders = models.raw[staging.ORDER_LINES.source]
+    customer_keys = models.published("customer_dimension") or dimensions.customer_keys(models.customer_history, orders)
     return rows, {
         "store_dimension": models.store_dimension,
         "product_dimension": models.product_dimension,

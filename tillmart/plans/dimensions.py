@@ -9,9 +9,11 @@ from pyspark.sql import functions as F
 from tillmart.frames import union_all
 from tillmart.functions.keys import UNKNOWN_KEY, hash_key, version_key
 from tillmart.functions.times import beginning_of_time, date_key, end_of_time, week_start
+from tillmart.functions.values import tidy_email
 from tillmart.operators.history import always_valid, versions_from_changes
 from tillmart.operators.lookups import lookup_join
 from tillmart.operators.time_joins import History
+from tillmart.plans import identity
 from tillmart.plans.identity import CRM, CUSTOMER_ID, GUEST, IDENTIFIER, customer_or_guest
 from tillmart.storage.scratch import materialize
 
@@ -68,6 +70,14 @@ def _guest_key() -> Column:
     return version_key("customer_id", beginning_of_time())
 
 
+def customer_keys(customers: History, raw_orders: DataFrame) -> DataFrame:
+    """The ``customer_sk`` of all members that a sale can name, found without building the dimension."""
+    emails = raw_orders.select(tidy_email("customer_email").alias("customer_email"))
+    guests = identity.identity_map(customers.versions, emails).where(F.col("customer_source") == GUEST)
+    known = union_all([customers.versions.select("customer_sk"), guests.select(_guest_key().alias("customer_sk"))])
+    return _with_member(known, {"customer_sk": UNKNOWN_KEY})
+
+
 def product_dimension(changes: DataFrame) -> DataFrame:
     """Every version of every product, so that a margin uses the cost valid at the time of sale."""
     versions = versions_from_changes(changes, "sku", "updated_at", PRODUCT_TRACKED).select(
