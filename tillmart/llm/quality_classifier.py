@@ -3,6 +3,7 @@
 from collections.abc import Iterator
 from itertools import accumulate
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,6 +21,22 @@ def is_held_out(doc_id: Column) -> Column:
     return F.crc32(doc_id.cast("string").cast("binary")) % 4 == 2
 
 
+def _fit_in_one_task(sample: DataFrame, training: Training) -> ByteNetwork:
+    """Train where the bounded sample already is, and bring back only the weights."""
+
+    def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if gathered := list(batches):
+            table = pa.Table.from_batches(gathered).sort_by("doc_id")
+            network = fit_network(utf8_bytes(table["text"].combine_chunks()), table["label"].to_numpy(), training)
+            yield pa.record_batch({"weights": [[part.tobytes() for part in network]]})
+
+    untrained = ByteNetwork.untrained(training, np.random.default_rng(training.seed))
+    if not (fitted := sample.repartition(1).mapInArrow(fit, "weights array<binary>").collect()):
+        return untrained
+    parts = zip(fitted[0].weights, untrained, strict=True)
+    return ByteNetwork(*(np.frombuffer(data, like.dtype).reshape(like.shape) for data, like in parts))
+
+
 def fit_quality_classifier(
     documents: DataFrame,
     labels: DataFrame,
@@ -43,8 +60,7 @@ def fit_quality_classifier(
     chosen = [row for row, total in zip(drawn, filled, strict=True) if total <= sample_bytes]
     wanted = F.broadcast(small_frame(documents.sparkSession, chosen, offered.schema.toDDL()))
     sample = texts.join(wanted, ["doc_id", "size"]).groupBy("doc_id", "label").agg(F.max("text").alias("text"))
-    table = sample.toArrow().sort_by("doc_id")
-    return fit_network(utf8_bytes(table["text"].combine_chunks()), table["label"].to_numpy(), training)
+    return _fit_in_one_task(sample, training)
 
 
 def quality_score(text: Column, network: ByteNetwork) -> Column:
