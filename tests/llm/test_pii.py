@@ -9,7 +9,7 @@ import pytest
 from tests.llm.corpus import documents_of, prose
 from tests.support import rows_of
 from tillmart.frames import small_frame
-from tillmart.llm.boosting import fit_trees, log_odds, log_odds_sql, logistic, platt_scaling, threshold_for
+from tillmart.llm.boosting import fit_trees, log_odds, log_odds_column, logistic, platt_scaling, threshold_for
 from tillmart.llm.pii import find_personal_data, fit_span_model, redact_personal_data
 from tillmart.llm.pii_examples import invented_examples
 
@@ -45,14 +45,15 @@ def spans_in(spark, model, texts):
     return [found[doc_id] for doc_id in range(len(texts))]
 
 
-def test_trees_learn_an_interaction_and_their_sql_agrees(spark):
+def test_trees_learn_an_interaction_and_spark_applies_them_alike(spark):
     features = np.random.default_rng(0).random((1500, 3))
     labels = (features[:, 0] > 0.3) ^ (features[:, 1] > 0.6)
     trees = fit_trees(features[:1000], labels[:1000])
     scores = log_odds(trees, features[1000:])
     assert ((scores > 0) == labels[1000:]).mean() > 0.95
     rows = small_frame(spark, enumerate(features[1000:].tolist()), "id int, f array<double>")
-    assert [score for _, score in rows_of(rows.selectExpr("id", log_odds_sql(trees, "f")))] == pytest.approx(scores)
+    scored = rows.withColumn("f", log_odds_column(trees, rows.f))
+    assert [score for _, score in rows_of(scored)] == pytest.approx(scores)
 
 
 def test_calibration_recovers_the_true_odds_and_meets_a_precision():

@@ -1,9 +1,14 @@
-"""Gradient-boosted trees that are fitted on a bounded sample and then applied as a plain SQL expression."""
+"""Gradient-boosted trees that are fitted on a bounded sample and then applied with built-in functions."""
 
+import json
 from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+_NODE_FIELDS = "feature: int, value: double, low: int, high: int"
 
 
 class Split(NamedTuple):
@@ -49,15 +54,32 @@ def log_odds(trees: list[Tree], features: np.ndarray) -> np.ndarray:
     return sum((_evaluate(tree, features) for tree in trees), np.zeros(len(features)))
 
 
-def log_odds_sql(trees: list[Tree], features: str) -> str:
-    """The same sum as SQL, over the named array of features."""
+def _nodes(tree: Tree, first: int = 0) -> list[dict]:
+    """A tree as a list in which a branch names the places of its two sides, and a leaf names its own place twice."""
+    if not isinstance(tree, Split):
+        return [{"feature": 0, "value": tree, "low": first, "high": first}]
+    low = _nodes(tree.low, first + 1)
+    branch = {"feature": tree.feature, "value": tree.at_most, "low": first + 1, "high": first + 1 + len(low)}
+    return [branch, *low, *_nodes(tree.high, branch["high"])]
+
+
+def _depth(tree: Tree) -> int:
+    return 1 + max(_depth(tree.low), _depth(tree.high)) if isinstance(tree, Split) else 0
+
+
+def log_odds_column(trees: list[Tree], features: Column) -> Column:
+    """The same sum for an array of features. The trees are one literal, so the plan does not grow with the model."""
+    trees = [0.0, *trees]
+    forest = F.from_json(F.lit(json.dumps(list(map(_nodes, trees)))), f"array<array<struct<{_NODE_FIELDS}>>>")
+    levels = F.array_repeat(F.lit(0), max(map(_depth, trees)))
+
+    def add_tree(total: Column, nodes: Column) -> Column:
+        def descend(node: Column, _: Column) -> Column:
+            return nodes[F.when(features[node.feature] <= node.value, node.low).otherwise(node.high)]
 
-    def branches(tree: Tree) -> str:
-        if not isinstance(tree, Split):
-            return f"{tree!r}D"
-        return f"if({features}[{tree.feature}] <= {tree.at_most!r}D, {branches(tree.low)}, {branches(tree.high)})"
+        return total + F.aggregate(levels, nodes[0], descend).value
 
-    return f"aggregate(array({', '.join(map(branches, [0.0, *trees]))}), 0D, (total, leaf) -> total + leaf)"
+    return F.aggregate(forest, F.lit(0.0), add_tree)
 
 
 def fit_trees(features: np.ndarray, labels: np.ndarray, boosting: Boosting = Boosting()) -> list[Tree]:

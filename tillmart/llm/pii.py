@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillmart.frames import computed_once
-from tillmart.llm.boosting import Tree, fit_trees, log_odds, log_odds_sql, logistic, platt_scaling, threshold_for
+from tillmart.llm.boosting import Tree, fit_trees, log_odds, log_odds_column, logistic, platt_scaling, threshold_for
 from tillmart.llm.expressions import cut, let, scan
 from tillmart.llm.pii_candidates import GENERATORS, KINDS, candidate_spans
 from tillmart.llm.pii_examples import invented_examples
@@ -83,9 +83,12 @@ def _select(candidates: Column, scores: Column, model: SpanModel) -> Column:
 
 
 def _with_spans(documents: DataFrame, model: SpanModel, name: str) -> DataFrame:
+    def probability(features: Column) -> Column:
+        calibrated = model.slope * log_odds_column(model.trees, features) + model.intercept
+        return F.when(features.isNull(), 1.0).otherwise(1 / (1 + F.exp(-calibrated)))
+
     proposed = documents.withColumn(name, computed_once(candidate_spans(F.coalesce("text", F.lit("")))))
-    calibrated = f"{model.slope!r}D * {log_odds_sql(model.trees, 'f')} + {model.intercept!r}D"
-    scores = F.expr(f"transform({name}.features, f -> if(f IS NULL, 1D, 1 / (1 + exp(-({calibrated})))))")
+    scores = F.transform(F.col(name).features, probability)
     return proposed.withColumn(name, computed_once(_select(F.col(name), scores, model)))
 
 

@@ -109,20 +109,28 @@ _CUES = [
 ]
 
 
-def _proposals(text: Column, number: int, generator: Generator) -> Column:
+def _search(text: Column, number: int, generator: Generator) -> Column:
+    """A generator's ``matches``, the ``gaps`` before them, and the spans' ``values``, null where a check fails."""
     pattern = generator.lead + generator.pattern
 
-    def locate(matches: Column) -> Column:
-        gaps = F.slice(F.split(text, pattern), 1, F.size(matches))
-        steps = F.zip_with(gaps, matches, lambda gap, match: extent(gap) + extent(match))
-        return F.when(F.size(matches) > 0, F.zip_with(matches, scan(steps, lambda left, right: left + right), span))
+    def value(match: Column) -> Column:
+        proposed = F.regexp_replace(match, f"^{generator.lead}", "") if generator.lead else match
+        return F.when(generator.check(proposed), proposed) if generator.check else proposed
 
-    def span(match: Column, end: Column) -> Column:
-        value = F.regexp_replace(match, f"^{generator.lead}", "") if generator.lead else match
-        found = F.struct((end - extent(value)).alias("start"), end.alias("end"), F.lit(number).alias("generator"))
-        return F.when(generator.check(value), found) if generator.check else found
+    def with_gaps(matches: Column) -> Column:
+        parts = F.split(text, pattern).alias("gaps"), F.transform(matches, value).alias("values")
+        return F.when(F.size(matches) > 0, F.struct(F.lit(number).alias("generator"), matches.alias("matches"), *parts))
 
-    return let(F.regexp_extract_all(text, F.lit(pattern), 0), locate)
+    return let(F.regexp_extract_all(text, F.lit(pattern), 0), with_gaps)
+
+
+def _locate(found: Column) -> Column:
+    def span(value: Column, end: Column) -> Column:
+        return F.when(value.isNotNull(), F.struct((end - extent(value)).alias("start"), end.alias("end"), generator))
+
+    generator = found.generator.alias("generator")
+    steps = F.transform(found.matches, lambda match, at: extent(found.gaps[at]) + extent(match))
+    return F.zip_with(found["values"], scan(steps, lambda left, right: left + right), span)
 
 
 def _features(value: Column, before: Column, after: Column, generator: Column) -> Column:
@@ -152,10 +160,10 @@ def candidate_spans(text: Column) -> Column:
 
     def propose(present: Column) -> Column:
         searches = (
-            F.when(present[needs.index(generator.needs)], _proposals(text, number, generator))
+            F.when(present[needs.index(generator.needs)], _search(text, number, generator))
             for number, generator in enumerate(GENERATORS)
         )
-        return F.array_compact(F.flatten(F.array_compact(F.array(*searches))))
+        return F.array_compact(F.flatten(F.transform(F.array_compact(F.array(*searches)), _locate)))
 
     def describe(found: Column, encoded: Column) -> Column:
         start, end = octets(found.start), octets(found.end)
