@@ -10,7 +10,7 @@ from tests.builders import SALES_HEADER, count, customer, day, document, instant
 from tests.support import assert_reports_add_up, assert_same, rows_of, stated
 from tillmart import cli
 from tillmart.defaults import PREVIOUS_RUN_TIME, RUN_TIME
-from tillmart.jobs.landing import store_day_overview
+from tillmart.jobs.landing import landing_to_marts, store_day_overview
 from tillmart.jobs.refresh import refresh_facts
 from tillmart.marketing.attribution import ATTRIBUTION_FACT, attribute, publish_attribution
 from tillmart.marts import vault
@@ -21,7 +21,7 @@ from tillmart.marts.sales import OVERFLOWED_SALES, SALES_FACT, refresh_sales_fac
 from tillmart.marts.seed_lists import reload_seed_lists, seed_usage
 from tillmart.marts.touches import TOUCHPOINT_FACT, refresh_touchpoint_fact
 from tillmart.plans.models import Models
-from tillmart.quality.mart_tests import run_mart_tests
+from tillmart.quality.mart_tests import mart_test_results, run_mart_tests
 from tillmart.sources import seeds
 from tillmart.sources.feeds import FEED_OF_TABLE
 
@@ -74,6 +74,22 @@ def test_landed_files_reach_every_mart_and_the_mart_tests_find_damage(spark, tmp
     ]
 
 
+def test_the_landed_sales_of_the_sample_reach_the_fact(spark, sample):
+    def keys(table):
+        return {key for key in rows_of(table, "transaction_id", "line_no") if None not in key}
+
+    landed, overview = keys(stated(sample, "pos_file_load")), landing_to_marts(spark, sample)
+    expected = len(keys(stated(sample, "sales_fact_build")) | landed), len(landed)
+    assert overview.groupBy().sum("lines", "new_lines").first() == expected
+
+
+def test_on_the_sample_only_the_reconciliation_fails_its_mart_test(spark, sample):
+    results, unreconciled = mart_test_results(spark, sample), stated(sample, "reconciliation_failures").num_rows
+    assert len(set(rows_of(results, "model", "column_name", "test"))) == 27
+    failed = rows_of(results.where("status <> 'pass'"))
+    assert failed == [("pos_reconciliation", "status", "tolerance", unreconciled, "error", "error")]
+
+
 def test_a_rebuilt_day_loses_cancelled_and_moved_lines_and_other_days_stay_stale(spark, warehouse):
     lines = [line("moves out", "09-10"), line("moves in", None), line("stale", "09-01")]
     orders = [order("cancelled", "09-11")]
