@@ -50,7 +50,7 @@ def test_hostile_turns_survive_the_round_trip(spark, many_tasks):
     }
     rows = [(conv_id, at, *turn) for conv_id, turns in said.items() for at, turn in enumerate(turns)]
     random.shuffle(rows)
-    found = read_back(format_conversations(conversations_of(spark, rows), segment_turns=4))
+    found = read_back(format_conversations(conversations_of(spark, rows)))
     assert {conv_id: turns for conv_id, (turns, _, _) in found.items()} == said
     for conv_id, (_, masked, row) in found.items():
         assert masked == [text for role, text in said[conv_id] if role == "assistant"]

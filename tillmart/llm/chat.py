@@ -137,31 +137,30 @@ def texts_under(formatted: Column, spans: Column) -> Column:
     return let(formatted.cast("binary"), pieces)
 
 
-def format_segments(conversations: DataFrame, segment_turns: int = 256) -> DataFrame:
-    """One ``formatted`` text with its ``loss_spans`` per ``conv_id`` and ``segment`` of so many turn numbers.
+def _format(conversations: DataFrame, keys: list[str]) -> DataFrame:
+    filled = conversations.select(*keys, "turn", "role", "text").fillna("", ["role", "text"])
+    turns = filled.withColumn("said", computed_once(render_turn(F.col("role"), F.col("text"))))
+    in_order = F.sort_array(F.collect_list(F.struct(F.isnull("turn"), "turn", "role", "said"))).said
+    texts = turns.groupBy(*keys).agg(F.concat_ws("", F.lit(BEGIN), in_order).alias("formatted"))
+    return texts.withColumn("loss_spans", loss_spans(F.col("formatted")))
 
-    Each segment is a conversation by the grammar, so an endless conversation is spread over many rows and tasks.
-    A null text or role is empty. Turns go by ``turn`` with nulls last, in a null segment, and ties by role and text.
-    Repeated rows are repeated turns, rows without ``conv_id`` are one conversation, and other columns are not read.
-    No text is cut, however long, and an empty table gives no rows.
+
+def format_conversations(conversations: DataFrame) -> DataFrame:
+    """One ``formatted`` text with its ``loss_spans`` per ``conv_id``.
+
+    A null text or role is empty. Turns go by ``turn`` with nulls last, and ties by role and rendered text. Repeated
+    rows are repeated turns, rows without ``conv_id`` are one conversation, and other columns are not read. No text is
+    cut, however long, and an empty table gives no rows.
+
+    Turns are rendered and verified where they are read, and only joined after the one shuffle. A conversation must
+    still fit one row. Where that is in doubt, use :func:`format_segments`.
     """
-    role, text = F.coalesce("role", F.lit("")), F.coalesce("text", F.lit(""))
-    segment = F.floor(F.col("turn") / segment_turns).alias("segment")
-    entry = F.struct(F.isnull("turn"), "turn", _turn(role, text).alias("said")).alias("entry")
-    ordered = F.sort_array(F.collect_list("entry")).said.alias("turns")
-    segments = conversations.select("conv_id", segment, entry).groupBy("conv_id", "segment").agg(ordered)
-    rendered = F.concat_ws("", F.lit(BEGIN), F.transform("turns", lambda turn: render_turn(turn.role, turn.text)))
-    texts = segments.select("conv_id", "segment", computed_once(rendered).alias("formatted"))
-    return texts.withColumn("loss_spans", loss_spans(F.col("formatted")))
+    return _format(conversations, ["conv_id"])
 
 
-def format_conversations(conversations: DataFrame, segment_turns: int = 256) -> DataFrame:
-    """One ``formatted`` text with its ``loss_spans`` per ``conv_id``, joined from :func:`format_segments`.
+def format_segments(conversations: DataFrame, segment_turns: int = 256) -> DataFrame:
+    """The same per ``conv_id`` and ``segment`` of so many turn numbers. Turns without a number are a null segment.
 
-    A conversation must fit one row for this. Where that is in doubt, train on the segments.
+    Each segment is a conversation by the grammar, so an endless conversation is spread over many rows and tasks.
     """
-    body = F.substr("formatted", F.lit(len(BEGIN) + 1)).alias("body")
-    bodies = F.sort_array(F.collect_list(F.struct(F.isnull("segment"), "segment", body))).body
-    whole = F.concat_ws("", F.lit(BEGIN), bodies).alias("formatted")
-    texts = format_segments(conversations, segment_turns).groupBy("conv_id").agg(whole)
-    return texts.withColumn("loss_spans", loss_spans(F.col("formatted")))
+    return _format(conversations.withColumn("segment", F.floor(F.col("turn") / segment_turns)), ["conv_id", "segment"])
