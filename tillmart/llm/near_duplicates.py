@@ -67,11 +67,13 @@ def _add_parity(minhash: MinHash, batches: Batches) -> Batches:
         yield batch.append_column("parity", as_lists(bitmaps.view(np.uint64)))
 
 
-def _list_shingles(minhash: MinHash, batches: Batches) -> Batches:
-    for batch in small_batches(batches):
+def _count_shingles(minhash: MinHash, batches: Batches) -> Batches:
+    """Each batch's distinct shingles, with how many of its nodes have them and one of those."""
+    for batch in small_batches(batches, 2 << 20):
         sets = [_distinct(hashes) for hashes in _shingles(batch, minhash).rows()]
         owners = np.repeat(batch["node"].to_numpy(), list(map(len, sets)))
-        yield pa.record_batch({"node": owners, "shingle": np.concatenate(sets).view(np.int64)})
+        shingles, first, counts = np.unique(np.concatenate(sets), return_index=True, return_counts=True)
+        yield pa.record_batch({"shingle": shingles.view(np.int64), "node": owners[first], "n": counts})
 
 
 def _propose(minhash: MinHash, quota: int, batches: Batches) -> Batches:
@@ -121,8 +123,10 @@ def _confirm(minhash: MinHash, batches: Batches) -> Batches:
 
 def _able_to_link(postings: DataFrame, texts: DataFrame, minhash: MinHash) -> DataFrame:
     """The postings whose node shares enough shingles, with anyone, for a link to the smallest node of the bucket."""
-    listed = texts.select("node", "text").mapInArrow(partial(_list_shingles, minhash), "node bigint, shingle bigint")
-    owners = listed.groupBy("shingle").agg(F.min("node").alias("node"), F.count("*").alias("n"))
+    count = partial(_count_shingles, minhash)
+    counted = texts.select("node", "text").mapInArrow(count, "shingle bigint, node bigint, n bigint")
+    # Frequent shingles are already summed by batch. A hash table of all the others would only fill the heap.
+    owners = counted.repartition("shingle").groupBy("shingle").agg(F.min("node").alias("node"), F.sum("n").alias("n"))
     private = owners.where(F.col("n") == 1).groupBy("node").agg(F.count("*").alias("private"))
     size, percent = F.col("n_shingles"), minhash.min_percent
     shared = size - F.coalesce("private", F.lit(0))

@@ -10,21 +10,30 @@ from pyspark.sql import functions as F
 from tillmart.frames import small_frame
 from tillmart.storage.scratch import materialize, materialize_result
 
-_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_STEP_SETTINGS = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
+}
 
 
 def run_steps(spark: SparkSession, steps: Callable[[], DataFrame]) -> DataFrame:
     """Run steps that hand their rows on through the shared checkpoint folder, and keep only the last one's rows.
 
     A stored step is never computed again, even after the loss of an executor, so its shuffle files are released
-    at once rather than at some later garbage collection.
+    at once rather than at some later garbage collection. Texts go to Python in small batches, because each batch is
+    buffered several times outside the heap.
     """
-    before = spark.conf.get(_RELEASE_SHUFFLES)
-    spark.conf.set(_RELEASE_SHUFFLES, "true")
+
+    def configure(settings: dict[str, str]) -> None:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+
+    before = {name: spark.conf.get(name) for name in _STEP_SETTINGS}
+    configure(_STEP_SETTINGS)
     try:
         return materialize_result(spark, steps)
     finally:
-        spark.conf.set(_RELEASE_SHUFFLES, before)
+        configure(before)
 
 
 def with_running_totals(rows: DataFrame, order: Sequence[Column | str], **amounts: Column) -> DataFrame:
