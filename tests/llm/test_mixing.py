@@ -1,5 +1,6 @@
 """Raking meets all margins at once, and the sample follows the calibrated probabilities."""
 
+from dataclasses import replace
 from random import Random
 
 import numpy as np
@@ -7,7 +8,9 @@ import pytest
 
 from tests.llm.corpus import documents_of, prose
 from tests.support import rows_of
-from tillmart.llm.mixing import Mixture, attainable, mix_documents, plan_mixture, rake
+from tillmart.frames import small_frame
+from tillmart.llm.mixing import Mixture, mix_documents, plan_mixture
+from tillmart.llm.raking import attainable, rake, with_attainable, with_raked_rate
 
 
 def test_raking_meets_the_margins_and_keeps_the_odds_ratio():
@@ -29,6 +32,33 @@ def test_contradicting_targets_are_reported(caplog):
     assert rates == pytest.approx([0.1, 0.9]) and "cannot all be met" in caplog.text
 
 
+@pytest.mark.parametrize(("total", "expected"), [(0, [0, 0, 0]), (100, [10, 60, 30]), (900, [10, 100, 30])])
+def test_spark_passes_on_what_a_small_source_lacks(spark, total, expected):
+    values = small_frame(spark, [(0, 2.0, 10), (1, 1.0, 100), (2, 1.0, 30)], "id int, weight double, supply bigint")
+    assert [row.target for row in sorted(with_attainable(values, total).collect())] == pytest.approx(expected)
+
+
+def test_spark_rakes_exhausted_cells_as_the_arrays_do(spark):
+    rows = [(0, 0, 400.0), (0, 1, 5.0), (1, 0, 20.0), (1, 1, 30.0)]
+    a, b, supply = map(np.array, zip(*rows, strict=True))
+    targets = {"a": [55.0, 45.0], "b": [66.0, 34.0]}
+    margins = {name: small_frame(spark, enumerate(targets[name]), f"{name} int, target double") for name in targets}
+    raked = with_raked_rate(small_frame(spark, rows, "a int, b int, supply double"), margins, sweeps=2)
+    expected = rake(supply, [(a, np.array(targets["a"])), (b, np.array(targets["b"]))], sweeps=2)
+    assert [row.rate for row in raked.orderBy("a", "b").collect()] == pytest.approx(expected) and max(expected) == 1
+
+
+def test_more_combinations_than_fit_in_memory_give_the_same_sample(spark):
+    random, sources = Random(2), ["web", "books", "spam", None]
+    rows = [(n, prose(random, 30), random.choice(["en", None]), random.choice(sources)) for n in range(2000)]
+    documents = documents_of(spark, [*rows, (2000, None, "xx", "web")])
+    mixture = Mixture(0.2, {"source": {"web": 2, "books": 1, "absent": 1, None: 1}}, topics=2)
+    plans = (plan_mixture(documents, settings) for settings in (mixture, replace(mixture, memory_cells=3)))
+    in_memory, on_spark = (plan.orderBy("doc_id").toPandas() for plan in plans)
+    assert on_spark.probability.tolist() == pytest.approx(in_memory.probability.tolist())
+    assert on_spark.kept.tolist() == in_memory.kept.tolist() and in_memory.kept.any()
+
+
 def test_the_sample_meets_targets_for_source_language_and_topic(spark, many_tasks):
     random, rows = Random(0), []
     for doc_id in range(6000):

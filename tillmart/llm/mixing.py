@@ -5,7 +5,6 @@ The three are not independent: more of one source is also more of its languages.
 document is repeated, so a combination never gives more than it has.
 """
 
-import logging
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
 
@@ -14,13 +13,16 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillmart.frames import computed_once
+from tillmart.frames import computed_once, small_frame
 from tillmart.llm.batches import hashed_words, small_batches
+from tillmart.llm.raking import attainable, rake, with_attainable, with_raked_rate
+from tillmart.llm.steps import run_steps
+from tillmart.operators.lookups import lookup_join
 from tillmart.sources.raw import RawTables
+from tillmart.storage.scratch import materialize
 
 MARGINS = ("source", "lang", "topic")
 _KEYWORD_BYTES = 7
-log = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
@@ -30,7 +32,8 @@ class Mixture:
     Weights need not add up to one, and a value without a weight gets nothing. A margin without targets has its
     present shares raised to the power ``smoothing``, which evens them out. ``token_column`` and ``topic_column``
     name columns that are already known. Without them, tokens are words and the topic is one of ``topics`` classes
-    of a text's most frequent long word. There may be at most ``max_cells`` combinations of source, language and topic.
+    of a text's most frequent long word. Up to ``memory_cells`` combinations of source, language and topic are raked
+    in memory and broadcast. More are raked by Spark, with the same result.
     """
 
     token_share: float = 0.5
@@ -40,45 +43,11 @@ class Mixture:
     topic_column: str | None = None
     topics: int = 8
     seed: int = 0
-    max_cells: int = 1_000_000
+    memory_cells: int = 1_000_000
 
 
-def attainable(weights: np.ndarray, supply: np.ndarray, total: float) -> np.ndarray:
-    """Divide a total by weights. What a value cannot supply goes to the others, again by their weights."""
-    amounts, is_open = np.zeros(len(weights)), (weights > 0) & (supply > 0)
-    while is_open.any():
-        amounts[is_open] = (total - amounts[~is_open].sum()) * weights[is_open] / weights[is_open].sum()
-        exhausted = is_open & (amounts >= supply)
-        if not exhausted.any():
-            break
-        amounts[exhausted] = supply[exhausted]
-        is_open &= ~exhausted
-    return amounts
-
-
-def rake(
-    supply: np.ndarray, margins: Sequence[tuple[np.ndarray, np.ndarray]], sweeps: int = 500, tolerance: float = 1e-9
-) -> np.ndarray:
-    """The share to draw of each cell's ``supply``. A margin is each cell's value number and each value's target.
-
-    Targets that contradict each other are logged, and the last margin's then prevail.
-    """
-    rates, error = np.ones(len(supply)), 0.0
-    for _ in range(sweeps):
-        error = 0.0
-        for value, target in margins:
-            drawn = np.bincount(value, supply * np.minimum(rates, 1), len(target))
-            error = max(error, np.abs(drawn - target).sum() / max(target.sum(), 1))
-            factors = np.divide(target, drawn, out=np.zeros(len(target)), where=drawn > 0)
-            rates = np.minimum(rates * factors[value], 1 / tolerance)
-        if error < tolerance:
-            break
-    if error > 1e-3:
-        log.warning("the targets cannot all be met: %.1f%% of the tokens are misplaced", 50 * error)
-    return np.minimum(rates, 1) * (supply > 0)
-
-
-def _calibrate(cells: pa.Table, mixture: Mixture) -> np.ndarray:
+def _calibrate_in_memory(totals: DataFrame, mixture: Mixture) -> DataFrame:
+    cells = totals.select("cell.*", "n_tokens").toArrow().sort_by([(name, "ascending") for name in MARGINS])
     tokens = cells["n_tokens"].to_numpy().astype(float)
     weighted = []
     for margin in reversed(MARGINS):
@@ -92,7 +61,28 @@ def _calibrate(cells: pa.Table, mixture: Mixture) -> np.ndarray:
     supply = tokens * np.all([weights[value] > 0 for value, weights in weighted], axis=0)
     total = mixture.token_share * tokens.sum()
     margins = [(value, attainable(weights, np.bincount(value, supply), total)) for value, weights in weighted]
-    return rake(supply, margins)
+    rates = totals.sparkSession.createDataFrame(cells.append_column("probability", [rake(supply, margins)]))
+    return rates.select(F.struct(*MARGINS).alias("cell"), "probability")
+
+
+def _calibrate_on_spark(totals: DataFrame, mixture: Mixture) -> DataFrame:
+    def stated_weights(margin: str) -> DataFrame:
+        rows = [([value], float(weight)) for value, weight in mixture.targets[margin].items() if weight > 0]
+        return small_frame(totals.sparkSession, rows, f"{margin} array<string>, weight double")
+
+    # Inside an array, a null value joins like any other.
+    values = (F.array(F.col("cell")[margin]).alias(margin) for margin in MARGINS)
+    cells = totals.select("cell", *values, F.col("n_tokens").alias("supply")).where(F.col("supply") > 0)
+    stated = {margin: stated_weights(margin) for margin in mixture.targets}
+    for margin, weights in stated.items():
+        cells = cells.join(weights, margin, "left_semi")
+    total, targets = mixture.token_share * (totals.agg(F.sum("n_tokens")).first()[0] or 0), {}
+    for margin in reversed(MARGINS):
+        present = totals.groupBy(F.array(F.col("cell")[margin]).alias(margin))
+        weights = stated.get(margin) or present.agg((F.sum("n_tokens") ** mixture.smoothing).alias("weight"))
+        supplied = cells.groupBy(margin).agg(F.sum("supply").alias("supply"))
+        targets[margin] = with_attainable(materialize(supplied.join(weights, margin)), total)
+    return with_raked_rate(cells, targets).select("cell", F.col("rate").alias("probability"))
 
 
 def _words_and_topic(text: Column, topics: int) -> Column:
@@ -130,12 +120,12 @@ def _draw(documents: DataFrame, mixture: Mixture, carried: Column) -> DataFrame:
     if unknown := mixture.targets.keys() - set(MARGINS):
         raise ValueError(f"targets can be set for {MARGINS}, not for {sorted(unknown)}")
     profiles = _profiles(documents, mixture, carried)
-    totals = profiles.groupBy("cell").agg(F.sum("n_tokens").alias("n_tokens")).select("cell.*", "n_tokens")
-    cells = totals.limit(mixture.max_cells + 1).toArrow().sort_by([(name, "ascending") for name in MARGINS])
-    if len(cells) > mixture.max_cells:
-        raise ValueError(f"more than {mixture.max_cells} combinations of {MARGINS}; group the sources or topics")
-    rates = documents.sparkSession.createDataFrame(cells.append_column("probability", [_calibrate(cells, mixture)]))
-    drawn = profiles.join(F.broadcast(rates.select(F.struct(*MARGINS).alias("cell"), "probability")), "cell", "left")
+    totals = materialize(profiles.groupBy("cell").agg(F.sum("n_tokens").alias("n_tokens")))
+    if totals.count() <= mixture.memory_cells:
+        rates = F.broadcast(_calibrate_in_memory(totals, mixture))
+    else:
+        rates = run_steps(documents.sparkSession, lambda: _calibrate_on_spark(totals, mixture))
+    drawn = profiles.join(rates, "cell", "left").fillna({"probability": 0.0})
     return drawn.withColumn("kept", F.col("lot") < F.col("probability"))
 
 
@@ -152,7 +142,10 @@ def plan_mixture(documents: DataFrame, mixture: Mixture = Mixture()) -> DataFram
 
 
 def mix_documents(documents: DataFrame, mixture: Mixture = Mixture()) -> DataFrame:
-    """The rows that :func:`plan_mixture` keeps, with all their columns. Texts are read twice and never shuffled."""
+    """The rows that :func:`plan_mixture` keeps, with all their columns.
+
+    Texts are read twice, and shuffled only if the combinations are too many to broadcast.
+    """
     return _draw(documents, mixture, F.struct("*")).where("kept").select("carried.*")
 
 
