@@ -25,7 +25,7 @@ def test_sliding_fingerprints_equal_counting_each_window(window):
     assert np.array_equal(window_fingerprints(bit_tallies(features, window), window).view(np.uint8), np.ravel(plain))
 
 
-@pytest.mark.parametrize("radius", [0, 3, 7, 11])
+@pytest.mark.parametrize("radius", [0, 1, 2, 3, 7, 11])
 def test_the_index_finds_exactly_the_fingerprints_within_its_radius(radius):
     random = np.random.default_rng(radius)
     indexed = random.integers(2**64, size=50, dtype=np.uint64)
@@ -69,6 +69,20 @@ def test_quotes_are_found_in_any_place_and_form(spark, many_tasks):
     assert found == [(None, False, 0, None), expected[0], *expected]
 
 
+def test_a_quote_that_is_cut_short_counts_down_to_the_threshold(spark):
+    random, texts, expected = Random(2), [], []
+    items = [prose(random, shingles + 4) for shingles in range(5, 155, 5)]
+    for item in map(str.split, items):
+        enough = (len(item) - 4) * 4 // 5 + 4
+        for length in (enough, enough - 1):
+            start = random.randint(0, len(item) - length)
+            quote = " ".join(item[start : start + length])
+            texts += [quote, f"{prose(random, 40)} {quote} {prose(random, 40)}"]
+            expected += 2 * [length == enough]
+    flags = flag_contaminated(documents_of(spark, enumerate(texts)), benchmark_of(spark, enumerate(items)))
+    assert rows_of(flags, "doc_id", "contaminated") == list(enumerate(expected))
+
+
 def test_a_stock_phrase_of_the_benchmark_is_no_quote(spark):
     random = Random(1)
     instructions = prose(random, 60)

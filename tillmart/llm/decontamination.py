@@ -3,10 +3,13 @@
 A window about as long as an item slides over every document, one word at a time. Its SimHash, over word pairs, is
 looked up among those of the items, and all within a Hamming radius are found. Each such place is then verified
 exactly: it counts if it holds enough of the item's shingles by weight. A shingle weighs less the more items have it,
-so the stock phrases of a benchmark prove little.
+so the stock phrases of a benchmark prove little. A quote that is cut short may not fill an item's window, so items
+are also indexed by a shorter one, whose fingerprints must be equal.
 """
 
+import math
 import string
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -34,8 +37,9 @@ _WINDOWS_AT_ONCE = 1 << 13
 class Matching:
     """A passage quotes an item if it holds ``min_similarity`` of the weight of the item's distinct shingles.
 
-    A word-for-word quote is always found, an edited one if its fingerprint differs in at most ``radius`` of 64 bits.
-    Items are sent to the executors about ``block_words`` words at a time, and each block takes one pass.
+    An unbroken quote of that share of the shingles is always verified, and an edited one if its fingerprint differs in
+    at most ``radius`` of 64 bits. Items are sent to the executors about ``block_words`` words at a time, and each block
+    takes one pass.
     """
 
     shingle_words: int = 5
@@ -43,6 +47,11 @@ class Matching:
     radius: int = 11
     block_words: int = 200_000
 
+    def shortest_quote(self, words: int) -> int:
+        """How many consecutive words of an item hold ``min_similarity`` of its shingles."""
+        overlap = self.shingle_words - 1
+        return math.ceil(round(self.min_similarity * (words - overlap), 9)) + overlap
+
 
 def window_for(pairs: int) -> int:
     """The window for an item of so many word pairs: the nearest below on a ladder of odd sizes a fifth apart.
@@ -92,27 +101,35 @@ class _ItemSearch:
             [row.values.to_numpy() for row in items[name]] for name in ("words", "shingle", "weight")
         )
         self._lengths = [len(row) for row in words]
-        windows = np.array([window_for(length - 1) for length in self._lengths])
-        self._indexes = {}
+        self._indexes = defaultdict(list)
+        self._index(words, self._lengths, matching.radius)
+        self._index(words, [matching.shortest_quote(length) for length in self._lengths], 0)
+
+    def _index(self, words: list[np.ndarray], quote_lengths: list[int], radius: int) -> None:
+        windows = np.array([window_for(length - 1) for length in quote_lengths])
         for window in np.unique(windows).tolist():
             members = np.flatnonzero(windows == window)
             pairs = (hashed_runs(words[item].view(np.uint64), 2) for item in members)
             prints = [window_fingerprints(bit_tallies(features, window), window) for features in pairs]
             counts = np.array([len(row) for row in prints])
-            index = HammingIndex(np.concatenate(prints), matching.radius)
-            self._indexes[window] = (index, np.repeat(members, counts), ranges(0, counts))
+            index = HammingIndex(np.concatenate(prints), radius)
+            self._indexes[window].append((index, np.repeat(members, counts), ranges(0, counts)))
 
     def _candidates(self, words: Ragged) -> Iterator[tuple[int, int, int]]:
         """The text, the item and the place of the item's first word, wherever fingerprints are near."""
         pairs, longest = hashed_runs(words.values, 2), max(self._indexes)
         for first in range(0, len(pairs), _WINDOWS_AT_ONCE):
-            tallies = bit_tallies(pairs[first : first + _WINDOWS_AT_ONCE + longest - 1], longest)
-            for window, (index, items, shifts) in self._indexes.items():
-                place, entry = index.search(window_fingerprints(tallies[: _WINDOWS_AT_ONCE + window], window))
-                text = np.searchsorted(words.offsets, first + place, "right") - 1
-                is_within = first + place + window < words.offsets[text + 1]
-                found = np.stack([text, items[entry], first + place - shifts[entry]], axis=1)[is_within]
-                yield from set(map(tuple, found.tolist()))
+            tallies, near = bit_tallies(pairs[first : first + _WINDOWS_AT_ONCE + longest - 1], longest), set()
+            for window, indexes in self._indexes.items():
+                fingerprints = window_fingerprints(tallies[: _WINDOWS_AT_ONCE + window], window)
+                for index, items, shifts in indexes:
+                    place, entry = index.search(fingerprints)
+                    if len(place):
+                        text = np.searchsorted(words.offsets, first + place, "right") - 1
+                        is_within = first + place + window < words.offsets[text + 1]
+                        found = np.stack([text, items[entry], first + place - shifts[entry]], axis=1)[is_within]
+                        near.update(map(tuple, found.tolist()))
+            yield from near
 
     def _similarity(self, item: int, passage: np.ndarray) -> float:
         present = hashed_runs(passage, self._matching.shingle_words).view(np.int64)

@@ -31,23 +31,26 @@ class HammingIndex:
     """Multi-index hashing. See Norouzi, Punjani and Fleet, "Fast Search in Hamming Space" (2012).
 
     Fingerprints that differ in at most ``radius`` bits differ in at most a quarter of that in one of their four
-    16-bit blocks. Each is filed under all block values that near to its own, so a search misses none.
+    16-bit blocks. Each is filed under all block values that near to its own, so a search misses none. Under a radius
+    of less than three, one block more than the radius is enough.
     """
 
     def __init__(self, fingerprints: np.ndarray, radius: int):
         self._fingerprints, self._radius, self._tables = fingerprints, radius, []
         flips = np.flatnonzero(np.bitwise_count(np.arange(_BLOCK_VALUES)) <= radius // _BLOCKS).astype(np.uint16)
-        for block in fingerprints.view(np.uint16).reshape(-1, _BLOCKS).T:
+        for block in self._blocks(fingerprints):
             keys = (block[:, None] ^ flips).ravel()
             sizes = np.bincount(keys, minlength=_BLOCK_VALUES)
             entries = np.argsort(keys, kind="stable") // len(flips)
             self._tables.append((sizes > 0, sizes, offsets_of(sizes), entries))
 
+    def _blocks(self, fingerprints: np.ndarray) -> np.ndarray:
+        return fingerprints.view(np.uint16).reshape(-1, _BLOCKS).T[: self._radius + 1]
+
     def search(self, queries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The numbers of the query and of the indexed fingerprint for each pair within the radius, at least once."""
         found = []
-        blocks = queries.view(np.uint16).reshape(-1, _BLOCKS).T
-        for block, (is_filled, sizes, starts, entries) in zip(blocks, self._tables, strict=True):
+        for block, (is_filled, sizes, starts, entries) in zip(self._blocks(queries), self._tables, strict=True):
             hits = np.flatnonzero(is_filled.take(block))
             keys = block[hits].astype(np.intp)
             query, entry = np.repeat(hits, sizes[keys]), entries[ranges(starts[keys], sizes[keys])]
