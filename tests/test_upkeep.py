@@ -12,14 +12,21 @@ from tillmart import cli
 from tillmart.defaults import PREVIOUS_RUN_TIME, RUN_TIME
 from tillmart.jobs.landing import landing_to_marts, store_day_overview
 from tillmart.jobs.refresh import refresh_facts
-from tillmart.marketing.attribution import ATTRIBUTION_FACT, attribute, publish_attribution
+from tillmart.marketing.attribution import (
+    ATTRIBUTION_FACT,
+    ROAS_REPORT,
+    attribute,
+    publish_attribution,
+    refresh_roas,
+    return_on_ad_spend,
+)
 from tillmart.marts import vault
 from tillmart.marts.dimensions import publish_dimensions, publish_model
 from tillmart.marts.inventory import OVERFLOWED_STOCK, refresh_inventory_fact
 from tillmart.marts.rebuild import rebuild_days, sales_fact_day_rebuild
 from tillmart.marts.sales import OVERFLOWED_SALES, SALES_FACT, refresh_sales_fact
 from tillmart.marts.seed_lists import reload_seed_lists, seed_usage
-from tillmart.marts.touches import TOUCHPOINT_FACT, refresh_touchpoint_fact
+from tillmart.marts.touches import AD_FACT, TOUCHPOINT_FACT, publish_ad_fact, refresh_touchpoint_fact
 from tillmart.plans.models import Models
 from tillmart.quality.mart_tests import mart_test_results, run_mart_tests
 from tillmart.sources import seeds
@@ -183,6 +190,37 @@ def test_touches_and_attribution_equal_a_rebuild_and_untouched_days_keep_their_f
     assert june_now == june and len(june) == 2
 
 
+def test_ad_spend_and_its_return_equal_a_rebuild_and_untouched_days_keep_their_files(spark, warehouse):
+    def ad(date, spend, loaded_at, campaign_id="K1"):
+        return document(loaded_at, date=f"2025-{date}", ad_id="A1", campaign_id=campaign_id, spend=spend)
+
+    def refresh(models):
+        refresh_touchpoint_fact(models, warehouse)
+        publish_attribution(models, warehouse)
+        stored = publish_ad_fact(models, warehouse), refresh_roas(warehouse)
+        folders = (warehouse.table(spec).data_folders() for spec in (AD_FACT, ROAS_REPORT))
+        return *stored, [folder for listed in folders for folder in listed if "date=2025-06" in folder]
+
+    events = [touch(date, date, utm_campaign="K1") for date in ("06-01", "07-01", "09-09")]
+    orders = [order("O1", "06-02"), order("O2", "07-02")]
+    ads = [ad("06-02", 10, "06-03"), ad("07-02", 20, "07-03"), ad("09-01", 1, "09-02"), ad("05-01", 5, "05-02", "K2")]
+    first = Models(raw_tables(spark, web_event_docs=events, ecom_order_lines=orders, ad_performance_docs=ads))
+    first.adopt("campaign_dimension", Models(raw_tables(spark, ad_performance_docs=ads[:-1])).campaign_dimension)
+    fact, _, june = refresh(first)
+    assert rows_of(fact.where("campaign_sk = '-1'"), "campaign_id") == [("K2",)]
+
+    orders.append(order("O3", "09-10"))
+    ads += [ad("07-02", 50, "09-11"), ad("09-10", 25, "09-11")]
+    raw = raw_tables(spark, web_event_docs=events, ecom_order_lines=orders, ad_performance_docs=ads)
+    fact, report, june_now = refresh(Models(raw))
+    rebuilt = Models(raw)
+    assert rows_of(fact) == rows_of(rebuilt.ad_performance_fact)
+    assert rows_of(report) == rows_of(return_on_ad_spend(attribute(rebuilt.order_touches()), fact))
+    assert set(rows_of(report, "report_date", "roas")) == {(day("06-02"), 10), (day("07-02"), 2), (day("09-10"), 4)}
+    assert june_now == june and len(june) == 2
+    assert rows_of(refresh_roas(warehouse)) == rows_of(report) and warehouse.table(ROAS_REPORT).version == 2
+
+
 def test_the_vault_links_old_lines_once_their_card_becomes_known(spark, warehouse):
     lines = [line("T-20250801-1", loyalty_id="L2", _loaded_at="08-02"), line("T-20250901-1", loyalty_id="L1")]
     for customers in ([customer()], [customer(), customer("C2", loyalty_id="L2")]):
