@@ -15,7 +15,8 @@ from tillmart.llm.near_duplicates import drop_near_duplicates, near_duplicate_gr
 
 
 def brute_force(rows, width, percent):
-    split = {doc_id: (text or "").encode().lower().split() for doc_id, text in rows if doc_id is not None}
+    """The expected rows, for a corpus with one text per id and at most one without an id."""
+    split = {doc_id: (text or "").encode().lower().split() for doc_id, text in rows}
     sets = {
         doc_id: {tuple(said[at : at + width]) for at in range(max(len(said) - width + 1, bool(said)))}
         for doc_id, said in split.items()
@@ -23,9 +24,10 @@ def brute_force(rows, width, percent):
     group = {doc_id: doc_id for doc_id in sets}
     for a, b in combinations(sets, 2):
         if sets[a] and group[a] != group[b] and 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b]):
-            low, high = sorted([group[a], group[b]])
+            low, high = sorted([group[a], group[b]], key=lambda doc_id: (doc_id is None, doc_id))
             group = {doc_id: low if old == high else old for doc_id, old in group.items()}
-    return sorted((n, len(sets[n]), group[n], group[n] == n) for n, _ in rows if n is not None)
+    expected = [(n, len(sets[n]), group[n], group[n] == n) for n, _ in rows]
+    return sorted(expected, key=lambda row: (row[0] is not None, row))
 
 
 @pytest.mark.parametrize("bits", [1, 2, 4, 8])
@@ -83,5 +85,22 @@ def test_one_row_of_each_group_stays_with_its_columns(spark):
     assert rows_of(kept, "doc_id") == [(2,), (7,), (8,)]
 
 
+def test_rows_are_grouped_by_text_where_ids_repeat_or_are_null(spark):
+    random = Random(3)
+    copied, second, third, nameless, twin = (prose(random, 200) for _ in range(5))
+    twins = [twin, edited(random, twin, 1)]
+    staying = [(1, copied), (2, second), (2, third), (None, nameless)]
+    going = [(2, edited(random, copied, 1)), (None, copied), (None, nameless)]
+    documents = documents_of(spark, [*going, *staying, *((None, text) for text in twins)])
+    kept = rows_of(drop_near_duplicates(documents), "doc_id", "text")
+    assert len(kept) == 5 and set(kept) in [{*staying, (None, text)} for text in twins]
+
+
+def test_texts_are_not_shuffled_to_drop_a_few_copies(spark, capsys):
+    kept = drop_near_duplicates(documents_of(spark, [(1, "one two"), (2, "one two"), (3, "three")]))
+    kept.explain()
+    assert "hashpartitioning" not in capsys.readouterr().out and rows_of(kept, "doc_id") == [(1,), (3,)]
+
+
 def test_no_documents_make_no_groups(spark):
     assert rows_of(near_duplicate_groups(documents_of(spark, []))) == []

@@ -41,7 +41,7 @@ def test_each_stage_does_its_part(spark, folder, tmp_path):
 
     originals = [*range(100), LEAK, PRIVATE, 204, 205, 206]
     assert dict(classified).keys() == {None, COPY, NEAR_COPY, *originals}
-    assert [doc_id for doc_id, _ in deduplicated] == originals
+    assert [doc_id for doc_id, _ in deduplicated] == [None, *originals]
     assert decontaminated == [row for row in deduplicated if row[0] != LEAK]
     assert redacted == [(n, text and text.replace("jo@example.com", "[EMAIL]")) for n, text in decontaminated]
     assert set() < set(mixed) < set(redacted)

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from tillmart.llm.batches import Ragged, as_lists, as_matrix, hashed_shingles, hashed_words, small_batches
 from tillmart.llm.minhash import MinHash
+from tillmart.llm.row_keys import keyed_rows, row_key, without_keys
 from tillmart.llm.steps import run_steps
 from tillmart.operators.graph import connected_components
 from tillmart.operators.lookups import lookup_join
@@ -31,10 +32,6 @@ _SKETCH_COLUMNS = "n_shingles bigint, signature array<bigint>, buckets array<big
 _PARITY_BITS = 4096
 
 
-def _row_key() -> Column:
-    return F.struct("doc_id", F.unhex(F.sha2(F.coalesce("text", F.lit("")), 256)).substr(1, 16).alias("digest"))
-
-
 def _first_per(rows: DataFrame, key: str, order: Column) -> DataFrame:
     """One row per key. Spark applies the limit in every task before it shuffles."""
     place = F.row_number().over(Window.partitionBy(key).orderBy(order))
@@ -212,10 +209,11 @@ def _group_nodes(postings: DataFrame, texts: DataFrame, minhash: MinHash, tile_s
 
 
 def _group_rows(documents: DataFrame, minhash: MinHash, tile_side: int) -> DataFrame:
-    rows = documents.where(F.col("doc_id").isNotNull()).select(_row_key().alias("key"), "text")
+    """Every row's ``key`` and ``n_shingles``, and the key of its group's ``first`` row."""
+    rows = documents.select(row_key().alias("key"), "text")
     sketch_columns = f"{rows.select('key').schema.toDDL()}, {_SKETCH_COLUMNS}"
     sketches = materialize(rows.mapInArrow(partial(_sketch, minhash), sketch_columns))
-    distinct = _first_per(sketches.where(F.col("n_shingles") > 0), "key.digest", F.col("key.doc_id"))
+    distinct = _first_per(sketches.where(F.col("n_shingles") > 0), "key.digest", F.asc_nulls_last("key.doc_id"))
     nodes = materialize(distinct.withColumn("node", F.monotonically_increasing_id()))
 
     listed = nodes.select("node", F.explode("buckets").alias("bucket"))
@@ -228,29 +226,44 @@ def _group_rows(documents: DataFrame, minhash: MinHash, tile_side: int) -> DataF
 
     grouped = nodes.join(_group_nodes(postings, texts, minhash, tile_side), "node", "left")
     grouped = grouped.select("key.*", F.coalesce("group", "node").alias("group"))
-    named = lookup_join(grouped, grouped.groupBy("group").agg(F.min("doc_id").alias("first")), ["group"], "inner")
-    members = lookup_join(sketches.select("key.*", "n_shingles"), named.select("digest", "first"), ["digest"])
-    component = F.coalesce("first", "doc_id")
-    kept = F.col("doc_id") == component
-    return members.select("doc_id", "n_shingles", component.alias("component_id"), kept.alias("kept"))
+    least = F.min(F.struct(F.isnull("doc_id").alias("lacks_id"), "doc_id", "digest")).dropFields("lacks_id")
+    named = lookup_join(grouped, grouped.groupBy("group").agg(least.alias("first")), ["group"], "inner")
+    members = lookup_join(sketches.select("key", "key.digest", "n_shingles"), named.drop("group", "doc_id"), ["digest"])
+    return members.select("key", "n_shingles", F.coalesce("first", "key").alias("first"))
 
 
 def near_duplicate_groups(documents: DataFrame, minhash: MinHash = MinHash(), tile_side: int = 256) -> DataFrame:
     """Give every row's ``doc_id`` its ``n_shingles``, its group's least id as ``component_id``, and ``kept``.
 
     Words end at ASCII white space, with A-Z in lower case. A text of fewer words than a shingle is one shingle. One
-    that is null or has no words is linked with nothing. Rows without an id are left out, repeated rows get equal
-    results, and other columns are not read. Texts of any length count whole, a pair right at the threshold is linked,
-    and an empty table gives no rows. ``tile_side`` bounds the size of tasks and has no effect on the result.
+    that is null or has no words is linked with nothing. Rows are grouped by their texts alone, so repeated rows get
+    equal results, and a row without an id is kept only as the first of a group in which none has one. Other columns
+    are not read. Texts of any length count whole, a pair right at the threshold is linked, and an empty table gives no
+    rows. ``tile_side`` bounds the size of tasks and has no effect on the result.
     """
-    return run_steps(documents.sparkSession, lambda: _group_rows(documents, minhash, tile_side))
+    grouped = run_steps(documents.sparkSession, lambda: _group_rows(documents, minhash, tile_side))
+    key, first = F.col("key"), F.col("first")
+    kept = F.coalesce(key.doc_id == first.doc_id, key == first)
+    return grouped.select("key.doc_id", "n_shingles", first.doc_id.alias("component_id"), kept.alias("kept"))
+
 
+def drop_near_duplicates(documents: DataFrame, minhash: MinHash = MinHash(), tile_side: int = 256) -> DataFrame:
+    """Exactly one row of each group, with all its columns. It has the least id, and a hash settles ties.
+
+    Rows with unlike texts all stay, even if they share an id or have none.
+    """
 
-def drop_near_duplicates(documents: DataFrame, minhash: MinHash = MinHash()) -> DataFrame:
-    """The document with the least id of each group, with all its columns. Of rows that share that id, one stays."""
-    kept = near_duplicate_groups(documents, minhash).where("kept")
-    rows = documents.select("doc_id", F.struct("*").alias("row")).join(kept, "doc_id", "left_semi")
-    return _first_per(rows, "doc_id", F.xxhash64("row.text")).select("row.*")
+    def surplus_keys() -> DataFrame:
+        is_first = (F.col("key") == F.col("first")).alias("is_first")
+        counted = _group_rows(documents, minhash, tile_side).groupBy("key", is_first).count()
+        return counted.where(~F.col("is_first") | (F.col("count") > 1))
+
+    surplus = run_steps(documents.sparkSession, surplus_keys)
+    single, repeated = without_keys(documents, row_key(), surplus), materialize(surplus.where("is_first"))
+    if repeated.isEmpty():
+        return single
+    copies = keyed_rows(documents, row_key()).join(repeated, "key", "left_semi")
+    return single.union(_first_per(copies, "key", F.xxhash64(F.col("row").cast("string"))).select("row.*"))
 
 
 def document_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
