@@ -8,7 +8,7 @@ import pytest
 from tests.llm.corpus import documents_of, edited, prose, with_clashing_columns
 from tests.support import rows_of
 from tillmart.frames import small_frame
-from tillmart.llm.decontamination import Matching, drop_contaminated, flag_contaminated, window_for
+from tillmart.llm.decontamination import Matching, benchmark_matches, drop_contaminated, flag_contaminated, window_for
 from tillmart.llm.simhash import HammingIndex, bit_tallies, window_fingerprints
 
 
@@ -66,7 +66,7 @@ def test_quotes_are_found_in_any_place_and_form(spark, many_tasks):
     expected = [(n, True, 1, item) for n, (item, _) in enumerate(quoting)]
     expected += [(n, False, 0, None) for n, _ in rows[len(quoting) :]]
     found = rows_of(flags, "doc_id", "contaminated", "n_items", "item_id")
-    assert found == [(None, False, 0, None), expected[0], *expected]
+    assert found == [(None, True, 1, 2), expected[0], *expected]
 
 
 def test_a_quote_that_is_cut_short_counts_down_to_the_threshold(spark):
@@ -92,6 +92,16 @@ def test_a_stock_phrase_of_the_benchmark_is_no_quote(spark):
     assert kept.columns == documents.columns and rows_of(kept, "doc_id") == [(1,)]
 
 
+def test_rows_are_judged_by_their_own_texts_across_blocks(spark):
+    random = Random(3)
+    items, clean, matching = [prose(random, 30) for _ in range(3)], prose(random, 50), Matching(block_words=30)
+    rows = [(1, " ".join(items)), (1, clean), (None, items[2]), (None, clean)]
+    documents, benchmark = documents_of(spark, rows), benchmark_of(spark, enumerate(items))
+    matches = benchmark_matches(documents, benchmark, matching)
+    assert rows_of(matches, "doc_id", "item_id") == [(None, 2), (1, 0), (1, 1), (1, 2)]
+    assert rows_of(drop_contaminated(documents, benchmark, matching), "doc_id", "text") == [(None, clean), (1, clean)]
+
+
 def test_empty_tables(spark):
     some = [(1, "one two three four five six")]
     assert rows_of(flag_contaminated(documents_of(spark, some), benchmark_of(spark, []))) == [(1, False, 0, None, 0.0)]

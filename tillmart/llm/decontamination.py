@@ -20,8 +20,9 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillmart.frames import maximum, small_frame, union_all
+from tillmart.frames import maximum, union_all
 from tillmart.llm.batches import Ragged, hashed_runs, hashed_words, ranges, small_batches
+from tillmart.llm.row_keys import row_key, without_keys
 from tillmart.llm.simhash import HammingIndex, bit_tallies, window_fingerprints
 from tillmart.llm.steps import run_steps, with_running_totals
 from tillmart.operators.lookups import lookup_join
@@ -29,7 +30,8 @@ from tillmart.sources.raw import RawTables
 from tillmart.storage.scratch import materialize
 
 Batches = Iterator[pa.RecordBatch]
-_MATCH_COLUMNS = "doc_id bigint, item_id bigint, first_word bigint, similarity double"
+_QUOTES = "array<struct<item_id: bigint, first_word: bigint, similarity: double>>"
+_ARROW_QUOTES = pa.list_(pa.struct({"item_id": pa.int64(), "first_word": pa.int64(), "similarity": pa.float64()}))
 _WINDOWS_AT_ONCE = 1 << 13
 
 
@@ -152,51 +154,58 @@ class _ItemSearch:
 def _search(items: pa.Table, matching: Matching, batches: Batches) -> Batches:
     search = _ItemSearch(items, matching)
     for batch in small_batches(batches):
-        if found := list(search.matches(_words(batch["text"]))):
-            text, item_id, first_word, similarity = map(list, zip(*found, strict=True))
-            ids = {"doc_id": batch["doc_id"].take(text), "item_id": pa.array(item_id, pa.int64())}
-            yield pa.record_batch(ids | {"first_word": first_word, "similarity": similarity})
+        quotes = [[] for _ in range(len(batch))]
+        for text, *quote in search.matches(_words(batch["text"])):
+            quotes[text].append(tuple(quote))
+        yield pa.record_batch({"key": batch["key"], "quotes": pa.array(quotes, _ARROW_QUOTES)})
+
+
+def _quotes(documents: DataFrame, benchmark: DataFrame, matching: Matching) -> DataFrame:
+    """Every row's ``key`` and ``quotes``. The first block's pass lists the rows, and later ones add what they find."""
+    texts = documents.select(row_key().alias("key"), "text")
+    unquoted = texts.select("key", F.array().cast(_QUOTES).alias("quotes"))
+    columns = ", ".join(f"{name} {kind}" for name, kind in unquoted.dtypes)
+
+    def search_blocks() -> DataFrame:
+        items = _weighted_items(benchmark, matching)
+        blocks = (items.where(F.col("block") == n).toArrow() for n in range((maximum(items, "block") or 0) + 1))
+        passes = (texts.mapInArrow(partial(_search, block, matching), columns) for block in filter(len, blocks))
+        first = next(passes, unquoted)
+        if not (later := [materialize(found.select("key", F.explode("quotes").alias("quote"))) for found in passes]):
+            return first
+        more = union_all(later).groupBy("key").agg(F.collect_set("quote").alias("more"))
+        quotes = F.coalesce(F.concat("quotes", "more"), "quotes").alias("quotes")
+        return lookup_join(first, more, ["key"]).select("key", quotes)
+
+    return run_steps(documents.sparkSession, search_blocks)
 
 
 def benchmark_matches(documents: DataFrame, benchmark: DataFrame, matching: Matching = Matching()) -> DataFrame:
-    """One row per ``doc_id`` and ``item_id`` that it quotes, with the passage's ``first_word`` and ``similarity``.
+    """Each row's ``doc_id`` with every ``item_id`` that it quotes, and the passage's ``first_word`` and ``similarity``.
 
     Case and ASCII punctuation are ignored. A null or empty text quotes nothing, and an item with fewer words than a
-    shingle is too short to be quoted. Repeated items count once, documents without an id are not searched, of equally
-    similar passages the first is given, and other columns are not read. Texts and items of any length count whole,
-    and an empty table on either side gives no rows. The documents are not shuffled.
+    shingle is too short to be quoted. Every row is judged by its own text, also if its id is repeated or null.
+    Repeated items count once, of equally similar passages the first is given, and other columns are not read. Texts
+    and items of any length count whole, and an empty table on either side gives no rows. No text is shuffled.
     """
-    spark = documents.sparkSession
-
-    def search_blocks() -> DataFrame:
-        texts = documents.where(F.col("doc_id").isNotNull()).select(F.col("doc_id").cast("bigint"), "text")
-        items, found = _weighted_items(benchmark, matching), [small_frame(spark, [], _MATCH_COLUMNS)]
-        for number in range((maximum(items, "block") or 0) + 1):
-            if len(block := items.where(F.col("block") == number).toArrow()):
-                found.append(materialize(texts.mapInArrow(partial(_search, block, matching), _MATCH_COLUMNS)))
-        return union_all(found)
-
-    return run_steps(spark, search_blocks)
+    return _quotes(documents, benchmark, matching).select("key.doc_id", F.inline("quotes"))
 
 
 def flag_contaminated(documents: DataFrame, benchmark: DataFrame, matching: Matching = Matching()) -> DataFrame:
     """Say for every row's ``doc_id`` whether it is ``contaminated``, by how many items, and by which the most."""
-    closest = F.min(F.struct(-F.col("similarity"), "item_id")).item_id.alias("item_id")
-    quoted = benchmark_matches(documents, benchmark, matching).groupBy("doc_id")
-    quoted = quoted.agg(F.count_distinct(F.struct("item_id")).alias("n"), closest, F.max("similarity").alias("best"))
-    return lookup_join(documents.select("doc_id"), quoted, ["doc_id"]).select(
-        "doc_id",
-        F.col("n").isNotNull().alias("contaminated"),
-        F.coalesce("n", F.lit(0)).alias("n_items"),
-        "item_id",
-        F.coalesce("best", F.lit(0.0)).alias("similarity"),
+    closest = F.array_min(F.transform("quotes", lambda quote: F.struct(-quote.similarity, quote.item_id.alias("id"))))
+    return _quotes(documents, benchmark, matching).select(
+        "key.doc_id",
+        (F.size("quotes") > 0).alias("contaminated"),
+        F.size(F.array_distinct("quotes.item_id")).cast("bigint").alias("n_items"),
+        closest.id.alias("item_id"),
+        F.coalesce(F.array_max("quotes.similarity"), F.lit(0.0)).alias("similarity"),
     )
 
 
 def drop_contaminated(documents: DataFrame, benchmark: DataFrame, matching: Matching = Matching()) -> DataFrame:
-    """The documents that quote no item, with all their columns."""
-    matches = benchmark_matches(documents, benchmark, matching)
-    return documents.join(matches, documents["doc_id"] == matches["doc_id"], "left_anti")
+    """The rows that quote no item, with all their columns."""
+    return without_keys(documents, row_key(), _quotes(documents, benchmark, matching).where(F.size("quotes") > 0))
 
 
 def document_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
