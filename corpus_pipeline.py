@@ -22,7 +22,7 @@ def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row of each group whose five-word shingles are 80% alike. Wordless texts stay; rows without id go."""
+    """Keep one row of each group whose five-word shingles are 80% alike. Wordless texts stay; ids may be null."""
     return drop_near_duplicates(docs)
 
 
