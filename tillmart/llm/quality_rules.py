@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillmart.llm.expressions import let
+from tillmart.llm.quantile_sketch import quantiles, sketch
 from tillmart.sources.raw import RawTables
 from tillmart.storage.scratch import materialize
 
@@ -88,34 +89,34 @@ def _value(signal: Signal) -> Column:
     return F.try_divide(signal.part, signal.whole)
 
 
-def adaptive_limits(measured: DataFrame, spreads: float, min_group: int, accuracy: int = 10_000) -> DataFrame:
+def adaptive_limits(measured: DataFrame, spreads: float, min_group: int) -> DataFrame:
     """One row per language and source, with each signal's ``low`` and ``high`` limit in ``limits``.
 
     The limits lie ``spreads`` quartile distances outside the quartiles of the documents that pass the base rules.
     A group with fewer than ``min_group`` of those takes its language's limits, or else those of the whole corpus.
-    Tasks sketch their own rows and only sketches are shuffled, so a huge source costs no more than a small one.
+    Both come from merging the groups' sketches. Tasks sketch their own rows and only sketches are shuffled, so a huge
+    source costs no more than a small one.
     """
 
     def fences(name: str, signal: Signal) -> Column:
-        lower, upper = F.col(name)[0], F.col(name)[1]
+        lower, upper = (F.max(F.when(F.col("signal") == name, F.col(quartile))) for quartile in ("lower", "upper"))
         margin = spreads * F.greatest(upper - lower, F.lit(signal.least_spread))
         low = lower - margin if signal.can_be_too_low else F.lit(0.0)
         return F.struct(low.alias("low"), (upper + margin).alias("high")).alias(name)
 
-    passed = ~F.col("base_failed")
-    quartiles = [
-        F.percentile_approx(F.when(passed, _value(signal)), [0.25, 0.75], accuracy).alias(name)
-        for name, signal in SIGNALS.items()
-    ]
-    level, size = F.grouping_id().alias("level"), F.count_if(passed).alias("n")
-    sketched = measured.rollup("lang", "source").agg(level, size, *quartiles)
-    is_corpus = F.col("level") == 0b11
-    limits = F.when(is_corpus | (F.col("n") >= min_group), F.struct(*(fences(*named) for named in SIGNALS.items())))
-    levels = materialize(sketched.select("level", "lang", "source", limits.alias("limits")))
-    languages = levels.where(F.col("level") == 0b01).select("lang", "limits").toDF("language", "of_language")
-    groups = levels.where(F.col("level") == 0).join(languages, F.col("lang").eqNullSafe(F.col("language")), "left")
-    of_corpus = levels.where(is_corpus).select("limits").scalar()
-    return groups.select("lang", "source", F.coalesce("limits", "of_language", of_corpus).alias("limits"))
+    def limits_by(keys: list[str], least: int) -> DataFrame:
+        quartiles = quantiles(sketches, [*keys, "signal"], lower=0.25, upper=0.75).where(F.col("n") >= least)
+        return quartiles.groupBy(*keys).agg(F.struct(*(fences(*named) for named in SIGNALS.items())).alias("limits"))
+
+    # Inside a struct, a null language or source joins like any other.
+    placed = measured.withColumns({"group": F.struct("lang", "source"), "language": F.struct("lang")})
+    named_values = F.map_from_arrays(F.lit(list(SIGNALS)), F.array(*map(_value, SIGNALS.values())))
+    values = placed.where("NOT base_failed").select("group", "language", F.explode(named_values).alias("signal", "x"))
+    sketches = materialize(sketch(values, ["group", "language", "signal"], F.col("x")))
+    groups = placed.select("group", "language").distinct()
+    for level in ("group", "language"):
+        groups = groups.join(limits_by([level], min_group).withColumnRenamed("limits", f"of_{level}"), level, "left")
+    return groups.select("group.*", F.coalesce("of_group", "of_language", limits_by([], 0).scalar()).alias("limits"))
 
 
 def apply_quality_rules(documents: DataFrame, spreads: float = 3.0, min_group: int = 50) -> DataFrame:
