@@ -49,5 +49,11 @@ def test_limits_adapt_to_the_source_and_fall_back_for_small_groups(spark, many_t
     assert rows_of(kept, "doc_id") == [(n,) for n in range(len(usual))]
 
 
+def test_each_row_is_filtered_by_its_own_verdict(spark):
+    good = prose(Random(2), 60)
+    documents = documents_of(spark, [(1, good), (1, "too short"), (None, good), (None, None)])
+    assert rows_of(keep_within_rules(documents), "doc_id", "text") == [(None, good), (1, good)]
+
+
 def test_no_documents_get_no_verdicts(spark):
     assert rows_of(apply_quality_rules(documents_of(spark, []))) == []

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tillmart.llm.expressions import let
 from tillmart.llm.quantile_sketch import quantiles, sketch
+from tillmart.llm.row_keys import row_key, without_keys
 from tillmart.sources.raw import RawTables
 from tillmart.storage.scratch import materialize
 
@@ -141,9 +142,10 @@ def apply_quality_rules(documents: DataFrame, spreads: float = 3.0, min_group: i
 
 
 def keep_within_rules(documents: DataFrame, spreads: float = 3.0, min_group: int = 50) -> DataFrame:
-    """The rows whose ``doc_id`` :func:`apply_quality_rules` keeps, with all their columns."""
-    kept = apply_quality_rules(documents, spreads, min_group).where("kept")
-    return documents.join(kept, documents["doc_id"] == kept["doc_id"], "left_semi")
+    """The rows that :func:`apply_quality_rules` keeps, with all their columns. Ids may be repeated or null."""
+    key = row_key("lang", "source")
+    verdicts = apply_quality_rules(documents.withColumn("doc_id", key), spreads, min_group)
+    return without_keys(documents, key, verdicts.where("NOT kept").select(F.col("doc_id").alias("key")))
 
 
 def document_rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
