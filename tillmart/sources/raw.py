@@ -15,10 +15,19 @@ from tillmart.storage.table import Table
 LOAD_OVERLAP = timedelta(days=3)
 
 
+def _instant(microseconds: int | None) -> datetime | None:
+    return None if microseconds is None else datetime.fromtimestamp(0, UTC) + timedelta(microseconds=microseconds)
+
+
 def last_load(rows: DataFrame) -> datetime | None:
     """The greatest ``_loaded_at`` of some rows, in UTC."""
-    microseconds = maximum(rows, F.unix_micros("_loaded_at"))
-    return None if microseconds is None else datetime.fromtimestamp(0, UTC) + timedelta(microseconds=microseconds)
+    return _instant(maximum(rows, F.unix_micros("_loaded_at")))
+
+
+def last_load_by_table(rows: DataFrame) -> dict[str, datetime | None]:
+    """The same for each ``table_name``."""
+    newest = rows.groupBy("table_name").agg(F.max(F.unix_micros("_loaded_at")))
+    return {name: _instant(microseconds) for name, microseconds in newest.collect()}
 
 
 @dataclass(frozen=True)
@@ -43,7 +52,10 @@ class RawTables:
 
     def progress(self, name: str) -> str:
         """A bookmark for a job that has dealt with all of a table's present rows."""
-        newest = last_load(self[name])
+        return self.bookmark(name, last_load(self[name]))
+
+    def bookmark(self, name: str, newest: datetime | None) -> str:
+        """The same for a job that already knows the table's last load."""
         return f"{self._loaded(name).rewrites} {newest.isoformat() if newest else ''}"
 
     def loaded_since(self, name: str, progress: str | None) -> DataFrame | None:
