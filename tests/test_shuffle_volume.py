@@ -9,11 +9,15 @@ from pyspark.sql import functions as F
 
 from tests.builders import customer, line, raw_tables
 from tests.support import rows_of
+from tillmart.concurrency import run_together
 from tillmart.defaults import RUN_TIME
 from tillmart.frames import small_frame
 from tillmart.functions.keys import hash_key
 from tillmart.marts.sales import SALES_FACT, refresh_sales_fact
+from tillmart.operators.sieve import KeySieve
+from tillmart.plans import staging
 from tillmart.plans.models import Models
+from tillmart.quality.checks import run_checks, unique, whole_key
 from tillmart.storage.packing import Packing
 from tillmart.warehouse import Warehouse
 
@@ -83,3 +87,32 @@ def test_storing_a_fact_shuffles_less_than_its_key(spark, fact, warehouse):
         warehouse.table(SALES_FACT).overwrite(fact)
     assert 0 < shuffled.bytes < 32 * LINES
     assert rows_of(warehouse.table(SALES_FACT).read()) == rows_of(fact)
+
+
+@pytest.mark.parametrize("words", [1, 1000])
+def test_a_sieve_of_any_size_catches_all_its_keys_and_loses_no_row(spark, words):
+    rows = spark.range(1000).withColumn("key", F.nullif(F.col("id") % 950, F.lit(0)))
+    caught, others = (rows_of(side, "id") for side in KeySieve.of_repeats(rows, ["key"], words).split(rows))
+    assert {(n,) for n in (*range(50), *range(950, 1000))} <= set(caught)
+    assert sorted(caught + others) == rows_of(rows, "id")
+
+
+def test_only_repeated_till_lines_are_shuffled_however_many_steps_read_them(spark, models):
+    first, second = run_together(spark, lambda: models.pos_lines, lambda: models.pos_lines)
+    with shuffles(spark) as shuffled:
+        staged = rows_of(first)
+    assert first is second and shuffled.rows < LINES / 10
+    assert staged == rows_of(models.staged(staging.POS_LINES))
+
+
+def test_unique_keys_are_tested_without_shuffling_them(spark, fact):
+    with shuffles(spark) as shuffled:
+        (result,) = run_checks({"fact": [unique("sales_line_key")]}, {"fact": fact})
+    assert result.failures == 0 and shuffled.bytes < 16 * LINES
+
+
+def test_keys_that_only_hash_alike_are_counted_apart(spark):
+    rows = small_frame(spark, [(1, None), (None, 1), (2, 2), (2, 2), (3, 3)], "a int, b int")
+    alike = rows.where("a IS NULL OR b IS NULL").select(F.array("a", "b").alias("pair"))
+    suite = {"rows": [whole_key("a", "b"), unique("a", "b")], "alike": [unique("pair")]}
+    assert [result.failures for result in run_checks(suite, {"rows": rows, "alike": alike})] == [3, 1, 0]
