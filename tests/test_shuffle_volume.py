@@ -7,12 +7,14 @@ from uuid import uuid4
 import pytest
 from pyspark.sql import functions as F
 
-from tests.builders import customer, line, raw_tables
+from tests.builders import customer, day, line, raw_tables
 from tests.support import rows_of
 from tillmart.concurrency import run_together
 from tillmart.defaults import RUN_TIME
 from tillmart.frames import small_frame
 from tillmart.functions.keys import hash_key
+from tillmart.ingest.history import LoadHistory
+from tillmart.marts.backfill import SalesBackfill
 from tillmart.marts.sales import SALES_FACT, refresh_sales_fact
 from tillmart.operators.sieve import KeySieve
 from tillmart.plans import staging
@@ -116,3 +118,13 @@ def test_keys_that_only_hash_alike_are_counted_apart(spark):
     alike = rows.where("a IS NULL OR b IS NULL").select(F.array("a", "b").alias("pair"))
     suite = {"rows": [whole_key("a", "b"), unique("a", "b")], "alike": [unique("pair")]}
     assert [result.failures for result in run_checks(suite, {"rows": rows, "alike": alike})] == [3, 1, 0]
+
+
+def test_a_backfill_keeps_its_copies_without_a_shuffle(spark, models, fact, warehouse):
+    warehouse.publish("pos_sales_lines", models.raw["pos_sales_lines"])
+    warehouse.table(SALES_FACT).overwrite(fact)
+    backfill = SalesBackfill(warehouse, "resend/", day("09-01"), day("09-30"))
+    with shuffles(spark) as shuffled:
+        backfill._keep_copies(LoadHistory(warehouse))
+    assert shuffled.rows == 0
+    assert rows_of(backfill.totals(), "lines_before", "lines_after") == [(LINES, LINES)]

@@ -21,7 +21,7 @@ from tillmart.plans.models import Models
 from tillmart.sources.feeds import ECOM_ORDERS, POS_SALES
 from tillmart.sources.landing import Landing, open_landing
 from tillmart.sources.raw import RawTables, last_load
-from tillmart.storage.table import Table
+from tillmart.storage.table import Layout, Table
 from tillmart.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -91,8 +91,8 @@ class SalesBackfill:
         return f"backfill-{self.first_day}-{self.last_day}-{sha256(self.prefix.strip('/').encode()).hexdigest()[:12]}"
 
     def _copy(self, name: str) -> Table:
-        path = f"{self.warehouse.root}/_restore/{self._label}/{name}"
-        return Table(self.warehouse.spark, path, self.warehouse.table(name).layout)
+        """A copy keeps its rows as they are read, which needs no shuffle. A rollback arranges them again."""
+        return Table(self.warehouse.spark, f"{self.warehouse.root}/_restore/{self._label}/{name}", Layout())
 
     def _keep_copies(self, history: LoadHistory) -> None:
         """Copy the tables on the first attempt. The history goes last, and so marks the copies as complete."""
