@@ -16,10 +16,12 @@ from tillmart.functions.keys import hash_key
 from tillmart.ingest.history import LoadHistory
 from tillmart.marts.backfill import SalesBackfill
 from tillmart.marts.sales import SALES_FACT, refresh_sales_fact
+from tillmart.marts.seed_lists import reload_seed_lists
 from tillmart.operators.sieve import KeySieve
 from tillmart.plans import staging
 from tillmart.plans.models import Models
 from tillmart.quality.checks import run_checks, unique, whole_key
+from tillmart.sources.seeds import STANDARD_LISTS
 from tillmart.storage.packing import Packing
 from tillmart.warehouse import Warehouse
 
@@ -128,3 +130,14 @@ def test_a_backfill_keeps_its_copies_without_a_shuffle(spark, models, fact, ware
         backfill._keep_copies(LoadHistory(warehouse))
     assert shuffled.rows == 0
     assert rows_of(backfill.totals(), "lines_before", "lines_after") == [(LINES, LINES)]
+
+
+def test_an_edited_promotion_list_moves_the_stored_lines_only_once(spark, models, fact, warehouse, tmp_path):
+    warehouse.table(SALES_FACT).overwrite(fact)
+    for name in ("promotions.csv", "channels.csv"):
+        (tmp_path / name).write_text((STANDARD_LISTS / name).read_text().replace("FLASH25,", "FLASH30,"))
+    with shuffles(spark) as shuffled:
+        reload_seed_lists(str(tmp_path), models.raw, warehouse, RUN_TIME)
+    assert shuffled.rows < 2.2 * LINES
+    expected = fact.withColumn("promotion_sk", hash_key(F.lit("NONE")))
+    assert rows_of(warehouse.table(SALES_FACT).read()) == rows_of(expected) != rows_of(fact)

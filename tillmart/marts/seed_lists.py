@@ -8,9 +8,11 @@ from pyspark.sql import functions as F
 
 from tillmart.concurrency import run_together
 from tillmart.frames import union_all
+from tillmart.functions.keys import hash_key
 from tillmart.marts.dimensions import CHANNELS, PROMOTIONS
 from tillmart.marts.sales import SALES_FACT
 from tillmart.marts.touches import AD_FACT, TOUCHPOINT_FACT
+from tillmart.operators.sieve import KeySieve
 from tillmart.plans import dimensions, sales, staging, touches
 from tillmart.sources import seeds
 from tillmart.sources.raw import RawTables
@@ -20,16 +22,33 @@ from tillmart.storage.table import Table
 from tillmart.warehouse import TableSpec, Warehouse
 
 
+def _promotion_changes(stored: DataFrame, raw: RawTables, promotions: DataFrame) -> DataFrame:
+    """The lines whose stored ``promotion_sk`` is not the ``listed_sk`` of the code that their till sent.
+
+    Most lines have no promotion on either side, and are left out before the two are joined.
+    """
+    key, none = list(SALES_FACT.key), hash_key(F.lit(seeds.NO_PROMOTION))
+
+    def promoted(rows: DataFrame, name: str) -> DataFrame:
+        return rows.where(F.col("promotion_sk") != none).select(*key, F.col("promotion_sk").alias(name))
+
+    lines = sales.with_measures(sales.store_lines(staging.POS_LINES.sieved(raw[staging.POS_LINES.source])))
+    listed = promoted(sales.with_promotion(lines, promotions), "listed_sk")
+    both = promoted(stored, "promotion_sk").join(listed, key, "full")
+    filled = both.withColumns({name: F.coalesce(name, none) for name in ("promotion_sk", "listed_sk")})
+    return filled.where("promotion_sk <> listed_sk")
+
+
 def _rekey_sales(fact: Table, raw: RawTables, promotions: DataFrame, run_time: datetime) -> None:
     """Give each stored line the key of the code that its till sent, rewriting only the days where one differs."""
-    lines = sales.with_measures(sales.store_lines(staging.POS_LINES(raw[staging.POS_LINES.source])))
     stored = fact.read()
-    coded = stored.join(lines.select(*SALES_FACT.key, "promo_code").dropna(), list(SALES_FACT.key), "left")
-    rekeyed = sales.with_promotion(coded.withColumnRenamed("promotion_sk", "stored_sk"), promotions)
-    differing = rekeyed.where("promotion_sk <> stored_sk").withColumn("_updated_at", F.lit(run_time))
-    with materialized(differing.select(*stored.columns)) as changed:
-        if not changed.isEmpty():
-            swap_rows(fact, changed, changed, SALES_FACT.key)
+    with materialized(_promotion_changes(stored, raw, promotions)) as changes:
+        suspects, _ = KeySieve.of_keys(changes, SALES_FACT.key).split(stored)
+        differing = suspects.join(changes, [*SALES_FACT.key, "promotion_sk"])
+        rekeyed = differing.withColumns({"promotion_sk": F.col("listed_sk"), "_updated_at": F.lit(run_time)})
+        with materialized(rekeyed.select(*stored.columns)) as changed:
+            if not changed.isEmpty():
+                swap_rows(fact, changed, changed, SALES_FACT.key)
 
 
 def _rekey_channels(fact: Table, channels: DataFrame) -> None:
