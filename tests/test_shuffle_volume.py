@@ -19,6 +19,7 @@ from tillmart.marts.sales import SALES_FACT, refresh_sales_fact
 from tillmart.marts.seed_lists import reload_seed_lists
 from tillmart.operators.sieve import KeySieve
 from tillmart.plans import staging
+from tillmart.plans.dimensions import with_tier
 from tillmart.plans.models import Models
 from tillmart.quality.checks import run_checks, unique, whole_key
 from tillmart.sources.seeds import STANDARD_LISTS
@@ -141,3 +142,9 @@ def test_an_edited_promotion_list_moves_the_stored_lines_only_once(spark, models
     assert shuffled.rows < 2.2 * LINES
     expected = fact.withColumn("promotion_sk", hash_key(F.lit("NONE")))
     assert rows_of(warehouse.table(SALES_FACT).read()) == rows_of(expected) != rows_of(fact)
+
+
+def test_anonymous_sales_look_for_their_tier_in_all_tasks(models, fact, many_tasks):
+    tiered = with_tier(fact, models.customer_versions)
+    sizes = [size for (size,) in rows_of(tiered.groupBy(F.spark_partition_id(), "loyalty_tier").count(), "count")]
+    assert sum(sizes) == LINES and max(sizes) < LINES / 5
