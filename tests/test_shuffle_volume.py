@@ -22,6 +22,7 @@ from tillmart.plans import staging
 from tillmart.plans.dimensions import with_tier
 from tillmart.plans.models import Models
 from tillmart.quality.checks import run_checks, unique, whole_key
+from tillmart.quality.model_tests import run_model_tests
 from tillmart.sources.seeds import STANDARD_LISTS
 from tillmart.storage.packing import Packing
 from tillmart.warehouse import Warehouse
@@ -148,3 +149,12 @@ def test_anonymous_sales_look_for_their_tier_in_all_tasks(models, fact, many_tas
     tiered = with_tier(fact, models.customer_versions)
     sizes = [size for (size,) in rows_of(tiered.groupBy(F.spark_partition_id(), "loyalty_tier").count(), "count")]
     assert sum(sizes) == LINES and max(sizes) < LINES / 5
+
+
+def test_model_tests_shuffle_one_hash_for_each_staged_and_each_stored_line(spark, models, fact, warehouse):
+    models.adopt(SALES_FACT.name, fact)
+    with shuffles(spark) as shuffled:
+        results = run_model_tests(models, warehouse, RUN_TIME).results
+    assert shuffled.rows < 2.2 * LINES and shuffled.bytes < 32 * LINES
+    failed = rows_of(results.where("failures > 0"), "column_name", "test", "failures")
+    assert failed == [("store_id", "references", LINES), ("store_region", "not_null", LINES)]
