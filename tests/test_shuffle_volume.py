@@ -24,6 +24,7 @@ from tillmart.plans.models import Models
 from tillmart.quality.checks import run_checks, unique, whole_key
 from tillmart.quality.model_tests import run_model_tests
 from tillmart.sources.seeds import STANDARD_LISTS
+from tillmart.storage.merge import upsert
 from tillmart.storage.packing import Packing
 from tillmart.warehouse import Warehouse
 
@@ -158,3 +159,13 @@ def test_model_tests_shuffle_one_hash_for_each_staged_and_each_stored_line(spark
     assert shuffled.rows < 2.2 * LINES and shuffled.bytes < 32 * LINES
     failed = rows_of(results.where("failures > 0"), "column_name", "test", "failures")
     assert failed == [("store_id", "references", LINES), ("store_region", "not_null", LINES)]
+
+
+def test_a_merge_joins_only_the_stored_rows_that_it_may_replace(spark, models, fact, warehouse):
+    table, is_late = warehouse.table(SALES_FACT), F.col("transaction_id").endswith("00")
+    table.overwrite(fact)
+    corrected = fact.withColumn("sku", F.when(is_late, "B").otherwise(F.col("sku")))
+    with shuffles(spark) as shuffled:
+        upsert(table, corrected.where(is_late), SALES_FACT.key, locator=SALES_FACT.locator)
+    assert shuffled.rows < 1.2 * LINES
+    assert rows_of(table.read()) == rows_of(corrected)
