@@ -7,7 +7,7 @@ from uuid import uuid4
 import pytest
 from pyspark.sql import functions as F
 
-from tests.builders import customer, day, line, raw_tables
+from tests.builders import customer, day, line, raw_rows, raw_tables
 from tests.support import rows_of
 from tillmart.concurrency import run_together
 from tillmart.defaults import RUN_TIME
@@ -15,7 +15,7 @@ from tillmart.frames import small_frame
 from tillmart.functions.keys import hash_key
 from tillmart.ingest.history import LoadHistory
 from tillmart.marts.backfill import SalesBackfill
-from tillmart.marts.sales import SALES_FACT, refresh_sales_fact
+from tillmart.marts.sales import SALES_FACT, lines_sold_between, refresh_sales_fact
 from tillmart.marts.seed_lists import reload_seed_lists
 from tillmart.operators.sieve import KeySieve
 from tillmart.plans import staging
@@ -169,3 +169,13 @@ def test_a_merge_joins_only_the_stored_rows_that_it_may_replace(spark, models, f
         upsert(table, corrected.where(is_late), SALES_FACT.key, locator=SALES_FACT.locator)
     assert shuffled.rows < 1.2 * LINES
     assert rows_of(table.read()) == rows_of(corrected)
+
+
+def test_the_lines_of_some_days_are_found_without_shuffling_the_others(spark, models):
+    moved_in, moved_out = "T-S001-20250901-00001", "T-S001-20250901-00002"
+    copies = [line(moved_in, "09-05 10:00", _loaded_at="09-06"), line(moved_out, "09-05 10:00", _loaded_at="09-01")]
+    lines = models.raw["pos_sales_lines"].unionByName(raw_rows(spark, "pos_sales_lines", copies))
+    with shuffles(spark) as shuffled:
+        found = lines_sold_between(lines, models.raw["ecom_order_lines"], day("09-05"), day("09-05"))
+        assert rows_of(found, "transaction_id") == [(moved_in,)]
+    assert shuffled.rows < LINES / 100
