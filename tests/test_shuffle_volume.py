@@ -13,6 +13,7 @@ from tillmart.concurrency import run_together
 from tillmart.defaults import RUN_TIME
 from tillmart.frames import small_frame
 from tillmart.functions.keys import hash_key
+from tillmart.governance.sql_access import query_as
 from tillmart.ingest.history import LoadHistory
 from tillmart.marts.backfill import SalesBackfill
 from tillmart.marts.sales import SALES_FACT, lines_sold_between, refresh_sales_fact
@@ -179,3 +180,11 @@ def test_the_lines_of_some_days_are_found_without_shuffling_the_others(spark, mo
         found = lines_sold_between(lines, models.raw["ecom_order_lines"], day("09-05"), day("09-05"))
         assert rows_of(found, "transaction_id") == [(moved_in,)]
     assert shuffled.rows < LINES / 100
+
+
+def test_sql_on_staged_lines_sorts_only_those_that_were_sent_twice(spark, models, warehouse):
+    warehouse.publish("pos_sales_lines", models.raw["pos_sales_lines"])
+    answer = query_as(warehouse, "FR_DATA_SCIENTIST", "SELECT count(*) AS n, sum(quantity) AS q FROM stage_pos_lines")
+    with shuffles(spark) as shuffled:
+        assert answer.first() == (LINES, LINES)
+    assert shuffled.rows < LINES / 10

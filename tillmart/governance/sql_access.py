@@ -89,7 +89,8 @@ def _view(warehouse: Warehouse, role: str, name: str) -> DataFrame | None:
     if _AREA_OF.get(name, "raw") not in AREA_GRANTS.get(role, ()) or not table.exists:
         return None
     if model:
-        return masked_for(tag_personal(model(table.read()), model.personal), role)
+        staged = model.sieved(table.read()) if model is staging.POS_LINES else model(table.read())
+        return masked_for(tag_personal(staged, model.personal), role)
     return read_as(warehouse, name, role)
 
 
