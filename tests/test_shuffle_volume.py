@@ -188,3 +188,10 @@ def test_sql_on_staged_lines_sorts_only_those_that_were_sent_twice(spark, models
     with shuffles(spark) as shuffled:
         assert answer.first() == (LINES, LINES)
     assert shuffled.rows < LINES / 10
+
+
+def test_anonymous_lines_are_not_shuffled_to_find_their_customer(spark, models):
+    sales = models.sales("customer_id", "customer_sk")
+    with shuffles(spark) as shuffled:
+        assert rows_of(sales) == [("-1", "-1")] * LINES
+    assert shuffled.rows < LINES / 10
