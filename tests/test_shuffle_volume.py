@@ -19,11 +19,13 @@ from tillmart.marts.backfill import SalesBackfill
 from tillmart.marts.sales import SALES_FACT, lines_sold_between, refresh_sales_fact
 from tillmart.marts.seed_lists import reload_seed_lists
 from tillmart.operators.sieve import KeySieve
+from tillmart.operators.time_joins import SplitHistory
 from tillmart.plans import staging
 from tillmart.plans.dimensions import with_tier
 from tillmart.plans.models import Models
 from tillmart.quality.checks import run_checks, unique, whole_key
 from tillmart.quality.model_tests import run_model_tests
+from tillmart.reports.sales import weekly_store_sales
 from tillmart.sources.seeds import STANDARD_LISTS
 from tillmart.storage.merge import upsert
 from tillmart.storage.packing import Packing
@@ -195,3 +197,24 @@ def test_anonymous_lines_are_not_shuffled_to_find_their_customer(spark, models):
     with shuffles(spark) as shuffled:
         assert rows_of(sales) == [("-1", "-1")] * LINES
     assert shuffled.rows < LINES / 10
+
+
+def test_the_weekly_dashboard_clusters_its_fact_without_shuffling_the_line_keys(spark, data_dir):
+    with shuffles(spark) as shuffled:
+        weeks = rows_of(weekly_store_sales(spark, data_dir, day("09-01"), day("09-07")))
+    assert weeks == [("S001", day("09-01"), 10 * LINES)]
+    assert shuffled.bytes < 40 * LINES
+
+
+@pytest.mark.parametrize("limit", [0, 2, 4])
+def test_best_sellers_find_their_version_without_a_shuffle_and_others_with_one(spark, models, limit):
+    costs = [("A", "01-01", 1), ("A", "08-01", 2), ("B", "01-01", 3), ("B", "10-01", 4)]
+    products = [{"sku": sku, "updated_at": since, "unit_cost": cost} for sku, since, cost in costs]
+    rare = raw_rows(spark, "pos_sales_lines", [line(f"T-{sku}", sku=sku) for sku in ("B", "C", None)])
+    models.raw.tables["erp_products"] = raw_rows(spark, "erp_products", products)
+    models.raw.tables["pos_sales_lines"] = models.raw["pos_sales_lines"].unionByName(rare)
+    models.product_lookup = SplitHistory(models.product_history, models.raw["pos_sales_lines"], limit)
+    sales = models.sales("sku", "cost_amount")
+    with shuffles(spark) as shuffled:
+        assert rows_of(sales) == [(None, 0), *[("A", 2)] * LINES, ("B", 3), ("C", 0)]
+    assert (shuffled.rows < LINES / 10) == (limit > 0)
