@@ -1,16 +1,17 @@
 """The suffix array sorts as Python does, and removal equals counting every window."""
 
 from collections import Counter
+from hashlib import sha256
 from itertools import groupby
 from os.path import commonprefix
 from random import Random
 
 import pytest
 
-from tests.llm.corpus import documents_of, edited, prose
+from tests.llm.corpus import documents_of, edited, prose, words
 from tests.support import rows_of
 from tillmart.frames import small_frame
-from tillmart.llm.repeated_passages import RepeatSearch, remove_repeated_passages
+from tillmart.llm.repeated_passages import RepeatSearch, document_repeated_passages, remove_repeated_passages
 from tillmart.llm.suffix_array import suffix_array
 
 
@@ -75,3 +76,17 @@ def test_removal_is_exact_on_monotonous_text(spark):
 
 def test_no_documents_have_no_repeats(spark):
     assert removal(spark, [], RepeatSearch()) == []
+
+
+def test_summary_gives_the_input_length_and_judges_passages_by_bytes_not_words(spark, tmp_path):
+    random = Random(2)
+    long, short = (" ".join((word * 4)[:letters] for word in words(random, 51)) for letters in (8, 3))
+    size = len(long.encode())
+    assert len(short.encode()) < 400 <= size
+    cut, whole = [f"A{long}B", f"C{long}D"], [f"A{short}B", f"C{short}D", prose(random, 300), ""]
+    documents_of(spark, enumerate(cut + whole)).write.parquet(str(tmp_path / "documents.parquet"))
+    expected = [(size + 2, size, 1, sha256(kept).hexdigest()) for kept in (b"AB", b"CD")]
+    expected += [(len(data), 0, 0, sha256(data).hexdigest()) for data in map(str.encode, whole)]
+    summary = document_repeated_passages(spark, str(tmp_path))
+    found = rows_of(summary, "doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256")
+    assert found == [(doc_id, *row) for doc_id, row in enumerate(expected)]
